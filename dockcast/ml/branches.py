@@ -1,0 +1,142 @@
+"""The NumPy steps that run inside the forest's tasks, each on one bounded group of rows."""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Executors receive this module with the task, so the package need not be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A split sends a row to ``left`` if its ``input`` is at most ``value``, and otherwise to ``right``.
+# A leaf has input -1 and predicts ``value``. The first nodes of an array are the roots of its trees.
+NODE = np.dtype([("input", "<i2"), ("value", "<f8"), ("left", "<i4"), ("right", "<i4")])
+
+BRANCH_SCHEMA = pa.schema(
+    {
+        "region": pa.int32(),
+        "shard": pa.int32(),
+        "first_tree": pa.int32(),
+        "trees": pa.int32(),
+        "nodes": pa.binary(),
+        "gains": pa.list_(pa.float64()),
+    }
+)
+
+_NO_GAIN = 1e-9
+# Trees are grown a few at a time, in batches that stay within the processor's cache.
+_BATCH_TREE_ROWS = 40_000
+_MAX_BATCH_TREES = 10
+
+
+def grow_group(rows: pa.Table, settings: dict) -> pa.Table:
+    """Grow trees on the rows of one shard of a region, each tree on its own bootstrap sample.
+
+    Several tasks may hold a ``copy`` of the shard; they take the batches of trees in turn.
+    """
+    region, shard, levels, copy, copies = (
+        rows[name][0].as_py() for name in ("region", "shard", "levels", "copy", "copies")
+    )
+    inputs, labels = _matrix(rows["point"]), rows["label"].to_numpy()
+    # Rows arrive in shuffle order. Sorting them makes a repeated task grow the same trees.
+    order = np.lexsort((labels, *inputs.T))
+    inputs, labels, count = inputs[order], labels[order], len(order)
+
+    batches, batch_trees = [], max(1, min(_MAX_BATCH_TREES, _BATCH_TREE_ROWS // count))
+    for first_tree in range(0, settings["trees"], batch_trees)[copy::copies]:
+        trees = min(batch_trees, settings["trees"] - first_tree)
+        random = np.random.default_rng([settings["seed"], region, shard, first_tree])
+        draws = random.multinomial(count, np.full(count, 1 / count), size=trees)
+        nodes, gains = grow(inputs, labels, draws, levels, settings["min_leaf_rows"], settings["min_split_rows"])
+        batches.append((region, shard, first_tree, trees, nodes.tobytes(), gains))
+    return pa.Table.from_pylist([dict(zip(BRANCH_SCHEMA.names, batch)) for batch in batches], BRANCH_SCHEMA)
+
+
+def predict_group(rows: pa.Table, branches: pa.Table) -> pa.Table:
+    """Append to the rows of one shard the mean prediction of all its trees."""
+    total, trees = np.zeros(len(rows)), 0
+    if len(rows):
+        inputs = _matrix(rows["point"])
+        for batch in branches.sort_by("first_tree").to_pylist():
+            total += summed_predictions(np.frombuffer(batch["nodes"], NODE), batch["trees"], inputs)
+            trees += batch["trees"]
+    return rows.append_column("prediction", pa.array(total / max(trees, 1)))
+
+
+def grow(
+    inputs: np.ndarray, labels: np.ndarray, draws: np.ndarray, levels: int, min_leaf: int, min_split: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Least-squares trees, where tree ``t`` weighs row ``r`` by ``draws[t, r]``, and each input's error saved.
+
+    All open nodes of a level are split together. For each input, the samples are kept ordered by node and
+    then by value, so one running sum scores every threshold of every node.
+    """
+    tree, row = np.nonzero(draws)
+    weight, label, values = draws[tree, row].astype(float), labels[row], inputs[row].T.copy()
+    orders = [np.lexsort((column, tree)) for column in values]
+    sizes, grown, gains = np.bincount(tree), [], np.zeros(len(values))
+
+    while len(sizes):
+        starts, node = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+        node_weight = np.add.reduceat(weight[orders[0]], starts)
+        level = np.zeros(len(sizes), NODE)
+        level["input"] = -1
+        level["value"] = np.add.reduceat((weight * label)[orders[0]], starts) / node_weight
+        grown.append(level)
+        if len(grown) > levels:
+            break
+
+        # A cut after a position is allowed if it leaves enough rows on both sides.
+        rows_left, rows_all = np.arange(len(node)) - starts[node] + 1, sizes[node]
+        allowed = (rows_left >= min_leaf) & (rows_all - rows_left >= min_leaf) & (rows_all >= min_split)
+        excess = np.zeros(len(weight))
+        excess[orders[0]] = weight[orders[0]] * (label[orders[0]] - level["value"][node])
+        weight_before = np.cumsum(node_weight) - node_weight
+        best = np.full(len(sizes), _NO_GAIN)
+        for index, order in enumerate(orders):
+            ordered = values[index][order]
+            cuts = np.flatnonzero(allowed[:-1] & (ordered[:-1] < ordered[1:]))
+            at = node[cuts]
+            left = np.cumsum(weight[order])[cuts] - weight_before[at]
+            saved = np.cumsum(excess[order])[cuts] ** 2 / (left * (1 - left / node_weight[at]))
+            np.maximum.at(best, at, saved)
+            cuts = cuts[saved == best[at]]
+            middle = (ordered[cuts] + ordered[cuts + 1]) / 2
+            level["input"][node[cuts]] = index
+            level["value"][node[cuts]] = np.where(middle < ordered[cuts + 1], middle, ordered[cuts])
+
+        # The next level holds all left children, then all right children, which keeps every order sorted.
+        split = level["input"] >= 0
+        gains += np.bincount(level["input"][split], best[split], len(values))
+        level["left"][split] = sum(map(len, grown)) + np.arange(split.sum())
+        level["right"][split] = level["left"][split] + split.sum()
+        goes_right = values[level["input"][node], orders[0]] > level["value"][node]
+        side = np.zeros(len(weight), np.int8)
+        side[orders[0]] = np.where(split[node], 1 + goes_right, 0)
+        orders = [_regroup(order, side[order]) for order in orders]
+        right_sizes = np.add.reduceat(goes_right, starts, dtype=int)[split]
+        sizes = np.concatenate([sizes[split] - right_sizes, right_sizes])
+    return np.concatenate(grown), gains
+
+
+def summed_predictions(nodes: np.ndarray, trees: int, inputs: np.ndarray) -> np.ndarray:
+    """For each row of ``inputs``, the sum of the leaves it reaches in the trees of ``nodes``."""
+    tested, value, left, right = (np.ascontiguousarray(nodes[name]) for name in NODE.names)
+    total = np.zeros(len(inputs))
+    for root in range(trees):
+        rows, at = np.arange(len(inputs)), np.full(len(inputs), root)
+        while len(rows):
+            arrived = tested[at] < 0
+            total[rows[arrived]] += value[at[arrived]]
+            rows, at = rows[~arrived], at[~arrived]
+            at = np.where(inputs[rows, tested[at]] <= value[at], left[at], right[at])
+    return total
+
+
+def _regroup(order: np.ndarray, side: np.ndarray) -> np.ndarray:
+    return np.concatenate([order.compress(side == 1), order.compress(side == 2)])
+
+
+def _matrix(points: pa.ChunkedArray) -> np.ndarray:
+    return points.combine_chunks().flatten().to_numpy().reshape(len(points), -1)
