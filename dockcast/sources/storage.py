@@ -51,6 +51,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
 
     def last_number(self) -> int:
         """The number of the current record, or 0 while there is none."""

@@ -46,6 +46,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(found, rows_of(wanted))
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark will run or, after an action, the one that it ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
