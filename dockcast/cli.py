@@ -125,7 +125,8 @@ def _weather(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
 def _daily_run(spark: SparkSession, arguments: Arguments) -> dict:
     """Land archives, log station status, build features, train, gate and publish."""
     files, snapshots = (load_table(spark, arguments.data, name) for name in ("trip_archives", "status_snapshots"))
-    return asdict(run_daily(files, snapshots, arguments.run_date, arguments.baseline, arguments.out, _forest(arguments)))
+    run = run_daily(files, snapshots, arguments.run_date, arguments.baseline, arguments.out, _forest(arguments))
+    return asdict(run)
 
 
 @_command(data=_DATA, run_date=_RUN_DATE, out=_OUT)
@@ -148,7 +149,8 @@ def _features(spark: SparkSession, arguments: Arguments) -> dict:
         raise DockcastError("Give either --files or --feed.")
     common = arguments.out, _weather(spark, arguments), arguments.lags
     if arguments.files:
-        table = feature_jobs.features_from_files(read_files(spark, arguments.files), *common, arguments.all_members)
+        files = read_files(spark, arguments.files)
+        table = feature_jobs.features_from_files(files, *common, arguments.all_members, require_trips=True)
     else:
         table = feature_jobs.features_from_feed(read_table(spark, arguments.feed), *common)
     return {"feature_rows": table.count()}
@@ -186,7 +188,11 @@ def _train(spark: SparkSession, arguments: Arguments) -> dict:
 
 
 @_command(
-    model=_needed("model path"), registry=_REGISTRY, run_id=_needed("name of the run"), run_date=_RUN_DATE, baseline=_BASELINE
+    model=_needed("model path"),
+    registry=_REGISTRY,
+    run_id=_needed("name of the run"),
+    run_date=_RUN_DATE,
+    baseline=_BASELINE,
 )
 def _promote(spark: SparkSession, arguments: Arguments) -> dict:
     """Record a trained model as a run, and publish it if it passes the gate."""

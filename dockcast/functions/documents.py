@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 # Epoch seconds of the first and last instant of the years 1 to 9999.
 _EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
 
+# The JSON type for the first letters of each Spark type that parsed JSON can have.
+_JSON_TYPES = {
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "VOI": "null",
+    "ARR": "array",
+    "OBJ": "object",
+}
+
 
 def field(document: Column | str, path: str) -> Column:
     """The value at a JSON path such as ``$.data.stations``, or null if there is none."""
@@ -18,15 +30,8 @@ def field(document: Column | str, path: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``."""
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(schema == "STRING", "string")
-        .when(schema == "BOOLEAN", "boolean")
-        .when(schema == "VOID", "null")
-        .when(schema.startswith("ARRAY"), "array")
-        .when(schema.startswith("OBJECT"), "object")
-        .when(schema.isNotNull(), "number")
-    )
+    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    return names[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
 def as_number(value: Column) -> Column:
@@ -35,23 +40,24 @@ def as_number(value: Column) -> Column:
 
 
 def as_long(value: Column) -> Column:
-    """A whole JSON number as a 64-bit integer."""
-    return F.when(json_type(value) == "number", value.try_cast("string").try_cast("bigint"))
+    """A JSON integer that fits 64 bits."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def as_int(value: Column) -> Column:
-    """A whole JSON number as a 32-bit integer."""
-    return as_long(value).try_cast("int")
+    """A JSON integer that fits 32 bits."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
 
 
 def as_text(value: Column) -> Column:
-    """A JSON string, or the digits of a number."""
-    return F.when(json_type(value).isin("string", "number"), value.try_cast("string"))
+    """A JSON string, or the digits of an integer."""
+    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.try_cast("string"))
 
 
 def as_flag(value: Column) -> Column:
     """True for ``1`` or ``true``, false for ``0`` or ``false``."""
-    return F.when(json_type(value) != "string", value.try_cast("string").try_cast("boolean"))
+    # By way of text, because a direct cast would take every integer but 0 as true.
+    return F.when(F.schema_of_variant(value).isin("BIGINT", "BOOLEAN"), value.cast("string").try_cast("boolean"))
 
 
 def as_instant(value: Column) -> Column:

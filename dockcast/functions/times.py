@@ -21,9 +21,10 @@ _ISO_OFFSET = r"(?:Z|[+-]\d\d:\d\d)\z"
 
 def parse_trip_time(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss[.fraction]`` or ``M/d/yyyy H:mm[:ss]``; anything else is null."""
-    return F.when(text.rlike(_DASHED_TRIP_TIME), text.try_cast("timestamp")).when(
-        text.rlike(_SLASHED_TRIP_TIME), F.try_to_timestamp(text, F.lit("M/d/yyyy H:mm[:ss]"))
-    )
+    # Reordering the date for a cast is much faster than parsing it with a format.
+    reordered = F.regexp_replace(text, r"\A(\d+)/(\d+)/(\d+)", "$3-$1-$2")
+    dashed = F.when(text.rlike(_DASHED_TRIP_TIME), text).when(text.rlike(_SLASHED_TRIP_TIME), reordered)
+    return dashed.try_cast("timestamp")
 
 
 def parse_wall_time(text: Column) -> Column:

@@ -69,7 +69,7 @@ def run_daily(
     landed = land_archives(files, run_time, landing_dir).select(F.col("path").alias("file_name")).dropna()
     landed = broadcast_if_small(landed)
     archives = read_files(spark, [landing_dir]).join(landed, "file_name", "left_semi")
-    features = features_from_files(archives, features_path, load=Load(run_id))
+    features = features_from_files(archives, features_path, require_trips=True, load=Load(run_id))
     trips, rows, stations = features.agg(F.sum("trips"), F.count("*"), F.count_distinct("start_station_id")).first()
 
     models = ModelStore(spark, model_path)

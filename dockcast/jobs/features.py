@@ -28,13 +28,14 @@ def features_from_files(
     weather: DataFrame | None = None,
     lag_mode: LagMode = "rows",
     all_members: bool = False,
+    require_trips: bool = False,
     load: Load | None = None,
 ) -> DataFrame:
     """Replace the feature table with that of the given trip files, and return it. Lags run across files.
 
-    Raises ``NoTripsError``, and keeps the last table, if not one trip is clean.
+    With ``require_trips``, files without one clean trip raise ``NoTripsError`` and the last table stays.
     """
-    table = VersionedTable(files.sparkSession, output_path, check=_require_trips)
+    table = VersionedTable(files.sparkSession, output_path, check=_require_trips if require_trips else None)
     if not table.version().includes(load):
         unpacked = unpack_files(files, all_members)
         features = build_features(clean_records(unpacked.records), weather, lag_mode)
@@ -86,7 +87,7 @@ def backfill_months(
     ``months`` narrows the work. Months already in the table are skipped unless ``rebuild`` is set, so a
     stopped backfill resumes; months that are not built keep their files. Returns the whole table.
     """
-    table = VersionedTable(files.sparkSession, output_path, F.col("archive_month"))
+    table = VersionedTable(files.sparkSession, output_path, F.col("archive_month"), gather=True)
     archives = broadcast_if_small(best_monthly_archives(files))
     done = [] if rebuild else table.partitions()
     pending = [month for month in months or table.partitions_of(archives) if month not in done]

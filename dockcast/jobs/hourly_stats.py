@@ -19,8 +19,8 @@ class HourlyStationStats:
     """One row per station and hour, partitioned by day. It starts empty, and its key is checked on each write."""
 
     def __init__(self, spark: SparkSession, path: str):
-        check = partial(require_unique, keys=STATION_HOUR)
-        self.table = VersionedTable(spark, path, times.day_key("hour_ts"), STATION_HOUR, check).create(STATS_SCHEMA)
+        day, check = times.day_key("hour_ts"), partial(require_unique, keys=STATION_HOUR)
+        self.table = VersionedTable(spark, path, day, STATION_HOUR, check, gather=True).create(STATS_SCHEMA)
 
     def refresh(self, trips: DataFrame) -> None:
         """Replace all statistics with those of ``trips``."""

@@ -8,8 +8,7 @@ from dockcast.functions import times
 from dockcast.operators import constraints
 from dockcast.operators.changes import UNCHANGED, with_outcome
 from dockcast.operators.constraints import DELIVERY_COLUMNS, TRIP_COLUMNS, TRIP_VALUES
-from dockcast.operators.planning import lookup
-from dockcast.session import cached
+from dockcast.session import materialize
 from dockcast.sources.tables import SCHEMAS
 from dockcast.sources.versioned import Load, VersionedTable
 
@@ -39,39 +38,48 @@ class TripTable:
         """
         if self.trips.version().includes(load):
             return
-        with cached(constraints.with_violations(batch.select(*DELIVERY_COLUMNS), self.trips.read())) as checked:
-            if strict and (example := constraints.refused(checked).first()):
-                raise ConstraintError(f"Ride {example.ride_id} breaks {example.violations}; nothing was loaded.")
-            self._admit(checked, load)
+        checked = constraints.with_violations(batch, self._repeated_ids(batch))
+        if strict and (example := constraints.refused(checked).first()):
+            raise ConstraintError(f"Ride {example.ride_id} breaks {example.violations}; nothing was loaded.")
+        self.quarantine.append(constraints.refused(checked), load)
+        self.trips.append(constraints.accepted(checked), load)
 
     def insert_first_versions(self, batch: DataFrame, load: Load) -> None:
         """Append the first valid version of each ride that is not stored yet, and refuse all other rows."""
         if self.trips.version().includes(load):
             return
-        distinct = batch.groupBy(*DELIVERY_COLUMNS).agg(F.count("*").alias("copies"))
-        with cached(distinct), cached(constraints.with_first_version_verdict(distinct, self._near(distinct))) as checked:
-            self._admit(checked, load)
+        new, contested = self._split_valid(batch)
+        versions = contested.where(~F.col("is_stored")).drop("is_stored")
+        firsts = constraints.first_versions(versions)
+        copies = constraints.all_but_one_copy(versions, firsts).withColumn("violations", F.lit("duplicate_in_batch"))
+        known = contested.where("is_stored").drop("is_stored").withColumn("violations", F.lit("already_stored"))
+        self.quarantine.append(constraints.invalid_rows(batch).unionByName(copies).unionByName(known), load)
+        self.trips.append(new.unionByName(firsts), load)
 
     def upsert(self, batch: DataFrame, load: Load) -> None:
         """Let each ride's latest valid version replace the stored one. Only months that change are rewritten."""
         if self.trips.version().includes(load):
             return
-        violations = constraints.names_of_true(constraints.row_violations())
-        invalid = batch.where(~constraints.is_valid_trip()).select(*DELIVERY_COLUMNS, violations.alias("violations"))
-        self.quarantine.append(invalid, load)
+        self.quarantine.append(constraints.invalid_rows(batch), load)
+        new, contested = self._split_valid(batch)
+        compared = with_outcome(constraints.latest_versions(contested), self.trips.read(), ["ride_id"], TRIP_VALUES)
+        changes = materialize(compared.where(F.col("outcome") != UNCHANGED), "trip-changes")
 
-        compared = with_outcome(constraints.latest_versions(batch), self.trips.read(), ["ride_id"], TRIP_VALUES)
-        with cached(compared.where(F.col("outcome") != UNCHANGED)) as changes:
-            outdated = changes.where(F.col("previous").isNotNull()).select("ride_id", "previous.started_at")
-            months = self.trips.partitions_of(outdated)
-            kept = self.trips.read(months).join(outdated, "ride_id", "left_anti")
-            self.trips.replace_partitions(kept.unionByName(changes.select(*DELIVERY_COLUMNS)), months, load)
+        outdated = changes.where(F.col("previous").isNotNull()).select("ride_id", "previous.started_at")
+        months = self.trips.partitions_of(outdated)
+        kept = self.trips.read(months).join(outdated, "ride_id", "left_anti")
+        written = kept.unionByName(new).unionByName(changes.select(*DELIVERY_COLUMNS))
+        self.trips.replace_partitions(written, months, load)
 
-    def _admit(self, checked: DataFrame, load: Load) -> None:
-        self.quarantine.append(constraints.refused(checked), load)
-        self.trips.append(constraints.accepted(checked), load)
+    def _split_valid(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The valid rows whose id is new and single, and the others, marked with ``is_stored``."""
+        valid = batch.where(constraints.is_valid_trip()).select(*DELIVERY_COLUMNS)
+        repeated = self._repeated_ids(valid).drop("deliveries")
+        contested = materialize(valid.join(repeated, "ride_id"), "contested-rides")
+        return valid.join(repeated, "ride_id", "left_anti"), contested
 
-    def _near(self, batch: DataFrame) -> DataFrame:
-        """The stored trips within the batch's range of ids. Where ids rise over time, old files are skipped."""
+    def _repeated_ids(self, batch: DataFrame) -> DataFrame:
+        # Where ids rise over time, the batch's range of ids lets the reader skip most stored files.
         lowest, highest = batch.agg(F.min("ride_id"), F.max("ride_id")).first()
-        return self.trips.read().where(F.col("ride_id").between(F.lit(lowest), F.lit(highest)))
+        near = self.trips.read().where(F.col("ride_id").between(F.lit(lowest), F.lit(highest)))
+        return materialize(constraints.repeated_ids(batch, near), "repeated-ids")

@@ -74,47 +74,45 @@ def grow(
     """
     tree, row = np.nonzero(draws)
     weight, label, values = draws[tree, row].astype(float), labels[row], inputs[row].T.copy()
-    orders = [np.lexsort((column, tree)) for column in values]
+    by_value = [np.argsort(column) for column in values]
+    orders = [order[np.argsort(tree[order].astype(np.int16), kind="stable")] for order in by_value]
     sizes, grown, gains = np.bincount(tree), [], np.zeros(len(values))
+    # Each sample's weighted distance from the mean of its node, which sums to 0 over every node.
+    distance = np.zeros(len(weight))
 
     while len(sizes):
-        starts, node = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-        node_weight = np.add.reduceat(weight[orders[0]], starts)
-        level = np.zeros(len(sizes), NODE)
-        level["input"] = -1
-        level["value"] = np.add.reduceat((weight * label)[orders[0]], starts) / node_weight
-        grown.append(level)
-        if len(grown) > levels:
-            break
+        samples, starts, node = orders[0], np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+        node_weight = np.add.reduceat(weight[samples], starts)
+        value = np.add.reduceat(weight[samples] * label[samples], starts) / node_weight
+        distance[samples] = weight[samples] * (label[samples] - value[node])
 
         # A cut after a position is allowed if it leaves enough rows on both sides.
         rows_left, rows_all = np.arange(len(node)) - starts[node] + 1, sizes[node]
         allowed = (rows_left >= min_leaf) & (rows_all - rows_left >= min_leaf) & (rows_all >= min_split)
-        excess = np.zeros(len(weight))
-        excess[orders[0]] = weight[orders[0]] * (label[orders[0]] - level["value"][node])
         weight_before = np.cumsum(node_weight) - node_weight
-        best = np.full(len(sizes), _NO_GAIN)
-        for index, order in enumerate(orders):
-            ordered = values[index][order]
+        best, chosen = np.full(len(sizes), _NO_GAIN), np.full(len(sizes), -1)
+        for index, order in enumerate(orders if len(grown) < levels else ()):
+            ordered = values[index].take(order)
             cuts = np.flatnonzero(allowed[:-1] & (ordered[:-1] < ordered[1:]))
-            at = node[cuts]
-            left = np.cumsum(weight[order])[cuts] - weight_before[at]
-            saved = np.cumsum(excess[order])[cuts] ** 2 / (left * (1 - left / node_weight[at]))
+            at = node.take(cuts)
+            left = weight.take(order).cumsum().take(cuts) - weight_before.take(at)
+            excess = distance.take(order).cumsum().take(cuts)
+            saved = excess * excess / (left - left * left / node_weight.take(at))
             np.maximum.at(best, at, saved)
-            cuts = cuts[saved == best[at]]
-            middle = (ordered[cuts] + ordered[cuts + 1]) / 2
-            level["input"][node[cuts]] = index
-            level["value"][node[cuts]] = np.where(middle < ordered[cuts + 1], middle, ordered[cuts])
+            cuts = cuts.compress(saved == best.take(at))
+            below, above = ordered.take(cuts), ordered.take(cuts + 1)
+            chosen[node[cuts]] = index
+            value[node[cuts]] = np.where((below + above) / 2 < above, (below + above) / 2, below)
 
         # The next level holds all left children, then all right children, which keeps every order sorted.
-        split = level["input"] >= 0
-        gains += np.bincount(level["input"][split], best[split], len(values))
-        level["left"][split] = sum(map(len, grown)) + np.arange(split.sum())
-        level["right"][split] = level["left"][split] + split.sum()
-        goes_right = values[level["input"][node], orders[0]] > level["value"][node]
+        split = chosen >= 0
+        left_child = sum(map(len, grown)) + len(sizes) + np.cumsum(split) - 1
+        grown.append(np.rec.fromarrays([chosen, value, left_child * split, (left_child + split.sum()) * split], NODE))
+        gains += np.bincount(chosen[split], best[split], len(values))
+        goes_right = values.take(chosen[node] * len(weight) + samples) > value[node]
         side = np.zeros(len(weight), np.int8)
-        side[orders[0]] = np.where(split[node], 1 + goes_right, 0)
-        orders = [_regroup(order, side[order]) for order in orders]
+        side[samples] = split[node] * (1 + goes_right)
+        orders = [_regroup(order, side.take(order)) for order in orders]
         right_sizes = np.add.reduceat(goes_right, starts, dtype=int)[split]
         sizes = np.concatenate([sizes[split] - right_sizes, right_sizes])
     return np.concatenate(grown), gains
@@ -122,15 +120,15 @@ def grow(
 
 def summed_predictions(nodes: np.ndarray, trees: int, inputs: np.ndarray) -> np.ndarray:
     """For each row of ``inputs``, the sum of the leaves it reaches in the trees of ``nodes``."""
-    tested, value, left, right = (np.ascontiguousarray(nodes[name]) for name in NODE.names)
-    total = np.zeros(len(inputs))
+    tested, value = nodes["input"].astype(int), nodes["value"].copy()
+    # A leaf leads to itself, so all rows can take the same number of steps.
+    children = np.where(tested < 0, np.arange(len(nodes)), [nodes["left"], nodes["right"]]).T.ravel()
+    row_starts, total = np.arange(len(inputs)) * inputs.shape[1], np.zeros(len(inputs))
     for root in range(trees):
-        rows, at = np.arange(len(inputs)), np.full(len(inputs), root)
-        while len(rows):
-            arrived = tested[at] < 0
-            total[rows[arrived]] += value[at[arrived]]
-            rows, at = rows[~arrived], at[~arrived]
-            at = np.where(inputs[rows, tested[at]] <= value[at], left[at], right[at])
+        at = np.full(len(inputs), root)
+        while (asked := tested.take(at)).max() >= 0:
+            at = children.take(2 * at + (inputs.take(row_starts + asked) > value.take(at)))
+        total += value.take(at)
     return total
 
 

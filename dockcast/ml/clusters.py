@@ -44,8 +44,8 @@ def cluster_stations(trips: DataFrame, clusters: int = 4, seed: int = 42) -> Dat
     means = small_table(trips.sparkSession, numbered, "prediction INT, cluster_id INT, mean ARRAY<DOUBLE>")
 
     squares = F.zip_with("profile", "mean", lambda share, mean: (share - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(means, "prediction").select("start_station_id", "rides", "cluster_id", distance.alias("distance"))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
+    return assigned.join(means, "prediction").select("start_station_id", "rides", "cluster_id", distance)
 
 
 def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:

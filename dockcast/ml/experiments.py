@@ -45,7 +45,8 @@ def compare_inputs(
     test_rows, mean_rmse = test.agg(F.count("*"), metrics.rmse(F.lit(mean))).first()
     shared = {"train_rows": train_rows, "test_rows": test_rows, "mean_rmse": mean_rmse}
 
-    fits = concurrently(spark, *(partial(fit_and_score, training, test, inputs, settings) for inputs in variants.values()))
+    trials = [partial(fit_and_score, training, test, inputs, settings) for inputs in variants.values()]
+    fits = concurrently(spark, *trials)
     results = [
         {"variant": name, "inputs": len(inputs), **shared, "rmse": score.rmse, "mae": score.mae}
         for (name, inputs), (_, score) in zip(variants.items(), fits, strict=True)
@@ -63,8 +64,7 @@ def tune_depth(
     """Cross-validate each depth on the same folds. Return the best refitted on all rows, and every fold's error."""
     # Shallow candidates would otherwise go to another learner than deep ones, and differ in more than depth.
     candidates = {depth: replace(settings, max_depth=depth, max_broadcast_nodes=0) for depth in sorted(depths)}
-    validations = (partial(cross_validate, rows, inputs, candidate) for candidate in candidates.values())
-    folds = dict(zip(candidates, concurrently(rows.sparkSession, *validations), strict=True))
+    folds = {depth: cross_validate(rows, inputs, candidate) for depth, candidate in candidates.items()}
     summaries = {depth: mean_and_deviation([fold.rmse for fold in folds[depth]]) for depth in folds}
     chosen = min(summaries, key=lambda depth: math.inf if summaries[depth][0] is None else summaries[depth][0])
 

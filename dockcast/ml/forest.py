@@ -1,38 +1,30 @@
 """Random-forest regression on rows with a ``point`` (an array of doubles without nulls) and a ``label``.
 
 MLlib holds a forest in one JVM and broadcasts it. That suits a forest whose settings bound it to few nodes,
-and ``fit_forest`` uses it for those. A deep forest has about a quarter as many nodes per tree as there are
-training rows, so it grows with the data; it is kept as a table instead (see ``PartitionedForest``).
+and ``fit_forest`` uses it for those. A deep tree has about one node for every five training rows, so a deep
+forest grows with the data; it is kept as a table instead (see ``PartitionedForest``).
 """
 
-import json
 import math
-import re
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockcast.errors import TooFewRowsError
 from dockcast.ml.branches import BRANCH_SCHEMA, grow_group, predict_group
+from dockcast.ml.regions import Regions, of_region, with_vector
 from dockcast.operators.planning import lookup
-from dockcast.session import materialize
+from dockcast.session import cached, materialize
 from dockcast.sources.storage import Folder
 
+_MIN_TRAINING_TASKS = 4
 _TRAINING_ROWS_PER_TASK = 100_000
-_PREDICTED_ROWS_PER_GROUP = 10_000
 _TREE_ROWS_PER_TASK = 100_000
-_MAX_REGIONS = 16_384
-_MAX_REGIONS_PER_SHARD = 8
+_PREDICTED_ROWS_PER_GROUP = 10_000
 _SHARD = ("region", "shard")
 
 
@@ -59,16 +51,26 @@ LIGHT_FOREST = ForestSettings(trees=20, max_depth=8)
 
 @dataclass(frozen=True)
 class BroadcastForest:
-    """A forest small enough to be sent whole to every task."""
+    """An MLlib forest, small enough to be sent whole to every task."""
 
     model: RandomForestRegressionModel
 
-    @property
+    @classmethod
+    def fit(cls, examples: DataFrame, settings: ForestSettings) -> "BroadcastForest":
+        learner = RandomForestRegressor(
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy="all",
+            seed=settings.seed,
+        )
+        return cls(learner.fit(with_vector(examples)))
+
     def importances(self) -> list[float]:
         return self.model.featureImportances.toArray().tolist()
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return self.model.transform(_with_vector(rows)).drop("features")
+        return self.model.transform(with_vector(rows)).drop("features")
 
     def save(self, path: str) -> None:
         self.model.save(f"{path}/trees")
@@ -78,42 +80,66 @@ class BroadcastForest:
 class PartitionedForest:
     """A deep forest whose trees share their top levels and keep the rest in a table.
 
-    Near the root, nodes hold so many rows that bootstrap samples agree on the best split. So MLlib grows
-    those levels once, as the ``trunk``, whose leaves cut the input space into regions. Rows are shuffled by
-    region, and tasks grow each tree's ``branches`` there from its own bootstrap sample. To predict, rows are
-    shuffled to the branches of their region. No process ever holds the training set or the forest.
+    Near the root, nodes hold so many rows that bootstrap samples largely agree on the best split. So those
+    levels are grown once, and cut the input space into ``regions``. Rows are shuffled by region, and tasks
+    grow each tree's ``branches`` there from its own bootstrap sample. To predict, rows are shuffled to the
+    branches of their region. What any one process holds is bounded, however large the data.
 
-    A region that the trunk cannot cut down to size, say because its rows are all alike, is dealt into
-    ``shards`` that each grow their own branches. An input is answered by the shard that its hash picks.
+    Each shard of an oversized region grows its own branches, and answers the inputs that hash to it.
     """
 
-    trunk: DecisionTreeRegressionModel
-    shards: list[int]
+    regions: Regions
     branches: DataFrame
-    importances: list[float]
+
+    @classmethod
+    def fit(cls, examples: DataFrame, count: int, settings: ForestSettings) -> "PartitionedForest":
+        min_rows = max(settings.region_rows, settings.min_leaf_rows, settings.min_split_rows)
+        regions = Regions.fit(examples, count, min_rows, settings.max_depth, settings.seed)
+
+        # There is one task per shard. While that leaves cores idle, copies of a shard share out its trees.
+        shard_rows = np.divide(regions.sizes, regions.shards)
+        fair_share = examples.sparkSession.sparkContext.defaultParallelism * shard_rows / count
+        copies = np.ceil(np.minimum(fair_share, settings.trees * shard_rows / _TREE_ROWS_PER_TASK))
+        tasks = copies * regions.shards
+        levels, options = settings.max_depth - of_region(regions.depths), asdict(settings)
+        grown = (
+            regions.place(examples, lot=F.xxhash64(F.monotonically_increasing_id()))
+            .withColumns({"levels": levels, "copies": of_region(copies)})
+            .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+            .withColumn("task", of_region(tasks.cumsum() - tasks) + F.col("shard") * F.col("copies") + F.col("copy"))
+            .repartitionById(int(tasks.sum()), "task")
+            .groupBy("task")
+            .applyInArrow(lambda group: grow_group(group, options), from_arrow_schema(BRANCH_SCHEMA))
+        )
+        return cls(regions, materialize(grown, "branches"))
+
+    def importances(self) -> list[float]:
+        batches = self.branches.select("trees", F.posexplode("gains").alias("input", "gain"))
+        per_tree = F.sum("gain") / F.sum("trees") * sum(self.regions.shards)
+        _, saved = np.array(sorted(batches.groupBy("input").agg(per_tree).collect())).T
+        saved += self.regions.gains or 0
+        return (saved / (saved.sum() or 1)).tolist()
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        placed = _place(rows, self.trunk, self.shards, F.xxhash64("point"))
+        placed = self.regions.place(rows, lot=F.xxhash64("point"))
         # A shard in high demand is split into parts, each of which gets a copy of its branches.
         demand = placed.groupBy(*_SHARD).agg(F.ceil(F.count("*") / _PREDICTED_ROWS_PER_GROUP).alias("parts"))
-        part = F.pmod(F.xxhash64(*rows.columns), F.col("parts"))
-        askers = lookup(placed, demand, _SHARD).withColumn("part", part)
+        askers = lookup(placed, demand, _SHARD).withColumn("part", F.pmod(F.xxhash64(*rows.columns), "parts"))
         copies = self.branches.join(demand, list(_SHARD)).select(
-            *(F.col(name).alias(f"branch_{name}") for name in _SHARD),
-            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("branch_part"),
+            F.col("region").alias("own_region"),
+            F.col("shard").alias("own_shard"),
+            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("own_part"),
             "first_tree",
             "trees",
             "nodes",
         )
-        groups = askers.groupBy(*_SHARD, "part").cogroup(copies.groupBy(*copies.columns[:3]))
+        groups = askers.groupBy(*_SHARD, "part").cogroup(copies.groupBy("own_region", "own_shard", "own_part"))
         schema = askers.withColumn("prediction", F.lit(None).cast("double")).schema
         return groups.applyInArrow(predict_group, schema).select(*rows.columns, "prediction")
 
     def save(self, path: str) -> None:
-        self.trunk.save(f"{path}/trunk")
         self.branches.write.parquet(f"{path}/branches")
-        layout = {"shards": self.shards, "importances": self.importances}
-        Folder(self.branches.sparkSession, path).create_json("regions.json", layout)
+        self.regions.save(self.branches.sparkSession, path)
 
 
 Forest = BroadcastForest | PartitionedForest
@@ -124,101 +150,17 @@ def fit_forest(rows: DataFrame, settings: ForestSettings) -> Forest:
     count = rows.count()
     if not count:
         raise TooFewRowsError("There are no rows to fit a model on.")
-    tasks = max(4, math.ceil(count / _TRAINING_ROWS_PER_TASK))
-    examples = rows.repartition(tasks, *rows.columns).select("point", "label")
-    examples = examples.sortWithinPartitions("point", "label").persist()
-    try:
+    tasks = max(_MIN_TRAINING_TASKS, math.ceil(count / _TRAINING_ROWS_PER_TASK))
+    dealt = rows.repartition(tasks, *rows.columns).select("point", "label")
+    with cached(dealt.sortWithinPartitions(F.xxhash64("point", "label"))) as examples:
         if settings.trees * 2 ** (settings.max_depth + 1) <= settings.max_broadcast_nodes:
-            return _fit_broadcast(examples, settings)
-        return _fit_partitioned(examples, count, settings)
-    finally:
-        examples.unpersist()
+            return BroadcastForest.fit(examples, settings)
+        return PartitionedForest.fit(examples, count, settings)
 
 
 def load_forest(spark: SparkSession, path: str) -> Forest:
     """Load a forest of either kind from where ``save`` put it."""
-    folder = Folder(spark, path)
-    if "trees" in folder.names():
+    if Folder(spark, path).has("trees"):
         return BroadcastForest(RandomForestRegressionModel.load(f"{path}/trees"))
-    return PartitionedForest(
-        trunk=DecisionTreeRegressionModel.load(f"{path}/trunk"),
-        branches=spark.read.schema(from_arrow_schema(BRANCH_SCHEMA)).parquet(f"{path}/branches"),
-        **folder.read_json("regions.json"),
-    )
-
-
-def _fit_broadcast(examples: DataFrame, settings: ForestSettings) -> BroadcastForest:
-    learner = RandomForestRegressor(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy="all",
-        seed=settings.seed,
-    )
-    return BroadcastForest(learner.fit(_with_vector(examples)))
-
-
-def _fit_partitioned(examples: DataFrame, count: int, settings: ForestSettings) -> PartitionedForest:
-    region_rows = max(settings.region_rows, settings.min_leaf_rows, settings.min_split_rows)
-    trunk = DecisionTreeRegressor(
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=max(region_rows, math.ceil(count / _MAX_REGIONS)),
-        maxBins=128,
-        leafCol="region",
-        predictionCol="",
-        seed=settings.seed,
-    ).fit(_with_vector(examples))
-
-    by_region = trunk.transform(_with_vector(examples)).groupBy("region")
-    _, sizes, means = np.array(sorted(by_region.agg(F.count("*"), F.avg("label")).collect())).T
-    shards = np.ceil(sizes / (_MAX_REGIONS_PER_SHARD * region_rows)).astype(int)
-    branches = materialize(_grow_branches(examples, trunk, sizes, shards, settings), "branches")
-
-    between_regions = np.sum(sizes * (means - np.average(means, weights=sizes)) ** 2)
-    within_regions = branches.agg(*(F.sum(F.col("gains")[index]) for index in range(trunk.numFeatures))).first()
-    saved = between_regions * trunk.featureImportances.toArray() + np.array(within_regions) / settings.trees
-    return PartitionedForest(trunk, shards.tolist(), branches, (saved / (saved.sum() or 1)).tolist())
-
-
-def _grow_branches(
-    examples: DataFrame,
-    trunk: DecisionTreeRegressionModel,
-    sizes: np.ndarray,
-    shards: np.ndarray,
-    settings: ForestSettings,
-) -> DataFrame:
-    """One task per shard. While there are fewer shards than cores, copies of a shard share out its trees."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    worth_a_task = np.ceil(settings.trees * sizes / shards / _TREE_ROWS_PER_TASK)
-    copies = np.minimum(np.ceil(cores * sizes / shards / sizes.sum()), worth_a_task).astype(int)
-    first_tasks = np.cumsum(shards * copies) - shards * copies
-    levels = [settings.max_depth - depth for depth in _leaf_depths(trunk)]
-    task = _of_region(first_tasks.tolist()) + F.col("shard") * F.col("copies") + F.col("copy")
-    options = asdict(settings)
-    return (
-        _place(examples, trunk, shards.tolist(), F.xxhash64(F.monotonically_increasing_id()))
-        .withColumns({"levels": _of_region(levels), "copies": _of_region(copies.tolist())})
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-        .withColumn("task", task)
-        .repartitionById(int(np.sum(shards * copies)), "task")
-        .groupBy("task")
-        .applyInArrow(lambda group: grow_group(group, options), from_arrow_schema(BRANCH_SCHEMA))
-    )
-
-
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector("point"))
-
-
-def _place(rows: DataFrame, trunk: DecisionTreeRegressionModel, shards: list[int], dealer: Column) -> DataFrame:
-    routed = trunk.transform(_with_vector(rows)).select(*rows.columns, F.col("region").cast("int"))
-    return routed.withColumn("shard", F.pmod(dealer, _of_region(shards)).cast("int"))
-
-
-def _of_region(values: list[int]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<int>")[F.col("region")]
-
-
-def _leaf_depths(tree: DecisionTreeRegressionModel) -> list[int]:
-    """The depth of each leaf in leaf-number order, read from the indentation of the tree's description."""
-    return [len(indent) - 2 for indent in re.findall(r"^( +)Predict:", tree.toDebugString, re.MULTILINE)]
+    branches = spark.read.schema(from_arrow_schema(BRANCH_SCHEMA)).parquet(f"{path}/branches")
+    return PartitionedForest(Regions.load(spark, path), branches)

@@ -37,10 +37,9 @@ class DemandModel:
     def inputs(self) -> list[str]:
         return self.scaling.inputs
 
-    @property
     def importances(self) -> dict[str, float]:
         """Each input's share of the squared error that the forest removes."""
-        return dict(zip(self.inputs, self.forest.importances, strict=True))
+        return dict(zip(self.inputs, self.forest.importances(), strict=True))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add an unrounded ``prediction`` to rows that have the model's inputs."""

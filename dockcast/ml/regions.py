@@ -1,0 +1,95 @@
+"""Cutting a forest's input space into regions whose rows fit in one task."""
+
+import json
+import math
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dockcast.sources.storage import Folder
+
+# Bounds the trunk, which every task needs, whatever the size of the data.
+MAX_REGIONS = 16_384
+# A shard holds at most about this many times the rows of the smallest region.
+SHARD_FACTOR = 8
+
+_FILE_NAME = "regions.json"
+
+
+@dataclass(frozen=True)
+class Regions:
+    """The leaves of a ``trunk``, a regression tree that MLlib grows for as long as its nodes are large.
+
+    ``sizes``, ``depths`` and ``shards`` have one entry per region. A region that the trunk cannot cut down
+    to size, say because its rows are all alike, is dealt into several shards. ``gains`` is the squared error
+    that the trunk saves by each input. Rows too few to be cut make one region, without a trunk.
+    """
+
+    trunk: DecisionTreeRegressionModel | None
+    sizes: list[int]
+    depths: list[int]
+    shards: list[int]
+    gains: list[float] | None
+
+    @classmethod
+    def fit(cls, examples: DataFrame, count: int, min_rows: int, max_depth: int, seed: int) -> "Regions":
+        """Find regions of at least ``min_rows`` of the ``count`` examples."""
+        if count < 2 * min_rows:
+            return cls(None, [count], [0], [1], None)
+        trunk = DecisionTreeRegressor(
+            maxDepth=max_depth,
+            minInstancesPerNode=max(min_rows, math.ceil(count / MAX_REGIONS)),
+            maxBins=128,
+            leafCol="region",
+            predictionCol="",
+            seed=seed,
+        ).fit(with_vector(examples))
+
+        by_region = trunk.transform(with_vector(examples)).groupBy("region")
+        _, sizes, means = np.array(sorted(by_region.agg(F.count("*"), F.avg("label")).collect())).T
+        saved = np.sum(sizes * (means - np.average(means, weights=sizes)) ** 2)
+        return cls(
+            trunk,
+            sizes=[int(size) for size in sizes],
+            depths=_leaf_depths(trunk),
+            shards=[math.ceil(size / (SHARD_FACTOR * min_rows)) for size in sizes],
+            gains=(saved * trunk.featureImportances.toArray()).tolist(),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Regions":
+        folder = Folder(spark, path)
+        trunk = DecisionTreeRegressionModel.load(f"{path}/trunk") if folder.has("trunk") else None
+        return cls(trunk, **folder.read_json(_FILE_NAME))
+
+    def place(self, rows: DataFrame, lot: Column) -> DataFrame:
+        """Add the ``region`` of each row's ``point``, and the ``shard`` of it that the integer ``lot`` picks."""
+        routed = self.trunk.transform(with_vector(rows)) if self.trunk else rows.withColumn("region", F.lit(0))
+        numbered = routed.select(*rows.columns, F.col("region").cast("int"))
+        return numbered.withColumn("shard", F.pmod(lot, of_region(self.shards)).cast("int"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        if self.trunk:
+            self.trunk.save(f"{path}/trunk")
+        Folder(spark, path).create_json(_FILE_NAME, {key: value for key, value in vars(self).items() if key != "trunk"})
+
+
+def of_region(values: Iterable[int]) -> Column:
+    """The entry of ``values`` for the row's ``region``. The list reaches the JVM as a single literal."""
+    return F.from_json(F.lit(json.dumps([int(value) for value in values])), "array<int>")[F.col("region")]
+
+
+def with_vector(rows: DataFrame) -> DataFrame:
+    """Add ``point`` in the form and under the name that MLlib expects."""
+    return rows.withColumn("features", array_to_vector("point"))
+
+
+def _leaf_depths(tree: DecisionTreeRegressionModel) -> list[int]:
+    """The depth of each leaf in leaf-number order, read from the indentation of the tree's description."""
+    return [len(indent) - 2 for indent in re.findall(r"^( +)Predict:", tree.toDebugString, re.MULTILINE)]

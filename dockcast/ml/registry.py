@@ -66,6 +66,7 @@ class Registry:
         self._spark = spark
         self._path = path
         self._published = Journal(spark, f"{path}/published")
+        self._loaded: tuple[Publication, DemandModel] | None = None
         self.runs = VersionedTable(spark, f"{path}/runs")
 
     def record(self, runs: DataFrame) -> None:
@@ -77,6 +78,8 @@ class Registry:
             runs = runs.withColumn("model_path", F.lit(None).cast("string"))
         if self.runs.exists():
             runs = runs.join(self.runs.read(), "run_id", "left_anti")
+            if runs.isEmpty():
+                return
         self.runs.append(run_history.gate(runs))
 
     def publish(self) -> Publication | None:
@@ -100,10 +103,13 @@ class Registry:
             yield Publication(**self._published.read(version))
 
     def load_model(self, publication: Publication | None = None) -> DemandModel:
-        """The model of a publication, by default the current one."""
+        """The model of a publication, by default the current one. It is kept until another is asked for."""
         publication = publication or self.current()
         if publication is None:
             raise NoModelError(f"No model has been published at {self._path}.")
         if publication.model_path is None:
             raise NoModelError(f"Run {publication.run_id} was recorded without a model path.")
-        return DemandModel.load(self._spark, publication.model_path)
+        loaded = self._loaded
+        if loaded is None or loaded[0] != publication:
+            loaded = self._loaded = publication, DemandModel.load(self._spark, publication.model_path)
+        return loaded[1]

@@ -44,12 +44,30 @@ def names_of_true(conditions: dict[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
 
 
-def with_violations(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``violations``, the rules each delivered row breaks. Every copy of a repeated id is at fault."""
+def repeated_ids(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivered ids that are not new and single, with their ``deliveries`` and whether each ``is_stored``.
+
+    Only ids are shuffled to find them. They are usually few, so the whole rows often need no shuffle at all.
+    """
+    ids = batch.select("ride_id", F.lit(False).alias("is_stored")).union(stored.select("ride_id", F.lit(True)))
+    return (
+        ids.where(F.col("ride_id").isNotNull())
+        .groupBy("ride_id")
+        .agg(F.count_if(~F.col("is_stored")).alias("deliveries"), F.max("is_stored").alias("is_stored"))
+        .where(F.col("deliveries") + F.col("is_stored").cast("int") > 1)
+    )
+
+
+def with_violations(batch: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``violations``, the rules each delivered row breaks. Every copy of a ``repeated`` id is at fault."""
     key_violations = {"duplicate_in_batch": F.col("deliveries") > 1, "already_stored": F.col("is_stored")}
     violations = names_of_true(row_violations() | key_violations)
-    flagged = lookup(batch, _repeated_ids(batch, stored), ["ride_id"])
-    return flagged.select(*batch.columns, violations.alias("violations"))
+    return lookup(batch, repeated, ["ride_id"]).select(*DELIVERY_COLUMNS, violations.alias("violations"))
+
+
+def invalid_rows(batch: DataFrame) -> DataFrame:
+    """The rows that break a rule on their own, with their ``violations``."""
+    return batch.where(~is_valid_trip()).select(*DELIVERY_COLUMNS, names_of_true(row_violations()).alias("violations"))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -67,7 +85,7 @@ def id_conflicts(batch: DataFrame, stored: DataFrame) -> DataFrame:
     pool = batch.select(*DELIVERY_COLUMNS).unionByName(stored.select(*TRIP_COLUMNS), allowMissingColumns=True)
     ride = ("ride_id", "deliveries", "is_stored")
     versions = (
-        lookup(pool, _repeated_ids(batch, stored), ["ride_id"], "inner")
+        lookup(pool, repeated_ids(batch, stored), ["ride_id"], "inner")
         .groupBy(*ride, *TRIP_VALUES)
         .agg(F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
     )
@@ -82,23 +100,24 @@ def id_conflicts(batch: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(batch: DataFrame) -> DataFrame:
-    """Each ride's valid row that was received last; the greatest values break ties."""
-    return _one_version(batch, F.max)
+def latest_versions(valid: DataFrame) -> DataFrame:
+    """Each ride's row that was received last; the greatest values break ties."""
+    return _one_version(valid, F.max)
+
+
+def first_versions(valid: DataFrame) -> DataFrame:
+    """Each ride's row that was received first; the smallest values break ties."""
+    return _one_version(valid, F.min)
 
 
-def with_first_version_verdict(distinct: DataFrame, stored: DataFrame) -> DataFrame:
-    """Like ``with_violations``, but one copy of a new ride's first valid version is not at fault.
+def all_but_one_copy(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """``rows`` less one copy of each row in ``taken``.
 
-    ``distinct`` holds each delivered row once, with its number of ``copies``; the result has every copy.
+    ``exceptAll`` would do, but it builds all the remaining copies of a row in the memory of one task.
     """
-    firsts = _one_version(distinct, F.min).select("ride_id", F.struct(*DELIVERY_COLUMNS).alias("first"))
-    known = firsts.join(stored.select("ride_id", F.lit(True).alias("is_stored")), "ride_id", "left")
-    is_first = (F.struct(*DELIVERY_COLUMNS) == F.col("first")) & (F.col("copy") == 1)
-    valid = is_valid_trip()
-    key_violations = {"duplicate_in_batch": valid & ~is_first, "already_stored": valid & F.col("is_stored")}
-    rows = repeat_rows(lookup(distinct, known, ["ride_id"]), "copies", "copy")
-    return rows.select(*DELIVERY_COLUMNS, names_of_true(row_violations() | key_violations).alias("violations"))
+    signed = rows.withColumn("copies", F.lit(1)).unionByName(taken.withColumn("copies", F.lit(-1)))
+    remaining = signed.groupBy(*rows.columns).agg(F.sum("copies").alias("copies"))
+    return repeat_rows(remaining, "copies")
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
@@ -108,17 +127,6 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
         raise ConstraintError(f"{', '.join(keys)} must be unique, but found {repeated.asDict()}.")
 
 
-def _one_version(batch: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
-    version = pick(F.struct("received_at", *TRIP_VALUES)).alias("version")
-    picked = batch.where(is_valid_trip()).groupBy("ride_id").agg(version)
+def _one_version(valid: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
+    picked = valid.groupBy("ride_id").agg(pick(F.struct("received_at", *TRIP_VALUES)).alias("version"))
     return picked.select("ride_id", "version.*").select(*DELIVERY_COLUMNS)
-
-
-def _repeated_ids(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    ids = batch.select("ride_id", F.lit(False).alias("is_stored")).union(stored.select("ride_id", F.lit(True)))
-    return (
-        ids.where(F.col("ride_id").isNotNull())
-        .groupBy("ride_id")
-        .agg(F.count_if(~F.col("is_stored")).alias("deliveries"), F.max("is_stored").alias("is_stored"))
-        .where(F.col("deliveries") + F.col("is_stored").cast("int") > 1)
-    )

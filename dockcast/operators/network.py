@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dockcast.operators.planning import lookup
 from dockcast.operators.ridership import route_counts
-from dockcast.session import materialize
+from dockcast.session import materialize, temporarily
 
 _STEPS_PER_CYCLE = 8
 
@@ -19,7 +19,7 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     over all stations. Their summed absolute error is at most ``tolerance``.
     """
     routes = materialize(route_counts(trips), "routes")
-    stations = _stations(routes).checkpoint()
+    stations = _stations(routes)
     shares = lookup(routes.withColumnRenamed("start_station_id", "station_id"), stations, ["station_id"]).select(
         "station_id",
         F.col("end_station_id").alias("receiver"),
@@ -29,15 +29,11 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     own = stations.select("station_id", F.col("station_id").alias("receiver"))
     edges = materialize(shares.unionByName(own, allowMissingColumns=True), "edges")
 
-    values = stations.select("station_id", F.lit(1 / (1 - damping)).alias("value"))
-    while True:
-        steps = _step_repeatedly(values, edges).checkpoint()
-        total, last_change, products = _measure_changes(steps)
-        if 2 * last_change * damping / (1 - damping) <= tolerance * total:
-            break
-        mix = sum(float(weight) * F.col(f"v{step}") for step, weight in enumerate(_best_mix(products), 1))
-        values = steps.select("station_id", mix.alias("value"))
-    ranks = steps.select("station_id", (F.col(f"v{_STEPS_PER_CYCLE}") / total).alias("flow_share"))
+    # Edges are shuffled once and stay in place. A checkpoint keeps its partitioning only in a fixed plan.
+    splits = max(edges.rdd.getNumPartitions(), 1)
+    fixed_plans = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(splits)}
+    with temporarily(trips.sparkSession, fixed_plans):
+        ranks = _settle(edges.repartition("station_id").checkpoint(), damping, tolerance)
     return stations.join(ranks, "station_id")
 
 
@@ -97,25 +93,38 @@ def _stations(routes: DataFrame) -> DataFrame:
     return both.groupBy("station_id").agg(F.sum("rides").alias("departures"), F.sum("arriving").alias("arrivals"))
 
 
+def _settle(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Pass values along the edges, in cycles of a few steps, until the last step bounds the error."""
+    values = edges.where(F.col("share").isNull()).select("station_id", F.lit(1 / (1 - damping)).alias("v0"))
+    while True:
+        steps = _step_repeatedly(values, edges).checkpoint()
+        total, last_change, products = _measure_changes(steps)
+        if 2 * last_change * damping / (1 - damping) <= tolerance * total:
+            return steps.select("station_id", (F.col(f"v{_STEPS_PER_CYCLE}") / total).alias("flow_share"))
+        mix = sum(float(weight) * F.col(f"v{step}") for step, weight in enumerate(_best_mix(products), 1))
+        values = steps.select("station_id", mix.alias("v0"))
+
+
 def _step_repeatedly(values: DataFrame, edges: DataFrame) -> DataFrame:
     """The value of each station before (``v0``) and after each step (``v1``, ``v2``, ...) of one cycle."""
-    steps = values.withColumnRenamed("value", "v0")
     for step in range(_STEPS_PER_CYCLE):
-        earlier = [F.max(F.when(F.col("share").isNull(), F.col(name))).alias(name) for name in steps.columns[1:]]
-        received = F.coalesce(F.sum(F.col("share") * F.col(f"v{step}")), F.lit(0.0))
-        steps = (
-            edges.join(steps, "station_id")
+        earlier = [f"max(if(share IS NULL, v{index}, NULL)) AS v{index}" for index in range(step + 1)]
+        received = f"1 + coalesce(sum(share * v{step}), 0) AS v{step + 1}"
+        values = (
+            edges.join(values.hint("shuffle_hash"), "station_id")
             .groupBy(F.col("receiver").alias("station_id"))
-            .agg(*earlier, (1 + received).alias(f"v{step + 1}"))
+            .agg(*map(F.expr, [*earlier, received]))
         )
-    return steps
+    return values
 
 
 def _measure_changes(steps: DataFrame) -> tuple[float, float, np.ndarray]:
-    """The total value, the size of the last step, and the dot products of all pairs of steps."""
-    changes = [F.col(f"v{step + 1}") - F.col(f"v{step}") for step in range(_STEPS_PER_CYCLE)]
-    products = F.array(*(F.sum(one * other) for one in changes for other in changes))
-    total, last, flat = steps.agg(F.sum(f"v{_STEPS_PER_CYCLE}"), F.sum(F.abs(changes[-1])), products).first()
+    """The total value, the size of the last step, and the dot products of the steps with one another."""
+    changes = [f"(v{step + 1} - v{step})" for step in range(_STEPS_PER_CYCLE)]
+    products = ", ".join(f"sum({one} * {other})" for one in changes for other in changes)
+    total, last, flat = steps.selectExpr(
+        f"sum(v{_STEPS_PER_CYCLE})", f"sum(abs({changes[-1]}))", f"array({products})"
+    ).first()
     return total or 0.0, last or 0.0, np.array(flat, dtype=float).reshape(_STEPS_PER_CYCLE, -1)
 
 

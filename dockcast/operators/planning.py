@@ -42,10 +42,13 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
 
 
-def repeat_rows(rows: DataFrame, count: str, number: str) -> DataFrame:
-    """Emit each row ``count`` times, with a ``number`` from 1. Two steps keep the arrays short for any count."""
-    blocks = rows.withColumn(number, F.explode(F.sequence(F.lit(1), count, F.lit(_REPEAT_BLOCK))))
-    return blocks.withColumn(number, F.explode(F.sequence(number, F.least(count, F.col(number) + _REPEAT_BLOCK - 1))))
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Emit each row as often as its ``count`` column says. A large count is shared out in blocks."""
+    starts = F.sequence(F.lit(1), count, F.lit(_REPEAT_BLOCK))
+    blocks = rows.where(F.col(count) > 0).withColumn("_start", F.explode(starts))
+    spread = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *blocks.columns)
+    numbers = F.sequence("_start", F.least(count, F.col("_start") + (_REPEAT_BLOCK - 1)))
+    return spread.withColumn("_start", F.explode(numbers)).drop("_start", count)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

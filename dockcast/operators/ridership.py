@@ -53,7 +53,10 @@ def net_flow(trips: DataFrame) -> DataFrame:
         hour = times.start_of_hour(time)
         return F.struct(F.col(station).alias("station_id"), hour.alias("hour_ts"), F.lit(arrives).alias("arrives"))
 
-    ends = F.array(end_of_ride("start_station_id", "started_at", False), end_of_ride("end_station_id", "ended_at", True))
+    ends = F.array(
+        end_of_ride("start_station_id", "started_at", arrives=False),
+        end_of_ride("end_station_id", "ended_at", arrives=True),
+    )
     day_so_far = Window.partitionBy("station_id", F.to_date("hour_ts")).orderBy("hour_ts")
     return (
         trips.select(F.inline(ends))

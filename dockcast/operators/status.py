@@ -72,10 +72,19 @@ def snapshot_summaries(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_snapshots(snapshots: DataFrame, start: datetime, end: datetime, count: int) -> DataFrame:
-    """Summaries of the newest ``count`` valid snapshots from ``start`` up to ``end``, numbered by ``recency``."""
+    """Summaries of the newest ``count`` valid snapshots from ``start`` up to ``end``, numbered by ``recency``.
+
+    The fetch times alone tell where twice that many rows begin. Documents before then are read and parsed
+    only if too few of the later ones turn out to be valid.
+    """
+    in_range = snapshots.where(times.within("ts", start, end))
+    since = in_range.select("ts").orderBy(F.desc("ts")).limit(2 * count).agg(F.min(F.unix_micros("ts"))).first()[0]
+    candidates = snapshot_summaries(in_range.where(F.col("ts") >= F.timestamp_micros(F.lit(since).cast("bigint"))))
+    if candidates.count() < count:
+        candidates = snapshot_summaries(in_range)
+
     newest_first = [F.desc_nulls_last(name) for name in ("ts", "last_updated", "entries")]
-    in_range = snapshot_summaries(snapshots.where(times.within("ts", start, end)))
-    newest = in_range.orderBy(*newest_first).limit(count)
+    newest = candidates.orderBy(*newest_first).limit(count)
     return newest.select(F.row_number().over(Window.orderBy(*newest_first)).alias("recency"), "*")
 
 

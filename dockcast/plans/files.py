@@ -9,6 +9,7 @@ from dockcast.jobs import features as feature_jobs
 from dockcast.jobs.landing import land_archives
 from dockcast.operators.archives import resolve_archives
 from dockcast.operators.cleaning import clean_records, drop_audit
+from dockcast.operators.planning import use_all_cores
 from dockcast.plans.inputs import RUN_TIME
 from dockcast.session import scratch_folder
 from dockcast.sources.tables import load_table
@@ -32,38 +33,39 @@ def archive_member_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trip file can be read, and how many columns and records it has."""
-    return inspect_files(_files(spark, data_dir)).select("file_name", "packing", "status", "column_count", "records")
+    summaries = inspect_files(_files_to_unpack(spark, data_dir))
+    return summaries.select("file_name", "packing", "status", "column_count", "records")
 
 
 def trip_header_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header of each readable file holds the times, the stations and the duration."""
-    readable = inspect_files(_files(spark, data_dir)).where(F.col("status") == "ok")
+    readable = inspect_files(_files_to_unpack(spark, data_dir)).where(F.col("status") == "ok")
     return readable.select("file_name", *HEADER_COLUMNS, "usable")
 
 
 def trip_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of the usable files as raw text under common column names."""
-    return feature_jobs.store_raw_records(_files(spark, data_dir), scratch_folder(spark, "records"))
+    return feature_jobs.store_raw_records(_files_to_unpack(spark, data_dir), scratch_folder(spark, "records"))
 
 
 def trip_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips of all files: start time, station key and minutes ridden."""
-    return clean_records(unpack_files(_files(spark, data_dir)).records).drop("member_name")
+    return clean_records(unpack_files(_files_to_unpack(spark, data_dir)).records).drop("member_name")
 
 
 def trip_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how many records cleaning drops for each reason, so that a bad export is noticed."""
-    return drop_audit(unpack_files(_files(spark, data_dir))).drop("member_name")
+    return drop_audit(unpack_files(_files_to_unpack(spark, data_dir))).drop("member_name")
 
 
 def archive_all_members_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every CSV of every ZIP, so that split months lose nothing, and report on each member."""
-    return feature_jobs.load_all_members(_files(spark, data_dir), scratch_folder(spark, "member-trips"))
+    return feature_jobs.load_all_members(_files_to_unpack(spark, data_dir), scratch_folder(spark, "member-trips"))
 
 
 def archive_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored station-hour feature table of all trip files together."""
-    return feature_jobs.features_from_files(_files(spark, data_dir), scratch_folder(spark, "features"))
+    return feature_jobs.features_from_files(_files_to_unpack(spark, data_dir), scratch_folder(spark, "features"))
 
 
 def monthly_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +75,7 @@ def monthly_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "trip_archives")
+
+
+def _files_to_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(_files(spark, data_dir))

@@ -83,7 +83,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str, settings: ForestSett
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The model's inputs, ranked by how much the fitted forest relies on them."""
-    shares = fit_on_random_split(_stored_rows(spark, data_dir), MODEL_INPUTS, settings).importances
+    shares = fit_on_random_split(_stored_rows(spark, data_dir), MODEL_INPUTS, settings).importances()
     ranked = [
         {"input_name": name, "importance": shares[name], "importance_rank": rank}
         for rank, name in enumerate(sorted(shares, key=lambda name: (-shares[name], name)), 1)

@@ -51,14 +51,14 @@ def status_station_lookup(
     path: str = status.STATIONS_PATH,
 ) -> DataFrame:
     """The history of chosen stations in a time range, pulled out of the documents."""
-    return status.station_history(status_snapshots(spark, data_dir), stations, start, end, fields, path)
+    return status.station_history(load_table(spark, data_dir, "status_snapshots"), stations, start, end, fields, path)
 
 
 def status_latest_snapshots(
     spark: SparkSession, data_dir: str, start: datetime = LOOKUP_START, end: datetime = LOOKUP_END, count: int = 100
 ) -> DataFrame:
     """The newest snapshots of a time range."""
-    return status.latest_snapshots(status_snapshots(spark, data_dir), start, end, count)
+    return status.latest_snapshots(load_table(spark, data_dir, "status_snapshots"), start, end, count)
 
 
 def status_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from dockcast.jobs.features import daily_features_from_trips
 from dockcast.jobs.hourly_stats import HourlyStationStats
 from dockcast.jobs.trip_table import TripTable
 from dockcast.operators import constraints, rollups
-from dockcast.operators.changes import with_outcome
-from dockcast.operators.constraints import TRIP_COLUMNS, TRIP_VALUES
+from dockcast.operators.changes import INSERTED, UNCHANGED, UPDATED, with_outcome
+from dockcast.operators.constraints import TRIP_COLUMNS
 from dockcast.operators.features import STATION_HOUR
-from dockcast.session import cached, scratch_folder
+from dockcast.session import materialize, scratch_folder
 from dockcast.sources.tables import load_table
 from dockcast.sources.versioned import Load
 
@@ -29,7 +29,9 @@ def trip_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered ride that breaks a rule of the trip table, with all its reasons."""
-    return constraints.refused(constraints.with_violations(_feed(spark, data_dir), _stored(spark, data_dir)))
+    feed = _feed(spark, data_dir)
+    repeated = constraints.repeated_ids(feed, _stored(spark, data_dir))
+    return constraints.refused(constraints.with_violations(feed, repeated))
 
 
 def ride_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +42,14 @@ def ride_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the trip table after corrections have replaced earlier versions, with each ride's outcome."""
     table = seeded_trip_table(spark, data_dir)
-    before = table.trips.read()
+    ids_before = table.trips.read().select("ride_id")
     table.upsert(_feed(spark, data_dir), WHOLE_FEED)
-    return with_outcome(table.trips.read(), before, ["ride_id"], TRIP_VALUES).select(*TRIP_COLUMNS, "outcome")
+
+    merged, from_feed = table.trips.read(), F.col("received_at").isNotNull()
+    corrected = merged.where(from_feed).select("ride_id", F.lit(UPDATED).alias("outcome")).join(ids_before, "ride_id")
+    outcome = F.when(from_feed, F.coalesce("outcome", F.lit(INSERTED))).otherwise(UNCHANGED)
+    marked = merged.join(materialize(corrected, "corrected-ids"), "ride_id", "left")
+    return marked.select(*TRIP_COLUMNS, outcome.alias("outcome"))
 
 
 def trips_features_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +66,10 @@ def hourly_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly statistics after rebuilding only the days that the feed adds rides to."""
     stats, stored = _refreshed_stats(spark, data_dir), _stored(spark, data_dir)
     before = stats.table.read()
-    checked = constraints.with_violations(_feed(spark, data_dir), stored)
-    with cached(constraints.accepted(checked).select(*TRIP_COLUMNS)) as added:
-        stats.refresh_days(stored.unionByName(added), added, WHOLE_FEED)
+    feed = _feed(spark, data_dir)
+    repeated = materialize(constraints.repeated_ids(feed, stored), "repeated-ids")
+    added = constraints.accepted(constraints.with_violations(feed, repeated)).select(*TRIP_COLUMNS)
+    stats.refresh_days(stored.unionByName(added), added, WHOLE_FEED)
     return with_outcome(stats.table.read(), before, STATION_HOUR, ["trips"]).drop("previous")
 
 

@@ -27,10 +27,21 @@ REQUIRED_SETTINGS = {
     # Joins and partitioned writes count on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+# Settings that can only be chosen when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 6
 
+# Small row groups let many readers share what one task wrote.
+_SCRATCH_ROW_GROUP_BYTES = 4 << 20
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings this package needs to an existing session."""
@@ -42,7 +53,7 @@ def configure(spark: SparkSession) -> SparkSession:
 def build_session(app_name: str = "dockcast", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from ``spark-submit`` unless given here."""
     builder = SparkSession.builder.appName(app_name)
-    return configure(builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate())
+    return configure(builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,7 +86,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -89,6 +100,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
 def small_table(spark: SparkSession, rows: Sequence[dict], schema: str | StructType) -> DataFrame:
     """A few rows of figures as a DataFrame. Going through Arrow spares later actions a Python worker."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -23,6 +23,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self.path, name))
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._hadoop_path(self.path, name))
         try:
@@ -38,27 +41,41 @@ class Folder:
             stream.write(json.dumps(content, indent=2).encode())
         finally:
             stream.close()
-        target = self._hadoop_path(self.path, name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.has(name) or not self._files.rename(draft, self._hadoop_path(self.path, name)):
             raise FileExistsError(f"{self.path}/{name} was already written, possibly by another job.")
 
 
 class Journal:
-    """Numbered JSON records in one folder. The highest number is the current state.
+    """JSON records in one folder, numbered from 1 without gaps. The last is the current state.
 
     A journal has one writer at a time and any number of readers.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._last_seen = 0
         self.path = self._folder.path
 
     def last_number(self) -> int:
-        """The number of the current record, or 0 while there is none."""
-        return max((int(name.removesuffix(".json")) for name in self._folder.names()), default=0)
+        """The number of the current record, or 0 while there is none.
+
+        A stream adds a record with every batch, so the end is found in growing strides instead of by listing.
+        """
+        number, stride = self._last_seen, 1
+        while stride:
+            if self._folder.has(_record_name(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_seen = number
+        return number
 
     def read(self, number: int) -> dict:
-        return self._folder.read_json(f"{number:010d}.json")
+        return self._folder.read_json(_record_name(number))
 
     def write(self, number: int, record: dict) -> None:
-        self._folder.create_json(f"{number:010d}.json", record)
+        self._folder.create_json(_record_name(number), record)
+
+
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -52,6 +52,9 @@ class VersionedTable:
 
     ``partition_by`` gives each row's calendar period as text. ``sort_by`` orders the rows in each file, so
     that lookups skip row groups. ``check`` sees newly written rows and may raise to keep them out.
+
+    Writing does not shuffle, so each task writes a file to every partition it has rows for. Where that
+    would be many small files, ``gather`` first brings each partition's rows together in pieces of even size.
     """
 
     def __init__(
@@ -61,12 +64,14 @@ class VersionedTable:
         partition_by: Column | None = None,
         sort_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
+        gather: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = partition_by
         self._sort_by = sort_by
         self._check = check
+        self._gather = gather
         self._journal = Journal(spark, f"{self.path}/_versions")
 
     def version(self) -> Version:
@@ -151,8 +156,9 @@ class VersionedTable:
             ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
             ordered.write.parquet(f"{self.path}/{folder}")
             return {_WHOLE_TABLE: [folder]}
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed = rows.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
+        placed = rows.withColumn(_PARTITION, self._partition_by)
+        if self._gather:
+            placed = placed.hint("rebalance", _PARTITION)
         ordered = placed.sortWithinPartitions(_PARTITION, *self._sort_by)
         ordered.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
         return self._partition_folders(folder)

@@ -14,6 +14,9 @@ from dockcast.sources.versioned import Load, VersionedTable
 from dockcast.streaming.rides import MAX_DELAY_HOURS
 from dockcast.streaming.runner import start_stream
 
+_DEMAND_SCHEMA = "station_id BIGINT, hour_ts TIMESTAMP, actual_trips BIGINT"
+_OUTCOME_SCHEMA = f"request_id BIGINT, {_DEMAND_SCHEMA}"
+
 
 class RequestOutcomes:
     """The actual trips of the hour that each valid request asked about.
@@ -24,9 +27,9 @@ class RequestOutcomes:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        week, hour = times.week_key("hour_ts"), "station_id BIGINT, hour_ts TIMESTAMP, actual_trips BIGINT"
-        self.outcomes = VersionedTable(spark, f"{path}/outcomes", week).create(f"request_id BIGINT, {hour}")
-        self._demand = VersionedTable(spark, f"{path}/demand", week).create(hour)
+        week = times.week_key("hour_ts")
+        self.outcomes = VersionedTable(spark, f"{path}/outcomes", week, gather=True).create(_OUTCOME_SCHEMA)
+        self._demand = VersionedTable(spark, f"{path}/demand", week, gather=True).create(_DEMAND_SCHEMA)
         self._progress = VersionedTable(spark, f"{path}/feed_progress").create("received_at TIMESTAMP")
 
     def follow(

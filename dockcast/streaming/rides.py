@@ -9,7 +9,7 @@ from dockcast.jobs.hourly_stats import STATS_SCHEMA
 from dockcast.jobs.live_features import LiveFeatures
 from dockcast.jobs.trip_table import TripTable
 from dockcast.operators.constraints import TRIP_COLUMNS, is_valid_trip
-from dockcast.operators.features import STATION_HOUR, mean_duration
+from dockcast.operators.features import STATION_HOUR, hourly_demand, mean_duration
 from dockcast.session import cached
 from dockcast.sources.versioned import Load, VersionedTable
 from dockcast.streaming.runner import start_stream
@@ -17,6 +17,8 @@ from dockcast.streaming.runner import start_stream
 # A ride may last a day and be delivered a day after that.
 MAX_DELAY_HOURS = 48
 
+_TOTALS_SCHEMA = "member_type STRING, start_station_id BIGINT, hour_ts TIMESTAMP, trips BIGINT, ride_micros DOUBLE"
+
 
 def load_trips(feed: DataFrame, table: TripTable, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
     """Insert the first valid version of each arriving ride.
@@ -36,52 +38,55 @@ def maintain_features(
 class LiveHourlyStats:
     """Hourly station statistics in ``stats``, kept live from a feed that arrives in ``received_at`` order.
 
-    Spark's state drops redeliveries and keeps running totals per station, hour and member type, and a
-    watermark frees both once no timely ride can change them. Distinct member types are counted from the
-    stored totals, so no state holds a set. Valid rides that are not timely go to ``set_aside``.
+    Spark's state remembers the rides seen, so that a redelivery counts once, and a watermark forgets a ride
+    when any copy of it would be too late anyway. New rides are added to stored totals per station, hour and
+    member type, from which the exact distinct counts follow. Valid but untimely rides go to ``set_aside``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         week = times.week_key("hour_ts")
-        self.stats = VersionedTable(spark, f"{path}/stats", week, STATION_HOUR).create(STATS_SCHEMA)
+        self.stats = VersionedTable(spark, f"{path}/stats", week, STATION_HOUR, gather=True).create(STATS_SCHEMA)
         self.set_aside = VersionedTable(spark, f"{path}/set_aside", times.month_key("received_at"))
-        self._totals = VersionedTable(spark, f"{path}/totals", week)
+        self._totals = VersionedTable(spark, f"{path}/totals", week, gather=True).create(_TOTALS_SCHEMA)
 
     def follow(self, feed: DataFrame, checkpoint_dir: str, interval: str | None = None) -> list[StreamingQuery]:
         """Start the two queries, one for the statistics and one for the rides that are set aside."""
-        valid = feed.where(is_valid_trip())
-        totals = (
-            valid.where(_untimely().isNull())
-            .select(*TRIP_COLUMNS)
-            .withWatermark("started_at", f"{MAX_DELAY_HOURS + 1} hours")
-            .dropDuplicates()
-            .groupBy("start_station_id", F.window("started_at", "1 hour"), "member_type")
-            .agg(
-                F.count("*").alias("trips"),
-                F.sum(times.elapsed_micros("started_at", "ended_at").cast("double")).alias("ride_micros"),
-            )
-            .select("start_station_id", F.col("window.start").alias("hour_ts"), "member_type", "trips", "ride_micros")
-        )
-        untimely = valid.withColumn("reason", _untimely()).where(F.col("reason").isNotNull())
+        valid = feed.where(is_valid_trip()).withColumn("reason", _untimely())
+        timely, untimely = valid.where(F.col("reason").isNull()), valid.where(F.col("reason").isNotNull())
         return [
-            start_stream(totals, self._store_totals, f"{checkpoint_dir}/stats", interval, "update"),
+            start_stream(_first_sightings(timely), self._add, f"{checkpoint_dir}/stats", interval, "update"),
             start_stream(untimely, self.set_aside.append, f"{checkpoint_dir}/set_aside", interval),
         ]
 
-    def _store_totals(self, changed: DataFrame, load: Load) -> None:
-        with cached(changed):
-            weeks = self._totals.create(changed.schema).partitions_of(changed)
+    def _add(self, rides: DataFrame, load: Load) -> None:
+        sums = [F.sum(name).alias(name) for name in ("trips", "ride_micros")]
+        timed = rides.withColumn("ride_minutes", times.elapsed_minutes("started_at", "ended_at"))
+        with cached(hourly_demand(timed, by=["member_type"])) as added:
+            weeks = self._totals.partitions_of(added)
             if not weeks:
                 return
-            kept = self._totals.read(weeks).join(changed, [*STATION_HOUR, "member_type"], "left_anti")
-            self._totals.replace_partitions(kept.unionByName(changed), weeks, load)
-        hours = self._totals.read(weeks).groupBy(*STATION_HOUR).agg(
-            F.sum("trips").alias("trips"), F.sum("ride_micros").alias("ride_micros"), F.count("*").alias("member_types")
-        )
+            totals = self._totals.read(weeks).unionByName(added).groupBy("member_type", *STATION_HOUR).agg(*sums)
+            self._totals.replace_partitions(totals, weeks, load)
+        hours = self._totals.read(weeks).groupBy(*STATION_HOUR).agg(*sums, F.count("*").alias("member_types"))
         stats = hours.select(*STATION_HOUR, "trips", mean_duration().alias("avg_duration"), "member_types")
         self.stats.replace_partitions(stats, weeks, load)
 
 
+def _first_sightings(rides: DataFrame) -> DataFrame:
+    """Each distinct ride once, in the batch that first brings it.
+
+    ``dropDuplicates`` on a stream sends every copy of a row to one task, while an aggregation combines them
+    before the shuffle. A batch has one ``current_timestamp``, which stays the same when it is retried.
+    """
+    return (
+        rides.select(*TRIP_COLUMNS, F.current_timestamp().alias("batch_time"))
+        .withWatermark("started_at", f"{MAX_DELAY_HOURS + 1} hours")
+        .groupBy(*TRIP_COLUMNS)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+    )
+
+
 def _untimely() -> Column:
     delay = times.elapsed_micros("started_at", "received_at")
     return F.when(delay < 0, "received_before_start").when(delay > MAX_DELAY_HOURS * times.HOUR, "too_late")

@@ -72,13 +72,14 @@ def write_table(path: Path, schema: str, rows: Sequence[tuple]) -> None:
 
 
 def deliver(data_dir: Path, table: str, rows: Sequence[tuple]) -> None:
-    """Add one file to a table's folder, dated after those already there."""
+    """Make one whole file appear in a table's folder, dated after those already there."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"part-{number}.parquet"
-    write_table(path, table, rows)
-    os.utime(path, (1_750_000_000 + number,) * 2)
+    draft = data_dir / "draft"
+    write_table(draft, table, rows)
+    os.utime(draft, (1_750_000_000 + number,) * 2)
+    draft.rename(folder / f"part-{number}.parquet")
 
 
 def files_under(folder: Path) -> dict[str, int]:

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from tests.building import at, ride, status_document, zipped
 
 STATIONS = (417, 417, 417, 417, 9, 10, 4170, -3, 2**40)
-MEMBER_TYPES = ("member", "member", "casual", " Casual ", "casual\t", "", "day_pass", "STAFF", "café", "café")
+MEMBER_TYPES = ("member", "casual", " Casual ", "casual\t", "", "day_pass", "STAFF", "caf\u00e9", "cafe\u0301")
 MICROSECOND = 1 / 6e7
 LIMIT_MINUTES = tuple(limit + shift for limit in (0, 0.5, 1, 480, 1440) for shift in (-MICROSECOND, 0, MICROSECOND))
 

@@ -23,7 +23,7 @@ class Csv:
     """One CSV: its header, the roles it fills, its raw fields and what becomes of each record."""
 
     def __init__(self, content: bytes):
-        self.header, *self.records = _split(content.decode("utf-8", "ignore").removeprefix("﻿")) or [None]
+        self.header, *self.records = _split(content.decode("utf-8", "ignore").removeprefix("\ufeff")) or [None]
         self.positions = {}
         for role, names in ROLES.items():
             for name in reversed(names):
@@ -39,6 +39,9 @@ class Csv:
         self.outcomes = [outcome for outcome, _ in judged]
         self.trips = {number: trip for number, (outcome, trip) in enumerate(judged, 1) if outcome == "kept"}
 
+    def header_of(self, role: str) -> str | None:
+        return self.header[self.positions[role]] if role in self.positions else None
+
     def _field(self, record: list[str], role: str) -> str | None:
         value = dict(enumerate(record)).get(self.positions.get(role))
         return None if value in ("", "NULL", "null", "NA", "N/A", "NaN") else value

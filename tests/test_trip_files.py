@@ -77,7 +77,7 @@ def test_inventory(spark, published):
 
 def test_headers(spark, published):
     expected = [
-        (name, *(dict(enumerate(table.header)).get(table.positions.get(role)) for role in plain_files.ROLES), table.usable)
+        (name, *map(table.header_of, plain_files.ROLES), table.usable)
         for name, table in published.csvs.items()
         if table.header
     ]
@@ -86,7 +86,9 @@ def test_headers(spark, published):
 
 def test_raw_records(spark, published):
     expected = [
-        (name, number, *fields) for name, table in published.csvs.items() for number, fields in enumerate(table.fields, 1)
+        (name, number, *fields)
+        for name, table in published.csvs.items()
+        for number, fields in enumerate(table.fields, 1)
     ]
     assert_rows(queries.trip_file_scan(spark, published.data_dir), expected)
 
@@ -98,7 +100,8 @@ def test_clean_trips(spark, published):
 
 def test_drop_audit(spark, published):
     expected = [
-        (name, "tripduration" if table.uses_seconds else "times", len(table.records), *map(table.outcomes.count, OUTCOMES))
+        (name, "tripduration" if table.uses_seconds else "times", len(table.records))
+        + tuple(map(table.outcomes.count, OUTCOMES))
         for name, table in published.csvs.items()
         if table.usable
     ]
@@ -199,7 +202,7 @@ def test_every_layout_and_packing_on_disk_gives_the_same_trip(spark, tmp_path, m
     assert name.endswith("/d.zip") and reason == "corrupt"
 
     with pytest.raises(NoTripsError):
-        features_from_files(read_files(spark, [str(folder / "d.zip")]), output)
+        features_from_files(read_files(spark, [str(folder / "d.zip")]), output, require_trips=True)
     assert read_table(spark, output).count() == 1
 
 
