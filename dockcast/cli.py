@@ -25,6 +25,7 @@ from dockcast.ml.forest import ForestSettings
 from dockcast.ml.registry import ModelStore, Registry
 from dockcast.operators.features import with_hour_ts
 from dockcast.plans.catalog import named_queries
+from dockcast.scratch import scratch_scope
 from dockcast.session import build_session
 from dockcast.sources.database import Database
 from dockcast.sources.status_files import read_status_files, stream_status_files
@@ -43,7 +44,7 @@ DAILY_RUN_AT = time(2)
 PASSWORD_VARIABLE = "DOCKCAST_DB_PASSWORD"
 
 Arguments = argparse.Namespace
-Handler = Callable[[SparkSession, Arguments], DataFrame | dict | list | None]
+Handler = Callable[[SparkSession, Arguments], DataFrame | dict | None]
 
 _PARSER = argparse.ArgumentParser(prog="dockcast", description="Bike-share demand jobs on Spark.")
 _COMMANDS = _PARSER.add_subparsers(required=True, metavar="COMMAND")
@@ -54,16 +55,21 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _PARSER.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dockcast").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = arguments.handler(build_session(), arguments)
+        with scratch_scope(spark):
+            _show(arguments.handler(spark, arguments))
     except DockcastError as error:
         print(f"dockcast: {error}", file=sys.stderr)
         return 1
+    return 0
+
+
+def _show(result: DataFrame | dict | None) -> None:
     if isinstance(result, DataFrame):
         result.show(truncate=False)
     elif result is not None:
         print(json.dumps(result, indent=2, default=str))
-    return 0
 
 
 def _command(**options: dict) -> Callable[[Handler], Handler]:
@@ -180,11 +186,14 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> DataFrame:
     features=_FEATURES,
     model=_needed("model path"),
     inputs=_optional("input columns (default: all but trips, ds and the station)", nargs="+"),
+    test_from=_optional("hold out the days from this date on, instead of a random fifth", type=date.fromisoformat),
     **_FOREST,
 )
 def _train(spark: SparkSession, arguments: Arguments) -> dict:
     """Train, cross-validate, evaluate and save the demand model."""
-    return modelling.train_model(spark, arguments.features, arguments.model, _forest(arguments), arguments.inputs)
+    return modelling.train_model(
+        spark, arguments.features, arguments.model, _forest(arguments), arguments.inputs, arguments.test_from
+    )
 
 
 @_command(

@@ -12,10 +12,13 @@ from dockcast.operators.features import LagMode, build_features
 from dockcast.operators.planning import broadcast_if_small
 from dockcast.operators.rollups import daily_features
 from dockcast.operators.timeline import running
-from dockcast.session import materialize
+from dockcast.scratch import materialize
 from dockcast.sources.trip_files import ORIGIN, TEXT_COLUMNS, Unpacked, unpack_files, zip_files
 from dockcast.sources.versioned import Load, VersionedTable, store
 
+# A backfill stores its progress after so many months.
+BACKFILL_STEP_MONTHS = 12
+
 
 def unusable_files_path(output_path: str) -> str:
     """Where a job that reads trip files lists those it had to set aside."""
@@ -91,11 +94,13 @@ def backfill_months(
     archives = broadcast_if_small(best_monthly_archives(files))
     done = [] if rebuild else table.partitions()
     pending = [month for month in months or table.partitions_of(archives) if month not in done]
-    if pending or not table.exists():
-        chosen = archives.where(F.col("archive_month").isin(pending))
+    steps = [pending[first : first + BACKFILL_STEP_MONTHS] for first in range(0, len(pending), BACKFILL_STEP_MONTHS)]
+    # Even without any archive, a first backfill leaves a table with the right columns.
+    for step in steps or ([] if table.exists() else [[]]):
+        chosen = archives.where(F.col("archive_month").isin(step))
         unpacked = unpack_files(files.join(chosen, "file_name", "left_semi"))
         trips = clean_records(unpacked.records).join(chosen, "file_name")
-        table.replace_partitions(build_features(trips, by=["publisher", "archive_month"]), pending)
+        table.replace_partitions(build_features(trips, by=["publisher", "archive_month"]), step)
     return table.read()
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from dockcast.errors import NoArchiveError
 from dockcast.functions.times import as_utc
 from dockcast.operators.archives import resolve_archives
-from dockcast.session import materialize, small_table
+from dockcast.scratch import materialize
+from dockcast.session import small_table
 from dockcast.sources.trip_files import path_in, write_files
 
 LANDED_PREFIX = "trips-"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockcast.functions import times
 from dockcast.operators.documents import with_document
 from dockcast.operators.status import station_entries
-from dockcast.session import cached
+from dockcast.scratch import cached
 from dockcast.sources.versioned import Load, VersionedTable
 
 

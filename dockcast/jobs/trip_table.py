@@ -8,7 +8,7 @@ from dockcast.functions import times
 from dockcast.operators import constraints
 from dockcast.operators.changes import UNCHANGED, with_outcome
 from dockcast.operators.constraints import DELIVERY_COLUMNS, TRIP_COLUMNS, TRIP_VALUES
-from dockcast.session import materialize
+from dockcast.scratch import materialize
 from dockcast.sources.tables import SCHEMAS
 from dockcast.sources.versioned import Load, VersionedTable
 

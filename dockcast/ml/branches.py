@@ -77,14 +77,15 @@ def grow(
     by_value = [np.argsort(column) for column in values]
     orders = [order[np.argsort(tree[order].astype(np.int16), kind="stable")] for order in by_value]
     sizes, grown, gains = np.bincount(tree), [], np.zeros(len(values))
-    # Each sample's weighted distance from the mean of its node, which sums to 0 over every node.
-    distance = np.zeros(len(weight))
+    # Each sample's weight and, as the imaginary part, its weighted distance from the mean of its node, so that
+    # one pass adds up both. The distances sum to 0 over every node.
+    addends = weight.astype(complex)
 
     while len(sizes):
         samples, starts, node = orders[0], np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
         node_weight = np.add.reduceat(weight[samples], starts)
         value = np.add.reduceat(weight[samples] * label[samples], starts) / node_weight
-        distance[samples] = weight[samples] * (label[samples] - value[node])
+        addends.imag[samples] = weight[samples] * (label[samples] - value[node])
 
         # A cut after a position is allowed if it leaves enough rows on both sides.
         rows_left, rows_all = np.arange(len(node)) - starts[node] + 1, sizes[node]
@@ -95,8 +96,8 @@ def grow(
             ordered = values[index].take(order)
             cuts = np.flatnonzero(allowed[:-1] & (ordered[:-1] < ordered[1:]))
             at = node.take(cuts)
-            left = weight.take(order).cumsum().take(cuts) - weight_before.take(at)
-            excess = distance.take(order).cumsum().take(cuts)
+            sums = addends.take(order).cumsum().take(cuts)
+            left, excess = sums.real - weight_before.take(at), sums.imag
             saved = excess * excess / (left - left * left / node_weight.take(at))
             np.maximum.at(best, at, saved)
             cuts = cuts.compress(saved == best.take(at))

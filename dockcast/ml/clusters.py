@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions import times
-from dockcast.session import materialize, small_table
+from dockcast.scratch import materialize
+from dockcast.session import small_table
 
 # The hours of a weekday, then those of a weekend day.
 PROFILE_SLOTS = 48

@@ -18,7 +18,7 @@ from dockcast.errors import TooFewRowsError
 from dockcast.ml.branches import BRANCH_SCHEMA, grow_group, predict_group
 from dockcast.ml.regions import Regions, of_region, with_vector
 from dockcast.operators.planning import lookup
-from dockcast.session import cached, materialize
+from dockcast.scratch import cached, materialize
 from dockcast.sources.storage import Folder
 
 _MIN_TRAINING_TASKS = 4

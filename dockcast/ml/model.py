@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.ml.forest import Forest, ForestSettings, fit_forest, load_forest
@@ -26,7 +26,7 @@ class DemandModel:
     def fit(cls, rows: DataFrame, inputs: Sequence[str], settings: ForestSettings) -> "DemandModel":
         """Learn scaling and forest from ``rows`` alone. They are read several times, so cache costly ones."""
         scaling = Scaling.fit(rows, inputs)
-        examples = rows.withColumns({"point": _point(scaling), "label": F.col(LABEL).cast("double")})
+        examples = _with_point(rows, scaling).withColumn("label", F.col("row")[LABEL].cast("double"))
         return cls(scaling, fit_forest(examples, settings))
 
     @classmethod
@@ -43,12 +43,14 @@ class DemandModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add an unrounded ``prediction`` to rows that have the model's inputs."""
-        return self.forest.predict(rows.withColumn("point", _point(self.scaling))).drop("point")
+        return self.forest.predict(_with_point(rows, self.scaling)).select("row.*", "prediction")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.forest.save(f"{folder}/forest")
         self.scaling.save(spark, folder)
 
 
-def _point(scaling: Scaling) -> Column:
-    return F.array(*(F.coalesce(scaling.scaled(name), F.lit(_MISSING)) for name in scaling.inputs))
+def _with_point(rows: DataFrame, scaling: Scaling) -> DataFrame:
+    """The scaled inputs as ``point``, and the columns packed into ``row``, where no name can clash."""
+    point = F.array(*(F.coalesce(scaling.scaled(name), F.lit(_MISSING)) for name in scaling.inputs))
+    return rows.select(F.struct("*").alias("row"), point.alias("point"))

@@ -51,4 +51,4 @@ class Scaling:
 
 
 def _number(name: str) -> Column:
-    return F.nanvl(F.col(name).cast("double"), F.lit(None))
+    return F.nanvl(F.col(f"`{name}`").cast("double"), F.lit(None))

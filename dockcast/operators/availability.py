@@ -27,6 +27,39 @@ def empty_episodes(readings: DataFrame) -> DataFrame:
     )
 
 
+def unmet_demand(readings: DataFrame, hours: DataFrame, holds_hours: float = 3) -> DataFrame:
+    """Per station, the trips that it probably lost while it had no bikes.
+
+    A reading holds until the next one, for at most ``holds_hours``; an hour is empty or stocked by the reading
+    that holds when it begins. An empty hour is expected to see the mean trips of the station's stocked hours
+    with the same hour of day and day type. What such hours fall short of that in total is unmet.
+    """
+    states = _last_reading_per_hour(readings).withColumn("hour_no", times.period_number("hour_ts", times.HOUR))
+    next_hour = F.lead("hour_no").over(Window.partitionBy("station_id").orderBy("hour_no"))
+    expires = F.floor((F.unix_micros("status_ts") + holds_hours * times.HOUR) / times.HOUR)
+    covered = (
+        states.withColumn("until", F.least(next_hour - 1, expires))
+        .where(F.col("until") >= F.col("hour_no"))
+        .withColumn("hour_no", F.explode(F.sequence("hour_no", "until")))
+        .withColumn("hour_ts", F.timestamp_micros(F.col("hour_no") * times.HOUR))
+    )
+    demand = hours.select(F.col("start_station_id").cast("string").alias("station_id"), "hour_ts", "trips")
+    empty, trips = F.col("bikes_available") == 0, F.coalesce("trips", F.lit(0))
+    like_hours = (
+        covered.join(demand, ["station_id", "hour_ts"], "left")
+        .groupBy("station_id", F.hour("hour_ts"), times.is_weekend("hour_ts"))
+        .agg(
+            F.count("*").alias("known_hours"),
+            F.count_if(empty).alias("empty_hours"),
+            F.sum(F.when(empty, trips).otherwise(0)).alias("trips_while_empty"),
+            F.avg(F.when(~empty, trips)).alias("usual"),
+        )
+    )
+    shortfall = F.greatest(F.col("usual") * F.col("empty_hours") - F.col("trips_while_empty"), F.lit(0))
+    totals = [F.sum(name).alias(name) for name in ("known_hours", "empty_hours", "trips_while_empty")]
+    return like_hours.groupBy("station_id").agg(*totals, F.sum(shortfall).alias("unmet_trips"))
+
+
 def coverage_gaps(snapshots: DataFrame, max_age_hours: float = 24) -> DataFrame:
     """Per station: how often it was sighted, how long it went unseen, and how often its report was stale."""
     max_age = max_age_hours * times.HOUR
@@ -55,10 +88,6 @@ def with_availability(hours: DataFrame, readings: DataFrame, max_age_hours: floa
     Of all readings between two full hours only the last can be chosen, so the others are dropped first.
     That leaves a station at most two rows per hour to sort.
     """
-    next_full_hour = times.start_of_hour(F.timestamp_micros(F.unix_micros("ts") + (times.HOUR - 1)))
-    known = readings.groupBy("station_id", next_full_hour.alias("hour_ts")).agg(
-        F.max("ts").alias("status_ts"), F.max_by("bikes", "ts").alias("bikes_available")
-    )
     demand = hours.select(
         "start_station_id", "hour_ts", "trips", F.col("start_station_id").cast("string").alias("station_id")
     )
@@ -66,7 +95,7 @@ def with_availability(hours: DataFrame, readings: DataFrame, max_age_hours: floa
     carried = ("status_ts", "bikes_available")
     recent = times.elapsed_micros("status_ts", "hour_ts") <= max_age_hours * times.HOUR
     return (
-        demand.unionByName(known, allowMissingColumns=True)
+        demand.unionByName(_last_reading_per_hour(readings), allowMissingColumns=True)
         .withColumns({name: F.last(name, ignorenulls=True).over(up_to_hour) for name in carried})
         .where(F.col("trips").isNotNull())
         .select(
@@ -116,6 +145,14 @@ def stock_reconciliation(readings: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def _last_reading_per_hour(readings: DataFrame) -> DataFrame:
+    """For each full hour, a station's last reading in the sixty minutes up to and including it."""
+    next_full_hour = times.start_of_hour(F.timestamp_micros(F.unix_micros("ts") + (times.HOUR - 1)))
+    return readings.groupBy("station_id", next_full_hour.alias("hour_ts")).agg(
+        F.max("ts").alias("status_ts"), F.max_by("bikes", "ts").alias("bikes_available")
+    )
+
+
 def _with_latest_before(rows: DataFrame, name: str, value: Column) -> DataFrame:
     day = times.period_number("ts", times.DAY)
     return running(rows, ["station_id"], ["ts"], day, {name: (F.max, value)}, include_current=False)

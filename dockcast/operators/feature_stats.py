@@ -37,8 +37,9 @@ def correlations(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
     def summary(value: Column) -> list[Column]:
         trips = F.when(value.isNotNull(), F.col("trips"))
-        varies = (F.min(value) < F.max(value)) & (F.min(trips) < F.max(trips))
-        return [F.count(value).alias("pairs"), F.when(varies, F.corr(value, trips)).alias("correlation")]
+        # In ANSI mode ``corr`` fails on a constant column, even inside a condition that excludes it.
+        correlation = F.try_divide(F.covar_pop(value, trips), F.sqrt(F.var_pop(value) * F.var_pop(trips)))
+        return [F.count(value).alias("pairs"), correlation.alias("correlation")]
 
     return aggregate_each(rows, "input_name", {name: summary(F.col(name).cast("double")) for name in inputs})
 

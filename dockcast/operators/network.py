@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from dockcast.operators.planning import lookup
 from dockcast.operators.ridership import route_counts
-from dockcast.session import materialize, temporarily
+from dockcast.scratch import materialize
+from dockcast.session import temporarily
 
 _STEPS_PER_CYCLE = 8
 

@@ -21,7 +21,7 @@ from dockcast.operators.features import (
 )
 from dockcast.operators.weather import WEATHER_MEASURES, weather_coverage, with_weather
 from dockcast.plans.inputs import feature_rows, station_hours
-from dockcast.session import scratch_folder
+from dockcast.scratch import scratch_folder
 from dockcast.sources.tables import load_table
 from dockcast.sources.versioned import Load
 

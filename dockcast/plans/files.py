@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from dockcast.jobs import features as feature_jobs
 from dockcast.jobs.landing import land_archives
-from dockcast.operators.archives import resolve_archives
+from dockcast.operators import file_audit
+from dockcast.operators.archives import monthly_archives, resolve_archives
 from dockcast.operators.cleaning import clean_records, drop_audit
-from dockcast.operators.planning import use_all_cores
+from dockcast.operators.planning import broadcast_if_small, use_all_cores
+from dockcast.operators.ridership import ROUTE
 from dockcast.plans.inputs import RUN_TIME
-from dockcast.session import scratch_folder
+from dockcast.scratch import scratch_folder
 from dockcast.sources.tables import load_table
 from dockcast.sources.trip_files import HEADER_COLUMNS, chosen_members, inspect_files, unpack_files
 
@@ -73,6 +75,21 @@ def monthly_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_jobs.backfill_months(_files(spark, data_dir), scratch_folder(spark, "monthly-features"))
 
 
+def station_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station key in the files against the stored stations, to find demand filed under a misspelt id."""
+    ends = load_table(spark, data_dir, "trips_raw").select(F.explode(F.array(*ROUTE)).alias("station_id"))
+    trips = clean_records(unpack_files(_files_to_unpack(spark, data_dir)).records)
+    return file_audit.station_key_audit(trips, ends.distinct())
+
+
+def archive_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For months that were published twice, the trips that are lost or gained by reading only one release."""
+    files = _files(spark, data_dir)
+    releases = broadcast_if_small(file_audit.months_released_twice(monthly_archives(files)))
+    unpacked = unpack_files(files.join(releases, "file_name", "left_semi"))
+    return file_audit.compare_releases(clean_records(unpacked.records), releases)
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "trip_archives")
 

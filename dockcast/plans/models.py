@@ -20,7 +20,8 @@ from dockcast.operators.features import FORECAST_INPUTS, MODEL_INPUTS, STATION_H
 from dockcast.operators.runs import INITIAL_BASELINE
 from dockcast.operators.weather import WEATHER_MEASURES, with_weather
 from dockcast.plans.inputs import RUN_TIME, TEST_FROM, feature_rows, station_hours, status_snapshots
-from dockcast.session import materialize, scratch_folder, small_table
+from dockcast.scratch import materialize, scratch_folder
+from dockcast.session import small_table
 from dockcast.sources.tables import load_table
 
 BACKTEST_CUTOFFS = tuple(datetime(2025, 8, day, tzinfo=UTC) for day in (11, 18, 25))

@@ -12,7 +12,7 @@ from dockcast.operators.cleaning import clean_rides
 from dockcast.operators.features import FORECAST_INPUTS
 from dockcast.operators.planning import lookup
 from dockcast.plans.inputs import RUN_TIME, feature_rows
-from dockcast.session import materialize, scratch_folder
+from dockcast.scratch import materialize, scratch_folder
 from dockcast.sources.tables import load_table
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockcast.ml.registry import Registry
 from dockcast.operators import runs
-from dockcast.session import scratch_folder
+from dockcast.scratch import scratch_folder
 from dockcast.sources.tables import load_table
 
 

@@ -10,7 +10,7 @@ from dockcast.functions.times import month_key
 from dockcast.jobs.status_log import StatusLog, write_entries
 from dockcast.operators import availability, status
 from dockcast.plans.inputs import station_hours, status_snapshots
-from dockcast.session import scratch_folder
+from dockcast.scratch import scratch_folder
 from dockcast.sources.tables import load_table
 
 LOOKUP_START = datetime(2025, 7, 1, tzinfo=UTC)
@@ -86,6 +86,11 @@ def station_stock_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.stock_reconciliation(_readings(spark, data_dir), load_table(spark, data_dir, "trips_raw"))
 
 
+def station_unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that each station probably lost while it was empty, which the model never gets to see."""
+    return availability.unmet_demand(_readings(spark, data_dir), station_hours(spark, data_dir))
+
+
 def _filled_log(spark: SparkSession, data_dir: str) -> StatusLog:
     log = StatusLog(spark, scratch_folder(spark, "status-log"))
     log.append(status_snapshots(spark, data_dir))

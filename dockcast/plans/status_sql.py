@@ -94,3 +94,21 @@ counted AS (
 )
 SELECT *, stock_change - arrivals + departures AS unexplained FROM counted
 """
+
+STATION_UNMET_DEMAND = f"""
+WITH {STATION_HOURS}, {ENTRY_TABLES},
+reach AS (
+    SELECT *, unnest(generate_series(date_trunc('hour', ts), ts + INTERVAL 3 HOUR, INTERVAL 1 HOUR)) AS begins
+    FROM readings
+),
+states AS (SELECT station_id, begins, arg_max(bikes, ts) = 0 AS empty FROM reach WHERE begins >= ts GROUP BY 1, 2),
+slots AS (
+    SELECT station_id, count(*) AS known, count(*) FILTER (empty) AS without,
+           coalesce(sum(trips) FILTER (empty), 0) AS seen, avg(coalesce(trips, 0)) FILTER (NOT empty) AS usual
+    FROM states LEFT JOIN hours ON station_id = start_station_id::VARCHAR AND hour_ts = begins
+    GROUP BY station_id, hour(begins), isodow(begins) > 5
+)
+SELECT station_id, sum(known)::BIGINT AS known_hours, sum(without)::BIGINT AS empty_hours,
+       sum(seen)::BIGINT AS trips_while_empty, sum(greatest(usual * without - seen, 0)) AS unmet_trips
+FROM slots GROUP BY 1
+"""

@@ -12,7 +12,7 @@ from dockcast.operators import constraints, rollups
 from dockcast.operators.changes import INSERTED, UNCHANGED, UPDATED, with_outcome
 from dockcast.operators.constraints import TRIP_COLUMNS
 from dockcast.operators.features import STATION_HOUR
-from dockcast.session import materialize, scratch_folder
+from dockcast.scratch import materialize, scratch_folder
 from dockcast.sources.tables import load_table
 from dockcast.sources.versioned import Load
 

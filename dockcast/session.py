@@ -1,12 +1,9 @@
-"""Session settings that results depend on, and the shared folder for intermediate data."""
+"""The Spark session: the settings that results depend on, and small helpers for working with it."""
 
-import atexit
-import shutil
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -15,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dockcast.errors import DockcastError
-
 REQUIRED_SETTINGS = {
     # The system's wall clock is UTC, so written times and instants compare as they stand.
     "spark.sql.session.timeZone": "UTC",
@@ -39,9 +34,6 @@ STARTUP_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 6
 
-# Small row groups let many readers share what one task wrote.
-_SCRATCH_ROW_GROUP_BYTES = 4 << 20
-
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings this package needs to an existing session."""
@@ -56,50 +48,6 @@ def build_session(app_name: str = "dockcast", settings: dict[str, str] | None =
     return configure(builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate())
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a local session may leave that unset. It then gets a temporary folder that lasts until exit.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise DockcastError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="dockcast-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
-
-    The copy has no lineage, outlives any executor, is split afresh by size, and tells the optimizer how
-    large it really is.
-    """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several actions use them. Lost parts are simply recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""
@@ -122,5 +70,5 @@ def small_table(spark: SparkSession, rows: Sequence[dict], schema: str | StructT
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockcast.errors import MissingColumnsError
-from dockcast.session import materialize
+from dockcast.scratch import materialize
 from dockcast.sources import blobs, unpack
 from dockcast.sources.storage import Folder
 

@@ -9,7 +9,7 @@ from dockcast.operators.cleaning import clean_rides
 from dockcast.operators.features import hourly_demand
 from dockcast.operators.planning import lookup
 from dockcast.operators.requests import ASKED_HOUR, valid_requests
-from dockcast.session import cached
+from dockcast.scratch import cached
 from dockcast.sources.versioned import Load, VersionedTable
 from dockcast.streaming.rides import MAX_DELAY_HOURS
 from dockcast.streaming.runner import start_stream

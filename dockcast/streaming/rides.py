@@ -10,7 +10,7 @@ from dockcast.jobs.live_features import LiveFeatures
 from dockcast.jobs.trip_table import TripTable
 from dockcast.operators.constraints import TRIP_COLUMNS, is_valid_trip
 from dockcast.operators.features import STATION_HOUR, hourly_demand, mean_duration
-from dockcast.session import cached
+from dockcast.scratch import cached
 from dockcast.sources.versioned import Load, VersionedTable
 from dockcast.streaming.runner import start_stream
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dockcast.functions import times
 from dockcast.jobs.status_log import StatusLog
 from dockcast.operators.status import bike_readings
-from dockcast.session import cached
+from dockcast.scratch import cached
 from dockcast.sources.versioned import Load, VersionedTable
 from dockcast.streaming.runner import start_stream
 

@@ -113,7 +113,7 @@ def predict_requests() -> list[tuple]:
     texts = [_time(chance, "2025-06-15", 130).strftime(chance.choice(shapes)) for _ in range(300)]
     texts += [None, "", "soon", " 2025-07-01", "2025-07-01\n", "2025-02-30", "2025-07-01T24:00", "2025-07-01T08"]
     texts += ["2025-07-01T08:00:60", "2025-7-1", "0000-01-01", "2025-07-01Z", "2025-07-01T08:00+0400", "x" * 5000]
-    texts += ["2024-02-29T23:59:59+23:59", "1969-12-31T23:30", "2025-03-09T02:30"]
+    texts += ["2024-02-29T23:59:59+23:59", "1969-12-31T23:30", "2025-03-09T02:30", "0001-01-01", "9999-12-31T23:59"]
     rows = [
         (number, _time(chance, "2025-06-25", 80), chance.choice(STATIONS + (None, 123456)), text)
         for number, text in enumerate(texts)

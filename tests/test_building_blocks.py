@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockcast.functions.times import parse_trip_time, parse_wall_time
+from dockcast.ml.scaling import Scaling
 from dockcast.operators.cleaning import clean_rides
 from dockcast.operators.documents import with_document
+from dockcast.operators.feature_stats import correlations
 from dockcast.operators.features import build_features
 from dockcast.operators.planning import broadcast_if_small, lookup, repeat_rows
 from dockcast.operators.quantiles import values_at_positions
+from dockcast.operators.status import latest_snapshots
 from dockcast.operators.timeline import running
 from dockcast.plans import files, status, trip_table
 from dockcast.session import temporarily
@@ -95,6 +98,21 @@ def test_only_exactly_one_json_value_is_a_document(spark):
     assert_rows(with_document(frame(spark, "text STRING", cases), "text").select("text", "is_json"), cases)
 
 
+def test_constant_and_absent_inputs_have_no_correlation_and_scale_safely(spark):
+    rows = frame(spark, "trips INT, rising DOUBLE, flat DOUBLE, absent DOUBLE", [(1, 2, 5, None), (3, 6, 5, None)])
+    inputs = rows.columns[1:]
+    assert_rows(correlations(rows, inputs), [("rising", 2, 1.0), ("flat", 2, None), ("absent", 0, None)])
+    scaling = Scaling.fit(rows, inputs)
+    assert_rows(rows.select(*map(scaling.scaled, inputs)), [(-1.0, 0.0, None), (1.0, 0.0, None)])
+
+
+def test_latest_snapshots_look_past_a_run_of_broken_ones(spark):
+    documents = ["{}", "[]"] + ["made-up error text"] * 6
+    snapshots = frame(spark, "status_snapshots", [(at(f"2025-07-0{day}"), doc) for day, doc in enumerate(documents, 1)])
+    newest = latest_snapshots(snapshots, at("2025-07-01"), at("2025-08-01"), count=1)
+    assert_rows(newest, [(1, at("2025-07-02"), None, None)])
+
+
 def test_features_take_three_columns_two_shuffles_and_one_window(spark, small_dir):
     plan = physical_plan(build_features(clean_rides(load_table(spark, small_dir, "trip_feed"))))
     assert "ReadSchema: struct<started_at:timestamp,ended_at:timestamp,start_station_id:bigint>" in plan

@@ -3,7 +3,7 @@
 import json
 import math
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -90,10 +90,11 @@ def test_importances_are_ranked_shares(spark, medium_dir):
 
 def test_training_uses_every_extra_column_and_saves_a_model_that_gives_its_metrics(spark, odd_dir, tmp_path):
     feed, weather = (load_table(spark, odd_dir, name) for name in ("trip_feed", "weather_data"))
-    features = features_from_feed(feed, f"{tmp_path}/built", weather).withColumn("unknown", F.lit(None).cast("int"))
+    extra = {"region": F.lit(None).cast("int"), "pm2.5": F.lit(float("nan"))}
+    features = features_from_feed(feed, f"{tmp_path}/built", weather).withColumns(extra)
     features.write.parquet(f"{tmp_path}/plain")
     metrics = train_model(spark, f"{tmp_path}/plain", f"{tmp_path}/model", TINY)
-    assert list(metrics["feature_importance"]) == [*MODEL_INPUTS, *WEATHER_MEASURES, "unknown"]
+    assert list(metrics["feature_importance"]) == [*MODEL_INPUTS, *WEATHER_MEASURES, *extra]
     [metrics_file] = tmp_path.glob("model/*/metrics.json")
     assert json.loads(metrics_file.read_text()) == metrics and at(metrics["timestamp"])
 
@@ -103,13 +104,13 @@ def test_training_uses_every_extra_column_and_saves_a_model_that_gives_its_metri
     assert (metrics["rmse"], metrics["mae"], metrics["r2"]) == pytest.approx(by_hand)
 
 
-def test_held_out_rows_influence_neither_scaling_nor_forest(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("test_from", [None, date(2025, 8, 18)])
+def test_held_out_rows_influence_neither_scaling_nor_forest(spark, odd_dir, tmp_path, test_from):
     features = features_from_feed(load_table(spark, odd_dir, "trip_feed"), str(tmp_path))
-    spoilt = features.withColumns(
-        {name: F.when(random_split() == TEST, 999).otherwise(F.col(name)).cast(kind)
-         for name, kind in [("trips", "int"), ("prev_hour_trips", "float")]}
-    )
-    one, other = (train(rows, TINY, cross_validated=False).model for rows in (features, spoilt))
+    held_out = F.col("ds") >= str(test_from) if test_from else random_split() == TEST
+    kinds = {"trips": "int", "prev_hour_trips": "float"}
+    spoilt = features.withColumns({n: F.when(held_out, 999).otherwise(F.col(n)).cast(kinds[n]) for n in kinds})
+    one, other = (train(rows, TINY, test_from=test_from, cross_validated=False).model for rows in (features, spoilt))
     assert one.scaling == other.scaling and rows_of(one.predict(features)) == rows_of(other.predict(features))
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from dockcast.errors import ConstraintError, DockcastError, NoTableError
 from dockcast.operators.constraints import require_unique
-from dockcast.session import materialize, shared_folder
+from dockcast.scratch import materialize, scratch_scope, shared_folder
+from dockcast.session import concurrently
 from dockcast.sources.storage import Journal
 from dockcast.sources.versioned import Load, VersionedTable, read_table
 from tests.building import Interrupted, files_under, frame
@@ -81,7 +82,22 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, rows):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_scope_removes_only_the_tables_made_inside_it(spark, rows):
+    kept = materialize(rows(("06", 1)), "kept")
+    before = files_under(Path(shared_folder(spark)))
+    with scratch_scope(spark):
+        [made] = concurrently(spark, partial(materialize, kept, "removed"))
+        assert made.count() == 1
+    assert files_under(Path(shared_folder(spark))) == before and kept.count() == 1
+
+
+def test_only_a_local_session_may_leave_its_shared_folder_unset():
+    chosen = []
+
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+        return SimpleNamespace(sparkContext=context, conf={})
+
     with pytest.raises(DockcastError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session("yarn"))
+    assert [shared_folder(session("local[2]"))] == chosen and Path(chosen[0]).is_dir()

@@ -6,7 +6,7 @@ import io
 import re
 import statistics
 import zipfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -151,6 +151,31 @@ def test_daily_totals_of_the_stream(spark, published):
     assert_rows(archive_stream(spark, published.data_dir), expected)
 
 
+def test_station_keys(spark, published):
+    routes = rows_of(load_table(spark, published.data_dir, "trips_raw"), "start_station_id", "end_station_id")
+    known, files = {station for route in routes for station in route}, defaultdict(list)
+    for name, table in published.csvs.items():
+        for _, key, _ in table.trips.values():
+            files[key].append(name)
+    expected = []
+    for key, names in files.items():
+        station = next((one for one in known if re.fullmatch(rf" *0*{one}(\.0+)? *", key)), None)
+        status = "unknown" if station is None else "known" if key == str(station) else "variant"
+        expected.append((key, status, station, len(names), len(set(names))))
+    assert_rows(queries.station_key_audit(spark, published.data_dir), expected)
+
+
+def test_releases_of_one_month(spark, published):
+    expected = []
+    for name, row in published.rows.items():
+        other_name = name.replace(".csv.zip", ".zip")
+        if name.endswith("-tripdata.csv.zip") and other_name in published.csvs:
+            one, other = (Counter(published.csvs[file].trips.values()) for file in (name, other_name))
+            counts = (one & other).total(), (one - other).total(), (other - one).total()
+            expected.append((row["publisher"], name[:6], *counts))
+    assert_rows(queries.archive_release_diff(spark, published.data_dir), expected)
+
+
 def test_landed_archives(spark, published):
     expected = {row["publisher"]: ("not_found", *[None] * 5) for row in published.rows.values()}
     for publisher in expected:
