@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.errors import NoTripsError
-from dockcast.operators.archives import best_monthly_archives
+from dockcast.operators.archives import best_monthly_archives, named_for
 from dockcast.operators.cleaning import clean_records, clean_rides
 from dockcast.operators.features import LagMode, build_features
 from dockcast.operators.planning import broadcast_if_small
@@ -98,7 +98,7 @@ def backfill_months(
     # Even without any archive, a first backfill leaves a table with the right columns.
     for step in steps or ([] if table.exists() else [[]]):
         chosen = archives.where(F.col("archive_month").isin(step))
-        unpacked = unpack_files(files.join(chosen, "file_name", "left_semi"))
+        unpacked = unpack_files(named_for(files, step).join(chosen, "file_name", "left_semi"))
         trips = clean_records(unpacked.records).join(chosen, "file_name")
         table.replace_partitions(build_features(trips, by=["publisher", "archive_month"]), step)
     return table.read()

@@ -1,5 +1,9 @@
 """Which monthly archive a run should use. Only names and dates decide, so file content is never read."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +68,11 @@ def resolve_archives(runs: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def named_for(files: DataFrame, months: Sequence[str]) -> DataFrame:
+    """The files whose name opens with one of the ``YYYYMM`` months. The reader can skip the content of others."""
+    return files.where(reduce(or_, (F.col("file_name").startswith(month) for month in months), F.lit(False)))
+
+
 def months_before(day: Column, months: Column) -> Column:
     """The ``YYYYMM`` of the calendar month so many months before the day's."""
     return F.date_format(F.add_months(day, -months), "yyyyMM")

@@ -6,10 +6,11 @@ make up the table. Nothing is deleted; ``unused_folders`` lists what storage hou
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -43,6 +44,9 @@ class Version:
     def includes(self, load: Load | None) -> bool:
         return load is not None and load.source in self.loads and self.loads[load.source] >= load.number
 
+    def only(self, partitions: Sequence[str] | None) -> dict[str, list[str]]:
+        return {name: folders for name, folders in self.folders.items() if partitions is None or name in partitions}
+
     def without(self, partitions: Sequence[str]) -> "Version":
         return replace(self, folders={name: kept for name, kept in self.folders.items() if name not in partitions})
 
@@ -88,9 +92,9 @@ class VersionedTable:
         """The partitions that ``rows`` belong to: at most one name per calendar period."""
         return sorted(row[0] for row in rows.select(self._partition_by).distinct().collect())
 
-    def folders(self) -> list[str]:
+    def folders(self, partitions: Sequence[str] | None = None) -> list[str]:
         """The Parquet folders that hold the current rows, for readers outside this package."""
-        return self._paths(self.version().folders)
+        return self._paths(self.version().only(partitions))
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and interrupted writes. Ask only while no job is writing."""
@@ -98,14 +102,12 @@ class VersionedTable:
         present = [path for folder in written for path in self._paths(self._partition_folders(folder))]
         return sorted(set(present) - set(self.folders()))
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows as of now, optionally of some partitions only. Later writes do not affect the result."""
         version = self.version()
         if version.schema is None:
             raise NoTableError(f"Nothing has been written to {self.path}.")
-        wanted = version.folders if partitions is None else partitions
-        paths = self._paths({name: version.folders.get(name, []) for name in wanted})
-        return self._scan(paths, StructType.fromJson(version.schema))
+        return self._scan(self._paths(version.only(partitions)), StructType.fromJson(version.schema))
 
     def create(self, schema: str | StructType) -> "VersionedTable":
         """Start the table empty, unless it exists already."""
@@ -182,7 +184,12 @@ class VersionedTable:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a versioned table, or plain Parquet written by something else."""
     table = VersionedTable(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
+    try:
+        return table.read() if table.exists() else spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise NoTableError(f"There is no table at {path}.") from error
+        raise
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

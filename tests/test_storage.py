@@ -30,6 +30,8 @@ def table(spark, tmp_path):
 def test_a_table_is_missing_then_empty_then_filled(spark, table, rows):
     with pytest.raises(NoTableError):
         table.read()
+    with pytest.raises(NoTableError):
+        read_table(spark, table.path)
     assert table.create("month STRING, n INT").read().dtypes == [("month", "string"), ("n", "int")]
     table.append(rows(("06", 1), (None, 2)))
     assert_rows(read_table(spark, table.path), [("06", 1), (None, 2)])
