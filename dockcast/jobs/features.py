@@ -94,13 +94,18 @@ def backfill_months(
     archives = broadcast_if_small(best_monthly_archives(files))
     done = [] if rebuild else table.partitions()
     pending = [month for month in months or table.partitions_of(archives) if month not in done]
-    steps = [pending[first : first + BACKFILL_STEP_MONTHS] for first in range(0, len(pending), BACKFILL_STEP_MONTHS)]
-    # Even without any archive, a first backfill leaves a table with the right columns.
-    for step in steps or ([] if table.exists() else [[]]):
+
+    def build(step: list[str]) -> None:
         chosen = archives.where(F.col("archive_month").isin(step))
         unpacked = unpack_files(named_for(files, step).join(chosen, "file_name", "left_semi"))
         trips = clean_records(unpacked.records).join(chosen, "file_name")
         table.replace_partitions(build_features(trips, by=["publisher", "archive_month"]), step)
+
+    for first in range(0, len(pending), BACKFILL_STEP_MONTHS):
+        build(pending[first : first + BACKFILL_STEP_MONTHS])
+    if not table.exists():
+        # Even without any archive, a first backfill leaves a table with the right columns.
+        build([])
     return table.read()
 
 

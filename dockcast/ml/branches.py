@@ -24,6 +24,7 @@ BRANCH_SCHEMA = pa.schema(
     }
 )
 
+_LEFT, _RIGHT = 1, 2
 _NO_GAIN = 1e-9
 # Trees are grown a few at a time, in batches that stay within the processor's cache.
 _BATCH_TREE_ROWS = 40_000
@@ -55,13 +56,11 @@ def grow_group(rows: pa.Table, settings: dict) -> pa.Table:
 
 def predict_group(rows: pa.Table, branches: pa.Table) -> pa.Table:
     """Append to the rows of one shard the mean prediction of all its trees."""
-    total, trees = np.zeros(len(rows)), 0
-    if len(rows):
-        inputs = _matrix(rows["point"])
-        for batch in branches.sort_by("first_tree").to_pylist():
-            total += summed_predictions(np.frombuffer(batch["nodes"], NODE), batch["trees"], inputs)
-            trees += batch["trees"]
-    return rows.append_column("prediction", pa.array(total / max(trees, 1)))
+    batches, inputs = branches.sort_by("first_tree").to_pylist(), _matrix(rows["point"])
+    if not batches:
+        raise ValueError(f"The stored forest has no branches for region {rows['region'][0]}.")
+    total = sum(summed_predictions(np.frombuffer(batch["nodes"], NODE), batch["trees"], inputs) for batch in batches)
+    return rows.append_column("prediction", pa.array(total / sum(batch["trees"] for batch in batches)))
 
 
 def grow(
@@ -69,50 +68,35 @@ def grow(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Least-squares trees, where tree ``t`` weighs row ``r`` by ``draws[t, r]``, and each input's error saved.
 
-    All open nodes of a level are split together. For each input, the samples are kept ordered by node and
-    then by value, so one running sum scores every threshold of every node.
+    A sample is a row that a tree drew. All nodes of a level are split together, and for each input the
+    samples are kept in an order by node and then by value.
     """
     tree, row = np.nonzero(draws)
     weight, label, values = draws[tree, row].astype(float), labels[row], inputs[row].T.copy()
-    by_value = [np.argsort(column) for column in values]
-    orders = [order[np.argsort(tree[order].astype(np.int16), kind="stable")] for order in by_value]
+    orders = [order[np.argsort(tree[order].astype(np.int16), kind="stable")] for order in np.argsort(values)]
     sizes, grown, gains = np.bincount(tree), [], np.zeros(len(values))
-    # Each sample's weight and, as the imaginary part, its weighted distance from the mean of its node, so that
-    # one pass adds up both. The distances sum to 0 over every node.
     addends = weight.astype(complex)
 
     while len(sizes):
         samples, starts, node = orders[0], np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
         node_weight = np.add.reduceat(weight[samples], starts)
-        value = np.add.reduceat(weight[samples] * label[samples], starts) / node_weight
-        addends.imag[samples] = weight[samples] * (label[samples] - value[node])
+        mean = np.add.reduceat(weight[samples] * label[samples], starts) / node_weight
+        addends.imag[samples] = weight[samples] * (label[samples] - mean[node])
 
-        # A cut after a position is allowed if it leaves enough rows on both sides.
         rows_left, rows_all = np.arange(len(node)) - starts[node] + 1, sizes[node]
-        allowed = (rows_left >= min_leaf) & (rows_all - rows_left >= min_leaf) & (rows_all >= min_split)
-        weight_before = np.cumsum(node_weight) - node_weight
-        best, chosen = np.full(len(sizes), _NO_GAIN), np.full(len(sizes), -1)
-        for index, order in enumerate(orders if len(grown) < levels else ()):
-            ordered = values[index].take(order)
-            cuts = np.flatnonzero(allowed[:-1] & (ordered[:-1] < ordered[1:]))
-            at = node.take(cuts)
-            sums = addends.take(order).cumsum().take(cuts)
-            left, excess = sums.real - weight_before.take(at), sums.imag
-            saved = excess * excess / (left - left * left / node_weight.take(at))
-            np.maximum.at(best, at, saved)
-            cuts = cuts.compress(saved == best.take(at))
-            below, above = ordered.take(cuts), ordered.take(cuts + 1)
-            chosen[node[cuts]] = index
-            value[node[cuts]] = np.where((below + above) / 2 < above, (below + above) / 2, below)
+        enough_rows = (rows_left >= min_leaf) & (rows_all - rows_left >= min_leaf) & (rows_all >= min_split)
+        allowed = enough_rows & (len(grown) < levels)
+        chosen, threshold, saved = _best_splits(values, orders, addends, node, node_weight, allowed)
+        split = chosen >= 0
+        gains += np.bincount(chosen[split], saved[split], len(values))
 
         # The next level holds all left children, then all right children, which keeps every order sorted.
-        split = chosen >= 0
         left_child = sum(map(len, grown)) + len(sizes) + np.cumsum(split) - 1
-        grown.append(np.rec.fromarrays([chosen, value, left_child * split, (left_child + split.sum()) * split], NODE))
-        gains += np.bincount(chosen[split], best[split], len(values))
-        goes_right = values.take(chosen[node] * len(weight) + samples) > value[node]
+        fields = [chosen, np.where(split, threshold, mean), left_child * split, (left_child + split.sum()) * split]
+        grown.append(np.rec.fromarrays(fields, NODE))
+        goes_right = values[chosen[node], samples] > threshold[node]
         side = np.zeros(len(weight), np.int8)
-        side[samples] = split[node] * (1 + goes_right)
+        side[samples] = split[node] * np.where(goes_right, _RIGHT, _LEFT)
         orders = [_regroup(order, side.take(order)) for order in orders]
         right_sizes = np.add.reduceat(goes_right, starts, dtype=int)[split]
         sizes = np.concatenate([sizes[split] - right_sizes, right_sizes])
@@ -133,8 +117,39 @@ def summed_predictions(nodes: np.ndarray, trees: int, inputs: np.ndarray) -> np.
     return total
 
 
+def _best_splits(
+    values: np.ndarray,
+    orders: list[np.ndarray],
+    addends: np.ndarray,
+    node: np.ndarray,
+    node_weight: np.ndarray,
+    allowed: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's best input (-1 if none helps), its threshold and the squared error that it saves.
+
+    ``node`` and ``allowed`` tell for each position of an order whose it is and whether a cut may follow it.
+    ``addends`` has each sample's weight and, as the imaginary part, its weighted distance from its node's
+    mean. Those distances sum to 0 over a node, so one running sum scores every threshold of every node.
+    """
+    nodes, weight_before = len(node_weight), np.cumsum(node_weight) - node_weight
+    chosen, threshold, best = np.full(nodes, -1), np.zeros(nodes), np.full(nodes, _NO_GAIN)
+    for index, order in enumerate(orders):
+        ordered = values[index].take(order)
+        cuts = np.flatnonzero(allowed[:-1] & (ordered[:-1] < ordered[1:]))
+        at, sums = node.take(cuts), addends.take(order).cumsum().take(cuts)
+        left = sums.real - weight_before.take(at)
+        saved = sums.imag**2 / (left - left * left / node_weight.take(at))
+        np.maximum.at(best, at, saved)
+
+        winners = cuts.compress(saved == best.take(at))
+        below, above = ordered.take(winners), ordered.take(winners + 1)
+        chosen[node[winners]] = index
+        threshold[node[winners]] = np.where((below + above) / 2 < above, (below + above) / 2, below)
+    return chosen, threshold, best
+
+
 def _regroup(order: np.ndarray, side: np.ndarray) -> np.ndarray:
-    return np.concatenate([order.compress(side == 1), order.compress(side == 2)])
+    return np.concatenate([order.compress(side == _LEFT), order.compress(side == _RIGHT)])
 
 
 def _matrix(points: pa.ChunkedArray) -> np.ndarray:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockcast.operators.cleaning import clean_rides
 from dockcast.operators.features import hourly_demand, with_features
 from dockcast.operators.planning import use_all_cores
+from dockcast.scratch import materialize
 from dockcast.sources.tables import load_table
 
 RUN_TIME = datetime(2025, 9, 15, 2, tzinfo=UTC)
@@ -23,6 +24,11 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(station_hours(spark, data_dir))
 
 
+def stored_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows, written down once for work that reads them many times."""
+    return materialize(feature_rows(spark, data_dir), "feature-rows")
+
+
 def status_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched status documents. They compress so well that even a small file is much work to parse."""
     return use_all_cores(load_table(spark, data_dir, "status_snapshots"))

@@ -19,7 +19,14 @@ from dockcast.ml.training import fit_on_random_split
 from dockcast.operators.features import FORECAST_INPUTS, MODEL_INPUTS, STATION_HOUR
 from dockcast.operators.runs import INITIAL_BASELINE
 from dockcast.operators.weather import WEATHER_MEASURES, with_weather
-from dockcast.plans.inputs import RUN_TIME, TEST_FROM, feature_rows, station_hours, status_snapshots
+from dockcast.plans.inputs import (
+    RUN_TIME,
+    TEST_FROM,
+    feature_rows,
+    station_hours,
+    status_snapshots,
+    stored_feature_rows,
+)
 from dockcast.scratch import materialize, scratch_folder
 from dockcast.session import small_table
 from dockcast.sources.tables import load_table
@@ -69,7 +76,7 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
 def standard_scale(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
     """The model inputs, centred and scaled with saved statistics of the training rows only."""
-    rows = _stored_rows(spark, data_dir).withColumn("split", time_split(test_from))
+    rows = stored_feature_rows(spark, data_dir).withColumn("split", time_split(test_from))
     scaling = Scaling.fit(rows.where(F.col("split") == TRAIN), MODEL_INPUTS)
     scaling.save(spark, scratch_folder(spark, "scaling"))
     return rows.select(*STATION_HOUR, "split", *(scaling.scaled(name).alias(z) for name, z in SCALED_NAMES.items()))
@@ -77,14 +84,14 @@ def standard_scale(spark: SparkSession, data_dir: str, test_from: datetime = TES
 
 def holdout_predictions(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The forest's prediction for every training and held-out row, for error analysis."""
-    rows = _stored_rows(spark, data_dir)
+    rows = stored_feature_rows(spark, data_dir)
     predicted = fit_on_random_split(rows, MODEL_INPUTS, settings).predict(rows)
     return predicted.select(*STATION_HOUR, "trips", random_split(settings.seed).alias("split"), "prediction")
 
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The model's inputs, ranked by how much the fitted forest relies on them."""
-    shares = fit_on_random_split(_stored_rows(spark, data_dir), MODEL_INPUTS, settings).importances()
+    shares = fit_on_random_split(stored_feature_rows(spark, data_dir), MODEL_INPUTS, settings).importances()
     ranked = [
         {"input_name": name, "importance": shares[name], "importance_rank": rank}
         for rank, name in enumerate(sorted(shares, key=lambda name: (-shares[name], name)), 1)
@@ -109,7 +116,7 @@ def forecast_backtest(
     settings: ForestSettings = LIGHT_FOREST,
 ) -> DataFrame:
     """Predictions as they would be made in use: retrain weekly on the past, predict the following week."""
-    predicted = experiments.backtest(_stored_rows(spark, data_dir), FORECAST_INPUTS, settings, cutoffs)
+    predicted = experiments.backtest(stored_feature_rows(spark, data_dir), FORECAST_INPUTS, settings, cutoffs)
     return predicted.select("cutoff", *STATION_HOUR, "trips", "prediction")
 
 
@@ -129,7 +136,7 @@ def forest_tuning(
     settings: ForestSettings = ForestSettings(trees=10),
 ) -> DataFrame:
     """Choose the forest's depth by five-fold cross-validation, save the winner and report every fold."""
-    model, folds = experiments.tune_depth(_stored_rows(spark, data_dir), MODEL_INPUTS, settings, depths)
+    model, folds = experiments.tune_depth(stored_feature_rows(spark, data_dir), MODEL_INPUTS, settings, depths)
     winner = folds.where("chosen").select("max_depth", "cv_rmse_mean", "cv_rmse_std").first()
     ModelStore(spark, scratch_folder(spark, "tuned-model")).save(model, winner.asDict())
     return folds
@@ -144,7 +151,3 @@ def next_day_forecast(
     return forecasts.join(hours, list(STATION_HOUR), "left").select(
         *STATION_HOUR, "horizon", "forecast", F.coalesce("trips", F.lit(0)).alias("actual_trips")
     )
-
-
-def _stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(feature_rows(spark, data_dir), "feature-rows")

@@ -11,8 +11,8 @@ from dockcast.operators import requests, runs
 from dockcast.operators.cleaning import clean_rides
 from dockcast.operators.features import FORECAST_INPUTS
 from dockcast.operators.planning import lookup
-from dockcast.plans.inputs import RUN_TIME, feature_rows
-from dockcast.scratch import materialize, scratch_folder
+from dockcast.plans.inputs import RUN_TIME, feature_rows, stored_feature_rows
+from dockcast.scratch import scratch_folder
 from dockcast.sources.tables import load_table
 
 
@@ -39,7 +39,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_score(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Fit and publish a model on all demand so far, then answer every request with the published copy."""
-    history = materialize(feature_rows(spark, data_dir), "feature-rows")
+    history = stored_feature_rows(spark, data_dir)
     folder = scratch_folder(spark, "scoring")
     registry = Registry(spark, f"{folder}/registry")
     refit_and_publish(history, registry, f"{folder}/model", RUN_TIME, settings)

@@ -24,7 +24,7 @@ from dockcast.operators.weather import WEATHER_MEASURES
 from dockcast.plans import models, requests
 from dockcast.plans.files import ingest_trip_archives
 from dockcast.plans.inputs import feature_rows, station_hours
-from dockcast.plans.streams import score_stream
+from dockcast.plans.streams import score_stream, served_forecast_accuracy
 from dockcast.sources.tables import load_table
 from dockcast.sources.versioned import read_table
 from tests import plain_files
@@ -197,7 +197,7 @@ def test_batch_scores_answer_every_request_once(spark, medium_dir, demand):
     assert_beats_the_mean([(valid[row[0]], row[4]) for row in rows if row[0] in valid], demand)
 
 
-def test_streamed_scores_come_from_the_version_in_service(spark, medium_dir, demand):
+def test_streamed_scores_come_from_the_version_in_service_and_are_judged(spark, medium_dir, demand):
     valid = {row[0]: row[1:3] for row in rows_of(requests.request_features(spark, medium_dir))}
     expected = set()
     for request_id, received in rows_of(load_table(spark, medium_dir, "predict_requests"), "request_id", "received_at"):
@@ -208,6 +208,16 @@ def test_streamed_scores_come_from_the_version_in_service(spark, medium_dir, dem
     assert [row[:3] for row in rows] == sorted(expected) and all((row[3] is None) == (row[2] is None) for row in rows)
     assert_beats_the_mean([(valid[row[0]], row[3]) for row in rows if row[2] == 2], demand)
 
+    errors, hours = defaultdict(list), sorted(hour for _, hour in demand)
+    for request_id, _, version, predicted in rows:
+        if version and hours[0] <= valid[request_id][1] <= hours[-1]:
+            actual = demand.get(valid[request_id], 0)
+            errors[version, "active" if actual else "idle"].append(predicted - actual)
+    assert_rows(
+        served_forecast_accuracy(spark, medium_dir),
+        [(*key, len(e), rmse(e, 0), float(np.mean(np.abs(e))), float(np.mean(e))) for key, e in errors.items()],
+    )
+
 
 @pytest.fixture
 def daily(spark, medium_dir, tmp_path):
