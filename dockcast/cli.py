@@ -23,13 +23,15 @@ from dockcast.jobs.status_log import StatusLog
 from dockcast.jobs.trip_table import TripTable
 from dockcast.ml.forest import ForestSettings
 from dockcast.ml.registry import ModelStore, Registry
+from dockcast.ml.scoring import score_requests
 from dockcast.operators.features import with_hour_ts
+from dockcast.operators.requests import check_requests
 from dockcast.plans.catalog import named_queries
 from dockcast.scratch import scratch_scope
-from dockcast.session import build_session
+from dockcast.session import build_session, small_table
 from dockcast.sources.database import Database
 from dockcast.sources.status_files import read_status_files, stream_status_files
-from dockcast.sources.tables import load_table, stream_table
+from dockcast.sources.tables import SCHEMAS, load_table, stream_table
 from dockcast.sources.trip_files import read_files, stream_files
 from dockcast.sources.versioned import Load, VersionedTable, read_table
 from dockcast.streaming.archives import PublishedTrips
@@ -123,6 +125,10 @@ def _forest(arguments: Arguments) -> ForestSettings:
     return ForestSettings(**{name: getattr(arguments, name) for name in _FOREST})
 
 
+def _history(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    return with_hour_ts(read_table(spark, arguments.features))
+
+
 def _weather(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
     return read_table(spark, arguments.weather) if arguments.weather else None
 
@@ -222,15 +228,33 @@ def _model_status(spark: SparkSession, arguments: Arguments) -> dict:
 @_command(requests=_needed("table of requests"), features=_FEATURES, registry=_REGISTRY, out=_OUT, weather=_WEATHER)
 def _score(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Answer a table of requests with the published model."""
-    requests, history = read_table(spark, arguments.requests), with_hour_ts(read_table(spark, arguments.features))
+    requests, history = read_table(spark, arguments.requests), _history(spark, arguments)
     registry = Registry(spark, arguments.registry)
     return modelling.score_batch(requests, history, registry, arguments.out, _weather(spark, arguments))
 
 
+@_command(
+    station=_needed("station id", type=int),
+    time=_needed("ISO time"),
+    features=_FEATURES,
+    registry=_REGISTRY,
+    weather=_WEATHER,
+)
+def _predict(spark: SparkSession, arguments: Arguments) -> dict:
+    """Answer one request with the published model."""
+    request = {"station_id": arguments.station, "requested_time": arguments.time}
+    checked = check_requests(small_table(spark, [request], SCHEMAS["predict_requests"]))
+    model, history = Registry(spark, arguments.registry).load_model(), _history(spark, arguments)
+    answer = score_requests(checked, history, model, _weather(spark, arguments)).first()
+    if answer.status != "ok":
+        raise DockcastError(f"{arguments.time!r} is not an ISO time.")
+    return {"predicted_trips": answer.predicted_trips}
+
+
 @_command(features=_FEATURES, origin=_needed("first hour, as an ISO time", type=datetime.fromisoformat), out=_OUT)
 def _forecast(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Forecast every station's next 24 hours."""
-    return modelling.forecast_day(with_hour_ts(read_table(spark, arguments.features)), arguments.origin, arguments.out)
+    return modelling.forecast_day(_history(spark, arguments), arguments.origin, arguments.out)
 
 
 @_command(
@@ -345,7 +369,7 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
             if not (arguments.registry and arguments.features):
                 raise DockcastError("Scoring needs --registry and --features.")
             registry = Registry(spark, arguments.registry)
-            scorer = RequestScorer(spark, registry, lambda: with_hour_ts(read_table(spark, arguments.features)), out)
+            scorer = RequestScorer(spark, registry, lambda: _history(spark, arguments), out)
             await_all(scorer.follow(arriving("predict_requests"), *where))
         case "service":
             service = ForecastService(spark, out)

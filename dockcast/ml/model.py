@@ -25,7 +25,11 @@ class DemandModel:
     @classmethod
     def fit(cls, rows: DataFrame, inputs: Sequence[str], settings: ForestSettings) -> "DemandModel":
         """Learn scaling and forest from ``rows`` alone. They are read several times, so cache costly ones."""
-        scaling = Scaling.fit(rows, inputs)
+        return cls.fit_scaled(rows, Scaling.fit(rows, inputs), settings)
+
+    @classmethod
+    def fit_scaled(cls, rows: DataFrame, scaling: Scaling, settings: ForestSettings) -> "DemandModel":
+        """Learn just the forest, under a scaling that is already known."""
         examples = _with_point(rows, scaling).withColumn("label", F.col("row")[LABEL].cast("double"))
         return cls(scaling, fit_forest(examples, settings))
 

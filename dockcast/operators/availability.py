@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions import times
 from dockcast.operators.status import entry_fields, station_entries
-from dockcast.operators.timeline import running
+from dockcast.operators.timeline import running_over_time
 
 
 def empty_episodes(readings: DataFrame) -> DataFrame:
@@ -69,9 +69,8 @@ def coverage_gaps(snapshots: DataFrame, max_age_hours: float = 24) -> DataFrame:
         .groupBy("station_id", "ts")
         .agg(F.max("last_reported").alias("last_reported"))
     )
-    # Carrying the whole sighting makes both passes read the same shuffle, so documents are parsed once.
-    paired = _with_latest_before(sightings, "previous", F.struct("ts", "last_reported"))
-    gap = times.elapsed_micros("previous.ts", "ts")
+    paired = _with_latest_before(sightings, "previous_ts", F.col("ts"))
+    gap = times.elapsed_micros("previous_ts", "ts")
     return paired.groupBy("station_id").agg(
         F.count("*").alias("sightings"),
         F.min("ts").alias("first_ts"),
@@ -131,7 +130,7 @@ def stock_reconciliation(readings: DataFrame, trips: DataFrame) -> DataFrame:
 
     # The reading that closes an interval and the rides inside it all follow the reading that opens it.
     is_reading = F.col("bikes").isNotNull()
-    reading = F.when(is_reading, F.struct("ts", "bikes", "departures", "arrivals"))
+    reading = F.when(is_reading, F.struct("ts", "bikes"))
     return (
         _with_latest_before(instants, "opening", reading)
         .groupBy("station_id", F.col("opening.ts").alias("from_ts"))
@@ -154,5 +153,4 @@ def _last_reading_per_hour(readings: DataFrame) -> DataFrame:
 
 
 def _with_latest_before(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    day = times.period_number("ts", times.DAY)
-    return running(rows, ["station_id"], ["ts"], day, {name: (F.max, value)}, include_current=False)
+    return running_over_time(rows, ["station_id"], F.unix_micros("ts"), {name: (F.max, value)}, include_current=False)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dockcast.errors import ConstraintError
 from dockcast.functions.times import elapsed_minutes
 from dockcast.operators.planning import lookup, repeat_rows
+from dockcast.scratch import materialize
 
 TRIP_VALUES = ("started_at", "ended_at", "start_station_id", "end_station_id", "member_type")
 TRIP_COLUMNS = ("ride_id", *TRIP_VALUES)
@@ -85,7 +86,7 @@ def id_conflicts(batch: DataFrame, stored: DataFrame) -> DataFrame:
     pool = batch.select(*DELIVERY_COLUMNS).unionByName(stored.select(*TRIP_COLUMNS), allowMissingColumns=True)
     ride = ("ride_id", "deliveries", "is_stored")
     versions = (
-        lookup(pool, repeated_ids(batch, stored), ["ride_id"], "inner")
+        pool.join(materialize(repeated_ids(batch, stored), "repeated-ids"), "ride_id")
         .groupBy(*ride, *TRIP_VALUES)
         .agg(F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
     )

@@ -1,5 +1,7 @@
 """Stations as a graph whose edges are routes. Rides are counted per route once; all else works on that."""
 
+import itertools
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from dockcast.scratch import materialize
 from dockcast.session import temporarily
 
 _STEPS_PER_CYCLE = 8
+# Extrapolation can stall on an unlucky graph. Plain steps always converge, so they take over after a while.
+_EXTRAPOLATED_CYCLES = 12
 
 
 def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -97,12 +101,13 @@ def _stations(routes: DataFrame) -> DataFrame:
 def _settle(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Pass values along the edges, in cycles of a few steps, until the last step bounds the error."""
     values = edges.where(F.col("share").isNull()).select("station_id", F.lit(1 / (1 - damping)).alias("v0"))
-    while True:
+    for cycle in itertools.count():
         steps = _step_repeatedly(values, edges).checkpoint()
         total, last_change, products = _measure_changes(steps)
         if 2 * last_change * damping / (1 - damping) <= tolerance * total:
             return steps.select("station_id", (F.col(f"v{_STEPS_PER_CYCLE}") / total).alias("flow_share"))
-        mix = sum(float(weight) * F.col(f"v{step}") for step, weight in enumerate(_best_mix(products), 1))
+        weights = enumerate(_best_mix(products), 1) if cycle < _EXTRAPOLATED_CYCLES else [(_STEPS_PER_CYCLE, 1)]
+        mix = sum(float(weight) * F.col(f"v{step}") for step, weight in weights)
         values = steps.select("station_id", mix.alias("v0"))
 
 

@@ -5,8 +5,37 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockcast.functions.times import DAY, SECOND
+from dockcast.operators.planning import broadcast_if_small, lookup
+from dockcast.scratch import materialize
+
 Combine = Callable[[str], Column]
 
+# A key's day with more rows than this is cut up, into stretches that would hold a hundredth of it if even.
+CROWDED_DAY_ROWS = 50_000
+
+
+def running_over_time(
+    rows: DataFrame,
+    keys: Sequence[str],
+    micros: Column,
+    totals: dict[str, tuple[Combine, Column]],
+    tie_break: Sequence[Column] = (),
+    include_current: bool = True,
+    crowded_rows: int = CROWDED_DAY_ROWS,
+) -> DataFrame:
+    """``running`` in order of time, for rows that are already merged to a few per key and instant.
+
+    The stretches are days, but the more rows a key has on a day, the shorter they get, down to a second.
+    Sizing, summing and sorting them each read the rows, so those are written down first.
+    """
+    dated = materialize(rows, "timeline").withColumn("_day", F.floor(micros / DAY))
+    length = F.greatest(F.floor(DAY * (crowded_rows / 100) / F.col("count")), F.lit(SECOND))
+    crowded = dated.groupBy(*keys, "_day").count().where(F.col("count") > crowded_rows)
+    sized = lookup(dated, broadcast_if_small(crowded.select(*keys, "_day", length.alias("_length"))), [*keys, "_day"])
+    stretch_start = micros - F.pmod(micros, F.lit(DAY)) % F.coalesce("_length", F.lit(DAY))
+    return running(sized, keys, [micros, *tie_break], stretch_start, totals, include_current).drop("_day", "_length")
+
 
 def running(
     rows: DataFrame,

@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dockcast.functions.times import parse_trip_time, parse_wall_time
+from dockcast.functions.times import MINUTE, parse_trip_time, parse_wall_time
 from dockcast.ml.scaling import Scaling
+from dockcast.operators import timeline
 from dockcast.operators.cleaning import clean_rides
 from dockcast.operators.documents import with_document
 from dockcast.operators.feature_stats import correlations
@@ -15,8 +16,9 @@ from dockcast.operators.features import build_features
 from dockcast.operators.planning import broadcast_if_small, lookup, repeat_rows
 from dockcast.operators.quantiles import values_at_positions
 from dockcast.operators.status import latest_snapshots
-from dockcast.operators.timeline import running
+from dockcast.operators.timeline import running, running_over_time
 from dockcast.plans import files, status, trip_table
+from dockcast.scratch import materialize
 from dockcast.session import temporarily
 from dockcast.sources.tables import load_table
 from tests.building import at, frame
@@ -40,6 +42,10 @@ def test_running_totals_ignore_where_buckets_end(spark, series, include_current)
         expected.append((key, time, value, sum(seen) if seen else None, max(seen, default=None)))
     assert_rows(running(rows, ["key"], ["time"], F.floor(F.col("time") / 17), totals, include_current), expected)
 
+    micros = F.col("time") * F.lit(10 * MINUTE).cast("bigint")
+    for crowded_rows in (20, 1000):
+        assert_rows(running_over_time(rows, ["key"], micros, totals, (), include_current, crowded_rows), expected)
+
 
 @pytest.mark.parametrize("bin_width", [1, 7, 10_000])
 def test_order_statistics_are_exact_for_any_bin_width(spark, series, bin_width):
@@ -128,8 +134,8 @@ def test_lookups_and_archive_choice_read_only_what_they_need(spark, small_dir):
 @pytest.mark.parametrize(
     "query", [status.station_empty_episodes, status.status_coverage_gaps, status.station_stock_reconcile]
 )
-def test_status_documents_are_parsed_once(spark, small_dir, query):
+def test_status_documents_are_parsed_once(spark, small_dir, query, monkeypatch):
+    written = []
+    monkeypatch.setattr(timeline, "materialize", lambda rows, name: written.append(rows) or materialize(rows, name))
     result = query(spark, small_dir)
-    result.collect()
-    final_plan = physical_plan(result).partition("\n+- == Initial Plan ==")[0]
-    assert final_plan.count("parseJson") == 1
+    assert sum(physical_plan(rows).count("parseJson") for rows in (*written, result)) == 1

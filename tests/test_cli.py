@@ -6,7 +6,7 @@ import pytest
 
 from dockcast.cli import main
 from dockcast.sources.versioned import read_table
-from tests.building import status_document
+from tests.building import status_document, zipped
 
 
 @pytest.fixture
@@ -41,6 +41,11 @@ def test_from_archives_to_answered_requests(spark, small_dir, tmp_path, run):
     )
     assert batch == streamed and any(row.predicted_trips for row in batch)
 
+    one = read_table(spark, f"{tmp_path}/batch").orderBy("predicted_trips", ascending=False).first()
+    predict = f"predict --station {one.station_id} {features} {registry} --time"
+    assert json.loads(run(f"{predict} {one.hour_ts.isoformat()}")) == {"predicted_trips": one.predicted_trips}
+    assert "not an ISO time" in run(f"{predict} tomorrow", status=1)
+
 
 def test_from_deliveries_to_statistics(spark, small_dir, tmp_path, run):
     load = f"load-trips --feed {small_dir}/trip_feed.parquet --table {tmp_path} --name july"
@@ -59,6 +64,15 @@ def test_loose_status_files_are_streamed_once(spark, tmp_path, run):
         assert read_table(spark, f"{tmp_path}/log/snapshots").count() == number
 
 
+def test_loose_trip_files_are_streamed_once(spark, tmp_path, run):
+    (tmp_path / "landed").mkdir()
+    for number in (1, 2):
+        text = f"starttime,stoptime,start station id\n7/{number}/2025 8:00,7/{number}/2025 8:10,417"
+        (tmp_path / "landed" / f"{number}.zip").write_bytes(zipped({"trips.csv": text}))
+        run(f"stream --job published-trips --loose-files --data {tmp_path}/landed --out {tmp_path}/out")
+        assert read_table(spark, f"{tmp_path}/out/trips").count() == number
+
+
 def test_a_named_query_is_shown_or_written(spark, small_dir, tmp_path, run):
     assert "day_share" in run(f"query --name busiest_stations_daily --data {small_dir}")
     run(f"query --name naive_baseline_metrics --data {small_dir} --out {tmp_path}/result")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dockcast.errors import MissingColumnsError, NoArchiveError, NoModelError, NoTripsError, TooFewRowsError
 from dockcast.jobs.daily_run import run_daily
 from dockcast.jobs.features import features_from_feed
+from dockcast.jobs.live_features import LiveFeatures
 from dockcast.jobs.modelling import score_batch, train_model
 from dockcast.ml.baselines import day_ahead
 from dockcast.ml.experiments import backtest
@@ -26,7 +27,7 @@ from dockcast.plans.files import ingest_trip_archives
 from dockcast.plans.inputs import feature_rows, station_hours
 from dockcast.plans.streams import score_stream, served_forecast_accuracy
 from dockcast.sources.tables import load_table
-from dockcast.sources.versioned import read_table
+from dockcast.sources.versioned import Load, read_table
 from tests import plain_files
 from tests.building import Interrupted, at, files_under, frame
 from tests.comparing import assert_rows, rows_of, run_sql
@@ -114,6 +115,12 @@ def test_held_out_rows_influence_neither_scaling_nor_forest(spark, odd_dir, tmp_
     assert one.scaling == other.scaling and rows_of(one.predict(features)) == rows_of(other.predict(features))
 
 
+def test_the_totals_of_a_live_table_are_not_inputs(spark, odd_dir, tmp_path):
+    LiveFeatures(spark, f"{tmp_path}/live").merge(load_table(spark, odd_dir, "trip_feed"), Load("feed"))
+    metrics = train_model(spark, f"{tmp_path}/live", f"{tmp_path}/model", TINY)
+    assert set(metrics["feature_importance"]) == set(MODEL_INPUTS)
+
+
 def test_training_and_scoring_fail_clearly(spark, odd_dir, tmp_path):
     features = feature_rows(spark, odd_dir)
     with pytest.raises(MissingColumnsError, match="ds, hour"):
