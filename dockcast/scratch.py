@@ -39,7 +39,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to a new folder in the shared folder and read them back.
 
     The copy has no lineage, outlives any executor, is split afresh by size, and tells the optimizer how
@@ -47,7 +47,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, mode="errorifexists")
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, "errorifexists", compression=compression)
     _materialized.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
