@@ -1,0 +1,170 @@
+"""Finding and redacting credentials in text, with column expressions only."""
+
+import math
+import operator
+from collections.abc import Sequence
+from dataclasses import dataclass
+from string import ascii_letters, digits, hexdigits
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dockcast.llm.expressions import gaps_between, let, running, slices, span
+from dockcast.llm.frames import with_fields
+
+
+@dataclass(frozen=True)
+class Pattern:
+    """A known form of secret. The secret is ``group`` of a match, ends with it, and has ``min_length`` or more."""
+
+    kind: str
+    regex: str
+    group: int = 0
+    min_length: int = 1
+
+
+@dataclass(frozen=True)
+class CharacterClass:
+    """A run of ``alphabet`` looks random if some ``window`` characters of it have an entropy of ``min_bits``."""
+
+    kind: str
+    alphabet: str
+    window: int
+    min_bits: float
+
+
+PATTERNS = (
+    Pattern(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
+    Pattern("access", "AKIA[A-Z0-9]{16,}"),
+    Pattern("hex", "[0-9a-f]{24,}"),
+)
+
+# Random windows of these lengths average 4.25 and 3.36 bits.
+CHARACTER_CLASSES = (
+    CharacterClass("entropy_base64", ascii_letters + digits + "+/_-", window=24, min_bits=4.0),
+    CharacterClass("entropy_hex", hexdigits, window=20, min_bits=3.0),
+)
+
+# Strings that look random but are harmless: words, names and paths made of words, plain numbers, UUIDs,
+# integrity digests, and placeholders.
+ALLOW_LIST = (
+    r"^[+/_-]*+(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z]))[+/_-]*+)++[0-9]*$",
+    r"^[0-9+/_-]+$",
+    r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
+    r"^sha(1|256|384|512)-",
+    r"(?i)example|placeholder|abcdefgh|0123456789",
+)
+
+
+def find_secrets(
+    docs: DataFrame,
+    patterns: Sequence[Pattern] = PATTERNS,
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
+    allow_list: Sequence[str] = ALLOW_LIST,
+) -> DataFrame:
+    """Add ``secrets``, the ``secret_spans`` of each row's ``text``, replacing a column of that name.
+
+    Every row is scanned whole and by itself, so null ids, repeated rows and empty tables need no special care.
+    A null or empty text has no secrets.
+    """
+    return with_fields(docs, F.struct(secret_spans(F.col("text"), patterns, classes, allow_list).alias("secrets")))
+
+
+def secret_spans(
+    text: Column,
+    patterns: Sequence[Pattern] = PATTERNS,
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
+    allow_list: Sequence[str] = ALLOW_LIST,
+) -> Column:
+    """The secrets in ``text`` as ``start`` and exclusive ``end`` in code points, and ``kind``.
+
+    Each pattern gives its leftmost non-overlapping matches. Each character class gives its maximal runs that
+    look random and contain no match of the ``allow_list``, which never suppresses a pattern. Spans of different
+    kinds may overlap. They are ordered by start, and then by kind in the order given.
+    """
+    text = F.coalesce(text, F.lit(""))
+
+    def by_pattern(pattern: Pattern) -> Column:
+        found = _matches(text, pattern.regex, pattern.group)
+        return F.filter(found, lambda match: match["end"] - match["start"] >= pattern.min_length)
+
+    def by_entropy(members: CharacterClass) -> Column:
+        def is_secret(run: Column) -> Column:
+            allowed = run["value"].rlike("|".join(f"(?:{entry})" for entry in allow_list) or "(?!)")
+            return F.when(allowed, False).otherwise(peak_entropy(run["value"], members) >= members.min_bits)
+
+        return F.filter(_matches(text, rf"[\Q{members.alphabet}\E]{{{members.window},}}", 0), is_secret)
+
+    def tagged(number: int, found: Column) -> Column:
+        return F.transform(found, lambda match: F.struct(match["start"].alias("start"), F.lit(number).alias("rule"), match["end"].alias("end")))
+
+    found = [*map(by_pattern, patterns), *map(by_entropy, classes)]
+    kinds = F.lit([rule.kind for rule in (*patterns, *classes)])
+    in_order = F.sort_array(F.concat(*(tagged(number, spans) for number, spans in enumerate(found))))
+    return F.transform(in_order, lambda hit: span(hit["start"], hit["end"]).withField("kind", kinds[hit["rule"]]))
+
+
+def peak_entropy(run: Column, members: CharacterClass) -> Column:
+    """The highest Shannon entropy, in bits per character, of any window of a run that fills at least one.
+
+    With counts c in a window of w, the entropy is log w - sum(c log c) / w. Sliding changes two counts, so the
+    sum is corrected rather than computed again. It is kept in fixed point, where corrections do not drift.
+    """
+    window, unit = members.window, 1 << 40
+    weights = [round(count * math.log2(count) * unit) if count else 0 for count in range(window + 1)]
+    weight = F.array(*(F.lit(value).cast("bigint") for value in weights))
+
+    def state(counts: Column, total: Column, lowest: Column) -> Column:
+        return F.struct(counts.alias("counts"), total.alias("total"), lowest.alias("lowest"))
+
+    def lowest_total(symbols: Column) -> Column:
+        def slide(before: Column, at: Column) -> Column:
+            # Symbol 0 stands for the padding that fills the window before the run begins.
+            entering, leaving = symbols[at], F.coalesce(F.get(symbols, at - window), F.lit(0))
+            lost, gained = before["counts"][leaving], before["counts"][entering] - (entering == leaving).cast("int")
+            total = before["total"] + weight[lost - 1] - weight[lost] + weight[gained + 1] - weight[gained]
+            counts = F.transform(
+                before["counts"],
+                lambda count, symbol: F.when(symbol == entering, gained + 1).when(symbol == leaving, lost - 1).otherwise(count),
+            )
+            return state(counts, total, F.when(at < window - 1, before["lowest"]).otherwise(F.least(before["lowest"], total)))
+
+        padding = state(F.lit([window] + [0] * len(members.alphabet)), weight[window], weight[window])
+        return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), padding, slide)["lowest"]
+
+    symbols = F.transform(F.split(run, ""), lambda character: F.instr(F.lit(members.alphabet), character))
+    return F.round(math.log2(window) - let(symbols, lowest_total) / (window * unit), 9)
+
+
+def redacted(text: Column, spans: Column, marker: str = "[REDACTED]") -> Column:
+    """``text`` with ``marker`` in place of each stretch that ``spans``, sorted by start, cover. Null stays null."""
+
+    def replace(found: Column) -> Column:
+        # In UTF-32 a code point is found without scanning. The byte-order mark shields one in the text itself.
+        gaps = F.transform(gaps_between(found, F.length(text)), lambda gap: span(4 * gap["start"], 4 * gap["end"]))
+        wide = slices(F.encode(text, "UTF-32"), gaps)
+        kept = F.transform(wide, lambda piece: F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), piece), "UTF-32"))
+        return F.when(F.size(found) > 0, F.array_join(kept, marker)).otherwise(text)
+
+    return let(spans, replace)
+
+
+def _matches(text: Column, regex: str, group: int) -> Column:
+    """The ``start``, ``end`` and ``value`` of the given group of each match.
+
+    Spark reports no match positions, so they are the running total of the matches and the text between them.
+    """
+
+    def located(matches: Column) -> Column:
+        between = F.slice(F.split(text, regex), 1, F.size(matches))
+        ends = running(F.zip_with(between, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
+        values = F.transform(matches, lambda match: F.regexp_extract(match, regex, group))
+        found = F.zip_with(values, ends, lambda value, end: span(end - F.length(value), end).withField("value", value))
+        return F.when(F.size(matches) > 0, found).otherwise(F.array())
+
+    return let(F.regexp_extract_all(text, F.lit(regex), 0), located)

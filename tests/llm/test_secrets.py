@@ -1,0 +1,87 @@
+"""The secret scan, against Python's regular expressions and entropy computed window by window.
+
+Every credential here is made up for the test.
+"""
+
+import math
+import random
+import re
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from dockcast.llm.secrets import ALLOW_LIST, CHARACTER_CLASSES, find_secrets, peak_entropy, redacted
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+RANDOM_KEY = "q7Zx+Lm2Vb9/Rt4Kw8Ny1Hd6Jc3Fs5Gp"
+
+
+def plain_entropy(run, window):
+    counts = (Counter(run[at : at + window]).values() for at in range(len(run) - window + 1))
+    return round(max(-sum(n / window * math.log2(n / window) for n in each) for each in counts), 9)
+
+
+def plain_spans(text):
+    spans = [
+        (*match.span(group), kind)
+        for kind, regex, group, least in [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+        for match in re.finditer(regex, text or "")
+        if len(match[group]) >= least
+    ]
+    for members in CHARACTER_CLASSES:
+        for run in re.finditer(f"[{re.escape(members.alphabet)}]{{{members.window},}}", text or ""):
+            if plain_entropy(run[0], members.window) >= members.min_bits and not any(re.search(x, run[0]) for x in ALLOW_LIST):
+                spans.append((*run.span(), members.kind))
+    return sorted(spans, key=lambda span: span[0])
+
+
+def scanned(spark, texts):
+    found = find_secrets(with_clashing_columns(documents(spark, [(None, text) for text in texts])))
+    return found.withColumn("safe", redacted(F.col("text"), F.col("secrets"))).collect()
+
+
+def test_jumbled_fragments_match_a_plain_scan(spark):
+    fragments = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀é", "﻿", "AKIA", "ZY09XW87", "QRST1234UVWX5678", "ab1", "9f8e7d6c5b4a", RANDOM_KEY]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(fragments, k=draw.randint(1, 40))) for _ in range(300)] + ODD_TEXTS * 2
+    rows = scanned(spark, texts)
+    assert Counter(row.text for row in rows) == Counter(texts)
+    assert len({secret.kind for row in rows for secret in row.secrets}) == 5
+    for row in rows:
+        assert list(map(tuple, row.secrets)) == plain_spans(row.text)
+        covered = {at for start, end, _ in row.secrets for at in range(start, end)}
+        masked = "".join("\1" if at in covered else character for at, character in enumerate(row.text or ""))
+        assert row.safe == (row.text and re.sub("\1+", "[REDACTED]", masked))
+
+
+def test_boundaries_and_the_allow_list(spark):
+    cases = {
+        "😀 token=qwert TOKEN = 'qwerty'": [(23, 29, "assign")],
+        "token=token: qwertyuiop": [],
+        "AKIA" + "Z" * 15: [],
+        "AKIA" + "Z" * 9 + "EXAMPLE": [(0, 20, "access")],
+        f"{'a' * 23} {'b' * 24}": [(24, 48, "hex")],
+        f"key {RANDOM_KEY}.": [(4, 36, "entropy_base64")],
+        "x" * 99 + RANDOM_KEY + "x" * 99: [(0, 230, "entropy_base64")],
+        f"sha256-{RANDOM_KEY} 3f2c9a1e-7b64-4d05-8e1a-c95d20f7b3a6 84629105738261940573": [],
+        "src/main/QuickBrownFoxJumpsOverLazyDog": [],
+    }
+    assert {row.text: list(map(tuple, row.secrets)) for row in scanned(spark, cases)} == cases
+
+
+def test_sliding_entropy_equals_that_of_each_window(spark):
+    members, draw = CHARACTER_CLASSES[0], random.Random(1)
+    runs = ["".join(draw.choices(members.alphabet[: 1 + n], k=24 + n)) for n in range(60)]
+    for run, peak in documents(spark, enumerate(runs)).select("text", peak_entropy(F.col("text"), members)).collect():
+        assert peak == pytest.approx(plain_entropy(run, members.window), abs=1e-8)
+
+
+def test_very_long_texts(spark):
+    many, one_run = f"é {prose(0, 10)} secret=hunter22 " * 20_000, "Word-" * 100_000
+    assert [len(row.secrets) for row in scanned(spark, [many, one_run])] == [20_000, 0]
+
+
+def test_an_empty_table(spark):
+    assert scanned(spark, []) == []
