@@ -144,26 +144,19 @@ def hashed_features(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.nda
             _repetition(word_text, word_hashes),
         ]
         cells = [text << 32 | view << hash_bits | hashes & (1 << hash_bits) - 1 for view, (text, hashes) in enumerate(views)]
-        cells, counts = _counted(np.concatenate(cells))
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         text = (cells >> 32).astype(np.int32)
         shares = (counts / (word_counts + mark_counts + _SMOOTHING_TOKENS)[text]).astype(np.float32)
-        features.append((part.start + text, cells.astype(np.int32), shares**_POWER))
+        features.append((part.start + text, cells.astype(np.int32), np.sqrt(np.sqrt(shares))))
     return tuple(map(np.concatenate, zip(*features)))
 
 
-_POWER = 0.25
-
-
 def _repetition(text: np.ndarray, word_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     trigrams = (word_hashes[:-2] * 3 + word_hashes[1:-1] * 5 + word_hashes[2:] * 7) & 0xFFFFFFFF
-    cells, counts = _counted((text[2:] << 32 | trigrams)[text[2:] == text[:-2]])
+    cells, counts = np.unique((text[2:] << 32 | trigrams)[text[2:] == text[:-2]], return_counts=True)
     return np.repeat(cells >> 32, counts), np.repeat(np.log2(np.minimum(counts, 8)).astype(np.int64), counts)
 
 
-def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(values, return_counts=True)
-
-
 def loss_gradients(scores: np.ndarray, thresholds: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The gradient of the negative log-likelihood of the observed levels, by score and by threshold."""
     edges = np.concatenate(([-np.inf], thresholds, [np.inf]))
