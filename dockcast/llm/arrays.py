@@ -12,6 +12,9 @@ FOLD_WORD_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0 for b
 # Working arrays are some tens of times larger than their text, so this much is taken on at a time.
 BATCH_BYTES = 2 << 20
 
+# The fraction of the golden ratio in 64 bits, an odd multiplier that spreads neighbouring integers widely.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
 
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal neighbours begins."""
@@ -118,7 +121,7 @@ def token_hashes(tokens: pa.Array) -> np.ndarray:
     starts = bounds[owner] + 8 * depth
     unused_bits = 8 * np.maximum(8 - (bounds[owner + 1] - starts), 0)
     values = eight_bytes_at(data)[starts] << unused_bits.view(np.uint64)
-    salted = mix(values + (depth + 1).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    salted = mix(values + (depth + 1).view(np.uint64) * GOLDEN)
     return np.add.reduceat(salted, bounds_of(chunks)[:-1])
 
 

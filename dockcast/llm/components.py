@@ -14,18 +14,18 @@ def components(links: DataFrame) -> DataFrame:
     alternate (Kiveris et al., 2014), so even a long chain needs few rounds. They use only minima and joins
     whose hot keys can be split, so no task gathers the neighbours of a node.
     """
-    node, other = F.col("node"), F.col("other")
+    node, other, root = F.col("node"), F.col("other"), F.col("root")
     down = links.where(node != other).select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
     while True:
         down = stored(down.distinct(), "links")
         both_ways = down.unionByName(down.select(other.alias("node"), node.alias("other")))
         around = both_ways.groupBy("node").agg(F.least(node, F.min(other)).alias("root"), F.count("*").alias("degree"))
-        if not around.where((F.col("root") < node) & (F.col("degree") > 1)).count():
+        if not around.where((root < node) & (F.col("degree") > 1)).count():
             return down.withColumnRenamed("other", "root")
 
-        lifted = lookup(down, around.select(node.alias("other"), "root"), ["other"]).select(node, F.col("root").alias("other"))
+        lifted = lookup(down, around.select(node.alias("other"), root), ["other"]).select(node, root.alias("other"))
         lowest = lookup(lifted, lifted.groupBy("node").agg(F.min(other).alias("root")), ["node"])
-        down = lowest.select(F.when(other == F.col("root"), node).otherwise(other).alias("node"), F.col("root").alias("other"))
+        down = lowest.select(F.when(other == root, node).otherwise(other).alias("node"), root.alias("other"))
 
 
 def with_classes(rows: DataFrame, nodes: DataFrame, roots: DataFrame, summaries: DataFrame, id_field: str) -> DataFrame:

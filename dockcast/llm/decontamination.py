@@ -8,7 +8,9 @@ from dockcast.llm.frames import stored, unpacked, whole_row
 from dockcast.llm.phrase_index import PhraseIndex, text_hash
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, slop: int = 0) -> DataFrame:
+def contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, slop: int = 0
+) -> DataFrame:
     """For each row of ``docs``, how much of it repeats the items of ``benchmark`` (``item_id``, ``text``).
 
     A word is hit if it lies inside an occurrence of ``window`` consecutive words of an item; a shorter item

@@ -78,12 +78,15 @@ def passes_needed(vectors: int, min_cosine: float, window: int, miss_rate: float
 def _digest(vector: Column) -> Column:
     """A name for the value of a vector that can have a cosine; null for any other."""
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    return F.when(finite & F.exists(vector, lambda value: value != 0), F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
+    has_direction = F.exists(vector, lambda value: value != 0)
+    return F.when(finite & has_direction, F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
 
 
 def _sorted_passes(nodes: DataFrame, passes: int, window: int, block_rows: int, seed: int) -> DataFrame:
     """Each node's ``rank`` in each pass, in the ``tile`` of its block and, at its edge, also of the block before."""
-    keys = nodes.mapInArrow(partial(_sign_keys, passes=passes, seed=seed), "pass INT, length INT, key BIGINT, node BIGINT")
+    keys = nodes.mapInArrow(
+        partial(_sign_keys, passes=passes, seed=seed), "pass INT, length INT, key BIGINT, node BIGINT"
+    )
     ranks = ranked(stored(keys, "keys"), "pass", "length", "key", "node")
     at_edge = (F.col("rank") % block_rows < window).cast("int")
     copies = ranks.withColumn("side", F.explode(F.sequence(F.lit(0), at_edge)))

@@ -19,7 +19,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def one_pass(totals: Column, power: Column) -> Column:
         stride = F.pow(2, power).cast("int")
-        return F.transform(totals, lambda total, at: F.when(at < stride, total).otherwise(combine(totals[at - stride], total)))
+        return F.transform(
+            totals, lambda total, at: F.when(at < stride, total).otherwise(combine(totals[at - stride], total))
+        )
 
     def all_passes(start: Column) -> Column:
         powers = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(start), F.lit(1)))).cast("int"))
@@ -53,4 +55,6 @@ def gaps_between(spans: Column, length: Column) -> Column:
 
 def slices(data: Column, spans: Column) -> Column:
     """The part of a binary value that each ``start``, ``end`` span covers."""
-    return let(data, lambda bound: F.transform(spans, lambda at: bound.substr(at["start"] + 1, at["end"] - at["start"])))
+    return let(
+        data, lambda bound: F.transform(spans, lambda at: bound.substr(at["start"] + 1, at["end"] - at["start"]))
+    )

@@ -79,7 +79,8 @@ def constant(value: list | dict, kind: str) -> Column:
 
 def constant_table(spark: SparkSession, rows: Sequence[Sequence[int]], *names: str) -> DataFrame:
     """Rows of integers, whose number the caller has bounded, as a table for broadcast joins."""
-    listed = spark.range(1, numPartitions=1).select(F.explode(constant(list(rows), "ARRAY<ARRAY<BIGINT>>")).alias("row"))
+    values = constant(list(rows), "ARRAY<ARRAY<BIGINT>>")
+    listed = spark.range(1, numPartitions=1).select(F.explode(values).alias("row"))
     return F.broadcast(listed.select(*(F.col("row")[index].alias(name) for index, name in enumerate(names))))
 
 

@@ -99,7 +99,8 @@ def _passages(text: Column, max_paragraphs: int) -> Column:
         return F.flatten(F.transform(paragraphs, starting))
 
     paragraph_runs = let(F.split(text, _PARAGRAPH_BREAK), runs)
-    return F.array_distinct(F.concat(F.split(text, _SENTENCE_BREAK), F.split(text, r"\R"), paragraph_runs, F.array(text)))
+    sentences, lines = F.split(text, _SENTENCE_BREAK), F.split(text, r"\R")
+    return F.array_distinct(F.concat(sentences, lines, paragraph_runs, F.array(text)))
 
 
 def _closest(passage: Column, prepared: list[dict], min_dice: float) -> Column:

@@ -7,7 +7,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from dockcast.llm.arrays import bounds_of, mix, owners, portions, ranges, split_texts, token_hashes
+from dockcast.llm.arrays import GOLDEN, bounds_of, mix, owners, portions, ranges, split_texts, token_hashes
 
 # Four MinHash values of 16 bits make one 64-bit band.
 BAND_VALUES = 4
@@ -41,8 +41,8 @@ class JaccardRule:
 
     def posterior(self, matches: int, compared: int) -> float:
         """The probability of reaching the threshold, under a uniform prior. This Beta tail is a binomial sum."""
-        terms = (math.comb(compared + 1, k) * self.threshold**k * (1 - self.threshold) ** (compared + 1 - k) for k in range(matches + 1))
-        return math.fsum(terms)
+        trials, hit, miss = compared + 1, self.threshold, 1 - self.threshold
+        return math.fsum(math.comb(trials, k) * hit**k * miss ** (trials - k) for k in range(matches + 1))
 
     @cached_property
     def least_matches(self) -> list[int]:
@@ -68,7 +68,7 @@ class JaccardRule:
         spaced[ranges(firsts[:-1], counts)] = token_hashes(words)
         names = np.zeros(firsts[-1], np.uint64)
         for offset in range(self.shingle_words):
-            names = (names ^ names >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + spaced[offset : offset + len(names)]
+            names = (names ^ names >> np.uint64(32)) * GOLDEN + spaced[offset : offset + len(names)]
         sizes = np.maximum(counts - self.shingle_words + 1, counts > 0)
         return mix(names[ranges(firsts[:-1], sizes)]), sizes
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dockcast.llm import arrays, tiles
 from dockcast.llm.components import components, with_classes
 from dockcast.llm.frames import numbered, stored, unpacked, whole_row, with_fields
-from dockcast.llm.minhash import BAND_VALUES, JaccardRule, jaccard_of_pairs
+from dockcast.llm.minhash import JaccardRule, jaccard_of_pairs
 from dockcast.operators.planning import lookup
 
 
@@ -44,10 +44,12 @@ def near_duplicate_classes(
     """
     load = F.greatest(F.octet_length("text"), F.lit(block_bytes // block_texts)).alias("load")
     rows = numbered(with_fields(docs.select(whole_row(docs), load), _sketch(rule)), "sketches")
-    nodes = rows.where(F.col("digest").isNotNull()).groupBy("digest", "signature")
-    nodes = stored(nodes.agg(F.min("row_id").alias("node"), F.count("*").alias("copies"), F.max("load").alias("load")), "nodes")
+    copies = rows.where(F.col("digest").isNotNull()).groupBy("digest", "signature")
+    facts = F.min("row_id").alias("node"), F.count("*").alias("copies"), F.max("load").alias("load")
+    nodes = stored(copies.agg(*facts), "nodes")
 
-    candidates = tiles.map_tiles(_in_buckets(nodes, block_bytes), partial(_candidates, rule=rule), "node BIGINT, block BIGINT, other BIGINT")
+    buckets = _in_buckets(nodes, block_bytes)
+    candidates = tiles.map_tiles(buckets, partial(_candidates, rule=rule), "node BIGINT, block BIGINT, other BIGINT")
     seated = (
         candidates.distinct()
         .join(nodes.select("node", "copies", "signature"), "node")
@@ -61,13 +63,16 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
     """The one ``kept`` row of each of the ``near_duplicate_classes``, with exactly the columns of ``docs``."""
     classes = near_duplicate_classes(docs.select("doc_id", "text", whole_row(docs.drop("text"))), rule).where("kept")
-    return classes.select(*(F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))
+    return classes.select(
+        *(F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns)
+    )
 
 
 def _text() -> Column:
     """The text of a row. One without words is spelled out as a single word."""
     text = F.col("row")["text"]
-    return F.when(text.rlike(arrays.WORD_PATTERN), text).otherwise(F.concat(F.lit("§"), F.hex(F.nullif(text, F.lit("")))))
+    spelled_out = F.when(text != "", F.concat(F.lit("§"), F.hex(text)))
+    return F.when(text.rlike(arrays.WORD_PATTERN), text).otherwise(spelled_out)
 
 
 def _sketch(rule: JaccardRule) -> Column:
@@ -83,8 +88,9 @@ def _sketch(rule: JaccardRule) -> Column:
         sums = [np.add.reduceat(names, arrays.bounds_of(sizes)[:-1]) for names in (shingles, arrays.mix(shingles))]
         rows = np.arange(len(sizes) + 1, dtype=np.int32)
         digests = arrays.binary_array(np.column_stack(sums).ravel(), 2 * rows)
-        bands = pa.ListArray.from_arrays(rows * (rule.values // BAND_VALUES), rule.signatures(shingles, sizes).view(np.int64).ravel())
-        sketches = pa.StructArray.from_arrays([digests, bands], ["digest", "signature"])
+        bands = rule.signatures(shingles, sizes).view(np.int64)
+        signatures = pa.ListArray.from_arrays(rows * bands.shape[1], bands.ravel())
+        sketches = pa.StructArray.from_arrays([digests, signatures], ["digest", "signature"])
         return sketches.take(pa.array(np.cumsum(all_sizes > 0) - 1, mask=all_sizes == 0))
 
     return sketch(_text())
@@ -104,7 +110,8 @@ def _in_buckets(nodes: DataFrame, block_bytes: int) -> DataFrame:
     home = F.array_max("buckets")
     block = F.xxhash64(home["bucket"], tiles.part_of_node(home["parts"]))
     placed = shared.join(nodes, "node").withColumns({"home": home["bucket"], "block": block})
-    return tiles.in_all_tiles(placed.select("node", "signature", "home", "block", F.inline("buckets")).drop("size"), "bucket")
+    in_each = placed.select("node", "signature", "home", "block", F.inline("buckets")).drop("size")
+    return tiles.in_all_tiles(in_each, "bucket")
 
 
 def _signatures(batch: pa.RecordBatch) -> np.ndarray:

@@ -5,7 +5,9 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 
-def descend(parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float) -> None:
+def descend(
+    parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float
+) -> None:
     """Improve ``parameters`` in place with Adam (Kingma and Ba, 2015), at a rate that falls linearly to zero."""
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     for step in range(1, steps + 1):

@@ -51,14 +51,15 @@ def best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     equal ``length`` are taken in an order that their content decides, and repeated rows each get a place.
     A length that is null or not from 1 to ``capacity`` is refused.
     """
-    rows = numbered(pieces.select(whole_row(pieces), F.col("length").cast("bigint")).withColumn("lot", F.xxhash64("row")), "pieces")
+    wrapped = pieces.select(whole_row(pieces), F.col("length").cast("bigint"))
+    rows = numbered(wrapped.withColumn("lot", F.xxhash64("row")), "pieces")
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(rows.groupBy(valid_length).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces do not have a length from 1 to {capacity}.")
     runs = constant_table(pieces.sparkSession, plan_packing(counts, capacity), *Run._fields)
 
-    ranks = ranked(rows.select((capacity - F.col("length")).alias("spare"), "lot", "row_id", "length"), "spare", "lot", "row_id")
+    ranks = ranked(rows.drop("row").withColumn("spare", capacity - F.col("length")), "spare", "lot", "row_id")
     nth = F.col("rank") - F.col("first_rank")
     places = (
         ranks.join(runs, "length")

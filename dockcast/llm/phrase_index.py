@@ -59,7 +59,9 @@ class PhraseIndex:
     def load(cls, spark: SparkSession, path: str) -> "PhraseIndex":
         return cls(spark.read.schema(from_arrow_schema(_POSTINGS)).parquet(path))
 
-    def search(self, items: DataFrame, window: int | None = None, slop: int = 0, block_bytes: int = 2 << 20) -> DataFrame:
+    def search(
+        self, items: DataFrame, window: int | None = None, slop: int = 0, block_bytes: int = 2 << 20
+    ) -> DataFrame:
         """Find the texts of ``items`` (``item_id``, ``text``) in every indexed row.
 
         An item is one phrase or, given a ``window``, one phrase for every so many consecutive words of it; a
@@ -111,7 +113,8 @@ def _invert(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[p
 
         segment = TaskContext.get().partitionId() << 32 | number
         documents = pa.StructArray.from_arrays([batch["doc_id"], batch["text_hash"], counts], fields=list(_DOCUMENT))
-        yield pa.record_batch([[segment], [b""], [b""], pa.ListArray.from_arrays([0, len(batch)], documents)], schema=_POSTINGS)
+        contents = pa.ListArray.from_arrays([0, len(batch)], documents)
+        yield pa.record_batch([[segment], [b""], [b""], contents], schema=_POSTINGS)
         lists = arrays.binary_array(gaps, np.append(firsts, len(gaps)))
         nothing = pa.nulls(len(firsts), pa.list_(_DOCUMENT))
         yield pa.record_batch([np.full(len(firsts), segment), encoded.dictionary, lists, nothing], schema=_POSTINGS)

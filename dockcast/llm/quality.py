@@ -75,7 +75,8 @@ class QualityModel:
         text, bucket, value = hashed_features(texts, settings.hash_bits)
         spread = _prior_spread(text, bucket, value, level, len(weights))
         used, informative = np.flatnonzero(spread), spread[bucket] > 0
-        text, column, value = text[informative], np.searchsorted(used, bucket[informative]), (value * spread[bucket])[informative]
+        text, bucket, value = text[informative], bucket[informative], value[informative]
+        column, value = np.searchsorted(used, bucket), value * spread[bucket]
 
         # The first cut is a threshold and the others are logarithms of gaps, which keeps the thresholds in order.
         scaled, cuts = np.zeros(len(used)), np.zeros(len(grades) - 1)
@@ -107,7 +108,8 @@ class QualityModel:
 
         @F.arrow_udf("expected_grade DOUBLE, tail_probability DOUBLE, keep BOOLEAN")
         def judge(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._judge(texts[part], min_grade, min_probability) for part in arrays.text_portions(texts)])
+            parts = arrays.text_portions(texts)
+            return pa.concat_arrays([self._judge(texts[part], min_grade, min_probability) for part in parts])
 
         return with_fields(docs, judge(F.when(F.col("text").rlike(r"\S"), F.col("text"))))
 
@@ -120,7 +122,7 @@ class QualityModel:
         filled = texts.is_valid().to_numpy(zero_copy_only=False)
         if len(self.grades):
             scores = np.where(filled, np.bincount(text, value * self.weights[bucket], len(texts)), -np.inf)
-            reaches = np.column_stack((np.ones(len(texts)), _logistic(scores[:, None] - self.thresholds), np.zeros(len(texts))))
+            reaches = np.pad(_logistic(scores[:, None] - self.thresholds), ((0, 0), (1, 1)), constant_values=(1, 0))
             tail = reaches[:, np.searchsorted(self.grades, min_grade)]
             columns = [-np.diff(reaches) @ self.grades, tail.copy(), filled & (tail >= min_probability)]
         else:
@@ -134,16 +136,17 @@ def hashed_features(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.nda
     A text's tokens are its words, its marks, and for each word trigram the order of magnitude of its count in
     the text. A bucket's value grows with the fourth root of its share of the words and marks.
     """
-    features = []
+    features, mask = [], (1 << hash_bits) - 1
     for part in arrays.text_portions(texts):
-        (words, word_counts), (marks, mark_counts) = arrays.split_texts(texts[part]), arrays.split_texts(texts[part], _MARKS)
+        words, word_counts = arrays.split_texts(texts[part])
+        marks, mark_counts = arrays.split_texts(texts[part], _MARKS)
         word_hashes, word_text = arrays.token_hashes(words).view(np.int64), arrays.owners(word_counts)
         views = [
             (word_text, word_hashes),
             (arrays.owners(mark_counts), arrays.token_hashes(marks).view(np.int64)),
             _repetition(word_text, word_hashes),
         ]
-        cells = [text << 32 | view << hash_bits | hashes & (1 << hash_bits) - 1 for view, (text, hashes) in enumerate(views)]
+        cells = [text << 32 | view << hash_bits | hashes & mask for view, (text, hashes) in enumerate(views)]
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         text = (cells >> 32).astype(np.int32)
         shares = (counts / (word_counts + mark_counts + _SMOOTHING_TOKENS)[text]).astype(np.float32)
@@ -162,11 +165,14 @@ def loss_gradients(scores: np.ndarray, thresholds: np.ndarray, level: np.ndarray
     edges = np.concatenate(([-np.inf], thresholds, [np.inf]))
     reaches, exceeds = _logistic(scores - edges[level]), _logistic(scores - edges[level + 1])
     narrowness = 1 / np.expm1(np.diff(edges))[level]
-    by_edge = np.bincount(level, 1 - reaches + narrowness, len(edges)) - np.bincount(level + 1, exceeds + narrowness, len(edges))
-    return reaches + exceeds - 1, by_edge[1:-1]
+    as_lower_edge = np.bincount(level, 1 - reaches + narrowness, len(edges))
+    as_upper_edge = np.bincount(level + 1, exceeds + narrowness, len(edges))
+    return reaches + exceeds - 1, (as_lower_edge - as_upper_edge)[1:-1]
 
 
-def _prior_spread(text: np.ndarray, bucket: np.ndarray, value: np.ndarray, level: np.ndarray, buckets: int) -> np.ndarray:
+def _prior_spread(
+    text: np.ndarray, bucket: np.ndarray, value: np.ndarray, level: np.ndarray, buckets: int
+) -> np.ndarray:
     """The prior deviation of each weight: the more a bucket says about a threshold by itself, the larger.
 
     Buckets far outnumber rated texts, so under one common prior the chance patterns of rare words would drown
@@ -178,7 +184,9 @@ def _prior_spread(text: np.ndarray, bucket: np.ndarray, value: np.ndarray, level
         outcome = (better - better[compared].mean()) / better[compared].std()
         count, inside = compared.sum(), compared[text]
         mean, square, joint = (
-            np.bincount(bucket[inside], value[inside] * factor, buckets) / count for factor in (1, value[inside], outcome[text[inside]])
+            np.bincount(
+                bucket[inside], value[inside] * factor, buckets
+            ) / count for factor in (1, value[inside], outcome[text[inside]])
         )
         deviation = np.sqrt(np.maximum(square - mean**2, 0) + np.mean(value**2) / count)
         evidence = np.maximum(np.abs(joint) / deviation - _CHANCE / np.sqrt(count), 0)

@@ -23,7 +23,8 @@ _RECORD_HEADER_BYTES = 16
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """A grader fitted on the ``labels``, read as three grades: junk, well written but toxic, and clean."""
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, F.when(F.col("toxic") == 1, TOXIC).otherwise(CLEAN))
+    if_well_written = F.when(F.col("toxic") == 1, TOXIC).otherwise(CLEAN)
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, if_well_written)
     ratings = load_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
     return QualityModel.fit(load_table(spark, data_dir, "documents"), ratings)
 
@@ -105,7 +106,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of the secrets of known forms, and those spans along with random-looking ones."""
+    """Per document, counts and a digest of the secrets of known forms, and the spans of all secrets."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

@@ -20,7 +20,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.llm.arrays import by_text_size, distinct, eight_bytes_at, mix, ranges, run_starts, text_bytes, whole_groups
+from dockcast.llm.arrays import (
+    by_text_size,
+    distinct,
+    eight_bytes_at,
+    mix,
+    ranges,
+    run_starts,
+    text_bytes,
+    whole_groups,
+)
 from dockcast.llm.expressions import gaps_between, let, slices, span
 from dockcast.llm.frames import numbered, stored, unpacked, whole_row, with_fields
 from dockcast.llm.suffix_array import sorted_buckets
@@ -107,13 +116,14 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         row_ids = batch["row_id"].to_numpy()[text]
         salts = (mix((row_ids + starts).view(np.uint64)) >> np.uint64(48)).astype(np.int32) + 1
         salts[first] = 0
+        repeats_itself = np.searchsorted(echoes, starts) < np.searchsorted(echoes, ends)
         yield pa.record_batch(
             {
                 "anchor": anchors,
                 "row_id": row_ids,
                 "start": (starts - bounds[text]).astype(np.int32),
                 "end": (ends - bounds[text]).astype(np.int32),
-                "repeats_in_batch": (counts[kind] > 1) | (np.searchsorted(echoes, starts) < np.searchsorted(echoes, ends)),
+                "repeats_in_batch": (counts[kind] > 1) | repeats_itself,
                 "salt": salts,
             }
         )

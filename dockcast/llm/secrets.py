@@ -101,7 +101,8 @@ def secret_spans(
         return F.filter(_matches(text, rf"[\Q{members.alphabet}\E]{{{members.window},}}", 0), is_secret)
 
     def tagged(number: int, found: Column) -> Column:
-        return F.transform(found, lambda match: F.struct(match["start"].alias("start"), F.lit(number).alias("rule"), match["end"].alias("end")))
+        rule = F.lit(number).alias("rule")
+        return F.transform(found, lambda hit: F.struct(hit["start"].alias("start"), rule, hit["end"].alias("end")))
 
     found = [*map(by_pattern, patterns), *map(by_entropy, classes)]
     kinds = F.lit([rule.kind for rule in (*patterns, *classes)])
@@ -128,11 +129,12 @@ def peak_entropy(run: Column, members: CharacterClass) -> Column:
             entering, leaving = symbols[at], F.coalesce(F.get(symbols, at - window), F.lit(0))
             lost, gained = before["counts"][leaving], before["counts"][entering] - (entering == leaving).cast("int")
             total = before["total"] + weight[lost - 1] - weight[lost] + weight[gained + 1] - weight[gained]
-            counts = F.transform(
-                before["counts"],
-                lambda count, symbol: F.when(symbol == entering, gained + 1).when(symbol == leaving, lost - 1).otherwise(count),
-            )
-            return state(counts, total, F.when(at < window - 1, before["lowest"]).otherwise(F.least(before["lowest"], total)))
+            lowest = F.least(before["lowest"], F.when(at >= window - 1, total))
+
+            def recount(count: Column, symbol: Column) -> Column:
+                return F.when(symbol == entering, gained + 1).when(symbol == leaving, lost - 1).otherwise(count)
+
+            return state(F.transform(before["counts"], recount), total, lowest)
 
         padding = state(F.lit([window] + [0] * len(members.alphabet)), weight[window], weight[window])
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), padding, slide)["lowest"]

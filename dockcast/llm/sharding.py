@@ -41,7 +41,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         if count
     ]
     routes = constant_table(rows.sparkSession, cells, "source", "shard", "start", "end")
-    on_route = (partition_of("row_id") == F.col("source")) & place_of("row_id").between(F.col("start"), F.col("end") - 1)
+    in_stretch = place_of("row_id").between(F.col("start"), F.col("end") - 1)
+    on_route = (partition_of("row_id") == F.col("source")) & in_stretch
     dealt = permuted.join(routes, on_route).select("row", "row_id", F.col("shard").cast("int"))
     return unpacked(_with_slots(dealt, shards, seed), "shard", "slot")
 

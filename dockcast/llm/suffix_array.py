@@ -18,7 +18,9 @@ _COVERED_AFTER = _SLOT[np.add.outer(np.arange(PERIOD), np.arange(PERIOD)) % PERI
 _COMMON_STEP = (_COVERED_AFTER[:, None] & _COVERED_AFTER[None, :]).argmax(axis=2)
 
 
-def sorted_buckets(data: np.ndarray, starts: np.ndarray, bucket_suffixes: int = BUCKET_SUFFIXES) -> Iterator[np.ndarray]:
+def sorted_buckets(
+    data: np.ndarray, starts: np.ndarray, bucket_suffixes: int = BUCKET_SUFFIXES
+) -> Iterator[np.ndarray]:
     """The suffixes of ``data`` that begin at ``starts``, in lexicographic order, one bucket at a time.
 
     Splitters on the leading eight bytes define the buckets. A bucket is sorted by no more than ``PERIOD``

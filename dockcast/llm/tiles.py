@@ -32,10 +32,13 @@ def part_of_node(parts: Column) -> Column:
 def in_all_tiles(members: DataFrame, group: str) -> DataFrame:
     """Copy each ``node`` of a group with so many ``parts`` to every tile of its part."""
     copies = members.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return copies.withColumns(seat(F.col(group), part_of_node(F.col("parts")), F.col("other_part"))).drop("parts", "other_part")
+    seated = copies.withColumns(seat(F.col(group), part_of_node(F.col("parts")), F.col("other_part")))
+    return seated.drop("parts", "other_part")
 
 
-def map_tiles(seated: DataFrame, compare: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_tiles(
+    seated: DataFrame, compare: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
     """Apply ``compare`` to batches of whole tiles, sorted by tile and side. Many small tiles share a batch."""
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +53,9 @@ def each_tile(tiles: pa.RecordBatch) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
-def meeting_pairs(tile: np.ndarray, side: np.ndarray, at_once: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def meeting_pairs(
+    tile: np.ndarray, side: np.ndarray, at_once: int = 1 << 16
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of the members that meet in a batch of tiles, a bounded number of pairs at a time."""
     rows = np.arange(len(tile))
     bench = 4 * np.searchsorted(run_starts(tile), rows, "right") + side

@@ -47,7 +47,8 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
-        ids, word_bounds = text_bytes(self._word_ids(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices))
+        distinct_ids = self._word_ids(words.dictionary.to_numpy(zero_copy_only=False))
+        ids, word_bounds = text_bytes(distinct_ids.take(words.indices))
         return ids.view("<u4"), word_bounds[np.searchsorted(cuts, bounds)] // 4
 
     def _word_ids(self, words: np.ndarray) -> pa.Array:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockcast.session import small_table
 
-ODD_TEXTS = [None, "", " ", "\n\t", "!!! ???", "a", "\0\0 x\0y", "İstanbul ÄÖÜ ß 漢字 😀﻿", "12 34"]
+ODD_TEXTS = [None, "", " ", "\n\t", "!!! ???", "a", "\0\0 x\0y", "İstanbul ÄÖÜ ß 漢字 😀\ufeff", "12 34"]
 
 # Names that the operators use for their own columns.
 CLASHING = (

@@ -53,7 +53,9 @@ def network(spark):
 
 
 def test_the_ordinal_gradients_are_those_of_the_likelihood():
-    scores, thresholds, level = np.array([-1.0, 0.3, 0.9, 2.0, 0.1]), np.array([-0.5, 0.4, 1.5]), np.array([0, 1, 2, 3, 2])
+    scores, thresholds, level = np.array(
+        [-1.0, 0.3, 0.9, 2.0, 0.1]
+    ), np.array([-0.5, 0.4, 1.5]), np.array([0, 1, 2, 3, 2])
 
     def loss():
         below = 1 / (1 + np.exp(scores[:, None] - np.array([-np.inf, *thresholds, np.inf])))
@@ -98,7 +100,9 @@ def test_the_network_gradients_are_those_of_the_cross_entropy():
         return -np.log(model.probabilities(windows)[np.arange(5), labels]).mean()
 
     for values, gradient in zip([*filters, model.output, model.bias], model.gradients(windows, labels)):
-        assert gradient.ravel() == pytest.approx([slope(loss, values, index) for index in np.ndindex(values.shape)], abs=1e-6)
+        assert gradient.ravel() == pytest.approx(
+            [slope(loss, values, index) for index in np.ndindex(values.shape)], abs=1e-6
+        )
 
 
 def test_held_out_texts_get_their_language(spark, network):
@@ -114,7 +118,9 @@ def test_identifying_odd_rows(spark, network):
     assert network.languages == list(SYLLABLES) and len(found) == 2 * len(ODD_TEXTS)
     for row in found:
         has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in SYLLABLES and 0 < row.score <= 1) if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        assert (
+            row.lang_pred in SYLLABLES and 0 < row.score <= 1
+        ) if has_letter else (row.lang_pred, row.score) == ("und", 0)
     assert network.identify(documents(spark, [])).collect() == []
     untrained = LanguageModel.fit(docs.withColumn("lang", F.lit(None).cast("string")))
     assert untrained.identify(docs).select("lang_pred", "score").distinct().collect() == [("und", 0)]

@@ -10,7 +10,9 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing
 
 
 def bigrams(text):
-    words = re.findall("[a-z0-9]+", text.encode().lower().decode().replace("licenc", "licens").replace("https:", "http:"))
+    words = re.findall(
+        "[a-z0-9]+", text.encode().lower().decode().replace("licenc", "licens").replace("https:", "http:")
+    )
     return set(zip(words, words[1:]))
 
 
@@ -34,7 +36,9 @@ def test_pruning_loses_no_match(spark):
 
     def passage():
         wording = draw.choice(TEMPLATES[-13:] if draw.random() < 0.4 else TEMPLATES).text
-        return draw.choice([wording, prose(draw.randrange(99), 8), edited(wording, draw.randrange(99), 1 + len(wording) // 70)])
+        return draw.choice(
+            [wording, prose(draw.randrange(99), 8), edited(wording, draw.randrange(99), 1 + len(wording) // 70)]
+        )
 
     texts = ["".join(passage() + draw.choice([" ", ". ", "\n", "\n#\n"]) for _ in range(1 + n % 4)) for n in range(150)]
     rows = scanned(spark, texts + ODD_TEXTS * 2)

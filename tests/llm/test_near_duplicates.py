@@ -32,11 +32,15 @@ def plain_vector_classes(rows):
         return np.divide(vector, math.hypot(*vector)) if usable else np.zeros(0)
 
     units = [unit(vector) for _, vector in rows]
-    return Counter(classes_of([i for i, _ in rows], [[len(a) == len(b) and bool(a @ b >= 0.95) for b in units] for a in units]))
+    return Counter(
+        classes_of([i for i, _ in rows], [[len(a) == len(b) and bool(a @ b >= 0.95) for b in units] for a in units])
+    )
 
 
 def vector_classes(spark, rows, **options):
-    table = small_table(spark, [{"vec_id": i, "embedding": v} for i, v in rows], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    table = small_table(
+        spark, [{"vec_id": i, "embedding": v} for i, v in rows], "vec_id BIGINT, embedding ARRAY<DOUBLE>"
+    )
     found = near_duplicate_vectors(with_clashing_columns(table), **options)
     return Counter(map(tuple, found.select("vec_id", "component_id", "n_links", "kept").collect()))
 
@@ -54,14 +58,20 @@ def test_text_classes_equal_those_of_all_pairs(spark, options):
         *("Few words", "few, WORDS!", "few words more", "???", long, edited(long, 0, 300)),
     ]
     rows = [((37 * n) % 223, text) for n, text in enumerate(texts)]
-    rows += [(None, prose(1, 200)), (None, prose(5, 20)), (None, prose(6, 20)), (0, prose(7, 20)), *[(300, prose(8, 20))] * 2]
+    rows += [
+        (None, prose(1, 200)), (None, prose(5, 20)), (None, prose(6, 20)), (0, prose(7, 20)), *[(300, prose(8, 20))] * 2
+    ]
     found = near_duplicate_classes(with_clashing_columns(documents(spark, rows)), **options)
-    assert Counter(map(tuple, found.select("doc_id", "class_id", "n_links", "kept").collect())) == plain_text_classes(rows)
+    assert Counter(
+        map(tuple, found.select("doc_id", "class_id", "n_links", "kept").collect())
+    ) == plain_text_classes(rows)
 
 
 def test_dropping_leaves_one_row_of_each_class_as_it_was(spark):
     text = prose(1, 200)
-    docs = with_clashing_columns(documents(spark, [(5, text), (2, edited(text, 1, 1)), (5, text), (7, "other"), (8, None)]))
+    docs = with_clashing_columns(
+        documents(spark, [(5, text), (2, edited(text, 1, 1)), (5, text), (7, "other"), (8, None)])
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(kept.collect()) == sorted(docs.where("doc_id IN (2, 7, 8)").collect())
@@ -95,7 +105,17 @@ def test_vector_classes_equal_those_of_all_pairs(spark):
     vectors += [3 * at_cosine(vectors[200], 0.975) for _ in range(120)] + [vectors[300]] * 40
     for _ in range(30):
         vectors.append(at_cosine(vectors[-1], 0.96))
-    odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0], [1e200, 1e200], [1e-200, 1e-200]]
+    odd = [
+        None,
+        [],
+        [0.0, 0.0],
+        [1.0, None],
+        [1.0, math.nan],
+        [math.inf, 1.0],
+        [1.0, 1.0],
+        [1e200, 1e200],
+        [1e-200, 1e-200],
+    ]
     rows = [((7 * n) % 1009, vector) for n, vector in enumerate([v.tolist() for v in vectors] + odd * 2)]
     rows += [(None, [2.0, 2.1]), (None, [1.0, 1.0, 0.0]), (0, [-1.0]), (0, [-1.0])]
     assert vector_classes(spark, rows, window=16, block_rows=50) == plain_vector_classes(rows)
@@ -114,4 +134,6 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(300, 400)), (500, 500), (300, 999)]
     found = components(small_table(spark, [{"node": a, "other": b} for a, b in links], "node BIGINT, other BIGINT"))
-    assert sorted(map(tuple, found.collect())) == [(n, 0) for n in range(1, 200)] + [(n, 300) for n in (*range(301, 400), 999)]
+    assert sorted(map(tuple, found.collect())) == [(n, 0) for n in range(1, 200)] + [
+        (n, 300) for n in (*range(301, 400), 999)
+    ]

@@ -16,7 +16,7 @@ from dockcast.llm.packing import best_fit, default_tokenizer, plan_packing, sequ
 from dockcast.llm.tokens import Encoder
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "　", "\x85", "\x1c", "\0", "'s", "'", "the", "Étré", "漢", "😀", "42", "?!", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t\xa0\u2003\u3000\x85\x1c\0", *"'s ' the Étré 漢 😀 42 ?! <|endoftext|>".split()]
 
 
 @cache
@@ -56,7 +56,11 @@ def test_the_encoder_agrees_with_the_tokenizer(name, texts):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.integers(1, 40).flatmap(lambda capacity: st.tuples(st.just(capacity), st.lists(st.integers(1, capacity), max_size=80))))
+@given(
+    st.integers(1, 40).flatmap(
+        lambda capacity: st.tuples(st.just(capacity), st.lists(st.integers(1, capacity), max_size=80))
+    )
+)
 def test_the_plan_is_best_fit_decreasing(case):
     capacity, lengths = case
     places = [
@@ -87,7 +91,9 @@ def test_odd_documents_come_back_from_their_sequences(spark):
         expected += [(doc_id, n, max(end - 64, 0), *ids[max(end - 64, 0) : end]) for n, end in enumerate(ends)]
     found = [(p.doc_id, p.piece, p.start, *contents[p.sequence_id][p.offset : p.offset + p.length]) for p in pieces]
     assert Counter(found) == Counter(expected)
-    assert gapless_fills((p.sequence_id, p.offset, p.length) for p in pieces) == plain_fills([p.length for p in pieces], 64)
+    assert gapless_fills(
+        (p.sequence_id, p.offset, p.length) for p in pieces
+    ) == plain_fills([p.length for p in pieces], 64)
 
 
 def test_an_empty_table(spark):

@@ -28,7 +28,9 @@ def plain_removal(rows, window=100):
 
 
 def removal(docs, **options):
-    return Counter((r.doc_id, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in remove_repeats(docs, **options).collect())
+    return Counter(
+        (r.doc_id, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in remove_repeats(docs, **options).collect()
+    )
 
 
 def test_the_cover_has_every_difference():
@@ -37,7 +39,11 @@ def test_the_cover_has_every_difference():
 
 @settings(deadline=None, max_examples=150)
 @given(
-    st.lists(st.tuples(st.sampled_from([b"a", b"ab", b"\0", b"\xffa\0", b"abc" * 11]), st.integers(1, 70)), min_size=1, max_size=6),
+    st.lists(
+        st.tuples(st.sampled_from([b"a", b"ab", b"\0", b"\xffa\0", b"abc" * 11]), st.integers(1, 70)),
+        min_size=1,
+        max_size=6,
+    ),
     st.sampled_from([16, 200, 10_000]),
 )
 def test_buckets_make_up_the_suffix_array(runs, bucket_suffixes):

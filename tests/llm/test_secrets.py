@@ -26,13 +26,17 @@ def plain_entropy(run, window):
 def plain_spans(text):
     spans = [
         (*match.span(group), kind)
-        for kind, regex, group, least in [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+        for kind, regex, group, least in [
+            ("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+        ]
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
     ]
     for members in CHARACTER_CLASSES:
         for run in re.finditer(f"[{re.escape(members.alphabet)}]{{{members.window},}}", text or ""):
-            if plain_entropy(run[0], members.window) >= members.min_bits and not any(re.search(x, run[0]) for x in ALLOW_LIST):
+            if plain_entropy(run[0], members.window) >= members.min_bits and not any(
+                re.search(x, run[0]) for x in ALLOW_LIST
+            ):
                 spans.append((*run.span(), members.kind))
     return sorted(spans, key=lambda span: span[0])
 
@@ -43,7 +47,8 @@ def scanned(spark, texts):
 
 
 def test_jumbled_fragments_match_a_plain_scan(spark):
-    fragments = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀é", "﻿", "AKIA", "ZY09XW87", "QRST1234UVWX5678", "ab1", "9f8e7d6c5b4a", RANDOM_KEY]
+    fragments = "token PassWord api_key ſecret 😀é AKIA ZY09XW87 QRST1234UVWX5678 ab1 9f8e7d6c5b4a".split()
+    fragments += ["=", ": ", '"', " ", "\n", "\ufeff", RANDOM_KEY]
     draw = random.Random(0)
     texts = ["".join(draw.choices(fragments, k=draw.randint(1, 40))) for _ in range(300)] + ODD_TEXTS * 2
     rows = scanned(spark, texts)

@@ -20,7 +20,9 @@ def test_the_matrix_has_exact_margins(sizes):
 def test_a_cell_of_the_matrix_is_hypergeometric():
     drawn = Counter(communication_matrix([4, 6, 5], 3, seed)[1][1] for seed in range(3000))
     for count in range(6):
-        assert drawn[count] / 3000 == pytest.approx(math.comb(5, count) * math.comb(10, 6 - count) / math.comb(15, 6), abs=0.03)
+        assert drawn[count] / 3000 == pytest.approx(
+            math.comb(5, count) * math.comb(10, 6 - count) / math.comb(15, 6), abs=0.03
+        )
 
 
 @pytest.mark.parametrize("copies, shards", [(0, 40), (1, 40), (20, 7)])
