@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from dockcast.llm import packing, queries
 from dockcast.llm.decontamination import drop_contaminated
-from dockcast.llm.frames import stored, unpacked, whole_row, with_fields
+from dockcast.llm.frames import unpacked, whole_row, with_fields
 from dockcast.llm.near_duplicates import drop_near_duplicates
 from dockcast.llm.secrets import redacted, secret_spans
 from dockcast.llm.tables import load_table
 from dockcast.operators.planning import use_all_cores
+from dockcast.scratch import scratch_folder, scratch_scope
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,9 +44,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece of token ids its place in a sequence of at most 2048."""
+    """Tokenize the documents, and give each piece of ``ids``, with a checksum, its place in a sequence.
+
+    ``packing.sequences`` joins the pieces into the arrays that a trainer reads.
+    """
     pieces = packing.token_pieces(docs, packing.default_tokenizer())
-    return packing.best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -61,5 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, use_all_cores(docs), sf_dir), name)
+        path = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, use_all_cores(docs), sf_dir).write.parquet(path, compression="zstd")
+        docs = spark.read.parquet(path)
     return docs
