@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dockcast.llm import arrays, tiles
 from dockcast.llm.components import components, with_classes
+from dockcast.llm.expressions import let
 from dockcast.llm.frames import numbered, stored, unpacked, whole_row, with_fields
 from dockcast.llm.minhash import JaccardRule, jaccard_of_pairs
 from dockcast.operators.planning import lookup
@@ -97,7 +98,10 @@ def _sketch(rule: JaccardRule) -> Column:
 
 
 def _in_buckets(nodes: DataFrame, block_bytes: int) -> DataFrame:
-    """Each node in the tiles of every bucket that it shares, with its largest bucket as ``home`` and its ``block``."""
+    """Each node, with its ``block``, in the tiles of every bucket that it shares.
+
+    A node ranks its buckets by size. ``ranks`` has that rank for each band, and ``rank`` for the bucket at hand.
+    """
     buckets = F.transform("signature", lambda band, number: F.xxhash64(number, band))
     members = nodes.select("node", "load", F.explode(buckets).alias("bucket"))
     parts = F.least(F.count("*"), F.ceil(F.sum("load") / block_bytes))
@@ -105,13 +109,20 @@ def _in_buckets(nodes: DataFrame, block_bytes: int) -> DataFrame:
     shared = (
         lookup(members.drop("load"), sizes.where("size > 1"), ["bucket"], "inner")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("size", "bucket", "parts")).alias("buckets"))
+        .agg(F.sort_array(F.collect_list(F.struct("size", "bucket", "parts"))).alias("shared"))
+    )
+    largest = F.element_at("shared", -1)
+    block = F.xxhash64(largest["bucket"], tiles.part_of_node(largest["parts"]))
+    ranks = let(
+        F.col("shared.bucket"), lambda ranked: F.transform(buckets, lambda one: F.array_position(ranked, one) - 1)
+    )
+    in_each = (
+        shared.join(nodes, "node")
+        .withColumns({"block": block, "ranks": ranks.cast("array<smallint>")})
+        .select("node", "signature", "block", "ranks", F.posexplode("shared").alias("rank", "one"))
+        .select("node", "signature", "block", "ranks", "rank", "one.bucket", "one.parts")
     )
-    home = F.array_max("buckets")
-    block = F.xxhash64(home["bucket"], tiles.part_of_node(home["parts"]))
-    placed = shared.join(nodes, "node").withColumns({"home": home["bucket"], "block": block})
-    in_each = placed.select("node", "signature", "home", "block", F.inline("buckets")).drop("size")
-    return tiles.in_all_tiles(in_each, "bucket")
+    return tiles.in_all_tiles(in_each, "bucket").drop("bucket")
 
 
 def _signatures(batch: pa.RecordBatch) -> np.ndarray:
@@ -120,12 +131,14 @@ def _signatures(batch: pa.RecordBatch) -> np.ndarray:
 
 def _candidates(batch: pa.RecordBatch, rule: JaccardRule) -> Iterator[pa.RecordBatch]:
     """Each node with every block in which it has a candidate that passes the Bayesian test."""
-    node, tile, side, home, bucket = (batch[name].to_numpy() for name in ("node", "tile", "side", "home", "bucket"))
+    node, tile, side, rank = (batch[name].to_numpy() for name in ("node", "tile", "side", "rank"))
     blocks, block = np.unique(batch["block"].to_numpy(), return_inverse=True)
     signatures, wanted = _signatures(batch), []
+    bands = signatures.view(np.int64)
+    is_larger = batch["ranks"].flatten().to_numpy().reshape(bands.shape) > rank[:, None]
     for left, right in tiles.meeting_pairs(tile, side):
-        # Two nodes with the same home meet there, and need not be tested in their other buckets.
-        new = (home[left] != home[right]) | (home == bucket)[left]
+        # A pair is tested once, in the largest bucket that it shares.
+        new = ~((bands[left] == bands[right]) & is_larger[left]).any(axis=1)
         left, right = rule.prune(signatures, left[new], right[new])
         wanted.append(arrays.distinct(np.concatenate((left << 32 | block[right], right << 32 | block[left]))))
     row, other = np.divmod(arrays.distinct(np.concatenate(wanted)), 1 << 32)

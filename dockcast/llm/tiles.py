@@ -54,7 +54,7 @@ def each_tile(tiles: pa.RecordBatch) -> Iterator[slice]:
 
 
 def meeting_pairs(
-    tile: np.ndarray, side: np.ndarray, at_once: int = 1 << 16
+    tile: np.ndarray, side: np.ndarray, at_once: int = 1 << 13
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of the members that meet in a batch of tiles, a bounded number of pairs at a time."""
     rows = np.arange(len(tile))
