@@ -62,8 +62,7 @@ def tune_depth(
     rows: DataFrame, inputs: Sequence[str], settings: ForestSettings, depths: Sequence[int]
 ) -> tuple[DemandModel, DataFrame]:
     """Cross-validate each depth on the same folds. Return the best refitted on all rows, and every fold's error."""
-    # Shallow candidates would otherwise go to another learner than deep ones, and differ in more than depth.
-    candidates = {depth: replace(settings, max_depth=depth, max_broadcast_nodes=0) for depth in sorted(depths)}
+    candidates = {depth: replace(settings, max_depth=depth) for depth in sorted(depths)}
     folds = {depth: cross_validate(rows, inputs, candidate) for depth, candidate in candidates.items()}
     summaries = {depth: mean_and_deviation([fold.rmse for fold in folds[depth]]) for depth in folds}
     chosen = min(summaries, key=lambda depth: math.inf if summaries[depth][0] is None else summaries[depth][0])

@@ -1,166 +1,103 @@
-"""Random-forest regression on rows with a ``point`` (an array of doubles without nulls) and a ``label``.
+"""Random-forest regression with MLlib, on rows with a ``point`` (an array of doubles without nulls) and a ``label``.
 
-MLlib holds a forest in one JVM and broadcasts it. That suits a forest whose settings bound it to few nodes,
-and ``fit_forest`` uses it for those. A deep tree has about one node for every five training rows, so a deep
-forest grows with the data; it is kept as a table instead (see ``PartitionedForest``).
+Every tree grows from its own bootstrap sample of all training rows. MLlib keeps the trees that it is growing in
+one JVM and a weight per tree with every row, so a forest is grown as several seeded batches of a few trees.
 """
 
 import math
-from dataclasses import asdict, dataclass
+import operator
+import threading
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockcast.errors import TooFewRowsError
-from dockcast.ml.branches import BRANCH_SCHEMA, grow_group, predict_group
-from dockcast.ml.regions import Regions, of_region, with_vector
-from dockcast.operators.planning import lookup
-from dockcast.scratch import cached, materialize
+from dockcast.scratch import cached
+from dockcast.session import MAX_CONCURRENT_ACTIONS, concurrently
 from dockcast.sources.storage import Folder
 
-_MIN_TRAINING_TASKS = 4
-_TRAINING_ROWS_PER_TASK = 100_000
-_TREE_ROWS_PER_TASK = 100_000
-_PREDICTED_ROWS_PER_GROUP = 10_000
-_SHARD = ("region", "shard")
+_TRAINING_ROWS_PER_TASK = 50_000
+_MIN_TRAINING_TASKS = 2
+# A growing tree takes several times the memory of a finished one, so few batches grow at once, across all forests.
+_GROWING = threading.Semaphore(MAX_CONCURRENT_ACTIONS)
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. Every split considers all inputs.
-
-    ``min_split_rows`` applies to partitioned forests only; MLlib has no such setting. A forest that could
-    have more than ``max_broadcast_nodes`` is partitioned, into regions of at least ``region_rows`` rows.
-    """
+    """How a forest is grown. Every split considers all inputs."""
 
     trees: int = 100
     max_depth: int = 20
     min_leaf_rows: int = 4
-    min_split_rows: int = 10
     seed: int = 42
-    max_broadcast_nodes: int = 100_000
-    region_rows: int = 10_000
+    batch_trees: int = 17
 
 
-# For jobs that fit many models, or that must score small batches without a shuffle.
-LIGHT_FOREST = ForestSettings(trees=20, max_depth=8)
+# For jobs that fit many models, or that score many small batches.
+LIGHT_FOREST = ForestSettings(trees=20, max_depth=8, batch_trees=20)
 
 
 @dataclass(frozen=True)
-class BroadcastForest:
-    """An MLlib forest, small enough to be sent whole to every task."""
+class Forest:
+    """Batches of trees that predict as one forest, in which every tree has the same weight."""
 
-    model: RandomForestRegressionModel
+    batches: list[RandomForestRegressionModel]
 
     @classmethod
-    def fit(cls, examples: DataFrame, settings: ForestSettings) -> "BroadcastForest":
-        learner = RandomForestRegressor(
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy="all",
-            seed=settings.seed,
-        )
-        return cls(learner.fit(with_vector(examples)))
-
-    def importances(self) -> list[float]:
-        return self.model.featureImportances.toArray().tolist()
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        return self.model.transform(with_vector(rows)).drop("features")
-
-    def save(self, path: str) -> None:
-        self.model.save(f"{path}/trees")
-
-
-@dataclass(frozen=True)
-class PartitionedForest:
-    """A deep forest whose trees share their top levels and keep the rest in a table.
-
-    Near the root, nodes hold so many rows that bootstrap samples largely agree on the best split. So those
-    levels are grown once, and cut the input space into ``regions``. Rows are shuffled by region, and tasks
-    grow each tree's ``branches`` there from its own bootstrap sample. To predict, rows are shuffled to the
-    branches of their region. What any one process holds is bounded, however large the data.
-
-    Each shard of an oversized region grows its own branches, and answers the inputs that hash to it.
-    """
-
-    regions: Regions
-    branches: DataFrame
+    def fit(cls, rows: DataFrame, settings: ForestSettings) -> "Forest":
+        """The same rows and settings give the same forest, whatever the layout of the input."""
+        count = rows.count()
+        if not count:
+            raise TooFewRowsError("There are no rows to fit a model on.")
+        tasks = max(_MIN_TRAINING_TASKS, math.ceil(count / _TRAINING_ROWS_PER_TASK))
+        dealt = rows.repartition(tasks, *rows.columns).sortWithinPartitions(F.xxhash64("point", "label"))
+        with cached(dealt.select(_vector(), "label")) as examples:
+            firsts = range(0, settings.trees, settings.batch_trees)
+            return cls(concurrently(rows.sparkSession, *(partial(_grow, examples, settings, n) for n in firsts)))
 
     @classmethod
-    def fit(cls, examples: DataFrame, count: int, settings: ForestSettings) -> "PartitionedForest":
-        min_rows = max(settings.region_rows, settings.min_leaf_rows, settings.min_split_rows)
-        regions = Regions.fit(examples, count, min_rows, settings.max_depth, settings.seed)
-
-        # There is one task per shard. While that leaves cores idle, copies of a shard share out its trees.
-        shard_rows = np.divide(regions.sizes, regions.shards)
-        fair_share = examples.sparkSession.sparkContext.defaultParallelism * shard_rows / count
-        copies = np.ceil(np.minimum(fair_share, settings.trees * shard_rows / _TREE_ROWS_PER_TASK))
-        tasks = copies * regions.shards
-        levels, options = settings.max_depth - of_region(regions.depths), asdict(settings)
-        grown = (
-            regions.place(examples, lot=F.xxhash64(F.monotonically_increasing_id()))
-            .withColumns({"levels": levels, "copies": of_region(copies)})
-            .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-            .withColumn("task", of_region(tasks.cumsum() - tasks) + F.col("shard") * F.col("copies") + F.col("copy"))
-            .repartitionById(int(tasks.sum()), "task")
-            .groupBy("task")
-            .applyInArrow(lambda group: grow_group(group, options), from_arrow_schema(BRANCH_SCHEMA))
-        )
-        return cls(regions, materialize(grown, "branches"))
+    def load(cls, spark: SparkSession, path: str) -> "Forest":
+        folders = [f"{path}/{name}" for name in Folder(spark, path).names()]
+        return cls(concurrently(spark, *(partial(RandomForestRegressionModel.load, folder) for folder in folders)))
 
     def importances(self) -> list[float]:
-        batches = self.branches.select("trees", F.posexplode("gains").alias("input", "gain"))
-        per_tree = F.sum("gain") / F.sum("trees") * sum(self.regions.shards)
-        _, saved = np.array(sorted(batches.groupBy("input").agg(per_tree).collect())).T
-        saved += self.regions.gains or 0
-        return (saved / (saved.sum() or 1)).tolist()
+        """Each input's mean share, over all trees, of the squared error that a tree removes."""
+        shares = np.sum([batch.featureImportances.toArray() * batch.getNumTrees for batch in self.batches], axis=0)
+        return (shares / (shares.sum() or 1)).tolist()
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        placed = self.regions.place(rows, lot=F.xxhash64("point"))
-        # A shard in high demand is split into parts, each of which gets a copy of its branches.
-        demand = placed.groupBy(*_SHARD).agg(F.ceil(F.count("*") / _PREDICTED_ROWS_PER_GROUP).alias("parts"))
-        askers = lookup(placed, demand, _SHARD).withColumn("part", F.pmod(F.xxhash64(*rows.columns), "parts"))
-        copies = self.branches.join(demand, list(_SHARD)).select(
-            F.col("region").alias("own_region"),
-            F.col("shard").alias("own_shard"),
-            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("own_part"),
-            "first_tree",
-            "trees",
-            "nodes",
-        )
-        groups = askers.groupBy(*_SHARD, "part").cogroup(copies.groupBy("own_region", "own_shard", "own_part"))
-        schema = askers.withColumn("prediction", F.lit(None).cast("double")).schema
-        return groups.applyInArrow(predict_group, schema).select(*rows.columns, "prediction")
-
-    def save(self, path: str) -> None:
-        self.branches.write.parquet(f"{path}/branches")
-        self.regions.save(self.branches.sparkSession, path)
-
-
-Forest = BroadcastForest | PartitionedForest
-
-
-def fit_forest(rows: DataFrame, settings: ForestSettings) -> Forest:
-    """Fit a forest. The same rows and settings give the same forest, whatever the layout of the input."""
-    count = rows.count()
-    if not count:
-        raise TooFewRowsError("There are no rows to fit a model on.")
-    tasks = max(_MIN_TRAINING_TASKS, math.ceil(count / _TRAINING_ROWS_PER_TASK))
-    dealt = rows.repartition(tasks, *rows.columns).select("point", "label")
-    with cached(dealt.sortWithinPartitions(F.xxhash64("point", "label"))) as examples:
-        if settings.trees * 2 ** (settings.max_depth + 1) <= settings.max_broadcast_nodes:
-            return BroadcastForest.fit(examples, settings)
-        return PartitionedForest.fit(examples, count, settings)
-
-
-def load_forest(spark: SparkSession, path: str) -> Forest:
-    """Load a forest of either kind from where ``save`` put it."""
-    if Folder(spark, path).has("trees"):
-        return BroadcastForest(RandomForestRegressionModel.load(f"{path}/trees"))
-    branches = spark.read.schema(from_arrow_schema(BRANCH_SCHEMA)).parquet(f"{path}/branches")
-    return PartitionedForest(Regions.load(spark, path), branches)
+        """Add the mean ``prediction`` of all trees, without a shuffle."""
+        scored = reduce(lambda so_far, batch: batch.transform(so_far), self.batches, rows.select("*", _vector()))
+        means = [F.col(batch.getPredictionCol()) for batch in self.batches]
+        trees = [batch.getNumTrees for batch in self.batches]
+        # Averaging the distances from the first batch keeps a unanimous prediction free of rounding error.
+        distance = reduce(operator.add, ((mean - means[0]) * size for mean, size in zip(means, trees))) / sum(trees)
+        return scored.select(*rows.columns, (means[0] + distance).alias("prediction"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        concurrently(spark, *(partial(batch.save, f"{path}/trees-{n:04d}") for n, batch in enumerate(self.batches)))
+
+
+def _vector() -> Column:
+    return array_to_vector("point").alias("features")
+
+
+def _grow(examples: DataFrame, settings: ForestSettings, first_tree: int) -> RandomForestRegressionModel:
+    learner = RandomForestRegressor(
+        numTrees=min(settings.batch_trees, settings.trees - first_tree),
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy="all",
+        # MLlib adds the partition's number to its seed, so neighbouring seeds would share their draws.
+        seed=int(np.random.SeedSequence((settings.seed, first_tree)).generate_state(1)[0]),
+        predictionCol=f"trees_from_{first_tree}",
+        # Otherwise the trees grown so far are sent to every task again at each level.
+        cacheNodeIds=True,
+    )
+    with _GROWING:
+        return learner.fit(examples)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.ml.forest import Forest, ForestSettings, fit_forest, load_forest
+from dockcast.ml.forest import Forest, ForestSettings
 from dockcast.ml.scaling import Scaling
 
 LABEL = "trips"
@@ -31,11 +31,11 @@ class DemandModel:
     def fit_scaled(cls, rows: DataFrame, scaling: Scaling, settings: ForestSettings) -> "DemandModel":
         """Learn just the forest, under a scaling that is already known."""
         examples = _with_point(rows, scaling).withColumn("label", F.col("row")[LABEL].cast("double"))
-        return cls(scaling, fit_forest(examples, settings))
+        return cls(scaling, Forest.fit(examples, settings))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DemandModel":
-        return cls(Scaling.load(spark, folder), load_forest(spark, f"{folder}/forest"))
+        return cls(Scaling.load(spark, folder), Forest.load(spark, f"{folder}/forest"))
 
     @property
     def inputs(self) -> list[str]:
@@ -50,7 +50,7 @@ class DemandModel:
         return self.forest.predict(_with_point(rows, self.scaling)).select("row.*", "prediction")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.forest.save(f"{folder}/forest")
+        self.forest.save(spark, f"{folder}/forest")
         self.scaling.save(spark, folder)
 
 

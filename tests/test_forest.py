@@ -1,61 +1,16 @@
-"""The forest: its trees against an exhaustive search, and its two kinds against each other."""
+"""The forest: bagged from the root, one forest however it is batched, and the same after saving."""
 
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from dockcast.ml.branches import NODE, grow, summed_predictions
-from dockcast.ml.forest import BroadcastForest, ForestSettings, PartitionedForest, fit_forest, load_forest
+from dockcast.ml.forest import Forest, ForestSettings
 from tests.comparing import rows_of
 
-PARTITIONED = ForestSettings(trees=12, max_depth=9, max_broadcast_nodes=0, region_rows=400)
-
-
-def squared_error(labels: np.ndarray, weights: np.ndarray) -> float:
-    return np.sum(weights * (labels - np.average(labels, weights=weights)) ** 2)
-
-
-def error_saved(labels: np.ndarray, weights: np.ndarray, left: np.ndarray) -> float:
-    return squared_error(labels, weights) - sum(squared_error(labels[side], weights[side]) for side in (left, ~left))
-
-
-def depth_below(nodes: np.ndarray, at: int) -> int:
-    return 0 if nodes[at]["input"] < 0 else 1 + max(depth_below(nodes, nodes[at][side]) for side in ("left", "right"))
-
-
-@settings(deadline=None, max_examples=80, derandomize=True, database=None)
-@given(st.integers(0, 10**6), st.integers(1, 60), st.integers(0, 6), st.integers(1, 4), st.integers(2, 10))
-def test_every_node_makes_the_best_allowed_split(seed, count, levels, min_leaf, min_split):
-    random = np.random.default_rng(seed)
-    inputs = np.column_stack([random.integers(0, 4, count), random.normal(size=count), random.choice([-1e9, 1], count)])
-    labels = random.poisson(1 + inputs[:, 0]).astype(float)
-    draws = random.multinomial(count, np.full(count, 1 / count), size=3)
-    nodes, gains = grow(inputs, labels, draws, levels, min_leaf, min_split)
-    predictions, saved = np.zeros(count), np.zeros(3)
-
-    def check(node, reached, weights, depth):
-        drawn = reached & (weights > 0)
-        x, y, w = inputs[drawn], labels[drawn], weights[drawn]
-        cuts = [column <= value for column in x.T for value in set(column) if depth < levels and len(y) >= min_split]
-        best = max((error_saved(y, w, left) for left in cuts if min_leaf <= left.sum() <= len(y) - min_leaf), default=0)
-        if node["input"] < 0:
-            assert best < 1e-8 and node["value"] == pytest.approx(np.average(y, weights=w))
-            predictions[reached] += node["value"]
-            return
-        left = inputs[:, node["input"]] <= node["value"]
-        assert min_leaf <= left[drawn].sum() <= len(y) - min_leaf
-        assert best > 0 and error_saved(y, w, left[drawn]) == pytest.approx(best)
-        saved[node["input"]] += best
-        check(nodes[node["left"]], reached & left, weights, depth + 1)
-        check(nodes[node["right"]], reached & ~left, weights, depth + 1)
-
-    for root, weights in enumerate(draws):
-        check(nodes[root], np.ones(count, bool), weights, 0)
-    assert summed_predictions(nodes, 3, inputs) == pytest.approx(predictions) and gains == pytest.approx(saved)
+BATCHED = ForestSettings(trees=12, max_depth=9, batch_trees=5)
 
 
 def planted(spark, count, seed):
@@ -70,45 +25,47 @@ def error_of(forest, rows):
     return forest.predict(rows).agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))).first()[0]
 
 
+def trees_of(forest):
+    return [tree for batch in forest.batches for tree in batch.trees]
+
+
 @pytest.fixture(scope="module")
-def forests(spark):
-    rows = planted(spark, 4000, seed=1)
-    return fit_forest(rows, PARTITIONED), fit_forest(rows, replace(PARTITIONED, max_broadcast_nodes=10**6))
+def forest(spark):
+    return Forest.fit(planted(spark, 4000, seed=1), BATCHED)
 
 
-def test_the_partitioned_forest_is_as_good_as_mllibs(spark, forests):
-    partitioned, broadcast = forests
-    assert isinstance(partitioned, PartitionedForest) and isinstance(broadcast, BroadcastForest)
+def test_batches_are_as_good_as_one_fit(spark, forest):
+    whole = Forest.fit(planted(spark, 4000, seed=1), replace(BATCHED, batch_trees=12))
     unseen = planted(spark, 3000, seed=50)
-    assert error_of(partitioned, unseen) < min(0.58, 1.03 * error_of(broadcast, unseen))
-    assert partitioned.importances() == pytest.approx(broadcast.importances(), abs=0.02)
+    assert error_of(forest, unseen) < min(0.58, 1.03 * error_of(whole, unseen))
+    assert forest.importances() == pytest.approx(whole.importances(), abs=0.02)
 
 
-def test_every_region_has_all_trees_and_none_is_too_deep(forests):
-    regions, trees, deepest = forests[0].regions, {}, 0
-    assert len(regions.sizes) > 4 and min(regions.sizes) >= 400 and sum(0.5**depth for depth in regions.depths) == 1
-    for region, count, content in rows_of(forests[0].branches, "region", "trees", "nodes"):
-        trees[region] = trees.get(region, 0) + count
-        below = max(depth_below(np.frombuffer(content, NODE), root) for root in range(count))
-        deepest = max(deepest, regions.depths[region] + below)
-    assert trees == dict.fromkeys(range(len(regions.sizes)), 12) and deepest == 9
+def test_every_tree_weighs_the_same_and_none_is_too_deep(spark, forest):
+    trees = trees_of(forest)
+    assert len(trees) == 12 and max(tree.depth for tree in trees) == 9
+    for row in forest.predict(planted(spark, 5, seed=50)).collect():
+        assert row.prediction == pytest.approx(np.mean([tree.predict(Vectors.dense(row.point)) for tree in trees]))
 
 
-def test_predictions_survive_saving_and_do_not_depend_on_layout(spark, forests, tmp_path):
-    unseen = planted(spark, 200, seed=50)
-    expected = [rows_of(forest.predict(unseen), "id", "prediction") for forest in forests]
-    for number, forest in enumerate(forests):
-        forest.save(f"{tmp_path}/{number}")
-        loaded = load_forest(spark, f"{tmp_path}/{number}")
-        assert rows_of(loaded.predict(unseen), "id", "prediction") == expected[number]
+def test_trees_differ_from_the_root_on_many_rows(spark):
+    first, second = F.col("id") % 20 * 1.0, F.floor(F.col("id") / 20) % 20 * 1.0
+    rows = spark.range(40_000).select("id", F.array(first, second).alias("point"), (first + second).alias("label"))
+    stumps = trees_of(Forest.fit(rows, replace(BATCHED, max_depth=1)))
+    assert {tuple(stump.featureImportances) for stump in stumps} == {(1, 0), (0, 1)}
+    assert len({stump.predict(Vectors.dense(0, 0)) for stump in stumps}) == 12
+
 
-    refitted = fit_forest(planted(spark, 4000, seed=1).repartition(7), PARTITIONED)
-    assert rows_of(refitted.predict(unseen), "id", "prediction") == expected[0]
+def test_predictions_survive_saving_and_do_not_depend_on_layout(spark, forest, tmp_path):
+    unseen = planted(spark, 200, seed=50)
+    expected = rows_of(forest.predict(unseen), "id", "prediction")
+    forest.save(spark, str(tmp_path))
+    for same in Forest.load(spark, str(tmp_path)), Forest.fit(planted(spark, 4000, seed=1).repartition(7), BATCHED):
+        assert rows_of(same.predict(unseen), "id", "prediction") == expected
 
 
-def test_a_crowd_of_identical_inputs_is_shared_out(spark):
+def test_a_crowd_of_identical_inputs_is_answered_from_all_of_its_rows(spark):
     rows = spark.range(25_000).select("id", F.array(F.lit(1.0)).alias("point"), (F.col("id") % 5 * 1.0).alias("label"))
-    forest = fit_forest(rows, PARTITIONED)
-    assert forest.regions.shards == [8] and forest.importances() == [0.0]
+    forest = Forest.fit(rows, BATCHED)
     [(prediction, count)] = rows_of(forest.predict(rows).groupBy("prediction").count())
-    assert count == 25_000 and prediction == pytest.approx(2, abs=0.1)
+    assert forest.importances() == [0.0] and count == 25_000 and prediction == pytest.approx(2, abs=0.01)
