@@ -14,7 +14,7 @@ from dockcast.operators.rollups import daily_features
 from dockcast.operators.timeline import running
 from dockcast.scratch import materialize
 from dockcast.sources.trip_files import ORIGIN, TEXT_COLUMNS, Unpacked, unpack_files, zip_files
-from dockcast.sources.versioned import Load, VersionedTable, store
+from dockcast.sources.versioned import Load, OutputTable, VersionedTable, store
 
 # A backfill stores its progress after so many months.
 BACKFILL_STEP_MONTHS = 12
@@ -22,7 +22,7 @@ BACKFILL_STEP_MONTHS = 12
 
 def unusable_files_path(output_path: str) -> str:
     """Where a job that reads trip files lists those it had to set aside."""
-    return f"{output_path}/unusable_files"
+    return f"{output_path}/_unusable_files"
 
 
 def features_from_files(
@@ -38,8 +38,8 @@ def features_from_files(
 
     With ``require_trips``, files without one clean trip raise ``NoTripsError`` and the last table stays.
     """
-    table = VersionedTable(files.sparkSession, output_path, check=_require_trips if require_trips else None)
-    if not table.version().includes(load):
+    table = OutputTable(files.sparkSession, output_path, check=_require_trips if require_trips else None)
+    if not table.includes(load):
         unpacked = unpack_files(files, all_members)
         features = build_features(clean_records(unpacked.records), weather, lag_mode)
         _store_with_unusable(table, features, unpacked, load)
@@ -61,7 +61,7 @@ def daily_features_from_trips(trips: DataFrame, output_path: str) -> DataFrame:
 def store_raw_records(files: DataFrame, output_path: str) -> DataFrame:
     """Store the records of all usable trip files as text under common column names, and return them."""
     unpacked = unpack_files(files)
-    table = VersionedTable(files.sparkSession, output_path)
+    table = OutputTable(files.sparkSession, output_path)
     _store_with_unusable(table, unpacked.records.select("file_name", "record_no", *TEXT_COLUMNS), unpacked)
     return table.read()
 
@@ -69,7 +69,7 @@ def store_raw_records(files: DataFrame, output_path: str) -> DataFrame:
 def load_all_members(files: DataFrame, output_path: str) -> DataFrame:
     """Store the clean trips of every CSV in every ZIP, and return what each member contributed."""
     unpacked = unpack_files(zip_files(files), all_members=True)
-    table = VersionedTable(files.sparkSession, output_path)
+    table = OutputTable(files.sparkSession, output_path)
     _store_with_unusable(table, clean_records(unpacked.records), unpacked)
 
     totals = table.read().groupBy(*ORIGIN).agg(
@@ -132,7 +132,7 @@ def export_in_order(features: DataFrame, output_path: str) -> DataFrame:
     return store(numbered.orderBy("row_no"), output_path)
 
 
-def _store_with_unusable(table: VersionedTable, rows: DataFrame, unpacked: Unpacked, load: Load | None = None) -> None:
+def _store_with_unusable(table: OutputTable, rows: DataFrame, unpacked: Unpacked, load: Load | None = None) -> None:
     store(unpacked.unusable().hint("rebalance"), unusable_files_path(table.path))
     table.replace(rows, load)
 

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.errors import DockcastError
+from dockcast.sources.storage import remove_own_folder
 
 # Small row groups let many readers share what one task wrote.
 _ROW_GROUP_BYTES = 4 << 20
@@ -64,8 +65,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _materialized.reset(token)
-        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made_here):
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        for folder in made_here:
+            remove_own_folder(spark, folder)
 
 
 @contextmanager

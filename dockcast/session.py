@@ -23,6 +23,11 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Streaming state has a row per recent ride, which is too much for the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Settings that can only be chosen when a session starts.
@@ -51,14 +56,17 @@ def build_session(app_name: str = "dockcast", settings: dict[str, str] | None =
 @contextmanager
 def temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""
-    previous = {key: spark.conf.get(key) for key in settings}
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in previous.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def small_table(spark: SparkSession, rows: Sequence[dict], schema: str | StructType) -> DataFrame:

@@ -2,10 +2,13 @@
 
 import json
 import uuid
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration."""
@@ -21,11 +24,21 @@ class Folder:
         if not self._files.exists(folder):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(folder))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.path, name))
 
+    def file_sizes(self, name: str) -> list[int]:
+        """The bytes of each Parquet file in the named folder."""
+        return [status.getLen() for status in self._files.globStatus(self._hadoop_path(self.path, f"{name}/*.parquet"))]
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file another place inside this folder. An existing file is never replaced."""
+        source, target = self._hadoop_path(self.path, name), self._hadoop_path(self.path, new_name)
+        if self.has(new_name) or not self._files.rename(source, target):
+            raise FileExistsError(f"{self.path}/{new_name} was already written, possibly by another job.")
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._hadoop_path(self.path, name))
         try:
@@ -35,14 +48,31 @@ class Folder:
 
     def create_json(self, name: str, content: Any) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._hadoop_path(self.path, f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._hadoop_path(self.path, draft), False)
         try:
             stream.write(json.dumps(content, indent=2).encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._hadoop_path(self.path, name)):
-            raise FileExistsError(f"{self.path}/{name} was already written, possibly by another job.")
+        self.move(draft, name)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself named and made in this run."""
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def empty_files(spark: SparkSession, pattern: str) -> dict[str, datetime]:
+    """The files without a byte at a path, folder or pattern, and when they were written. Spark's readers skip them."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return {
+        status.getPath().toString(): datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+        for match in files.globStatus(path)
+        for status in files.listStatus(match.getPath())
+        if not status.getLen() and status.isFile() and not status.getPath().getName().startswith(_HIDDEN)
+    }
 
 
 class Journal:

@@ -2,23 +2,34 @@
 
 Overwriting a Parquet folder in place destroys the old rows before the new ones exist, and appending to it
 twice doubles them. So each write here goes to a new folder, and a small record then names the folders that
-make up the table. Nothing is deleted; ``unused_folders`` lists what storage housekeeping may reclaim.
+make up the table. A writer frees the folders that it wrote itself once they are superseded. It never removes
+what an earlier run left; ``unused_folders`` lists that for storage housekeeping.
 """
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from pathlib import PurePath
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockcast.errors import NoTableError
 from dockcast.session import small_table
-from dockcast.sources.storage import Folder, Journal
+from dockcast.sources.storage import Folder, Journal, remove_own_folder
 
+# How many seconds readers get to finish with a superseded folder.
+GRACE_SETTING, DEFAULT_GRACE_SECONDS = "spark.dockcast.graceSeconds", 600
+MAX_PARTITION_FOLDERS = 8
+
+_DATA = "_data"
+_GATHERED = "-gathered"
 _PARTITION = "period"
+_REVISION = "table_version"
 _WHOLE_TABLE = ""
 
 
@@ -34,12 +45,17 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its schema, its folders by partition and each source's latest load."""
+    """One state of a table: its schema, its folders by partition, each source's latest load and its key.
+
+    It is ``plain`` if it belongs to an ``OutputTable``, whose files move up to the table's own path.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    plain: bool = False
 
     def includes(self, load: Load | None) -> bool:
         return load is not None and load.source in self.loads and self.loads[load.source] >= load.number
@@ -50,12 +66,16 @@ class Version:
     def without(self, partitions: Sequence[str]) -> "Version":
         return replace(self, folders={name: kept for name, kept in self.folders.items() if name not in partitions})
 
+    def followed_by(self, *loads: Load | None) -> "Version":
+        return replace(self, number=self.number + 1, loads=self.loads | dict(filter(None, loads)))
+
 
 class VersionedTable:
     """A table with one writer at a time and any number of readers.
 
     ``partition_by`` gives each row's calendar period as text. ``sort_by`` orders the rows in each file, so
-    that lookups skip row groups. ``check`` sees newly written rows and may raise to keep them out.
+    that lookups skip row groups. ``check`` sees newly written rows and may raise to keep them out. In a table
+    with a ``key``, which must decide the partition, an appended row takes the place of the one with its key.
 
     Writing does not shuffle, so each task writes a file to every partition it has rows for. Where that
     would be many small files, ``gather`` first brings each partition's rows together in pieces of even size.
@@ -69,6 +89,7 @@ class VersionedTable:
         sort_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
         gather: bool = False,
+        key: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -76,7 +97,11 @@ class VersionedTable:
         self._sort_by = sort_by
         self._check = check
         self._gather = gather
+        self._key = list(key)
+        self._root = Folder(spark, self.path)
         self._journal = Journal(spark, f"{self.path}/_versions")
+        # For each folder that this writer made, its parts, and since when each has been out of use.
+        self._made: dict[str, dict[str, float | None]] = {}
 
     def version(self) -> Version:
         number = self._journal.last_number()
@@ -93,21 +118,28 @@ class VersionedTable:
         return sorted(row[0] for row in rows.select(self._partition_by).distinct().collect())
 
     def folders(self, partitions: Sequence[str] | None = None) -> list[str]:
-        """The Parquet folders that hold the current rows, for readers outside this package."""
-        return self._paths(self.version().only(partitions))
+        """The Parquet folders that hold the current rows, for readers outside this package.
+
+        Where the table has a key, the row with the highest ``table_version`` counts, until it is compacted.
+        """
+        version = self.version()
+        return [self.path] if version.plain else self._paths(version.only(partitions))
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and interrupted writes. Ask only while no job is writing."""
-        written = [f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()]
-        present = [path for folder in written for path in self._paths(self._partition_folders(folder))]
-        return sorted(set(present) - set(self.folders()))
+        return sorted(set(self._paths(self._folders_on_storage())) - set(self._paths(self.version().folders)))
+
+    def file_counts(self) -> dict[str, int]:
+        """The data files that each partition has on storage, whether in use or not."""
+        stored = self._folders_on_storage()
+        return {name: sum(len(self._root.file_sizes(folder)) for folder in stored[name]) for name in stored}
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The rows as of now, optionally of some partitions only. Later writes do not affect the result."""
+        """The rows as of now, optionally of some partitions only. Within the grace period, writes do not affect it."""
         version = self.version()
         if version.schema is None:
             raise NoTableError(f"Nothing has been written to {self.path}.")
-        return self._scan(self._paths(version.only(partitions)), StructType.fromJson(version.schema))
+        return self._rows(version, version.only(partitions))
 
     def create(self, schema: str | StructType) -> "VersionedTable":
         """Start the table empty, unless it exists already."""
@@ -116,54 +148,85 @@ class VersionedTable:
             self._publish(Version(1, fields.jsonValue()))
         return self
 
-    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
+    def replace(self, rows: DataFrame, load: Load | None = None, plain: bool = False) -> None:
         """Make ``rows`` the whole content of the table. Earlier loads are then no longer part of it."""
         current = self.version()
         if not current.includes(load):
-            self._add(Version(current.number), rows, load)
+            self._add(Version(current.number, plain=plain), rows, load, self._gather)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows`` to the table."""
         self.replace_partitions(rows, (), load)
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str], load: Load | None = None) -> None:
-        """Drop the named partitions and add ``rows``, in one step. All other files stay untouched."""
+        """Drop the named partitions and add ``rows``, in one step.
+
+        A partition that then has too many folders gets its newest ones merged, as far back as they are of a
+        like size. So a row is rewritten only a logarithmic number of times, however many small loads follow.
+        """
         current = self.version()
         if not current.includes(load):
-            self._add(current.without(partitions), rows, load)
+            folders = self._add(current.without(partitions), rows, load, self._gather).folders
+            crowded = [name for name in folders if len(folders[name]) > MAX_PARTITION_FOLDERS]
+            self._merge({name: self._newest_of_like_size(folders[name]) for name in crowded})
 
-    def drop_partitions(self, partitions: Sequence[str]) -> None:
+    def drop_partitions(self, partitions: Sequence[str], *loads: Load) -> None:
         """Take whole partitions out of the table without reading or rewriting any rows."""
         current = self.version()
         if current.without(partitions) != current:
-            self._publish(replace(current.without(partitions), number=current.number + 1))
+            self._publish(current.without(partitions).followed_by(*loads))
 
     def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
-        scattered = [name for name, folders in self.version().folders.items() if len(folders) > 1]
-        if scattered:
-            self.replace_partitions(self.read(scattered), scattered)
-
-    def _add(self, current: Version, rows: DataFrame, load: Load | None) -> None:
-        written = self._write(rows)
+        """Rewrite into few files each partition that has several and has changed since it was last compacted."""
+
+        def is_compact(folders: list[str]) -> bool:
+            return len(folders) == 1 and (_GATHERED in folders[0] or len(self._root.file_sizes(folders[0])) == 1)
+
+        self._merge({name: folders for name, folders in self.version().folders.items() if not is_compact(folders)})
+
+    def reclaim(self, grace_seconds: float) -> None:
+        """Free the folders that this writer made and that have been out of use for ``grace_seconds``."""
+        deadline = time.monotonic() - grace_seconds
+        for folder, parts in list(self._made.items()):
+            for part in [part for part, since in parts.items() if since is not None and since <= deadline]:
+                remove_own_folder(self.spark, f"{self.path}/{part}")
+                del parts[part]
+            if not parts:
+                remove_own_folder(self.spark, f"{self.path}/{folder}")
+                del self._made[folder]
+
+    def _newest_of_like_size(self, folders: list[str]) -> list[str]:
+        sizes, first = [sum(self._root.file_sizes(folder)) for folder in folders], len(folders) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return folders[first:]
+
+    def _merge(self, newest: dict[str, list[str]]) -> None:
+        if newest:
+            current = self.version()
+            older = {name: current.folders[name][: -len(merged)] for name, merged in newest.items()}
+            rest = replace(current, folders={name: kept for name, kept in (current.folders | older).items() if kept})
+            self._add(rest, self._rows(current, newest), None, gather=True)
+
+    def _add(self, current: Version, rows: DataFrame, load: Load | None, gather: bool) -> Version:
+        folder = f"{_DATA}/{uuid.uuid4().hex}{_GATHERED if gather else ''}"
+        key = self._key or current.key
+        self._write(rows.withColumn(_REVISION, F.lit(current.number)) if key else rows, folder, gather)
+        written = self._partition_folders(folder)
+        if not current.plain:
+            self._made[folder] = {part: None for [part] in written.values()}
         if self._check:
             self._check(self._scan(self._paths(written), rows.schema))
         folders = current.folders | {name: current.folders.get(name, []) + new for name, new in written.items()}
-        loads = current.loads | ({load.source: load.number} if load else {})
-        self._publish(Version(current.number + 1, rows.schema.jsonValue(), folders, loads))
-
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = f"data/{uuid.uuid4().hex}"
-        if self._partition_by is None:
-            ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
-            ordered.write.parquet(f"{self.path}/{folder}")
-            return {_WHOLE_TABLE: [folder]}
-        placed = rows.withColumn(_PARTITION, self._partition_by)
-        if self._gather:
-            placed = placed.hint("rebalance", _PARTITION)
-        ordered = placed.sortWithinPartitions(_PARTITION, *self._sort_by)
-        ordered.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
-        return self._partition_folders(folder)
+        version = replace(current.followed_by(load), schema=rows.schema.jsonValue(), folders=folders, key=key)
+        self._publish(version)
+        return version
+
+    def _write(self, rows: DataFrame, folder: str, gather: bool) -> None:
+        periods = {} if self._partition_by is None else {_PARTITION: self._partition_by}
+        placed = rows.withColumns(periods).hint("rebalance", *periods) if gather else rows.withColumns(periods)
+        ordered = placed.sortWithinPartitions(*periods, *self._sort_by) if self._sort_by else placed
+        ordered.write.partitionBy(list(periods)).parquet(f"{self.path}/{folder}")
 
     def _partition_folders(self, folder: str) -> dict[str, list[str]]:
         names = Folder(self.spark, f"{self.path}/{folder}").names()
@@ -171,14 +234,75 @@ class VersionedTable:
             return {_WHOLE_TABLE: [folder]}
         return {name.removeprefix(f"{_PARTITION}="): [f"{folder}/{name}"] for name in names}
 
-    def _paths(self, folders: dict[str, list[str]]) -> list[str]:
-        return [f"{self.path}/{folder}" for name in sorted(folders) for folder in folders[name]]
+    def _folders_on_storage(self) -> dict[str, list[str]]:
+        found = {}
+        for written in Folder(self.spark, f"{self.path}/{_DATA}").names():
+            for name, folders in self._partition_folders(f"{_DATA}/{written}").items():
+                found.setdefault(name, []).extend(folders)
+        return found
+
+    def _paths(self, folders: dict[str, list[str]], part: slice = slice(None)) -> list[str]:
+        return [f"{self.path}/{folder}" for name in sorted(folders) for folder in folders[name][part]]
+
+    def _rows(self, version: Version, folders: dict[str, list[str]]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if version.plain:
+            # A stopped writer may have brought only some of the files up to the table's own path.
+            [folder] = version.folders[_WHOLE_TABLE]
+            return self._scan([f"{self.path}/{{{folder}/,{PurePath(folder).name}.}}*.parquet"], schema)
+        if not (version.key and (appended := self._paths(folders, slice(1, None)))):
+            return self._scan(self._paths(folders), schema)
+        age = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc(_REVISION)))
+        changes = self._scan(appended, StructType(list(schema)).add(_REVISION, "integer"))
+        latest = changes.withColumn(_REVISION, age).where(F.col(_REVISION) == 1).drop(_REVISION)
+        return latest.unionByName(self._scan(self._paths(folders, slice(1)), schema).join(changes, version.key, "anti"))
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
     def _publish(self, version: Version) -> None:
         self._journal.write(version.number, asdict(version))
+        in_use = {folder for folders in version.folders.values() for folder in folders}
+        for parts in self._made.values():
+            parts.update({part: time.monotonic() for part in parts.keys() - in_use if parts[part] is None})
+        self.reclaim(float(self.spark.conf.get(GRACE_SETTING, str(DEFAULT_GRACE_SECONDS))))
+
+
+class OutputTable:
+    """A job's result, which is replaced whole. Any Parquet reader finds exactly its current rows at its path.
+
+    New files come up to that path only once all of them are written and checked. Those they replace go back
+    into their own hidden folder and stay there, so a reader that is still at them has to start again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, check: Callable[[DataFrame], None] | None = None):
+        self._table = VersionedTable(spark, path, check=check)
+        self._root = Folder(spark, path)
+        self.path = self._table.path
+
+    def includes(self, load: Load | None) -> bool:
+        """Whether the table is the result of this load. If a stop kept its files from their place, they go there."""
+        included = self._table.version().includes(load)
+        if included:
+            self._bring_up_files()
+        return included
+
+    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
+        if not self.includes(load):
+            self._table.replace(rows, load, plain=True)
+            self._bring_up_files()
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _bring_up_files(self) -> None:
+        [current] = self._table.version().folders[_WHOLE_TABLE]
+        for shown in self._root.names():
+            origin, _, name = shown.partition(".")
+            if f"{_DATA}/{origin}" != current and self._root.has(f"{_DATA}/{origin}"):
+                self._root.move(shown, f"{_DATA}/{origin}/{name}")
+        for name in Folder(self._table.spark, f"{self.path}/{current}").names():
+            self._root.move(f"{current}/{name}", f"{PurePath(current).name}.{name}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -193,7 +317,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of an unpartitioned table, and return them as stored."""
-    table = VersionedTable(rows.sparkSession, path)
+    """Make ``rows`` the content of the ``OutputTable`` at ``path``, and return them as stored."""
+    table = OutputTable(rows.sparkSession, path)
     table.replace(rows)
     return table.read()

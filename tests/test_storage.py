@@ -4,15 +4,24 @@ from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from dockcast.errors import ConstraintError, DockcastError, NoTableError
 from dockcast.operators.constraints import require_unique
 from dockcast.scratch import materialize, scratch_scope, shared_folder
-from dockcast.session import concurrently
-from dockcast.sources.storage import Journal
-from dockcast.sources.versioned import Load, VersionedTable, read_table
+from dockcast.session import concurrently, temporarily
+from dockcast.sources.storage import Folder, Journal
+from dockcast.sources.versioned import (
+    GRACE_SETTING,
+    MAX_PARTITION_FOLDERS,
+    Load,
+    OutputTable,
+    VersionedTable,
+    read_table,
+    store,
+)
 from tests.building import Interrupted, files_under, frame
 from tests.comparing import assert_rows
 
@@ -65,6 +74,56 @@ def test_failed_writes_change_nothing_and_no_write_removes_a_file(table, rows, i
     assert sorted(Path(folder).name for folder in table.unused_folders()) == ["period=07", "period=08", "period=08"]
 
 
+def test_a_writer_frees_its_own_superseded_folders_and_no_others(spark, table, rows, tmp_path):
+    VersionedTable(spark, table.path, F.col("month")).append(rows(("05", 0)))
+    left_by_another_run = table.folders()
+    table.append(rows(("06", 1), ("07", 2)))
+    table.drop_partitions(["05", "06"])
+    assert len(table.unused_folders()) == 2
+
+    table.reclaim(grace_seconds=0)
+    assert table.unused_folders() == left_by_another_run and table.file_counts() == {"05": 1, "07": 1}
+    assert_rows(table.read(), [("07", 2)])
+
+
+def test_small_loads_are_merged_without_rewriting_a_large_one(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), key=["id"])
+    table.append(spark.range(20_000).withColumn("n", F.xxhash64("id")))
+    [large] = table.folders()
+    with temporarily(spark, {GRACE_SETTING: "0"}):
+        for number in range(20):
+            table.append(frame(spark, "id BIGINT, n BIGINT", [(number % 3, number)]))
+            assert len(list((tmp_path / "_data").iterdir())) <= MAX_PARTITION_FOLDERS
+    stored = read_table(spark, table.path)
+    assert table.folders()[0] == large and stored.count() == 20_000
+    assert_rows(stored.where("id < 3"), [(0, 18), (1, 19), (2, 17)])
+
+
+def test_any_reader_finds_just_the_current_rows_of_an_output(spark, rows, tmp_path):
+    (tmp_path / "_notes.txt").write_text("not ours")
+    store(rows(("06", 1), ("06", 2)), str(tmp_path))
+    store(rows(("07", 3)), str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path)), [("07", 3)])
+    assert pd.read_parquet(tmp_path).values.tolist() == [["07", 3]] and (tmp_path / "_notes.txt").exists()
+    assert_rows(spark.read.parquet(*VersionedTable(spark, str(tmp_path)).unused_folders()), [("06", 1), ("06", 2)])
+
+
+def test_an_output_that_is_stopped_among_its_files_is_whole_and_is_finished_later(spark, rows, tmp_path, monkeypatch):
+    new, move = [("07", 3), ("07", 4)], Folder.move
+
+    def move_one_file(folder, name, new_name):
+        move(folder, name, new_name)
+        if name.endswith(".parquet"):
+            raise Interrupted(name)
+
+    with monkeypatch.context() as patched, pytest.raises(Interrupted):
+        patched.setattr(Folder, "move", move_one_file)
+        OutputTable(spark, str(tmp_path)).replace(rows(*new), Load("run"))
+    assert_rows(read_table(spark, str(tmp_path)), new)
+    OutputTable(spark, str(tmp_path)).replace(rows(), Load("run"))
+    assert_rows(spark.read.parquet(str(tmp_path)), new)
+
+
 def test_a_journal_record_is_never_replaced(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.write(1, {"writer": "first"})
