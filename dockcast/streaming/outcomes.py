@@ -1,12 +1,14 @@
 """Matching forecast requests with the demand that really occurred."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockcast.functions import times
 from dockcast.operators.cleaning import clean_rides
-from dockcast.operators.features import hourly_demand
+from dockcast.operators.features import STATION_HOUR, hourly_demand
 from dockcast.operators.planning import lookup
 from dockcast.operators.requests import ASKED_HOUR, valid_requests
 from dockcast.scratch import cached
@@ -22,14 +24,14 @@ class RequestOutcomes:
     """The actual trips of the hour that each valid request asked about.
 
     Requests may ask months ahead or back and rides may be days late, so a stream-to-stream join could never
-    drop any state. Both sides are kept in tables by the week of the hour instead, and a batch rewrites only
-    the weeks it touches. The two streams feed one query, which makes it the only writer.
+    drop any state. Both sides are kept in tables by the week of the hour instead, and a batch writes only
+    the rows that it changes. The two streams feed one query, which makes it the only writer.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        week = times.week_key("hour_ts")
-        self.outcomes = VersionedTable(spark, f"{path}/outcomes", week, gather=True).create(_OUTCOME_SCHEMA)
-        self._demand = VersionedTable(spark, f"{path}/demand", week, gather=True).create(_DEMAND_SCHEMA)
+        weekly = partial(VersionedTable, spark, partition_by=times.week_key("hour_ts"), gather=True)
+        self.outcomes = weekly(f"{path}/outcomes", key=["request_id"]).create(_OUTCOME_SCHEMA)
+        self._demand = weekly(f"{path}/demand", key=ASKED_HOUR).create(_DEMAND_SCHEMA)
         self._progress = VersionedTable(spark, f"{path}/feed_progress").create("received_at TIMESTAMP")
 
     def follow(
@@ -51,16 +53,16 @@ class RequestOutcomes:
         received = self._progress.read().union(feed.select("received_at"))
         self._progress.replace(received.agg(F.max("received_at").alias("received_at")), load)
 
-        counts = hourly_demand(clean_rides(feed)).select("start_station_id", "hour_ts", "trips")
+        counts = hourly_demand(clean_rides(feed)).select(*STATION_HOUR, "trips").toDF(*ASKED_HOUR, "actual_trips")
         with cached(counts), cached(valid_requests(requests).select("request_id", *ASKED_HOUR)) as asked:
             ride_weeks = self._demand.partitions_of(counts)
-            hours = self._demand.read(ride_weeks).union(counts).groupBy(*ASKED_HOUR)
-            self._demand.replace_partitions(hours.agg(F.sum("actual_trips").alias("actual_trips")), ride_weeks, load)
+            hours = self._demand.read(ride_weeks).join(counts, list(ASKED_HOUR), "semi").unionByName(counts)
+            self._demand.append(hours.groupBy(*ASKED_HOUR).agg(F.sum("actual_trips").alias("actual_trips")), load)
 
-            weeks = sorted({*ride_weeks, *self.outcomes.partitions_of(asked)})
-            known = self.outcomes.read(weeks).select(*asked.columns).union(asked).distinct()
-            revised = lookup(known, self._demand.read(weeks), ASKED_HOUR).fillna(0, ["actual_trips"])
-            self.outcomes.replace_partitions(revised.select(*asked.columns, "actual_trips"), weeks, load)
+            affected = self.outcomes.read(ride_weeks).join(counts, list(ASKED_HOUR), "semi").select(*asked.columns)
+            demand = self._demand.read([*ride_weeks, *self.outcomes.partitions_of(asked)])
+            revised = lookup(affected.union(asked).distinct(), demand, ASKED_HOUR).fillna(0, ["actual_trips"])
+            self.outcomes.append(revised.select(*asked.columns, "actual_trips"), load)
 
     def read(self) -> DataFrame:
         """The outcomes. One is ``settled`` once the feed has moved two days past its hour, else ``open``."""

@@ -1,5 +1,7 @@
 """Streams of delivered rides."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from dockcast.jobs.live_features import LiveFeatures
 from dockcast.jobs.trip_table import TripTable
 from dockcast.operators.constraints import TRIP_COLUMNS, is_valid_trip
 from dockcast.operators.features import STATION_HOUR, hourly_demand, mean_duration
-from dockcast.scratch import cached
+from dockcast.scratch import cached, materialize
 from dockcast.sources.versioned import Load, VersionedTable
 from dockcast.streaming.runner import start_stream
 
@@ -40,23 +42,30 @@ class LiveHourlyStats:
 
     Spark's state remembers the rides seen, so that a redelivery counts once, and a watermark forgets a ride
     when any copy of it would be too late anyway. New rides are added to stored totals per station, hour and
-    member type, from which the exact distinct counts follow. Valid but untimely rides go to ``set_aside``.
+    member type, from which the exact distinct counts follow. Valid but untimely rides go to ``set_aside``, and
+    so do timely ones that arrive so far out of order that the watermark has passed them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        week = times.week_key("hour_ts")
-        self.stats = VersionedTable(spark, f"{path}/stats", week, STATION_HOUR, gather=True).create(STATS_SCHEMA)
+        weekly = partial(VersionedTable, spark, partition_by=times.week_key("hour_ts"), gather=True)
+        self.stats = weekly(f"{path}/stats", sort_by=STATION_HOUR, key=STATION_HOUR).create(STATS_SCHEMA)
         self.set_aside = VersionedTable(spark, f"{path}/set_aside", times.month_key("received_at"))
-        self._totals = VersionedTable(spark, f"{path}/totals", week, gather=True).create(_TOTALS_SCHEMA)
+        self._totals = weekly(f"{path}/totals", key=["member_type", *STATION_HOUR]).create(_TOTALS_SCHEMA)
 
-    def follow(self, feed: DataFrame, checkpoint_dir: str, interval: str | None = None) -> list[StreamingQuery]:
-        """Start the two queries, one for the statistics and one for the rides that are set aside."""
+    def follow(self, feed: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+        """Keep the statistics up to date. Each batch brings its deliveries along with what the state made of them."""
         valid = feed.where(is_valid_trip()).withColumn("reason", _untimely())
-        timely, untimely = valid.where(F.col("reason").isNull()), valid.where(F.col("reason").isNotNull())
-        return [
-            start_stream(_first_sightings(timely), self._add, f"{checkpoint_dir}/stats", interval, "update"),
-            start_stream(untimely, self.set_aside.append, f"{checkpoint_dir}/set_aside", interval),
-        ]
+        both = valid.unionByName(_sightings(valid.where(F.col("reason").isNull())), allowMissingColumns=True)
+        return start_stream(both, self._apply, checkpoint_dir, interval, "update")
+
+    def _apply(self, batch: DataFrame, load: Load) -> None:
+        rows = materialize(batch, "sightings")
+        deliveries, sightings = rows.where("is_new IS NULL").drop("is_new"), rows.where("is_new IS NOT NULL")
+        # The state answers for every ride after the watermark, so a ride before all that it answered for was dropped.
+        answered = F.col("started_at") >= sightings.agg(F.min("started_at")).scalar()
+        reason = F.coalesce("reason", F.when(answered, None).otherwise("behind_watermark"))
+        self.set_aside.append(deliveries.withColumn("reason", reason).where("reason IS NOT NULL"), load)
+        self._add(sightings.where("is_new"), load)
 
     def _add(self, rides: DataFrame, load: Load) -> None:
         sums = [F.sum(name).alias(name) for name in ("trips", "ride_micros")]
@@ -65,15 +74,19 @@ class LiveHourlyStats:
             weeks = self._totals.partitions_of(added)
             if not weeks:
                 return
-            totals = self._totals.read(weeks).unionByName(added).groupBy("member_type", *STATION_HOUR).agg(*sums)
-            self._totals.replace_partitions(totals, weeks, load)
-        hours = self._totals.read(weeks).groupBy(*STATION_HOUR).agg(*sums, F.count("*").alias("member_types"))
-        stats = hours.select(*STATION_HOUR, "trips", mean_duration().alias("avg_duration"), "member_types")
-        self.stats.replace_partitions(stats, weeks, load)
+
+            def touched_totals() -> DataFrame:
+                return self._totals.read(weeks).join(added, list(STATION_HOUR), "semi")
+
+            totals = touched_totals().unionByName(added).groupBy("member_type", *STATION_HOUR).agg(*sums)
+            self._totals.append(totals, load)
+            hours = touched_totals().groupBy(*STATION_HOUR).agg(*sums, F.count("*").alias("member_types"))
+            stats = hours.select(*STATION_HOUR, "trips", mean_duration().alias("avg_duration"), "member_types")
+            self.stats.append(stats, load)
 
 
-def _first_sightings(rides: DataFrame) -> DataFrame:
-    """Each distinct ride once, in the batch that first brings it.
+def _sightings(rides: DataFrame) -> DataFrame:
+    """Each distinct ride of a batch once, and whether it ``is_new``.
 
     ``dropDuplicates`` on a stream sends every copy of a row to one task, while an aggregation combines them
     before the shuffle. A batch has one ``current_timestamp``, which stays the same when it is retried.
@@ -83,7 +96,6 @@ def _first_sightings(rides: DataFrame) -> DataFrame:
         .withWatermark("started_at", f"{MAX_DELAY_HOURS + 1} hours")
         .groupBy(*TRIP_COLUMNS)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
     )
 
 

@@ -29,7 +29,7 @@ class StationStates:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, f"{path}/stations").create(
+        self.table = VersionedTable(spark, f"{path}/stations", key=["station_id"]).create(
             f"station_id STRING, first_ts TIMESTAMP, last_empty_ts TIMESTAMP, lowest INT, latest ARRAY<{_READING}>"
         )
         self.empties = VersionedTable(spark, f"{path}/empties", times.month_key("ts"))
@@ -39,9 +39,10 @@ class StationStates:
         return start_stream(snapshots, self.merge, checkpoint_dir, interval)
 
     def merge(self, snapshots: DataFrame, load: Load) -> None:
-        """Fold one batch of snapshots into the stored state."""
-        stored, bikes = self.table.read(), F.col("bikes")
+        """Fold one batch of snapshots into the state of the stations that it lists."""
+        bikes = F.col("bikes")
         with cached(bike_readings(snapshots)) as readings:
+            stored = self.table.read().join(readings.select("station_id").distinct(), "station_id", "semi")
             self.empties.append(readings.where(bikes <= 0), load)
             as_states = readings.select("station_id", "ts", F.when(bikes == 0, F.col("ts")), bikes)
             extremes = (
@@ -57,7 +58,7 @@ class StationStates:
             if not stored.select("lowest").union(readings.select(bikes)).where(F.col("lowest") < 0).isEmpty():
                 extremes = self._with_rechecked_empties(extremes)
             latest = _last_two(stored.select("station_id", F.inline("latest")).unionByName(readings))
-            self.table.replace(extremes.join(latest, "station_id"), load)
+            self.table.append(extremes.join(latest, "station_id"), load)
 
     def read(self) -> DataFrame:
         """Each station's first and last reading, its last two counts and when it was last seen empty."""
