@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockcast.errors import NoArchiveError
 from dockcast.functions.times import as_utc
 from dockcast.operators.archives import named_for, resolve_archives
+from dockcast.operators.planning import broadcast_if_small
 from dockcast.scratch import materialize
 from dockcast.session import small_table
 from dockcast.sources.trip_files import path_in, write_files
@@ -27,14 +28,14 @@ def land_archives(files: DataFrame, run_time: datetime, landing_dir: str) -> Dat
     named = resolve_archives(run, files).withColumns(
         {"landed_name": landed_name, "path": path_in(spark, landing_dir, landed_name)}
     )
-    # Once written, the choices have a known size, so the join below need not shuffle any file content.
     choices = materialize(named, "chosen-archives")
     chosen = choices.where(F.col("file_name").isNotNull())
     months = chosen.agg(F.collect_set("archive_month")).first()[0]
     if not months:
         raise NoArchiveError(f"No publisher has an archive for the two months before {run_time:%Y-%m-%d}.")
 
-    receipts = write_files(named_for(files, months).join(chosen.select("file_name", "path"), "file_name"))
+    targets = broadcast_if_small(chosen.select("file_name", "path"))
+    receipts = write_files(named_for(files, months).join(targets, "file_name"))
     return choices.join(receipts, "path", "left").select(
         "publisher",
         F.when(F.col("file_name").isNull(), "not_found").otherwise("landed").alias("status"),

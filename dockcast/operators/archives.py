@@ -1,5 +1,6 @@
 """Which monthly archive a run should use. Only names and dates decide, so file content is never read."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -14,6 +15,12 @@ ARCHIVE_ENDINGS = ("-tripdata.csv.zip", "-tripdata.zip")
 MONTHS_BACK = (1, 2)
 
 
+def publisher_of(file_name: Column) -> Column:
+    """The publisher that the name of a monthly archive states; null for any other name."""
+    endings = "|".join(map(re.escape, ARCHIVE_ENDINGS))
+    return F.nullif(F.regexp_extract(file_name, rf"(?s)\A\d{{6}}-(.+)(?:{endings})\z", 1), F.lit(""))
+
+
 def monthly_archives(files: DataFrame) -> DataFrame:
     """The files named as monthly archives, with ``archive_month`` and a ``preference`` where 1 is best."""
     month = F.regexp_extract("file_name", r"\A(\d{6})-", 1)

@@ -41,7 +41,7 @@ def trip_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_header_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header of each readable file holds the times, the stations and the duration."""
-    readable = inspect_files(_files_to_unpack(spark, data_dir)).where(F.col("status") == "ok")
+    readable = inspect_files(_files_to_unpack(spark, data_dir), count_records=False).where(F.col("status") == "ok")
     return readable.select("file_name", *HEADER_COLUMNS, "usable")
 
 

@@ -1,6 +1,7 @@
 """Whole files read and written from inside tasks, for which Spark has no data source."""
 
 import hashlib
+import shutil
 import sys
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -26,38 +27,45 @@ def open_blob(path: str) -> BinaryIO:
 
 
 def write_blobs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Store each row's ``file_bytes`` at its ``path``, and report size and hash of what is there afterwards.
+    """Store each row's content at its ``path``, and report size and hash of what is there afterwards.
 
-    A file appears whole or not at all, and one that already has the right content is left alone.
+    The second column is the content itself, or the path of a file that has it. A file appears whole or not at
+    all, and one that already has the right content is left alone.
     """
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["file_bytes"], strict=True):
+        for path, content in zip(batch["path"].to_pylist(), batch.column(1), strict=True):
             files, name = _locate(path)
             digest = _stored_digest(files, name)
-            if digest != hashlib.sha256(content.as_buffer()).hexdigest():
-                _write_whole(files, name, content.as_buffer())
+            if digest is None or digest != _digest(_open_content(content)):
+                _write_whole(files, name, _open_content(content))
                 digest = _stored_digest(files, name)
             receipt = {"path": path, "size_bytes": files.get_file_info(name).size, "sha256": digest}
             yield pa.RecordBatch.from_pylist([receipt], RECEIPT_SCHEMA)
 
 
+def _open_content(content: pa.Scalar) -> BinaryIO:
+    return open_blob(content.as_py()) if isinstance(content, pa.StringScalar) else pa.BufferReader(content.as_buffer())
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = path.partition(":")
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
 def _stored_digest(files: fs.FileSystem, name: str) -> str | None:
-    if not files.get_file_info(name).is_file:
-        return None
-    with files.open_input_file(name) as stream:
+    return _digest(files.open_input_file(name)) if files.get_file_info(name).is_file else None
+
+
+def _digest(stream: BinaryIO) -> str:
+    with stream:
         return hashlib.file_digest(stream, "sha256").hexdigest()
 
 
-def _write_whole(files: fs.FileSystem, name: str, content: pa.Buffer) -> None:
+def _write_whole(files: fs.FileSystem, name: str, content: BinaryIO) -> None:
     folder, _, base_name = name.rpartition("/")
     # Attempts that run at once never share a draft, while a rerun takes over the draft of a stopped run.
     draft = f"{folder}/.{base_name}.{TaskContext.get().attemptNumber()}.draft"
     files.create_dir(folder)
-    with files.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+    with content, files.open_output_stream(draft, compression=None) as stream:
+        shutil.copyfileobj(content, stream, 1 << 20)
     files.move(draft, name)

@@ -1,7 +1,7 @@
 """Published trip files, zipped, gzipped or plain, as tables of files, members and raw records.
 
 Every function takes a DataFrame of files with ``file_name`` and ``file_bytes``: the archive table, or what
-``read_files`` finds in a folder. Files are unpacked in parallel, each as a stream within one task.
+``read_files`` finds in a folder. CSVs are unpacked in parallel, each as a stream within one task.
 """
 
 import re
@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockcast.errors import MissingColumnsError
+from dockcast.operators.archives import publisher_of
+from dockcast.operators.planning import broadcast_if_small
 from dockcast.scratch import materialize
+from dockcast.session import small_table
 from dockcast.sources import blobs, unpack
-from dockcast.sources.storage import Folder
+from dockcast.sources.storage import Folder, empty_files
 
 # Field values that stand for a missing value.
 NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "NaN")
@@ -43,7 +46,7 @@ class Unpacked:
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
-    """The non-empty files at the given paths, folders or patterns, named by their full path.
+    """The files at the given paths, folders or patterns, named by their full path.
 
     A file above ``max_inline_bytes`` is passed on without content. The task that unpacks it streams it from
     storage, so its size is limited neither by memory nor by Spark's 2 GiB values.
@@ -51,18 +54,39 @@ def read_files(spark: SparkSession, paths: Sequence[str], max_inline_bytes: int
     found = spark.read.format("binaryFile").load(list(paths))
     small = found.where(F.col("length") <= max_inline_bytes)
     large = found.where(F.col("length") > max_inline_bytes).drop("content")
-    return _as_files(small.unionByName(large, allowMissingColumns=True))
+    files = _as_files(small.unionByName(large, allowMissingColumns=True))
+    empty = [
+        {"file_name": name, "published_at": written, "file_bytes": b""}
+        for path in paths
+        for name, written in empty_files(spark, path).items()
+    ]
+    return files.unionByName(small_table(spark, empty, files.schema)) if empty else files
+
+
+def archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of published files in the shape of the archive table, with each one's ``source`` path for content.
+
+    A file's ``publisher`` is read from its name, so only those named as monthly archives are listed.
+    """
+    name = F.substring_index("file_name", "/", -1)
+    listing = read_files(spark, [folder], max_inline_bytes=0).select(
+        name.alias("file_name"), publisher_of(name).alias("publisher"), "published_at", F.col(
+            "file_name"
+        ).alias("source")
+    )
+    return listing.where(F.col("publisher").isNotNull())
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of up to 2 GiB that appear in a folder, as a stream."""
-    return _as_files(spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder))
+    """The non-empty files that appear in a folder, as a stream. Tasks read them by path, so any size will do."""
+    found = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
+    return _as_files(found.withColumn("content", F.lit(None).cast("binary")))
 
 
 def write_files(files: DataFrame) -> DataFrame:
-    """Copy each row's ``file_bytes`` to its ``path`` now; return ``path``, ``size_bytes`` and ``sha256``."""
-    schema = from_arrow_schema(blobs.RECEIPT_SCHEMA)
-    return materialize(files.select("path", "file_bytes").mapInArrow(blobs.write_blobs, schema), "receipts")
+    """Copy each row's ``file_bytes`` or ``source`` file to its ``path`` now; return that, its size and its hash."""
+    copies = files.select("path", "source" if "source" in files.columns else "file_bytes")
+    return materialize(copies.mapInArrow(blobs.write_blobs, from_arrow_schema(blobs.RECEIPT_SCHEMA)), "receipts")
 
 
 def path_in(spark: SparkSession, folder: str, name: Column) -> Column:
@@ -100,9 +124,9 @@ def chosen_members(files: DataFrame) -> DataFrame:
     return archives.select("file_name", status.alias("status"), *counts, "chosen_member", "chosen_bytes")
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame, count_records: bool = True) -> DataFrame:
     """One summary per file: whether it is readable, how much it holds and which header fills each role."""
-    return _summaries(_read_contents(files, all_members=False, with_records=False))
+    return _summaries(_read_contents(files, all_members=False, depth="count" if count_records else "header"))
 
 
 def unpack_files(files: DataFrame, all_members: bool = False) -> Unpacked:
@@ -111,9 +135,10 @@ def unpack_files(files: DataFrame, all_members: bool = False) -> Unpacked:
     The few fields that matter are written to the shared folder straight away. Later steps read that copy
     in even splits, however much of it came from one file, and never unpack anything again.
     """
-    contents = materialize(_read_contents(files, all_members, with_records=True), "unpacked")
+    contents = materialize(_read_contents(files, all_members, depth="records"), "unpacked")
     texts = [_value(F.col(name)).alias(name) for name in TEXT_COLUMNS]
-    records = contents.where(F.col("record_no").isNotNull())
+    damaged = broadcast_if_small(contents.where(F.col("status") == "corrupt").select(*ORIGIN))
+    records = contents.where(F.col("record_no").isNotNull()).join(damaged, list(ORIGIN), "anti")
     return Unpacked(_summaries(contents), records.select(*ORIGIN, "record_no", *texts, "has_duration"))
 
 
@@ -140,10 +165,15 @@ def _contents_only(files: DataFrame) -> DataFrame:
     return files.select("file_name", "file_bytes")
 
 
-def _read_contents(files: DataFrame, all_members: bool, with_records: bool) -> DataFrame:
-    pick_members = unpack.all_members if all_members else unpack.main_member
-    read = partial(unpack.read_contents, pick_members=pick_members, with_records=with_records)
-    return _contents_only(files).mapInArrow(read, from_arrow_schema(unpack.CONTENT_SCHEMA))
+def _read_contents(files: DataFrame, all_members: bool, depth: unpack.Depth) -> DataFrame:
+    parts, pick_members = _contents_only(files), unpack.all_members if all_members else unpack.main_member
+    if all_members:
+        # A row may be just a path, so the number of tasks cannot be left to the size of the shuffle.
+        tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        members = parts.mapInArrow(unpack.split_members, from_arrow_schema(unpack.PART_SCHEMA))
+        parts = members.repartition(tasks, "file_name", "only_member")
+    read = partial(unpack.read_contents, pick_members=pick_members, depth=depth)
+    return parts.mapInArrow(read, from_arrow_schema(unpack.CONTENT_SCHEMA))
 
 
 def _summaries(contents: DataFrame) -> DataFrame:

@@ -4,17 +4,19 @@ These functions run inside ``mapInArrow`` tasks. They stream a file in bounded b
 over as raw text; all cleaning, typing and counting is left to Spark.
 """
 
+import copy
 import csv
 import gzip
 import io
 import lzma
+import re
 import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice
-from typing import BinaryIO
+from itertools import chain, islice
+from typing import BinaryIO, Literal
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -58,7 +60,15 @@ CONTENT_SCHEMA = pa.schema(
     }
 )
 
+# One CSV of a file. Its ``file_bytes``, if any, are a ZIP of that member alone.
+PART_SCHEMA = pa.schema({"file_name": pa.string(), "only_member": pa.string(), "file_bytes": pa.binary()})
+
+# How much of a CSV is wanted. It is always unpacked to its end, because only there does damage show.
+Depth = Literal["header", "count", "records"]
+
 BATCH_RECORDS = 10_000
+# The csv module ends a record at any CR. So a lone one passes through it as a surrogate, which no UTF-8 text has.
+_LONE_CR, _MASKED_CR = re.compile(r"\r(?!\n)"), "\udc0d"
 _READ_BYTES = 1 << 20
 _DAMAGE = (zipfile.BadZipFile, gzip.BadGzipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
 
@@ -97,10 +107,29 @@ def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, MEMBER_SCHEMA)
 
 
+def split_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each CSV of a ZIP, so that different tasks can read them. Nothing is inflated here."""
+    for file in _files(batches):
+        try:
+            with _open(file) as stream, zipfile.ZipFile(stream) as archive:
+                names = all_members(archive.namelist()) if file["file_name"].lower().endswith(".zip") else []
+        except _DAMAGE:
+            names = []
+        if len(names) < 2:
+            yield pa.RecordBatch.from_pylist([file], PART_SCHEMA)
+            continue
+        for name in names:
+            content = file["file_bytes"] and _member_as_archive(file["file_bytes"], archive, name)
+            yield pa.RecordBatch.from_pylist([file | {"only_member": name, "file_bytes": content}], PART_SCHEMA)
+
+
 def read_contents(
-    batches: Iterator[pa.RecordBatch], pick_members: Callable[[list[str]], list[str]], with_records: bool
+    batches: Iterator[pa.RecordBatch], pick_members: Callable[[list[str]], list[str]], depth: Depth
 ) -> Iterator[pa.RecordBatch]:
-    """The summary of every CSV in the files and, if wanted, the records of those with both time columns."""
+    """The summary of every CSV in the files and, if wanted, the records of those with both time columns.
+
+    Records come before their summary, so those of a CSV that turns out ``corrupt`` must be dropped afterwards.
+    """
     csv.field_size_limit(sys.maxsize)
     for file in _files(batches):
         origin = {"file_name": file["file_name"], "member_name": ""}
@@ -112,8 +141,24 @@ def read_contents(
                 continue
             if not sources:
                 yield _batch(1, origin | {"status": "no_csv"})
-            for member_name, open_csv in sources.items():
-                yield from _read_csv(open_csv, origin | {"member_name": member_name}, with_records)
+            for member_name in [file["only_member"]] if file.get("only_member") else sources:
+                member = origin | {"member_name": member_name}
+                try:
+                    yield from _read_csv(sources[member_name](), member, depth)
+                except _DAMAGE:
+                    yield _batch(1, member | {"status": "corrupt"})
+
+
+def _member_as_archive(content: bytes, archive: zipfile.ZipFile, name: str) -> bytes:
+    """A member's bytes as they are stored, followed by a directory that lists only that member."""
+    entry = copy.copy(archive.getinfo(name))
+    later = (other.header_offset for other in archive.infolist() if other.header_offset > entry.header_offset)
+    single = io.BytesIO()
+    single.write(content[entry.header_offset : min(later, default=len(content))])
+    entry.header_offset = 0
+    with zipfile.ZipFile(single, "w") as directory:
+        directory.filelist.append(entry)
+    return single.getvalue()
 
 
 def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -135,36 +180,45 @@ def _csv_sources(name: str, stream: BinaryIO, pick_members: Callable) -> dict[st
     return {"": lambda: stream}
 
 
-def _read_csv(open_csv: Callable[[], BinaryIO], origin: dict, with_records: bool) -> Iterator[pa.RecordBatch]:
-    # Damage shows only at the end of a compressed stream, and no record of a damaged file may get out.
-    try:
-        stream = open_csv()
-        while stream.read(_READ_BYTES):
-            pass
-    except _DAMAGE:
-        yield _batch(1, origin | {"status": "corrupt"})
-        return
-    stream.seek(0)
+def _read_csv(stream: BinaryIO, origin: dict, depth: Depth) -> Iterator[pa.RecordBatch]:
+    text, has_lone_cr = io.TextIOWrapper(stream, "utf-8-sig", errors="ignore", newline="\n"), False
+
+    def blocks_of_lines() -> Iterator[io.StringIO]:
+        nonlocal has_lone_cr
+        while block := text.read(_READ_BYTES) + text.readline():
+            masked, replaced = _LONE_CR.subn(_MASKED_CR, block)
+            has_lone_cr |= replaced > 0
+            yield io.StringIO(masked, newline="\n")
+
+    def unmasked(values: list[str | None]) -> list[str | None]:
+        return [value and value.replace(_MASKED_CR, "\r") for value in values] if has_lone_cr else values
 
-    records = filter(None, csv.reader(io.TextIOWrapper(stream, "utf-8-sig", errors="ignore", newline="")))
-    header = next(records, None)
-    if header is None:
+    records = filter(None, csv.reader(chain.from_iterable(blocks_of_lines())))
+    header = unmasked(next(records, []))
+    if not header:
         yield _batch(1, origin | {"status": "empty"})
         return
 
     roles = resolve_header(header)
+    summary = origin | {f"{role}_column": header[position] for role, position in roles.items()}
+    summary |= {"status": "ok", "column_count": len(header)}
+    if depth == "header":
+        while stream.read(_READ_BYTES):
+            pass
+        yield _batch(1, summary)
+        return
+
     count = 0
     while chunk := list(islice(records, BATCH_RECORDS)):
-        if with_records and "start" in roles and "end" in roles:
+        if depth == "records" and "start" in roles and "end" in roles:
             fields = {
-                f"{role}_text": [record[position] if position < len(record) else None for record in chunk]
+                f"{role}_text": unmasked([record[position] if position < len(record) else None for record in chunk])
                 for role, position in roles.items()
             }
             fields["record_no"] = range(count + 1, count + len(chunk) + 1)
             yield _batch(len(chunk), origin | {"has_duration": "duration" in roles}, fields)
         count += len(chunk)
-    columns = {f"{role}_column": header[position] for role, position in roles.items()}
-    yield _batch(1, origin | columns | {"status": "ok", "column_count": len(header), "records": count})
+    yield _batch(1, summary | {"records": count})
 
 
 def _batch(length: int, constants: dict, values: dict | None = None) -> pa.RecordBatch:

@@ -266,3 +266,37 @@ def test_backfill_resumes_and_rebuilds_one_month_alone(spark, odd_dir, tmp_path,
     assert rows_of(backfill_months(files, output, ["202508"], rebuild=True)) == whole
     [replaced] = before - set(VersionedTable(spark, output).folders())
     assert replaced.endswith("202508")
+
+
+HEADER = "starttime,stoptime,start station id\n"
+TRIP = "7/1/2025 8:00,7/1/2025 8:10,"
+
+
+def test_files_without_a_byte_are_reported(spark, tmp_path):
+    for name in ("a.csv", "b.zip", "_SUCCESS"):
+        (tmp_path / name).touch()
+    unusable = unpack_files(read_files(spark, [str(tmp_path)])).unusable()
+    assert_rows(unusable, [(f"file:{tmp_path}/a.csv", "", "empty"), (f"file:{tmp_path}/b.zip", "", "corrupt")])
+
+
+def test_a_lone_carriage_return_stays_in_its_field(spark):
+    text = f'{HEADER}{TRIP}A\rB\r\n{TRIP}"C\r\nD\r"\n'
+    records = unpack_files(frame(spark, "trip_archives", [("a.csv", "a", RUN_TIME, text.encode())])).records
+    assert rows_of(records, "record_no", "station_text") == [(1, "A\rB"), (2, "C\r\nD\r")]
+
+
+def test_damage_at_the_end_withdraws_the_records_before_it(spark):
+    # Made-up damage: the stream loses its checksum.
+    cut_off = gzip.compress((HEADER + f"{TRIP}417\n" * 100_000).encode())[:-8]
+    unpacked = unpack_files(frame(spark, "trip_archives", [("a.csv.gz", "a", RUN_TIME, cut_off)]))
+    assert unpacked.records.isEmpty() and rows_of(unpacked.unusable(), "reason") == [("corrupt",)]
+
+
+@pytest.mark.parametrize("max_inline_bytes", [0, 10**6])
+def test_the_members_of_one_archive_are_read_by_several_tasks(spark, tmp_path, max_inline_bytes):
+    members = {f"é{number}.csv": HEADER + f"{TRIP}{number}\n" * number for number in range(1, 13)}
+    (tmp_path / "a.zip").write_bytes(zipped(members))
+    unpacked = unpack_files(read_files(spark, [str(tmp_path)], max_inline_bytes), all_members=True)
+    counts = unpacked.records.groupBy("member_name", "station_text").count()
+    assert_rows(counts, [(f"é{number}.csv", str(number), number) for number in range(1, 13)])
+    assert len(unpacked.summaries.inputFiles()) > 3
