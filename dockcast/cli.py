@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +33,7 @@ from dockcast.session import build_session, small_table
 from dockcast.sources.database import Database
 from dockcast.sources.status_files import read_status_files, stream_status_files
 from dockcast.sources.tables import SCHEMAS, load_table, stream_table
-from dockcast.sources.trip_files import read_files, stream_files
+from dockcast.sources.trip_files import archive_folder, read_files, stream_files
 from dockcast.sources.versioned import Load, VersionedTable, read_table
 from dockcast.streaming.archives import PublishedTrips
 from dockcast.streaming.outcomes import RequestOutcomes
@@ -108,6 +109,7 @@ def _run_time(text: str) -> datetime:
 
 
 _DATA = _needed("folder that holds the input tables as <name>.parquet")
+_ARCHIVES = _optional("folder of published archive files, instead of the trip_archives table")
 _OUT = _needed("output folder")
 _RUN_DATE = _needed("a date, meaning 02:00 UTC, or an ISO time", type=_run_time)
 _BASELINE = _needed("the RMSE that a model must beat by 5%%", type=float)
@@ -117,7 +119,7 @@ _WEATHER = _optional("table of weather readings")
 _LOAD_NAME = _needed("name of this delivery; one that was loaded before is ignored")
 _FOREST = {
     name: _optional("default: %(default)s", type=int, default=getattr(ForestSettings, name))
-    for name in ("trees", "max_depth", "min_leaf_rows", "min_split_rows", "seed")
+    for name in ("trees", "max_depth", "min_leaf_rows", "seed", "batch_trees")
 }
 
 
@@ -133,18 +135,42 @@ def _weather(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
     return read_table(spark, arguments.weather) if arguments.weather else None
 
 
-@_command(data=_DATA, run_date=_RUN_DATE, baseline=_BASELINE, out=_OUT, **_FOREST)
+def _archives(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    if arguments.archives:
+        return archive_folder(spark, arguments.archives)
+    if not arguments.data:
+        raise DockcastError("Give either --archives or --data.")
+    return load_table(spark, arguments.data, "trip_archives")
+
+
+def _snapshots(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    if arguments.status_files:
+        return read_status_files(spark, arguments.status_files)
+    if not arguments.data:
+        return small_table(spark, [], SCHEMAS["status_snapshots"])
+    return load_table(spark, arguments.data, "status_snapshots")
+
+
+@_command(
+    data=_optional(_DATA["help"]),
+    archives=_ARCHIVES,
+    status_files=_optional("folder of fetched status documents, instead of the status_snapshots table"),
+    run_date=_RUN_DATE,
+    baseline=_BASELINE,
+    out=_OUT,
+    **_FOREST,
+)
 def _daily_run(spark: SparkSession, arguments: Arguments) -> dict:
     """Land archives, log station status, build features, train, gate and publish."""
-    files, snapshots = (load_table(spark, arguments.data, name) for name in ("trip_archives", "status_snapshots"))
+    files, snapshots = _archives(spark, arguments), _snapshots(spark, arguments)
     run = run_daily(files, snapshots, arguments.run_date, arguments.baseline, arguments.out, _forest(arguments))
     return asdict(run)
 
 
-@_command(data=_DATA, run_date=_RUN_DATE, out=_OUT)
+@_command(data=_optional(_DATA["help"]), archives=_ARCHIVES, run_date=_RUN_DATE, out=_OUT)
 def _land(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Copy each publisher's newest monthly archive to a landing folder."""
-    return land_archives(load_table(spark, arguments.data, "trip_archives"), arguments.run_date, arguments.out)
+    return land_archives(_archives(spark, arguments), arguments.run_date, arguments.out)
 
 
 @_command(
@@ -305,6 +331,12 @@ def _log_status(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return status_log.monthly_report()
 
 
+@_command(log=_needed("folder of the status log"))
+def _compact_log(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Merge the small files of the status log. The command folders then lists those that may be reclaimed."""
+    return StatusLog(spark, arguments.log).compact()
+
+
 @_command(
     url=_needed("JDBC address"),
     user=_optional(f"database user; the password is read from ${PASSWORD_VARIABLE}"),
@@ -341,6 +373,7 @@ _STREAMS = (
     every=_optional('keep running with this pause, such as "1 minute", instead of catching up and stopping'),
     registry=_optional("for scoring: folder of the model registry"),
     features=_optional("for scoring: stored feature table"),
+    weather=_optional("for scoring: table of weather readings"),
 )
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Run a streaming job. Started again with the same output folder, it carries on where it stopped."""
@@ -358,7 +391,7 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
         case "trip-table":
             await_all(load_trips(arriving("trip_feed"), TripTable(spark, out), *where))
         case "hourly-stats":
-            await_all(*LiveHourlyStats(spark, out).follow(arriving("trip_feed"), *where))
+            await_all(LiveHourlyStats(spark, out).follow(arriving("trip_feed"), *where))
         case "features":
             await_all(maintain_features(arriving("trip_feed"), LiveFeatures(spark, out), *where))
         case "published-trips":
@@ -369,7 +402,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
             if not (arguments.registry and arguments.features):
                 raise DockcastError("Scoring needs --registry and --features.")
             registry = Registry(spark, arguments.registry)
-            scorer = RequestScorer(spark, registry, lambda: _history(spark, arguments), out)
+            history, weather = partial(_history, spark, arguments), partial(_weather, spark, arguments)
+            scorer = RequestScorer(spark, registry, history, out, weather)
             await_all(scorer.follow(arriving("predict_requests"), *where))
         case "service":
             service = ForecastService(spark, out)

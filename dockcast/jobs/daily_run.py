@@ -1,17 +1,19 @@
 """The daily job: land archives, log station status, build features, train, gate and publish.
 
-Under its output folder it keeps ``landing/<run>``, ``status_log``, ``features``, ``models/<run>`` and
-``registry``. Every stage can tell from its own output whether it has already run, so a stopped run is
-simply started again.
+Under its output folder it keeps ``landing/<run>``, ``status_log``, ``features``, ``models/<run>``, ``registry``
+and ``runs``. Every stage can tell from its own output whether it has already run, so a stopped run is simply
+started again. A run that has ended is never done twice.
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockcast.errors import NoArchiveError, NoTripsError, TooFewRowsError
 from dockcast.functions import times
 from dockcast.jobs.features import features_from_files
 from dockcast.jobs.landing import land_archives
@@ -20,28 +22,40 @@ from dockcast.jobs.status_log import StatusLog
 from dockcast.ml.forest import ForestSettings
 from dockcast.ml.registry import ModelStore, Registry
 from dockcast.operators.planning import broadcast_if_small
+from dockcast.operators.runs import FAILED, REGISTER
+from dockcast.session import small_table
 from dockcast.sources.trip_files import read_files
-from dockcast.sources.versioned import Load
+from dockcast.sources.versioned import Load, VersionedTable
 
 log = logging.getLogger(__name__)
 
-_STATUS_SOURCE = "daily-run"
+RUN_SCHEMA = (
+    "run_id STRING, run_date DATE, archives BIGINT, trips BIGINT, feature_rows BIGINT, stations BIGINT, "
+    "snapshots BIGINT, new_snapshots BIGINT, rmse DOUBLE, baseline_rmse DOUBLE, decision STRING, "
+    "published BOOLEAN, failure STRING"
+)
 
+# What can leave a run with nothing to train on. Anything else is an accident, and the run may be started again.
+_FAILURES = {error.__name__: error for error in (NoArchiveError, NoTripsError, TooFewRowsError)}
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, kw_only=True)
 class DailyRun:
-    """What one daily run worked on and what it decided."""
+    """What one daily run worked on and what it decided. ``snapshots`` counts all that are logged up to its time."""
 
+    run_id: str
     run_date: date
-    archives: int
-    trips: int
-    feature_rows: int
-    stations: int
+    archives: int = 0
+    trips: int = 0
+    feature_rows: int = 0
+    stations: int = 0
     snapshots: int
-    rmse: float
+    new_snapshots: int
+    rmse: float | None = None
     baseline_rmse: float
-    decision: str
-    published: bool
+    decision: str = FAILED
+    published: bool = False
+    failure: str | None = None
 
 
 def run_daily(
@@ -52,53 +66,85 @@ def run_daily(
     output_dir: str,
     settings: ForestSettings = ForestSettings(),
 ) -> DailyRun:
-    """Do the run scheduled for ``run_time``. It publishes only if the model beats the baseline by 5%.
+    """Do and record the run scheduled for ``run_time``. It publishes only if the model beats the baseline by 5%.
 
-    Raises ``NoArchiveError`` or ``NoTripsError``, with the model in service untouched, if there is nothing
-    to train on.
+    ``files`` is the table of archives, or what ``archive_folder`` finds. If there is nothing to train on, the
+    run is recorded as failed and raises ``NoArchiveError``, ``NoTripsError`` or ``TooFewRowsError``, with the
+    model in service untouched. A recorded run changes nothing and ends as it did before.
     """
     spark, run_time = files.sparkSession, times.as_utc(run_time)
-    run_id = f"daily-{run_time:%Y%m%dT%H%M}"
-    landing_dir, features_path = f"{output_dir}/landing/{run_id}", f"{output_dir}/features"
-    model_path = f"{output_dir}/models/{run_id}"
-
-    log.info("%s: logging station status", run_id)
-    logged = _log_status(StatusLog(spark, f"{output_dir}/status_log"), snapshots, run_time)
-
+    run_id, runs = f"daily-{run_time:%Y%m%dT%H%M}", _runs(spark, output_dir)
+    if recorded := runs.read().where(F.col("run_id") == run_id).first():
+        run = DailyRun(**recorded.asDict())
+    else:
+        log.info("%s: logging station status", run_id)
+        facts = {"run_id": run_id, "run_date": run_time.date(), "baseline_rmse": float(baseline_rmse)}
+        facts |= _log_status(StatusLog(spark, f"{output_dir}/status_log"), snapshots, run_time, runs.read())
+        # A run that is made up for after a later one must not put older features in the place of newer ones.
+        is_newest = runs.read().where(F.col("run_id") > run_id).isEmpty()
+        features_path = f"{output_dir}/features" if is_newest else f"{output_dir}/backdated_features/{run_id}"
+        try:
+            for found in _stages(files, run_id, run_time, baseline_rmse, output_dir, features_path, settings):
+                facts |= found
+        except tuple(_FAILURES.values()) as error:
+            facts["failure"] = f"{type(error).__name__}: {error}"
+        run = DailyRun(**facts)
+        runs.append(small_table(spark, [asdict(run)], RUN_SCHEMA))
+
+    log.info("%s: rmse %s against baseline %s: %s", run_id, run.rmse, run.baseline_rmse, run.decision)
+    if run.failure:
+        kind, _, message = run.failure.partition(": ")
+        raise _FAILURES[kind](message)
+    return run
+
+
+def run_history(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The recorded runs. ``is_current`` marks the one whose model is in service."""
+    serving = Registry(spark, f"{output_dir}/registry").current()
+    is_current = F.col("run_id").eqNullSafe(serving and serving.run_id)
+    return _runs(spark, output_dir).read().withColumn("is_current", is_current)
+
+
+def _runs(spark: SparkSession, output_dir: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output_dir}/runs").create(RUN_SCHEMA)
+
+
+def _log_status(status_log: StatusLog, snapshots: DataFrame, run_time: datetime, earlier_runs: DataFrame) -> dict:
+    """Log what is due. New is whatever no recorded run has counted, which includes the work of a stopped attempt."""
+    due = F.col("ts") <= F.lit(run_time)
+    status_log.append_missing(snapshots.where(due))
+    logged, logged_until_now = status_log.snapshots.read().agg(F.count("*"), F.count_if(due)).first()
+    counted = earlier_runs.agg(F.sum("new_snapshots")).first()[0] or 0
+    return {"snapshots": logged_until_now, "new_snapshots": logged + status_log.expired_snapshots() - counted}
+
+
+def _stages(
+    files: DataFrame,
+    run_id: str,
+    run_time: datetime,
+    baseline_rmse: float,
+    output_dir: str,
+    features_path: str,
+    settings: ForestSettings,
+) -> Iterator[dict]:
+    """Land, build, train and gate, yielding what each stage adds to the record of the run."""
+    spark = files.sparkSession
+    landing_dir, model_path = f"{output_dir}/landing/{run_id}", f"{output_dir}/models/{run_id}"
     log.info("%s: landing archives and building features", run_id)
     landed = land_archives(files, run_time, landing_dir).select(F.col("path").alias("file_name")).dropna()
     landed = broadcast_if_small(landed)
+    yield {"archives": landed.count()}
+
     archives = read_files(spark, [landing_dir]).join(landed, "file_name", "left_semi")
     features = features_from_files(archives, features_path, require_trips=True, load=Load(run_id))
     trips, rows, stations = features.agg(F.sum("trips"), F.count("*"), F.count_distinct("start_station_id")).first()
+    yield {"trips": trips, "feature_rows": rows, "stations": stations}
 
     models = ModelStore(spark, model_path)
     if not models.exists():
         log.info("%s: training on %d station-hours", run_id, rows)
         train_model(spark, features_path, model_path, settings)
-
     registry = Registry(spark, f"{output_dir}/registry")
-    serving = promote(registry, models, run_id, run_time, baseline_rmse)
-    record = registry.runs.read().where(F.col("run_id") == run_id).first()
-    log.info("%s: rmse %s against baseline %s: %s", run_id, record.rmse, record.baseline_rmse, record.decision)
-    return DailyRun(
-        run_date=run_time.date(),
-        archives=landed.count(),
-        trips=trips,
-        feature_rows=rows,
-        stations=stations,
-        snapshots=logged,
-        rmse=record.rmse,
-        baseline_rmse=record.baseline_rmse,
-        decision=record.decision,
-        published=serving is not None and serving.run_id == run_id,
-    )
-
-
-def _log_status(status_log: StatusLog, snapshots: DataFrame, run_time: datetime) -> int:
-    """Append the snapshots fetched since the last run, and count those now logged up to this one."""
-    due = F.col("ts") <= F.lit(run_time.replace(microsecond=0))
-    last_run = status_log.snapshots.version().loads.get(_STATUS_SOURCE)
-    unseen = snapshots if last_run is None else snapshots.where(F.col("ts") > F.timestamp_seconds(F.lit(last_run)))
-    status_log.append(unseen.where(due), Load(_STATUS_SOURCE, int(run_time.timestamp())))
-    return status_log.snapshots.read().where(due).count()
+    promote(registry, models, run_id, run_time, baseline_rmse)
+    gated = registry.runs.read().where(F.col("run_id") == run_id).select("rmse", "baseline_rmse", "decision").first()
+    yield gated.asDict() | {"published": gated.decision == REGISTER}

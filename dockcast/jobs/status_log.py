@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from dockcast.functions import times
 from dockcast.operators.documents import with_document
-from dockcast.operators.status import station_entries
-from dockcast.scratch import cached
-from dockcast.sources.versioned import Load, VersionedTable
+from dockcast.operators.planning import repeat_rows
+from dockcast.operators.status import snapshot_summaries, station_entries
+from dockcast.scratch import materialize, scratch_scope
+from dockcast.session import small_table
+from dockcast.sources.tables import SCHEMAS
+from dockcast.sources.versioned import DEFAULT_GRACE_SECONDS, Load, VersionedTable
+
+_SCHEMA = SCHEMAS["status_snapshots"]
+# Two rising figures that retention commits along with its drop: the last month it let go, and all rows so far.
+_EXPIRED_UNTIL, _EXPIRED_ROWS = "expired-until", "expired-rows"
 
 
 class StatusLog:
@@ -17,16 +24,35 @@ class StatusLog:
 
     def __init__(self, spark: SparkSession, path: str):
         month = times.month_key("ts")
-        self.snapshots = VersionedTable(spark, f"{path}/snapshots", month, sort_by=["ts"])
-        self.rejected = VersionedTable(spark, f"{path}/rejected", month)
+        self.snapshots = VersionedTable(spark, f"{path}/snapshots", month, sort_by=["ts"]).create(_SCHEMA)
+        self.rejected = VersionedTable(spark, f"{path}/rejected", month).create(_SCHEMA)
 
     def append(self, fetched: DataFrame, load: Load | None = None) -> None:
-        """Log the rows that have a ``ts`` and a ``json_doc`` that is JSON, repeats included."""
+        """Log the rows that have a ``ts`` and a ``json_doc`` that is JSON, repeats included. Each is parsed once."""
         is_valid = F.col("is_json") & F.col("ts").isNotNull()
-        with cached(with_document(fetched, "json_doc").select("ts", "json_doc", is_valid.alias("ok"))) as checked:
+        with scratch_scope(fetched.sparkSession):
+            parsed = with_document(fetched, "json_doc")
+            checked = materialize(parsed.select("ts", "json_doc", is_valid.alias("ok")), "checked-snapshots")
             self.rejected.append(checked.where(~F.col("ok")).drop("ok"), load)
             self.snapshots.append(checked.where("ok").drop("ok"), load)
 
+    def append_missing(self, fetched: DataFrame) -> None:
+        """Log each row as many more times as ``fetched`` has it than the log, however late it comes.
+
+        Days are first compared by their fetch times alone, so documents are read only for the days that differ.
+        Months that retention has dropped do not come back.
+        """
+        expired_until = self.snapshots.version().loads.get(_EXPIRED_UNTIL, 0)
+        fetched = fetched.select("ts", "json_doc").where(F.year("ts") * 12 + F.month("ts") > expired_until)
+        logged = self.snapshots.read().unionByName(self.rejected.read())
+        signed = fetched.withColumn("copies", F.lit(1)).unionByName(logged.withColumn("copies", F.lit(-1)))
+
+        day, fingerprint = F.to_date("ts"), F.sum(F.xxhash64("ts").cast("decimal(20)") * F.col("copies"))
+        days = [row[0] for row in signed.groupBy(day).agg(fingerprint.alias("gap")).where("gap != 0").collect()]
+        if days:
+            recent = signed.where((F.col("ts") >= F.lit(min(days)).cast("timestamp")) & day.isin(days))
+            self.append(repeat_rows(recent.groupBy("ts", "json_doc").agg(F.sum("copies").alias("copies")), "copies"))
+
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The snapshots from ``start`` up to ``end``. Other months are not even listed."""
         first, last = (f"{times.as_utc(time):%Y-%m}" for time in (start, end))
@@ -48,18 +74,45 @@ class StatusLog:
             )
         )
 
+    def compact(self, grace_seconds: float = DEFAULT_GRACE_SECONDS) -> DataFrame:
+        """Merge each month's small files, and report what it holds and how many files it had and has on storage."""
+        before = self.snapshots.file_counts()
+        self.snapshots.compact()
+        self.snapshots.reclaim(grace_seconds)
+        files = [
+            {"log_month": month, "files_before": before[month], "files_after": count}
+            for month, count in self.snapshots.file_counts().items()
+        ]
+        months = snapshot_summaries(self.snapshots.read()).groupBy(times.month_key("ts").alias("log_month"))
+        contents = months.agg(
+            F.count("*").alias("snapshots"),
+            F.count_distinct(F.to_date("ts")).alias("log_days"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.sum(F.coalesce("entries", F.lit(0))).alias("entries"),
+        )
+        schema = "log_month STRING, files_before BIGINT, files_after BIGINT"
+        return contents.join(small_table(self.snapshots.spark, files, schema), "log_month")
+
     def apply_retention(self, months: int = 3) -> list[str]:
         """Keep the last ``months`` calendar months up to the newest snapshot, and return those dropped.
 
-        Months leave the log whole and at once; no retained file is read or rewritten.
+        Months leave the log whole and at once; no retained file is read or rewritten. Their storage is freed
+        as ``VersionedTable`` describes.
         """
         if months < 1:
             raise ValueError("At least one month must be retained.")
         numbers = {month: _month_number(month) for month in self.snapshots.partitions()}
         expired = [month for month, number in numbers.items() if number <= max(numbers.values()) - months]
-        self.snapshots.drop_partitions(expired)
+        if expired:
+            rows = Load(_EXPIRED_ROWS, self.expired_snapshots() + self.snapshots.read(expired).count())
+            self.snapshots.drop_partitions(expired, Load(_EXPIRED_UNTIL, max(numbers.values()) - months), rows)
         return expired
 
+    def expired_snapshots(self) -> int:
+        """How many snapshots retention has dropped in all."""
+        return self.snapshots.version().loads.get(_EXPIRED_ROWS, 0)
+
 
 def write_entries(snapshots: DataFrame, path: str) -> DataFrame:
     """Store the snapshots' station entries as a typed table by month, sorted for lookups by station."""

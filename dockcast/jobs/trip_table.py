@@ -38,7 +38,7 @@ class TripTable:
         """
         if self.trips.version().includes(load):
             return
-        checked = constraints.with_violations(batch, self._repeated_ids(batch))
+        checked = materialize(constraints.with_violations(batch, self._repeated_ids(batch)), "checked-rides")
         if strict and (example := constraints.refused(checked).first()):
             raise ConstraintError(f"Ride {example.ride_id} breaks {example.violations}; nothing was loaded.")
         self.quarantine.append(constraints.refused(checked), load)

@@ -10,7 +10,7 @@ from dockcast.functions.times import month_key
 from dockcast.jobs.status_log import StatusLog, write_entries
 from dockcast.operators import availability, status
 from dockcast.plans.inputs import station_hours, status_snapshots
-from dockcast.scratch import scratch_folder
+from dockcast.scratch import materialize, scratch_folder
 from dockcast.sources.tables import load_table
 
 LOOKUP_START = datetime(2025, 7, 1, tzinfo=UTC)
@@ -30,8 +30,9 @@ def status_log_retention(spark: SparkSession, data_dir: str, months: int = 3) ->
     def monthly_rows(name: str) -> DataFrame:
         return log.snapshots.read().groupBy(month_key("ts").alias("log_month")).agg(F.count("*").alias(name))
 
-    before = monthly_rows("rows_before")
+    before = materialize(monthly_rows("rows_before"), "monthly-rows")
     outcome = F.when(F.col("log_month").isin(log.apply_retention(months)), "dropped").otherwise("kept")
+    log.snapshots.reclaim(grace_seconds=0)
     both = before.join(monthly_rows("rows_after"), "log_month", "left").fillna(0)
     return both.select("log_month", outcome.alias("outcome"), "rows_before", "rows_after")
 

@@ -1,7 +1,10 @@
 """The command line, driven the way a scheduler would."""
 
 import json
+import os
+from datetime import UTC
 
+import pyarrow.parquet as pq
 import pytest
 
 from dockcast.cli import main
@@ -47,6 +50,18 @@ def test_from_archives_to_answered_requests(spark, small_dir, tmp_path, run):
     assert "not an ISO time" in run(f"{predict} tomorrow", status=1)
 
 
+def test_a_folder_of_archives_gives_the_same_daily_run_as_the_table(small_dir, tmp_path, run):
+    (tmp_path / "archives").mkdir()
+    for file in pq.read_table(f"{small_dir}/trip_archives.parquet").to_pylist():
+        path = tmp_path / "archives" / file["file_name"]
+        path.write_bytes(file["file_bytes"])
+        os.utime(path, (file["published_at"].replace(tzinfo=UTC).timestamp(),) * 2)
+    daily = f"daily-run --data {small_dir} --run-date 2025-08-15 --baseline 9999 --trees 2 --max-depth 2"
+    from_table = json.loads(run(f"{daily} --out {tmp_path}/table"))
+    from_folder = json.loads(run(f"{daily} --archives {tmp_path}/archives --out {tmp_path}/folder"))
+    assert from_folder == pytest.approx(from_table) and from_folder["published"]
+
+
 def test_from_deliveries_to_statistics(spark, small_dir, tmp_path, run):
     load = f"load-trips --feed {small_dir}/trip_feed.parquet --table {tmp_path} --name july"
     assert "nothing was loaded" in run(f"{load} --mode strict", status=1)
