@@ -50,12 +50,12 @@ class ModelStore:
 
 @dataclass(frozen=True)
 class Publication:
-    """A registered run that went into service at ``since``, in microseconds from the epoch."""
+    """A model that went into service at ``since``, in microseconds from the epoch."""
 
     version: int
     since: int
     run_id: str
-    rmse: float
+    rmse: float | None
     model_path: str | None
 
 
@@ -86,10 +86,15 @@ class Registry:
         """Put the latest registered run into service, unless it is already. Return what is in service."""
         registered = self.runs.read().where(F.col("decision") == run_history.REGISTER)
         run = F.struct(F.unix_micros("finished_at").alias("since"), "run_id", "rmse", "model_path")
-        latest, current = registered.agg(F.max(run)).first()[0], self.current()
-        if latest is None or (current and current.run_id == latest.run_id):
+        latest = registered.agg(F.max(run)).first()[0]
+        return self.release(**latest.asDict()) if latest else self.current()
+
+    def release(self, since: int, run_id: str, model_path: str | None, rmse: float | None = None) -> Publication:
+        """Put a model into service without asking the gate, unless it or a later one is. Return what is in service."""
+        current = self.current()
+        if current and (current.since, current.run_id) >= (since, run_id):
             return current
-        publication = Publication(version=current.version + 1 if current else 1, **latest.asDict())
+        publication = Publication(current.version + 1 if current else 1, since, run_id, rmse, model_path)
         self._published.write(publication.version, asdict(publication))
         return publication
 

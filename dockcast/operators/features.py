@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions import times
-from dockcast.operators.weather import WEATHER_MEASURES, with_weather
+from dockcast.operators.weather import WEATHER_MEASURES, during_days_of, with_weather
 
 STATION_HOUR = ("start_station_id", "hour_ts")
 
@@ -46,7 +46,9 @@ def build_features(
     ``weather`` adds the hour's three measures. ``by`` names columns whose groups get separate series.
     """
     rows = with_features(hourly_demand(trips, by), lag_mode, by)
-    return as_feature_table(rows if weather is None else with_weather(rows, weather), by)
+    if weather is not None:
+        rows = with_weather(rows, during_days_of(weather, trips, "started_at"))
+    return as_feature_table(rows, by)
 
 
 def hourly_demand(trips: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:

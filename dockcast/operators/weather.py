@@ -22,6 +22,13 @@ def hourly_weather(readings: DataFrame, summarize: Callable[[Column], Column] =
     return timed.groupBy(hour.alias("hour_ts")).agg(F.count("*").alias("readings"), *measures)
 
 
+def during_days_of(readings: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+    """The readings from the first to the last day of ``rows``. As literals, those bounds reach the source."""
+    first, last = rows.agg(F.min(F.to_date(time)), F.max(F.to_date(time)) + 1).first()
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (first, last))
+    return readings.where((F.col("observed_at") >= start) & (F.col("observed_at") < end))
+
+
 def with_weather(rows: DataFrame, readings: DataFrame) -> DataFrame:
     """Add the mean weather of each row's ``hour_ts``. No row is added or lost."""
     return rows.join(hourly_weather(readings).drop("readings"), "hour_ts", "left")

@@ -1,5 +1,7 @@
 """Queries over the log of forecast requests."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,16 @@ from dockcast.functions import times
 from dockcast.jobs.modelling import refit_and_publish, score_batch
 from dockcast.ml.forest import ForestSettings
 from dockcast.ml.registry import Registry
+from dockcast.ml.stock import StockModel
 from dockcast.operators import requests, runs
 from dockcast.operators.cleaning import clean_rides
 from dockcast.operators.features import FORECAST_INPUTS
 from dockcast.operators.planning import lookup
-from dockcast.plans.inputs import RUN_TIME, feature_rows, stored_feature_rows
-from dockcast.scratch import scratch_folder
+from dockcast.operators.status import bike_readings
+from dockcast.plans.inputs import RUN_TIME, TEST_FROM, feature_rows, status_snapshots, stored_feature_rows
+from dockcast.scratch import materialize, scratch_folder
 from dockcast.sources.tables import load_table
+from dockcast.sources.versioned import store
 
 
 def request_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +51,32 @@ def batch_score(spark: SparkSession, data_dir: str, settings: ForestSettings = F
     return score_batch(_requests(spark, data_dir), history, registry, f"{folder}/predictions")
 
 
+def bike_availability_forecast(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
+    """Answer each request with the bikes that earlier readings suggest, next to those that were then observed."""
+    folder = scratch_folder(spark, "bike-forecast")
+    readings = materialize(bike_readings(status_snapshots(spark, data_dir)), "readings")
+    StockModel.fit(readings.where(F.col("ts") < F.lit(test_from))).save(f"{folder}/model")
+
+    checked = materialize(requests.check_requests(_requests(spark, data_dir).drop("received_at")), "requests")
+    asked = checked.where(F.col("status") == "ok").select(*requests.ASKED_HOUR).distinct()
+    hours = readings.groupBy(F.col("station_id").alias("station"), times.start_of_hour("ts").alias("hour_ts"))
+    answers = (
+        StockModel.load(spark, f"{folder}/model")
+        .predict(asked)
+        .withColumn("station", F.col("station_id").cast("string"))
+        .join(hours.agg(F.avg("bikes").alias("observed_bikes")), ["station", "hour_ts"], "left")
+    )
+    answered = lookup(checked, answers, requests.ASKED_HOUR).select(
+        "request_id",
+        "station_id",
+        F.when(F.col("status") == "ok", "ok").otherwise("bad_request").alias("status"),
+        F.col("hour_ts").cast("timestamp_ntz"),
+        F.bround("prediction").cast("int").alias("bikes_available"),
+        "observed_bikes",
+    )
+    return store(answered, f"{folder}/predictions")
+
+
 def request_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which published model was in service for each request, and how old it was."""
     received = _requests(spark, data_dir).select("request_id", "received_at").distinct()

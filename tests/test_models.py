@@ -4,32 +4,36 @@ import json
 import math
 from collections import defaultdict
 from datetime import date, timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dockcast.errors import MissingColumnsError, NoArchiveError, NoModelError, NoTripsError, TooFewRowsError
-from dockcast.jobs.daily_run import run_daily
+from dockcast.jobs.daily_run import run_daily, run_history
 from dockcast.jobs.features import features_from_feed
 from dockcast.jobs.live_features import LiveFeatures
-from dockcast.jobs.modelling import score_batch, train_model
+from dockcast.jobs.modelling import refit_and_publish, score_batch, train_model
+from dockcast.jobs.status_log import StatusLog
 from dockcast.ml.baselines import day_ahead
 from dockcast.ml.experiments import backtest
 from dockcast.ml.forest import ForestSettings
 from dockcast.ml.registry import ModelStore, Registry
 from dockcast.ml.sampling import TEST, random_split, time_split
+from dockcast.ml.scoring import score_requests
 from dockcast.ml.training import train
 from dockcast.operators.features import FORECAST_INPUTS, MODEL_INPUTS, STATION_HOUR
-from dockcast.operators.weather import WEATHER_MEASURES
+from dockcast.operators.requests import check_requests
+from dockcast.operators.weather import WEATHER_MEASURES, hourly_weather
 from dockcast.plans import models, requests
 from dockcast.plans.files import ingest_trip_archives
 from dockcast.plans.inputs import feature_rows, station_hours
-from dockcast.plans.streams import score_stream, served_forecast_accuracy
+from dockcast.plans.streams import score_stream, served_forecast_accuracy, weather_score_stream
 from dockcast.sources.tables import load_table
 from dockcast.sources.versioned import Load, read_table
 from tests import plain_files
-from tests.building import Interrupted, at, files_under, frame
+from tests.building import Interrupted, at, files_under, frame, status_document, write_table, zipped
 from tests.comparing import assert_rows, rows_of, run_sql
 
 TINY = ForestSettings(trees=4)
@@ -159,7 +163,8 @@ def test_weather_is_compared_on_the_same_rows(spark, medium_dir, demand):
 
 
 def test_tuning_shares_folds_and_picks_the_lowest_mean(spark, odd_dir):
-    folds = models.forest_tuning(spark, odd_dir, depths=(6, 1), settings=TINY).toPandas()
+    folds = models.forest_tuning(spark, odd_dir).toPandas()
+    assert list(folds.max_depth[::5]) == [5, 10, 20]
     count = feature_rows(spark, odd_dir).count()
     for _, depth in folds.groupby("max_depth"):
         assert list(depth.fold) == [1, 2, 3, 4, 5] and list(depth.fold_rows) == list(folds.fold_rows[:5])
@@ -204,6 +209,48 @@ def test_batch_scores_answer_every_request_once(spark, medium_dir, demand):
     assert_beats_the_mean([(valid[row[0]], row[4]) for row in rows if row[0] in valid], demand)
 
 
+def test_a_refit_is_published_however_large_its_labels(spark, odd_dir, tmp_path):
+    history = feature_rows(spark, odd_dir).withColumn("trips", F.col("trips") * 1_000_000)
+    registry, asked = Registry(spark, f"{tmp_path}/registry"), load_table(spark, odd_dir, "predict_requests")
+    assert refit_and_publish(history, registry, f"{tmp_path}/model", RUN_TIME, TINY).version == 1
+    answers = score_batch(asked, history, registry, f"{tmp_path}/answers")
+    assert answers.agg(F.min("predicted_trips")).first()[0] >= 1_000_000
+
+
+def test_halves_are_rounded_to_even(spark, odd_dir):
+    asked = frame(spark, "predict_requests", [(hour, RUN_TIME, 417, f"2025-08-20T0{hour}:00") for hour in (2, 3)])
+    model = SimpleNamespace(inputs=["hour"], predict=lambda rows: rows.withColumn("prediction", F.col("hour") + 0.5))
+    answers = score_requests(check_requests(asked), feature_rows(spark, odd_dir), model)
+    assert rows_of(answers, "raw_prediction", "predicted_trips") == [(2.5, 2), (3.5, 4)]
+
+
+def test_one_scorer_serves_models_with_and_without_weather(spark, medium_dir, demand):
+    valid = {row[0]: row[1:3] for row in rows_of(requests.request_features(spark, medium_dir))}
+    weather = {row[0]: row[2:] for row in rows_of(hourly_weather(load_table(spark, medium_dir, "weather_data")))}
+    rows = rows_of(weather_score_stream(spark, medium_dir, settings=TINY))
+    assert {row[2] for row in rows} == {None, 1, 2}
+    for request_id, _, version, *measures, raw, rounded in rows:
+        given = weather.get(valid[request_id][1]) if version == 2 else None
+        assert measures == pytest.approx(given or [None] * 3) and rounded == (version and round(raw))
+    assert_beats_the_mean([(valid[row[0]], row[6]) for row in rows if row[2] == 2], demand)
+
+
+def test_expected_bikes_come_from_earlier_readings_of_like_hours(spark, tmp_path, empty_dir):
+    mondays = [at("2025-08-18") - timedelta(weeks=weeks) for weeks in range(1, 46)]
+    readings = [(day + timedelta(hours=hour), bikes) for day in mondays for hour, bikes in ((8, 0), (18, 20))]
+    readings += [(at("2025-08-18 08:10"), 90), (at("2025-08-18 08:40"), 91)]
+    snapshots = [(time, status_document(("7", bikes))) for time, bikes in readings]
+    asked = [(7, "2025-08-18T08:30"), (7, "2025-08-19T18:00"), (9, "2025-08-18T08:00"), (7, "soon")]
+    write_table(tmp_path / "status_snapshots.parquet", "status_snapshots", [*snapshots, (RUN_TIME, "{")])
+    write_table(
+        tmp_path / "predict_requests.parquet", "predict_requests", [(n, RUN_TIME, *x) for n, x in enumerate(asked)]
+    )
+    answers = requests.bike_availability_forecast(spark, str(tmp_path)).drop("station_id", "hour_ts")
+    assert_rows(answers, [(0, "ok", 0, 90.5), (1, "ok", 19, None), (2, "ok", 10, None), (3, "bad_request", None, None)])
+    with pytest.raises(TooFewRowsError):
+        requests.bike_availability_forecast(spark, empty_dir)
+
+
 def test_streamed_scores_come_from_the_version_in_service_and_are_judged(spark, medium_dir, demand):
     valid = {row[0]: row[1:3] for row in rows_of(requests.request_features(spark, medium_dir))}
     expected = set()
@@ -238,6 +285,7 @@ def daily(spark, medium_dir, tmp_path):
 
 def test_a_daily_run_stopped_at_every_stage_ends_as_if_it_ran_once(spark, medium_dir, tmp_path, daily, interrupt):
     registry = Registry(spark, f"{tmp_path}/registry")
+    StatusLog(spark, f"{tmp_path}/status_log")
     for stage in ("status_log/snapshots", "features/_versions", "/models/", "registry/runs", "registry/published"):
         interrupt(stage)
         with pytest.raises(Interrupted):
@@ -266,9 +314,41 @@ def test_later_runs_that_fail_or_do_not_improve_leave_the_model_in_service(spark
     assert (second.decision, second.published) == ("skip_register", False)
     assert first.snapshots < second.snapshots == run_sql(medium_dir, VALID_SNAPSHOTS).num_rows
 
-    with pytest.raises(NoArchiveError):
-        daily(at("2026-03-01 02:00"))
+    written = files_under(tmp_path)
+    assert daily(at("2025-08-15 02:00")) == first and first.published and files_under(tmp_path) == written
+
+    for _ in range(2):
+        with pytest.raises(NoArchiveError):
+            daily(at("2026-03-01 02:00"))
     hollow = frame(spark, "trip_archives", [("202602-a-tripdata.zip", "a", RUN_TIME, b"")])
     with pytest.raises(NoTripsError):
         daily(at("2026-03-02 02:00"), files=hollow)
     assert Registry(spark, f"{tmp_path}/registry").current().run_id == "daily-20250815T0200"
+    history = [row[1:] for row in rows_of(run_history(spark, str(tmp_path)), "run_date", "decision", "is_current")]
+    assert history == [("register", True), ("skip_register", False), ("failed", False), ("failed", False)]
+
+
+def test_late_snapshots_and_late_repeats_are_logged_by_the_next_run(spark, tmp_path):
+    def run(day, snapshots):
+        with pytest.raises(NoArchiveError):
+            fetched = frame(spark, "status_snapshots", [(at(time), text) for time, text in snapshots])
+            run_daily(frame(spark, "trip_archives", []), fetched, at(day), 9999, str(tmp_path))
+
+    first = [("2025-03-01", "{}"), ("2025-07-01", "{}"), ("2025-07-01", "{")]
+    second = [*first, ("2025-07-01", "{}"), ("2025-06-30", "[]"), ("2025-07-02 12:00", "{}"), ("2025-07-04", "{}")]
+    run("2025-07-02", first)
+    log = StatusLog(spark, f"{tmp_path}/status_log")
+    assert log.apply_retention() == ["2025-03"]
+    run("2025-07-03", second)
+    assert rows_of(run_history(spark, str(tmp_path)), "snapshots", "new_snapshots") == [(2, 2), (4, 3)]
+    assert rows_of(log.rejected.read(), "json_doc") == [("{",)]
+
+
+def test_the_daily_run_with_its_default_forest(spark, tmp_path):
+    starts = [f"8/{day}/2025 8" for day in range(1, 29)] * 2
+    text = "starttime,stoptime,start station id\n" + "".join(f"{start}:00,{start}:10,417\n" for start in starts)
+    archive = "202508-a-tripdata.zip", "a", at("2025-09-03"), zipped({"trips.csv": text})
+    write_table(tmp_path / "trip_archives.parquet", "trip_archives", [archive])
+    write_table(tmp_path / "status_snapshots.parquet", "status_snapshots", [(RUN_TIME, "{}"), (at("2025-09-16"), "{}")])
+    expected = RUN_TIME.date(), 1, 56, 28, 1, 1, 0.0, 9999.0, "register", True
+    assert_rows(models.daily_retrain_run(spark, str(tmp_path)), [expected])
