@@ -3,13 +3,12 @@
 import itertools
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.operators.planning import lookup
 from dockcast.operators.ridership import route_counts
 from dockcast.scratch import materialize
-from dockcast.session import temporarily
 
 _STEPS_PER_CYCLE = 8
 # Extrapolation can stall on an unlucky graph. Plain steps always converge, so they take over after a while.
@@ -36,10 +35,12 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     # Edges are shuffled once and stay in place. A checkpoint keeps its partitioning only in a fixed plan.
     splits = max(edges.rdd.getNumPartitions(), 1)
-    fixed_plans = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(splits)}
-    with temporarily(trips.sparkSession, fixed_plans):
-        ranks = _settle(edges.repartition("station_id").checkpoint(), damping, tolerance)
-    return stations.join(ranks, "station_id")
+    fixed_plans = trips.sparkSession.newSession()
+    fixed_plans.conf.set("spark.sql.adaptive.enabled", "false")
+    fixed_plans.conf.set("spark.sql.shuffle.partitions", splits)
+    placed = _in_session(fixed_plans, edges).repartition("station_id").checkpoint()
+    ranks = materialize(_settle(placed, damping, tolerance), "ranks")
+    return stations.join(_in_session(trips.sparkSession, ranks), "station_id")
 
 
 def exchange_zones(trips: DataFrame, min_share: float = 0.1) -> DataFrame:
@@ -92,6 +93,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges
 
 
+def _in_session(spark: SparkSession, materialized: DataFrame) -> DataFrame:
+    return spark.read.schema(materialized.schema).parquet(*materialized.inputFiles())
+
+
 def _stations(routes: DataFrame) -> DataFrame:
     leaving = routes.select(F.col("start_station_id").alias("station_id"), "rides", F.lit(0).alias("arriving"))
     both = leaving.union(routes.select("end_station_id", F.lit(0), "rides"))
