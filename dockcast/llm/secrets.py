@@ -15,7 +15,7 @@ from dockcast.llm.frames import with_fields
 
 @dataclass(frozen=True)
 class Pattern:
-    """A known form of secret. The secret is ``group`` of a match, ends with it, and has ``min_length`` or more."""
+    """A known form of secret. Its value is ``group`` of a match, ends with it, and has ``min_length`` or more."""
 
     kind: str
     regex: str
@@ -81,17 +81,18 @@ def secret_spans(
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
 ) -> Column:
-    """The secrets in ``text`` as ``start`` and exclusive ``end`` in code points, and ``kind``.
+    """The secrets in ``text`` as ``start`` and exclusive ``end`` in code points, ``kind`` and ``value_start``.
 
-    Each pattern gives its leftmost non-overlapping matches. Each character class gives its maximal runs that
-    look random and contain no match of the ``allow_list``, which never suppresses a pattern. Spans of different
-    kinds may overlap. They are ordered by start, and then by kind in the order given.
+    Each pattern gives its leftmost non-overlapping matches, which may open with a name before the value. Each
+    character class gives its maximal runs that look random and contain no match of the ``allow_list``, which
+    never suppresses a pattern. Spans of different kinds may overlap. They are ordered by start, and then by kind
+    in the order given.
     """
     text = F.coalesce(text, F.lit(""))
 
     def by_pattern(pattern: Pattern) -> Column:
         found = _matches(text, pattern.regex, pattern.group)
-        return F.filter(found, lambda match: match["end"] - match["start"] >= pattern.min_length)
+        return F.filter(found, lambda match: F.length(match["value"]) >= pattern.min_length)
 
     def by_entropy(members: CharacterClass) -> Column:
         def is_secret(run: Column) -> Column:
@@ -100,14 +101,19 @@ def secret_spans(
 
         return F.filter(_matches(text, rf"[\Q{members.alphabet}\E]{{{members.window},}}", 0), is_secret)
 
-    def tagged(number: int, found: Column) -> Column:
-        rule = F.lit(number).alias("rule")
-        return F.transform(found, lambda hit: F.struct(hit["start"].alias("start"), rule, hit["end"].alias("end")))
+    def sortable(number: int, kind: str, matches: Column) -> Column:
+        def entry(match: Column) -> Column:
+            secret = match.withField("kind", F.lit(kind)).withField(
+                "value_start", match["end"] - F.length(match["value"])
+            )
+            return F.struct(
+                match["start"].alias("at"), F.lit(number).alias("rule"), secret.dropFields("value").alias("secret")
+            )
 
-    found = [*map(by_pattern, patterns), *map(by_entropy, classes)]
-    kinds = F.lit([rule.kind for rule in (*patterns, *classes)])
-    in_order = F.sort_array(F.concat(*(tagged(number, spans) for number, spans in enumerate(found))))
-    return F.transform(in_order, lambda hit: span(hit["start"], hit["end"]).withField("kind", kinds[hit["rule"]]))
+        return F.transform(matches, entry)
+
+    found = [(rule.kind, by_pattern(rule)) for rule in patterns] + [(rule.kind, by_entropy(rule)) for rule in classes]
+    return F.sort_array(F.concat(*(sortable(number, *matches) for number, matches in enumerate(found))))["secret"]
 
 
 def peak_entropy(run: Column, members: CharacterClass) -> Column:
@@ -143,8 +149,8 @@ def peak_entropy(run: Column, members: CharacterClass) -> Column:
     return F.round(math.log2(window) - let(symbols, lowest_total) / (window * unit), 9)
 
 
-def redacted(text: Column, spans: Column, marker: str = "[REDACTED]") -> Column:
-    """``text`` with ``marker`` in place of each stretch that ``spans``, sorted by start, cover. Null stays null."""
+def redacted(text: Column, secrets: Column, marker: str = "[REDACTED]") -> Column:
+    """``text`` with ``marker`` in place of each stretch that the values of its ``secrets`` cover. Null stays null."""
 
     def replace(found: Column) -> Column:
         # In UTF-32 a code point is found without scanning. The byte-order mark shields one in the text itself.
@@ -153,20 +159,21 @@ def redacted(text: Column, spans: Column, marker: str = "[REDACTED]") -> Column:
         kept = F.transform(wide, lambda piece: F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), piece), "UTF-32"))
         return F.when(F.size(found) > 0, F.array_join(kept, marker)).otherwise(text)
 
-    return let(spans, replace)
+    return let(F.sort_array(F.transform(secrets, lambda secret: span(secret["value_start"], secret["end"]))), replace)
 
 
 def _matches(text: Column, regex: str, group: int) -> Column:
-    """The ``start``, ``end`` and ``value`` of the given group of each match.
+    """The ``start`` and ``end`` of each match, and the ``value`` of its given group.
 
     Spark reports no match positions, so they are the running total of the matches and the text between them.
     """
 
+    def described(match: Column, end: Column) -> Column:
+        return span(end - F.length(match), end).withField("value", F.regexp_extract(match, regex, group))
+
     def located(matches: Column) -> Column:
         between = F.slice(F.split(text, regex), 1, F.size(matches))
         ends = running(F.zip_with(between, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
-        values = F.transform(matches, lambda match: F.regexp_extract(match, regex, group))
-        found = F.zip_with(values, ends, lambda value, end: span(end - F.length(value), end).withField("value", value))
-        return F.when(F.size(matches) > 0, found).otherwise(F.array())
+        return F.when(F.size(matches) > 0, F.zip_with(matches, ends, described)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(regex), 0), located)

@@ -84,7 +84,7 @@ def test_packing_wastes_almost_nothing(spark, small_dir):
 
 def test_secrets_are_listed_and_digested(spark, medium_dir):
     for row in with_documents(queries.leaked_secrets(spark, medium_dir), medium_dir).itertuples():
-        spans = [f"{kind}:{start}:{end}" for start, end, kind in plain_spans(row.text)]
+        spans = [f"{kind}:{start}:{end}" for start, end, kind, _ in plain_spans(row.text)]
         base = ",".join(span for span in spans if not span.startswith("entropy"))
         assert (row.spans, row.base_sha256) == (",".join(spans), hashlib.sha256(base.encode()).hexdigest())
         assert [row.n_assign, row.n_access, row.n_hex] == [base.count(kind) for kind in ("assign", "access", "hex")]

@@ -25,7 +25,7 @@ def plain_entropy(run, window):
 
 def plain_spans(text):
     spans = [
-        (*match.span(group), kind)
+        (*match.span(), kind, match.start(group))
         for kind, regex, group, least in [
             ("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
         ]
@@ -37,7 +37,7 @@ def plain_spans(text):
             if plain_entropy(run[0], members.window) >= members.min_bits and not any(
                 re.search(x, run[0]) for x in ALLOW_LIST
             ):
-                spans.append((*run.span(), members.kind))
+                spans.append((*run.span(), members.kind, run.start()))
     return sorted(spans, key=lambda span: span[0])
 
 
@@ -56,20 +56,20 @@ def test_jumbled_fragments_match_a_plain_scan(spark):
     assert len({secret.kind for row in rows for secret in row.secrets}) == 5
     for row in rows:
         assert list(map(tuple, row.secrets)) == plain_spans(row.text)
-        covered = {at for start, end, _ in row.secrets for at in range(start, end)}
+        covered = {at for _, end, _, start in row.secrets for at in range(start, end)}
         masked = "".join("\1" if at in covered else character for at, character in enumerate(row.text or ""))
         assert row.safe == (row.text and re.sub("\1+", "[REDACTED]", masked))
 
 
 def test_boundaries_and_the_allow_list(spark):
     cases = {
-        "😀 token=qwert TOKEN = 'qwerty'": [(23, 29, "assign")],
+        "😀 token=qwert TOKEN = 'qwerty'": [(14, 29, "assign", 23)],
         "token=token: qwertyuiop": [],
         "AKIA" + "Z" * 15: [],
-        "AKIA" + "Z" * 9 + "EXAMPLE": [(0, 20, "access")],
-        f"{'a' * 23} {'b' * 24}": [(24, 48, "hex")],
-        f"key {RANDOM_KEY}.": [(4, 36, "entropy_base64")],
-        "x" * 99 + RANDOM_KEY + "x" * 99: [(0, 230, "entropy_base64")],
+        "AKIA" + "Z" * 9 + "EXAMPLE": [(0, 20, "access", 0)],
+        f"{'a' * 23} {'b' * 24}": [(24, 48, "hex", 24)],
+        f"key {RANDOM_KEY}.": [(4, 36, "entropy_base64", 4)],
+        "x" * 99 + RANDOM_KEY + "x" * 99: [(0, 230, "entropy_base64", 0)],
         f"sha256-{RANDOM_KEY} 3f2c9a1e-7b64-4d05-8e1a-c95d20f7b3a6 84629105738261940573": [],
         "src/main/QuickBrownFoxJumpsOverLazyDog": [],
     }
