@@ -89,6 +89,10 @@ def training_sample(examples: DataFrame, max_rows: int, max_bytes: int, seed: in
     lot = F.xxhash64(F.lit(seed), *examples.columns)
     size = F.octet_length("text")
     eligible = examples.where(size <= max_bytes)
-    drawn = eligible.select(lot.alias("lot"), size.alias("size")).distinct().orderBy("lot").limit(max_rows).collect()
+    # The smallest lots win. Only a pool of about twice as many as are needed is shuffled and ranked.
+    population = eligible.agg(F.approx_count_distinct(lot)).first()[0]
+    share = (2 * max_rows + 100) / max(population, 1)
+    pool = stored(eligible.where(lot / 2.0**64 + 0.5 <= share).distinct(), "sample")
+    drawn = pool.select(lot.alias("lot"), size.alias("size")).orderBy("lot").limit(max_rows).collect()
     fitting = [row.lot for row, total in zip(drawn, accumulate(row.size for row in drawn)) if total <= max_bytes]
-    return eligible.where(lot <= fitting[-1] if fitting else F.lit(False)).distinct()
+    return pool.where(lot <= fitting[-1] if fitting else F.lit(False))
