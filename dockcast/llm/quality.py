@@ -26,6 +26,7 @@ _VIEWS = 3
 _SMOOTHING_TOKENS = 100
 # A correlation within this many standard errors of zero is put down to chance.
 _CHANCE = 3.0
+_BREVITY_SPREAD = 3.0
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class GradingSettings:
     """How a grader is fitted. It learns from at most ``max_rows`` rated texts of ``max_bytes`` in all."""
 
     hash_bits: int = 19
-    penalty: float = 1.0
+    penalty: float = 0.1
     steps: int = 200
     max_rows: int = 10_000
     max_bytes: int = 32 << 20
@@ -134,7 +135,8 @@ def hashed_features(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.nda
     """Text number, bucket and value of each feature.
 
     A text's tokens are its words, its marks, and for each word trigram the order of magnitude of its count in
-    the text. A bucket's value grows with the fourth root of its share of the words and marks.
+    the text. A bucket's value is the square root of its share of the words and marks. The last bucket holds the
+    share that smoothing took, which lets a short text be judged leniently for the evidence that it lacks.
     """
     features, mask = [], (1 << hash_bits) - 1
     for part in arrays.text_portions(texts):
@@ -149,8 +151,10 @@ def hashed_features(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.nda
         cells = [text << 32 | view << hash_bits | hashes & mask for view, (text, hashes) in enumerate(views)]
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         text = (cells >> 32).astype(np.int32)
-        shares = (counts / (word_counts + mark_counts + _SMOOTHING_TOKENS)[text]).astype(np.float32)
-        features.append((part.start + text, cells.astype(np.int32), np.sqrt(np.sqrt(shares))))
+        totals = (word_counts + mark_counts + _SMOOTHING_TOKENS).astype(np.float32)
+        features.append((part.start + text, cells.astype(np.int32), np.sqrt(counts.astype(np.float32) / totals[text])))
+        each = np.arange(part.start, part.stop, dtype=np.int32)
+        features.append((each, np.full_like(each, (_VIEWS << hash_bits) - 1), _SMOOTHING_TOKENS / totals))
     return tuple(map(np.concatenate, zip(*features)))
 
 
@@ -191,6 +195,8 @@ def _prior_spread(
         deviation = np.sqrt(np.maximum(square - mean**2, 0) + np.mean(value**2) / count)
         evidence = np.maximum(np.abs(joint) / deviation - _CHANCE / np.sqrt(count), 0)
         spread = np.maximum(spread, evidence / deviation)
+    # Brevity says nothing by itself, only in the presence of the other weights.
+    spread[-1] = _BREVITY_SPREAD
     return spread
 
 
