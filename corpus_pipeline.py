@@ -12,7 +12,7 @@ from dockcast.llm import packing, queries
 from dockcast.llm.decontamination import drop_contaminated
 from dockcast.llm.frames import unpacked, whole_row, with_fields
 from dockcast.llm.near_duplicates import drop_near_duplicates
-from dockcast.llm.secrets import redacted, secret_spans
+from dockcast.llm.secret_scan import redacted, secret_spans
 from dockcast.llm.tables import load_table
 from dockcast.operators.planning import use_all_cores
 from dockcast.scratch import scratch_folder, scratch_scope

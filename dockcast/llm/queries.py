@@ -11,7 +11,7 @@ from dockcast.llm.licenses import find_licenses
 from dockcast.llm.near_duplicates import near_duplicate_classes
 from dockcast.llm.quality import QualityModel
 from dockcast.llm.repeats import remove_repeats
-from dockcast.llm.secrets import PATTERNS, find_secrets
+from dockcast.llm.secret_scan import PATTERNS, find_secrets
 from dockcast.llm.sharding import shuffle_into_shards
 from dockcast.llm.tables import load_table
 from dockcast.operators.planning import use_all_cores

@@ -15,10 +15,10 @@ from dockcast.llm.__main__ import main
 from dockcast.llm.frames import stored
 from dockcast.llm.tables import load_table
 from tests.building import write_table
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.llm.test_packing import gapless_fills, plain_ids
-from tests.llm.test_secrets import plain_spans
+from tests.llm.test_secret_scan import plain_spans
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -46,6 +46,11 @@ def test_a_query_matches_its_sql(spark, small_dir, name):
     assert_matches_sql(getattr(queries, name)(spark, small_dir), small_dir, getattr(queries_sql, name.upper()))
 
 
+@pytest.mark.parametrize("query", [queries.declared_licenses, queries.shuffled_shards, queries.leaked_secrets])
+def test_scans_and_sharding_run_no_python(spark, small_dir, query):
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD", physical_plan(query(spark, small_dir)))
+
+
 def test_the_grader_keeps_clean_documents_of_another_corpus(spark, small_dir, medium_dir):
     graded = queries.quality_model(spark, medium_dir).grade(load_table(spark, small_dir, "documents"), queries.CLEAN)
     rows = graded.toPandas().merge(table(small_dir, "labels"))

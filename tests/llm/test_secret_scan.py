@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dockcast.llm.secrets import ALLOW_LIST, CHARACTER_CLASSES, find_secrets, peak_entropy, redacted
+from dockcast.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, find_secrets, peak_entropy, redacted
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
