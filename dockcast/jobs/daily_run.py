@@ -113,9 +113,10 @@ def _log_status(status_log: StatusLog, snapshots: DataFrame, run_time: datetime,
     """Log what is due. New is whatever no recorded run has counted, which includes the work of a stopped attempt."""
     due = F.col("ts") <= F.lit(run_time)
     status_log.append_missing(snapshots.where(due))
-    logged, logged_until_now = status_log.snapshots.read().agg(F.count("*"), F.count_if(due)).first()
+    # File footers answer both counts, unless the log already holds later snapshots.
+    logged, later = status_log.snapshots.read().count(), status_log.snapshots.read().where(~due).count()
     counted = earlier_runs.agg(F.sum("new_snapshots")).first()[0] or 0
-    return {"snapshots": logged_until_now, "new_snapshots": logged + status_log.expired_snapshots() - counted}
+    return {"snapshots": logged - later, "new_snapshots": logged + status_log.expired_snapshots() - counted}
 
 
 def _stages(

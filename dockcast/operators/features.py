@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions import times
 from dockcast.operators.weather import WEATHER_MEASURES, during_days_of, with_weather
+from dockcast.scratch import materialize
 
 STATION_HOUR = ("start_station_id", "hour_ts")
 
@@ -47,7 +48,8 @@ def build_features(
     """
     rows = with_features(hourly_demand(trips, by), lag_mode, by)
     if weather is not None:
-        rows = with_weather(rows, during_days_of(weather, trips, "started_at"))
+        rows = materialize(rows, "feature-rows")
+        rows = with_weather(rows, during_days_of(weather, rows, "hour_ts"))
     return as_feature_table(rows, by)
 
 
