@@ -54,13 +54,13 @@ def remove_repeats(docs: DataFrame, window: int = 100, max_bucket_blocks: int =
 
     A null text counts as empty. Null ids come last, and rows with the same id come in input order, so a
     repeated row is a copy like any other. Texts may be of any length, and an empty table stays empty.
-    A bucket of more than ``max_bucket_blocks`` different blocks is split by whole windows; results stay exact.
+    A bucket of more than ``max_bucket_blocks`` blocks is split by whole windows; results stay exact.
     """
     if window < _ANCHOR_BYTES:
         raise ValueError(f"The window must be at least {_ANCHOR_BYTES} bytes.")
     corpus = numbered(docs.select(whole_row(docs)), "corpus")
     suspects = stored(_suspect_windows(corpus, window), "suspects")
-    blocks = stored(_earliest_blocks(corpus.join(suspects, "row_id"), window), "blocks")
+    blocks = stored(_cut_blocks(corpus.join(suspects, "row_id"), window), "blocks")
     firsts = (
         _split_large_buckets(blocks, window, max_bucket_blocks)
         .repartition("anchor")
@@ -70,7 +70,8 @@ def remove_repeats(docs: DataFrame, window: int = 100, max_bucket_blocks: int =
         .agg(F.collect_list(F.struct("start", "end")).alias("firsts"))
     )
     repeated = suspects.join(firsts, "row_id", "left").select("row_id", _repeated_spans(window).alias("repeated"))
-    return unpacked(with_fields(corpus.join(repeated, "row_id", "left"), _without_spans()), "removed", "kept")
+    marked = corpus.join(stored(repeated, "repeated"), "row_id", "left")
+    return unpacked(with_fields(marked, _without_spans()), "removed", "kept")
 
 
 def _data() -> Column:
@@ -88,7 +89,7 @@ def _suspect_windows(corpus: DataFrame, window: int) -> DataFrame:
         runs.withColumn("suspect", F.col("repeats_in_batch") | repeats_elsewhere)
         .where("suspect")
         .groupBy("row_id")
-        .agg(F.collect_list(F.struct("start", "end", "anchor")).alias("suspects"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "anchor"))).alias("suspects"))
     )
 
 
@@ -153,8 +154,8 @@ def _anchor_changes(data: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, (changes, values, echoes)))
 
 
-def _earliest_blocks(suspected: DataFrame, window: int) -> DataFrame:
-    """Each distinct block of suspect text, with its anchor and the first place where it occurs."""
+def _cut_blocks(suspected: DataFrame, window: int) -> DataFrame:
+    """Each block of suspect text, with its anchor and the place where it occurs."""
 
     def cut(data: Column) -> Column:
         def block(run: Column) -> Column:
@@ -163,10 +164,13 @@ def _earliest_blocks(suspected: DataFrame, window: int) -> DataFrame:
         return F.transform("suspects", block)
 
     order = F.coalesce(F.col("row")["doc_id"].cast("bigint"), F.lit(_LAST_ID)).alias("doc_order")
-    return _earliest(suspected.select(order, "row_id", F.inline(let(_data(), cut))))
+    # The text is left behind first, or it would be copied along with each of its blocks.
+    listed = suspected.select(order, "row_id", let(_data(), cut).alias("blocks"))
+    return listed.select("doc_order", "row_id", F.inline("blocks")).drop("end")
 
 
 def _earliest(blocks: DataFrame) -> DataFrame:
+    """Identical blocks as one, at the first of their places. They are combined before the shuffle."""
     place = F.min(F.struct("doc_order", "row_id", "start")).alias("place")
     return blocks.groupBy("anchor", "block").agg(place).select("anchor", "block", "place.*")
 
@@ -176,7 +180,7 @@ def _split_large_buckets(blocks: DataFrame, window: int, max_blocks: int) -> Dat
     crowded = stored(blocks.groupBy("anchor").count().where(F.col("count") > max_blocks).select("anchor"), "crowded")
     single = F.col("block").substr(F.col("shift") + 1, F.lit(window))
     windows = (
-        blocks.join(crowded, "anchor", "semi")
+        _earliest(blocks.join(crowded, "anchor", "semi"))
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("block") - window)))
         .withColumns({"anchor": F.xxhash64(single), "block": single, "start": F.col("start") + F.col("shift")})
     )
@@ -186,8 +190,9 @@ def _split_large_buckets(blocks: DataFrame, window: int, max_blocks: int) -> Dat
 def _first_occurrences(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of whole buckets, and return the ranges of windows that are the earliest of their kind."""
     for blocks in whole_groups(batches, "anchor"):
-        # With the blocks in corpus order, the earliest of equal windows is the leftmost.
+        # With the blocks in corpus order, the earliest of equal blocks or windows is the leftmost.
         blocks = blocks.sort_by([(name, "ascending") for name in ("doc_order", "row_id", "start")])
+        blocks = blocks.take(np.unique(blocks["block"].dictionary_encode().indices, return_index=True)[1])
         data, bounds = text_bytes(blocks["block"])
         windows = sliding_window_view(data, window)
         earliest = np.zeros(len(data) + 1, bool)
