@@ -17,11 +17,15 @@ classes AS (
 
 REPEATED_PASSAGES = """
 WITH texts AS (SELECT doc_id, hex(coalesce(text, '')) AS digits, length(digits) // 2 AS n_bytes FROM documents),
-places AS (
-    SELECT doc_id, unnest(range(n_bytes)) AS place,
-           unnest([substr(digits, 2 * n + 1, 200) FOR n IN range(n_bytes)]) AS following
+chunks AS (
+    SELECT doc_id, unnest(range(0, n_bytes, 100)) AS first, unnest(regexp_extract_all(digits, '.{1,200}')) AS chunk
     FROM texts
 ),
+stretches AS (SELECT *, chunk || lead(chunk, 1, '') OVER (PARTITION BY doc_id ORDER BY first) AS stretch FROM chunks),
+places AS (
+    SELECT doc_id, first + step AS place, substr(stretch, 2 * step + 1, 200) AS following
+    FROM (SELECT *, unnest(range(length(chunk) // 2)) AS step FROM stretches)
+),
 judged AS (
     SELECT doc_id, place, following[:2] AS byte,
            length(following) = 200 AND row_number() OVER (PARTITION BY following ORDER BY doc_id, place) > 1 AS repeats
@@ -40,12 +44,14 @@ items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 13) AS size FROM
 windows AS (
     SELECT item_id, unnest([words[n + 1 : n + size] FOR n IN range(len(words) - size + 1)]) AS phrase FROM items
 ),
-phrases AS (
-    SELECT doc_id, size, unnest(range(n_words)) AS place,
-           unnest([words[n + 1 : n + size] FOR n IN range(n_words)]) AS phrase
-    FROM texts, (SELECT DISTINCT size FROM items)
+places AS (SELECT doc_id, unnest(range(n_words)) AS place, unnest(words) AS word FROM texts),
+ahead AS (
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+    FROM places
 ),
-hits AS (SELECT doc_id, item_id, unnest(range(place, place + size)) AS place FROM phrases JOIN windows USING (phrase))
+phrases AS (SELECT doc_id, place, words[:size] AS phrase FROM ahead, (SELECT DISTINCT size FROM items)),
+hits AS (SELECT doc_id, item_id, unnest(range(len(phrase))) + place AS place FROM phrases JOIN windows USING (phrase))
 SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item_id::TEXT, ',' ORDER BY item_id::TEXT), '')) AS items_sha256,
        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
@@ -54,12 +60,13 @@ FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
 
 SIMILAR_DOCUMENTS = f"""
 WITH RECURSIVE items AS (SELECT doc_id AS id, text, {_WORDS} AS words FROM documents),
+places AS (SELECT id, len(words) AS n_words, unnest(range(len(words))) AS place, unnest(words) AS word FROM items),
 listed AS (
-    SELECT id, [array_to_string(words[n + 1 : n + 5], ' ') FOR n IN range(greatest(len(words) - 4, 1))] AS in_order,
-           if(len(words) > 0, list_distinct(in_order), [text]) AS own
-    FROM items WHERE text <> ''
+    SELECT id, string_agg(word, ' ') OVER (PARTITION BY id ORDER BY place ROWS 4 PRECEDING) AS shingle
+    FROM places QUALIFY place >= least(4, n_words - 1)
+    UNION SELECT id, text FROM items WHERE len(words) = 0 AND text <> ''
 ),
-shingles AS (SELECT id, len(own) AS size, unnest(own) AS shingle FROM listed),
+shingles AS (SELECT *, count(*) OVER (PARTITION BY id) AS size FROM listed),
 links AS (
     SELECT a.id, b.id AS other FROM shingles a JOIN shingles b USING (shingle) WHERE a.id <> b.id
     GROUP BY a.id, b.id, a.size, b.size HAVING 9 * count(*) >= 4 * (a.size + b.size)
