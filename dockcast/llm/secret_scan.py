@@ -103,12 +103,9 @@ def secret_spans(
 
     def sortable(number: int, kind: str, matches: Column) -> Column:
         def entry(match: Column) -> Column:
-            secret = match.withField("kind", F.lit(kind)).withField(
-                "value_start", match["end"] - F.length(match["value"])
-            )
-            return F.struct(
-                match["start"].alias("at"), F.lit(number).alias("rule"), secret.dropFields("value").alias("secret")
-            )
+            value_start = match["end"] - F.length(match["value"])
+            secret = match.withField("kind", F.lit(kind)).withField("value_start", value_start).dropFields("value")
+            return F.struct(match["start"].alias("at"), F.lit(number).alias("rule"), secret.alias("secret"))
 
         return F.transform(matches, entry)
 

@@ -53,9 +53,8 @@ def network(spark):
 
 
 def test_the_ordinal_gradients_are_those_of_the_likelihood():
-    scores, thresholds, level = np.array(
-        [-1.0, 0.3, 0.9, 2.0, 0.1]
-    ), np.array([-0.5, 0.4, 1.5]), np.array([0, 1, 2, 3, 2])
+    scores, level = np.array([-1.0, 0.3, 0.9, 2.0, 0.1]), np.array([0, 1, 2, 3, 2])
+    thresholds = np.array([-0.5, 0.4, 1.5])
 
     def loss():
         below = 1 / (1 + np.exp(scores[:, None] - np.array([-np.inf, *thresholds, np.inf])))
@@ -117,10 +116,10 @@ def test_identifying_odd_rows(spark, network):
     found = network.identify(docs).collect()
     assert network.languages == list(SYLLABLES) and len(found) == 2 * len(ODD_TEXTS)
     for row in found:
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert (
-            row.lang_pred in SYLLABLES and 0 < row.score <= 1
-        ) if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in SYLLABLES and 0 < row.score <= 1
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
     assert network.identify(documents(spark, [])).collect() == []
     untrained = LanguageModel.fit(docs.withColumn("lang", F.lit(None).cast("string")))
     assert untrained.identify(docs).select("lang_pred", "score").distinct().collect() == [("und", 0)]

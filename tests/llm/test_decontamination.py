@@ -34,9 +34,8 @@ def test_search_finds_what_a_scan_finds(spark, tmp_path, window, slop):
     draw = random.Random(0)
     texts = [" ".join(draw.choices("aaabbcdé", k=draw.randint(0, 60))) for _ in range(60)]
     rows = [*enumerate(texts + ODD_TEXTS), (None, texts[0]), (1, texts[1]), (1, texts[2])]
-    items = [
-        (n, ", ".join(draw.choices("AaBbcdéz", k=1 + n % 9))) for n in range(25)
-    ] + [(30, None), (31, "?"), (32, "x y")]
+    items = [(n, ", ".join(draw.choices("AaBbcdéz", k=1 + n % 9))) for n in range(25)]
+    items += [(30, None), (31, "?"), (32, "x y")]
 
     PhraseIndex.build(documents(spark, rows), str(tmp_path / "index"), segment_bytes=500)
     found = PhraseIndex.load(spark, str(tmp_path / "index")).search(
@@ -64,9 +63,8 @@ def test_contamination_at_its_boundaries(spark):
     ]
     docs = with_clashing_columns(documents(spark, enumerate(text for text, _ in cases)))
     report = contamination(docs, with_clashing_columns(benchmark(spark, items))).orderBy("doc_id")
-    assert list(
-        map(tuple, report.select("n_words", "n_hit", "item_ids", "contaminated").collect())
-    ) == [c for _, c in cases]
+    found = report.select("n_words", "n_hit", "item_ids", "contaminated").collect()
+    assert list(map(tuple, found)) == [expected for _, expected in cases]
 
 
 def test_dropping_keeps_clean_rows_that_share_an_id(spark):

@@ -62,9 +62,8 @@ def test_text_classes_equal_those_of_all_pairs(spark, options):
         (None, prose(1, 200)), (None, prose(5, 20)), (None, prose(6, 20)), (0, prose(7, 20)), *[(300, prose(8, 20))] * 2
     ]
     found = near_duplicate_classes(with_clashing_columns(documents(spark, rows)), **options)
-    assert Counter(
-        map(tuple, found.select("doc_id", "class_id", "n_links", "kept").collect())
-    ) == plain_text_classes(rows)
+    classes = found.select("doc_id", "class_id", "n_links", "kept").collect()
+    assert Counter(map(tuple, classes)) == plain_text_classes(rows)
 
 
 def test_dropping_leaves_one_row_of_each_class_as_it_was(spark):

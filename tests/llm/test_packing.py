@@ -91,9 +91,8 @@ def test_odd_documents_come_back_from_their_sequences(spark):
         expected += [(doc_id, n, max(end - 64, 0), *ids[max(end - 64, 0) : end]) for n, end in enumerate(ends)]
     found = [(p.doc_id, p.piece, p.start, *contents[p.sequence_id][p.offset : p.offset + p.length]) for p in pieces]
     assert Counter(found) == Counter(expected)
-    assert gapless_fills(
-        (p.sequence_id, p.offset, p.length) for p in pieces
-    ) == plain_fills([p.length for p in pieces], 64)
+    fills = gapless_fills((p.sequence_id, p.offset, p.length) for p in pieces)
+    assert fills == plain_fills([p.length for p in pieces], 64)
 
 
 def test_an_empty_table(spark):
