@@ -4,12 +4,15 @@ One weight vector turns a text into a score, and ordered thresholds cut the scor
 of reaching a grade is the logistic function of the score less that grade's threshold.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.llm import arrays
@@ -27,6 +30,8 @@ _SMOOTHING_TOKENS = 100
 # A correlation within this many standard errors of zero is put down to chance.
 _CHANCE = 3.0
 _BREVITY_SPREAD = 3.0
+# About what one token has of a text. A bucket's variance is taken as if one more text had that much of it.
+_SINGLE_TOKEN_SHARE = 0.005
 
 
 @dataclass(frozen=True)
@@ -62,39 +67,24 @@ class QualityModel:
         present = rated.join(docs.select("doc_id"), "doc_id", "semi")
         drawn = present.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id"), "grade").limit(settings.max_rows)
         examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "grade")
-        sample = training_sample(examples, settings.max_rows, settings.max_bytes, settings.seed).toArrow()
-        sample = sample.sort_by([("text", "ascending"), ("grade", "ascending")])
-        return cls.fit_sample(sample["text"].combine_chunks(), sample["grade"].to_numpy(), settings)
-
-    @classmethod
-    def fit_sample(cls, texts: pa.Array, ratings: np.ndarray, settings: GradingSettings) -> "QualityModel":
-        """Maximise the likelihood of the ratings under a normal prior on each weight."""
-        grades, level = np.unique(ratings, return_inverse=True)
-        weights = np.zeros(_VIEWS << settings.hash_bits, np.float32)
+        sample = training_sample(examples, settings.max_rows, settings.max_bytes, settings.seed)
+        sizes = dict(sorted(sample.groupBy("grade").count().collect()))
+        grades, weights = np.array(list(sizes)), np.zeros(_VIEWS << settings.hash_bits, np.float32)
         if len(grades) < 2:
             return cls(grades, np.zeros(0), weights, settings.hash_bits)
-        text, bucket, value = hashed_features(texts, settings.hash_bits)
-        spread = _prior_spread(text, bucket, value, level, len(weights))
-        used, informative = np.flatnonzero(spread), spread[bucket] > 0
-        text, bucket, value = text[informative], bucket[informative], value[informative]
-        column, value = np.searchsorted(used, bucket), value * spread[bucket]
-
-        # The first cut is a threshold and the others are logarithms of gaps, which keeps the thresholds in order.
-        scaled, cuts = np.zeros(len(used)), np.zeros(len(grades) - 1)
 
-        def gaps() -> np.ndarray:
-            return np.concatenate((cuts[:1], np.exp(cuts[1:])))
-
-        def gradients() -> list[np.ndarray]:
-            scores = np.bincount(text, value * scaled[column], len(level))
-            by_score, by_threshold = loss_gradients(scores, np.cumsum(gaps()), level)
-            by_gap = np.cumsum(by_threshold[::-1])[::-1]
-            by_weight = np.bincount(column, value * by_score[text], len(used)) + settings.penalty * scaled
-            return [by_weight, by_gap * np.append(1, gaps()[1:])]
-
-        descend([scaled, cuts], gradients, settings.steps, rate=0.1)
-        weights[used] = scaled * spread[used]
-        return cls(grades, np.cumsum(gaps()), weights, settings.hash_bits)
+        # Texts stay on the executors. Only the features that can get a weight are fetched for the descent.
+        features = sample.withColumn("example", F.xxhash64("text", "grade")).mapInArrow(
+            partial(_feature_rows, hash_bits=settings.hash_bits),
+            "example BIGINT, grade DOUBLE, bucket INT, value FLOAT",
+        )
+        prior = _prior_spread(features, sizes, brevity_bucket=len(weights) - 1).toArrow().sort_by("bucket")
+        telling = features.join(F.broadcast(docs.sparkSession.createDataFrame(prior)), "bucket", "semi")
+        listed = F.sort_array(F.collect_list(F.struct("bucket", "value"))).alias("features")
+        rows = telling.groupBy("example", "grade").agg(listed).toArrow().sort_by("example")
+        level = np.searchsorted(grades, rows["grade"])
+        thresholds, weights[prior["bucket"]] = _most_probable(rows["features"].combine_chunks(), level, prior, settings)
+        return cls(grades, thresholds, weights, settings.hash_bits)
 
     def grade(self, docs: DataFrame, min_grade: float, min_probability: float = 0.5) -> DataFrame:
         """Judge each whole ``text``, and add, in place of columns of the same names:
@@ -174,30 +164,57 @@ def loss_gradients(scores: np.ndarray, thresholds: np.ndarray, level: np.ndarray
     return reaches + exceeds - 1, (as_lower_edge - as_upper_edge)[1:-1]
 
 
-def _prior_spread(
-    text: np.ndarray, bucket: np.ndarray, value: np.ndarray, level: np.ndarray, buckets: int
-) -> np.ndarray:
-    """The prior deviation of each weight: the more a bucket says about a threshold by itself, the larger.
+def _feature_rows(batches: Iterator[pa.RecordBatch], hash_bits: int) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.by_text_size(batches):
+        text, bucket, value = hashed_features(batch["text"], hash_bits)
+        origin = {name: batch[name].take(text) for name in ("example", "grade")}
+        yield pa.record_batch(origin | {"bucket": bucket, "value": value})
+
+
+def _prior_spread(features: DataFrame, sizes: dict[float, int], brevity_bucket: int) -> DataFrame:
+    """The prior deviation of each weight: the more a bucket sets a grade apart from the better ones, the larger.
 
     Buckets far outnumber rated texts, so under one common prior the chance patterns of rare words would drown
-    the few telling ones. A bucket whose correlation is within chance gets no weight at all.
+    the few telling ones. A bucket whose correlation is within chance gets no weight at all, and no row here.
     """
-    spread = np.zeros(buckets)
-    for lower in range(level.max()):
-        compared, better = level >= lower, level > lower
-        outcome = (better - better[compared].mean()) / better[compared].std()
-        count, inside = compared.sum(), compared[text]
-        mean, square, joint = (
-            np.bincount(
-                bucket[inside], value[inside] * factor, buckets
-            ) / count for factor in (1, value[inside], outcome[text[inside]])
-        )
-        deviation = np.sqrt(np.maximum(square - mean**2, 0) + np.mean(value**2) / count)
-        evidence = np.maximum(np.abs(joint) / deviation - _CHANCE / np.sqrt(count), 0)
-        spread = np.maximum(spread, evidence / deviation)
+
+    def against_better(grade: float) -> Column:
+        count = sum(size for other, size in sizes.items() if other >= grade)
+        better = 1 - sizes[grade] / count
+        value = F.when(F.col("grade") >= grade, F.col("value")).otherwise(0.0)
+        outcome = ((F.col("grade") > grade).cast("int") - better) / math.sqrt(better * (1 - better))
+        mean, square, joint = (F.sum(value * factor) / count for factor in (1, value, outcome))
+        deviation = F.sqrt(square - mean**2 + _SINGLE_TOKEN_SHARE / count)
+        return (F.abs(joint) / deviation - _CHANCE / math.sqrt(count)) / deviation
+
+    by_evidence = F.array_max(F.array(*map(against_better, list(sizes)[:-1])))
     # Brevity says nothing by itself, only in the presence of the other weights.
-    spread[-1] = _BREVITY_SPREAD
-    return spread
+    spread = F.when(F.col("bucket") == brevity_bucket, _BREVITY_SPREAD).otherwise(F.round(by_evidence, 6))
+    return features.groupBy("bucket").agg(spread.alias("spread")).where("spread > 0")
+
+
+def _most_probable(
+    features: pa.Array, level: np.ndarray, prior: pa.Table, settings: GradingSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """The thresholds, and the weights of the buckets in ``prior``, that best explain each text's ``level``."""
+    spread, entries = prior["spread"].to_numpy(), features.flatten()
+    text = arrays.owners(features.value_lengths().to_numpy())
+    column = np.searchsorted(prior["bucket"], entries.field("bucket"))
+    value = entries.field("value").to_numpy() * spread[column]
+    # The first cut is a threshold and the others are logarithms of gaps, which keeps the thresholds in order.
+    scaled, cuts = np.zeros(len(spread)), np.zeros(level.max())
+
+    def gaps() -> np.ndarray:
+        return np.concatenate((cuts[:1], np.exp(cuts[1:])))
+
+    def gradients() -> list[np.ndarray]:
+        by_score, by_threshold = loss_gradients(np.bincount(text, value * scaled[column]), np.cumsum(gaps()), level)
+        by_gap = np.cumsum(by_threshold[::-1])[::-1]
+        by_weight = np.bincount(column, value * by_score[text]) + settings.penalty * scaled
+        return [by_weight, by_gap * np.append(1, gaps()[1:])]
+
+    descend([scaled, cuts], gradients, settings.steps, rate=0.1)
+    return np.cumsum(gaps()), scaled * spread
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
