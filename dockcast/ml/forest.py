@@ -21,8 +21,8 @@ from dockcast.scratch import cached
 from dockcast.session import MAX_CONCURRENT_ACTIONS, concurrently
 from dockcast.sources.storage import Folder
 
-_TRAINING_ROWS_PER_TASK = 50_000
-_MIN_TRAINING_TASKS = 2
+# Every task shuffles a histogram for each open node, however few rows it holds, so tasks should be large.
+_TRAINING_ROWS_PER_TASK = 250_000
 # A growing tree takes several times the memory of a finished one, so few batches grow at once, across all forests.
 _GROWING = threading.Semaphore(MAX_CONCURRENT_ACTIONS)
 
@@ -35,7 +35,7 @@ class ForestSettings:
     max_depth: int = 20
     min_leaf_rows: int = 4
     seed: int = 42
-    batch_trees: int = 17
+    batch_trees: int = 13
 
 
 # For jobs that fit many models, or that score many small batches.
@@ -54,7 +54,7 @@ class Forest:
         count = rows.count()
         if not count:
             raise TooFewRowsError("There are no rows to fit a model on.")
-        tasks = max(_MIN_TRAINING_TASKS, math.ceil(count / _TRAINING_ROWS_PER_TASK))
+        tasks = math.ceil(count / _TRAINING_ROWS_PER_TASK)
         dealt = rows.repartition(tasks, *rows.columns).sortWithinPartitions(F.xxhash64("point", "label"))
         with cached(dealt.select(_vector(), "label")) as examples:
             firsts = range(0, settings.trees, settings.batch_trees)

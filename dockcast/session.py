@@ -37,7 +37,7 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MAX_CONCURRENT_ACTIONS = 6
+MAX_CONCURRENT_ACTIONS = 8
 
 
 def configure(spark: SparkSession) -> SparkSession:
