@@ -23,8 +23,10 @@ from dockcast.llm.optimizers import descend
 _DROPPED = b" " + ascii_lowercase.encode() + bytes(range(0x80, 0x100))
 _MARKS = bytes.maketrans((ascii_uppercase + digits).encode() + _DROPPED, b"A" * 26 + b"0" * 10 + bytes(len(_DROPPED)))
 
-# Words, marks and repetition each have their own range of buckets.
-_VIEWS = 3
+# Words, stems, marks and repetition each have their own range of buckets.
+_VIEWS = 4
+# A word's first bytes stand for its stem, so what is learned of one form carries over to forms that nobody rated.
+_STEM_BYTES = (5, 7)
 # Added to a text's number of tokens, so that the few tokens of a short text do not weigh too much.
 _SMOOTHING_TOKENS = 100
 # A correlation within this many standard errors of zero is put down to chance.
@@ -124,9 +126,9 @@ class QualityModel:
 def hashed_features(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, bucket and value of each feature.
 
-    A text's tokens are its words, its marks, and for each word trigram the order of magnitude of its count in
-    the text. A bucket's value is the square root of its share of the words and marks. The last bucket holds the
-    share that smoothing took, which lets a short text be judged leniently for the evidence that it lacks.
+    A text's tokens are its words, their stems, its marks, and for each word trigram the order of magnitude of its
+    count in the text. A bucket's value is the square root of its share of the words and marks. The last bucket holds
+    the share that smoothing took, which lets a short text be judged leniently for the evidence that it lacks.
     """
     features, mask = [], (1 << hash_bits) - 1
     for part in arrays.text_portions(texts):
@@ -135,6 +137,7 @@ def hashed_features(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.nda
         word_hashes, word_text = arrays.token_hashes(words).view(np.int64), arrays.owners(word_counts)
         views = [
             (word_text, word_hashes),
+            _stems(word_text, words),
             (arrays.owners(mark_counts), arrays.token_hashes(marks).view(np.int64)),
             _repetition(word_text, word_hashes),
         ]
@@ -148,6 +151,13 @@ def hashed_features(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.nda
     return tuple(map(np.concatenate, zip(*features)))
 
 
+def _stems(text: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = arrays.text_bytes(words)
+    word, kind = np.nonzero(np.diff(bounds)[:, None] > _STEM_BYTES)
+    unused_bits = 64 - 8 * np.array(_STEM_BYTES, np.uint64)
+    return text[word], arrays.mix(arrays.eight_bytes_at(data)[bounds[word]] << unused_bits[kind]).view(np.int64)
+
+
 def _repetition(text: np.ndarray, word_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     trigrams = (word_hashes[:-2] * 3 + word_hashes[1:-1] * 5 + word_hashes[2:] * 7) & 0xFFFFFFFF
     cells, counts = np.unique((text[2:] << 32 | trigrams)[text[2:] == text[:-2]], return_counts=True)

@@ -71,6 +71,18 @@ def test_held_out_texts_get_their_grades(spark, grader):
     assert all(abs(row.expected_grade - row.doc_id) < 0.5 and row.keep == (row.doc_id >= 4) for row in graded)
 
 
+def test_unrated_forms_of_a_telling_word_lower_the_grade(spark):
+    def text(seed):
+        """Made-up prose. Odd seeds add a made-up insult with endings that no other text has."""
+        return " ".join([prose(seed, 100), *(f"grumbel{seed}x{n}" for n in range(3 * (seed % 2)))]).translate(letters)
+
+    letters = str.maketrans("0123456789", "bcdfghjlmn")
+    rated = documents(spark, [(n, text(n)) for n in range(100)])
+    model = QualityModel.fit(rated, ratings(spark, [(n, 1 - n % 2) for n in range(100)]))
+    graded = model.grade(documents(spark, [(n, text(n)) for n in range(500, 540)]), min_grade=1)
+    assert all(row.keep == (row.doc_id % 2 == 0) for row in graded.collect())
+
+
 def test_grading_odd_rows(spark, grader):
     good, spoiled_late = prose(1, 100), prose(2, 400_000) + " BUY!!" * 300_000
     docs = with_clashing_columns(documents(spark, [(None, text) for text in (*ODD_TEXTS, good, good, spoiled_late)]))
