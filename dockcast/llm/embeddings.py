@@ -61,7 +61,8 @@ def near_duplicate_vectors(
 
     linked = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     parts = linked.groupBy("root").agg(F.ceil(F.count("*") / block_rows).alias("parts"))
-    seated = tiles.in_all_tiles(lookup(linked, parts, ["root"]).join(members, "node"), "root")
+    in_components = lookup(linked, parts, ["root"]).join(members, "node")
+    seated = tiles.in_all_tiles(in_components, "root", tiles.part_of_node(F.col("parts")))
     counted = tiles.map_tiles(seated, partial(_compare, min_cosine=min_cosine, meet=_across_sides), tiles.LINK_SUMMARY)
     classes = with_classes(rows, nodes, roots, stored(counted, "counted"), "vec_id")
     return unpacked(classes.withColumnRenamed("class_id", "component_id"), "n_links", "component_id", "kept")

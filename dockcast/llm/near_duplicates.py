@@ -7,6 +7,9 @@
    together. A text travels once for each block in which it has a candidate, not once for each candidate.
 4. The remaining candidates are verified on their shingles. Tasks return link counts and a spanning forest, and
    the components of those forests are the classes.
+
+Where only the classes are wanted, a *crowd* of near copies is first connected in linear time. Its members are then
+compared with everything else in their buckets, but no longer with one another.
 """
 
 from collections.abc import Iterator
@@ -24,9 +27,12 @@ from dockcast.llm.frames import numbered, stored, unpacked, whole_row, with_fiel
 from dockcast.llm.minhash import JaccardRule, jaccard_of_pairs
 from dockcast.operators.planning import lookup
 
+BLOCK_TEXTS = 512
+BLOCK_BYTES = 4 << 20
+
 
 def near_duplicate_classes(
-    docs: DataFrame, rule: JaccardRule = JaccardRule(), block_texts: int = 512, block_bytes: int = 4 << 20
+    docs: DataFrame, rule: JaccardRule = JaccardRule(), block_texts: int = BLOCK_TEXTS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Link the rows whose ``text`` is similar under ``rule``, and add, in place of columns of the same names:
 
@@ -43,30 +49,84 @@ def near_duplicate_classes(
     bytes at most, which bounds a task's memory. Counting the links among n different texts that are all alike
     takes work in the order of n squared, spread over tasks.
     """
+    rows, nodes = _sketched(docs, rule, block_texts, block_bytes)
+    verified = _links(rows, nodes, _memberships(nodes, block_bytes), rule)
+    return unpacked(with_classes(rows, nodes, components(verified), verified, "doc_id"), "class_id", "n_links", "kept")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, rule: JaccardRule = JaccardRule(), block_texts: int = BLOCK_TEXTS, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The one ``kept`` row of each of the ``near_duplicate_classes``, with exactly the columns of ``docs``.
+
+    Links are not counted here, so n different texts that are all alike take work in the order of n.
+    """
+    rows, nodes = _sketched(docs.select("doc_id", "text", whole_row(docs.drop("text"))), rule, block_texts, block_bytes)
+    memberships = stored(_memberships(nodes, block_bytes), "memberships")
+    crowded = stored(memberships.where("parts > 1").join(nodes.select("node", "load"), "node"), "crowded")
+    crowds = components(_verified(rows, nodes, _dealt_twice(crowded, block_bytes), rule))
+    unsettled = memberships.where("parts = 1").unionByName(_around_crowds(crowded, crowds, block_bytes))
+    verified = _links(rows, nodes, unsettled, rule)
+    roots = components(verified.drop("links").unionByName(crowds.withColumnRenamed("root", "other")))
+    kept = unpacked(with_classes(rows, nodes, roots, verified, "doc_id").where("kept"))
+    return kept.select(*(F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))
+
+
+def _sketched(docs: DataFrame, rule: JaccardRule, block_texts: int, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The numbered rows with their sketches, and the nodes. A node's ``load`` is the room it takes in a block."""
     load = F.greatest(F.octet_length("text"), F.lit(block_bytes // block_texts)).alias("load")
     rows = numbered(with_fields(docs.select(whole_row(docs), load), _sketch(rule)), "sketches")
     copies = rows.where(F.col("digest").isNotNull()).groupBy("digest", "signature")
     facts = F.min("row_id").alias("node"), F.count("*").alias("copies"), F.max("load").alias("load")
-    nodes = stored(copies.agg(*facts), "nodes")
+    return rows, stored(copies.agg(*facts), "nodes")
+
 
-    buckets = _in_buckets(nodes, block_bytes)
+def _links(rows: DataFrame, nodes: DataFrame, memberships: DataFrame, rule: JaccardRule) -> DataFrame:
+    """A summary of the links between the nodes that meet in a bucket."""
+    buckets = _in_buckets(nodes, memberships)
     candidates = tiles.map_tiles(buckets, partial(_candidates, rule=rule), "node BIGINT, block BIGINT, other BIGINT")
-    seated = (
-        candidates.distinct()
+    seated = candidates.distinct().withColumns(tiles.seat(F.lit(0), F.col("block"), F.col("other")))
+    return _verified(rows, nodes, seated, rule)
+
+
+def _verified(rows: DataFrame, nodes: DataFrame, seated: DataFrame, rule: JaccardRule) -> DataFrame:
+    """A summary of the links in the tiles of the ``seated`` nodes."""
+    with_texts = (
+        seated.select("node", "tile", "side")
         .join(nodes.select("node", "copies", "signature"), "node")
         .join(rows.select(F.col("row_id").alias("node"), _text().alias("text")), "node")
-        .withColumns(tiles.seat(F.lit(0), F.col("block"), F.col("other")))
     )
-    verified = stored(tiles.map_tiles(seated, partial(_verify, rule=rule), tiles.LINK_SUMMARY), "verified")
-    return unpacked(with_classes(rows, nodes, components(verified), verified, "doc_id"), "class_id", "n_links", "kept")
+    return stored(tiles.map_tiles(with_texts, partial(_verify, rule=rule), tiles.LINK_SUMMARY), "verified")
+
 
+def _dealt_twice(crowded: DataFrame, block_bytes: int) -> DataFrame:
+    """Each node in a random block of each of its two largest ``crowded`` buckets, or in two of its only one.
 
-def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
-    """The one ``kept`` row of each of the ``near_duplicate_classes``, with exactly the columns of ``docs``."""
-    classes = near_duplicate_classes(docs.select("doc_id", "text", whole_row(docs.drop("text"))), rule).where("kept")
-    return classes.select(
-        *(F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns)
+    A block meets only itself. Blocks overlap in their nodes, so the links inside them suffice to connect a crowd.
+    """
+    by_size = F.sort_array(F.collect_list(F.struct("size", "bucket")), asc=False)["bucket"].alias("buckets")
+    largest_two = F.posexplode(F.slice(F.concat("buckets", "buckets"), 1, 2)).alias("deal", "bucket")
+    dealt = crowded.groupBy("node", "load").agg(by_size).select("node", "load", largest_two)
+    blocks = dealt.groupBy("bucket").agg(_parts(F.col("load"), block_bytes).alias("blocks"))
+    tile = F.xxhash64("bucket", F.pmod(F.xxhash64("node", "deal"), F.col("blocks"))).alias("tile")
+    seated = lookup(dealt, blocks, ["bucket"]).select("node", tile, F.lit(tiles.BOTH).alias("side"))
+    return stored(seated.distinct(), "dealt")
+
+
+def _around_crowds(crowded: DataFrame, crowds: DataFrame, block_bytes: int) -> DataFrame:
+    """Split the ``crowded`` buckets anew. The largest crowd in each gets the last parts, which meet only the others."""
+    members = crowded.join(crowds, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    largest = members.groupBy("bucket", "root").count().groupBy("bucket")
+    inside = F.col("root") == F.col("crowd")
+    sided = lookup(members, largest.agg(F.max(F.struct("count", "root"))["root"].alias("crowd")), ["bucket"])
+    split = sided.groupBy("bucket").agg(
+        _parts(F.when(inside, F.col("load")), block_bytes).alias("inner"),
+        _parts(F.when(~inside, F.col("load")), block_bytes).alias("outer"),
     )
+    inner, outer = F.col("inner"), F.col("outer")
+    part = F.when(inside, outer + tiles.part_of_node(inner)).otherwise(tiles.part_of_node(outer))
+    parts = F.when(inside, outer).otherwise(outer + inner)
+    return lookup(sided, split, ["bucket"]).select("node", "bucket", "size", part.alias("part"), parts.alias("parts"))
 
 
 def _text() -> Column:
@@ -97,32 +157,43 @@ def _sketch(rule: JaccardRule) -> Column:
     return sketch(_text())
 
 
-def _in_buckets(nodes: DataFrame, block_bytes: int) -> DataFrame:
+def _buckets() -> Column:
+    return F.transform("signature", lambda band, number: F.xxhash64(number, band))
+
+
+def _parts(load: Column, block_bytes: int) -> Column:
+    """Into how many parts those nodes of a group are split whose ``load`` is not null."""
+    return F.least(F.count(load), F.ceil(F.sum(load) / block_bytes))
+
+
+def _memberships(nodes: DataFrame, block_bytes: int) -> DataFrame:
+    """Each ``node`` in each shared ``bucket`` of some ``size``, with its ``part`` and how many ``parts`` it meets."""
+    members = nodes.select("node", "load", F.explode(_buckets()).alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), _parts(F.col("load"), block_bytes).alias("parts"))
+    shared = lookup(members.drop("load"), sizes.where("size > 1"), ["bucket"], "inner")
+    return shared.withColumn("part", tiles.part_of_node(F.col("parts")))
+
+
+def _in_buckets(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Each node, with its ``block``, in the tiles of every bucket that it shares.
 
     A node ranks its buckets by size. ``ranks`` has that rank for each band, and ``rank`` for the bucket at hand.
     """
-    buckets = F.transform("signature", lambda band, number: F.xxhash64(number, band))
-    members = nodes.select("node", "load", F.explode(buckets).alias("bucket"))
-    parts = F.least(F.count("*"), F.ceil(F.sum("load") / block_bytes))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), parts.alias("parts"))
-    shared = (
-        lookup(members.drop("load"), sizes.where("size > 1"), ["bucket"], "inner")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "bucket", "parts"))).alias("shared"))
-    )
+    by_size = F.sort_array(F.collect_list(F.struct("size", "bucket", "part", "parts")))
     largest = F.element_at("shared", -1)
-    block = F.xxhash64(largest["bucket"], tiles.part_of_node(largest["parts"]))
+    block = F.xxhash64(largest["bucket"], largest["part"])
     ranks = let(
-        F.col("shared.bucket"), lambda ranked: F.transform(buckets, lambda one: F.array_position(ranked, one) - 1)
+        F.col("shared.bucket"), lambda ranked: F.transform(_buckets(), lambda one: F.array_position(ranked, one) - 1)
     )
     in_each = (
-        shared.join(nodes, "node")
+        memberships.groupBy("node")
+        .agg(by_size.alias("shared"))
+        .join(nodes, "node")
         .withColumns({"block": block, "ranks": ranks.cast("array<smallint>")})
         .select("node", "signature", "block", "ranks", F.posexplode("shared").alias("rank", "one"))
-        .select("node", "signature", "block", "ranks", "rank", "one.bucket", "one.parts")
+        .select("node", "signature", "block", "ranks", "rank", "one.bucket", "one.part", "one.parts")
     )
-    return tiles.in_all_tiles(in_each, "bucket").drop("bucket")
+    return tiles.in_all_tiles(in_each, "bucket", F.col("part")).drop("bucket", "part")
 
 
 def _signatures(batch: pa.RecordBatch) -> np.ndarray:

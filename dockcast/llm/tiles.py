@@ -29,11 +29,10 @@ def part_of_node(parts: Column) -> Column:
     return F.pmod(F.xxhash64("node"), parts)
 
 
-def in_all_tiles(members: DataFrame, group: str) -> DataFrame:
-    """Copy each ``node`` of a group with so many ``parts`` to every tile of its part."""
-    copies = members.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    seated = copies.withColumns(seat(F.col(group), part_of_node(F.col("parts")), F.col("other_part")))
-    return seated.drop("parts", "other_part")
+def in_all_tiles(members: DataFrame, group: str, own_part: Column) -> DataFrame:
+    """Copy each member to the tiles in which its own part meets the first so many ``parts`` of its group."""
+    copies = members.where("parts > 0").withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return copies.withColumns(seat(F.col(group), own_part, F.col("other_part"))).drop("parts", "other_part")
 
 
 def map_tiles(

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from dockcast.llm import tiles
 from dockcast.llm.components import components
 from dockcast.llm.embeddings import near_duplicate_vectors, passes_needed
 from dockcast.llm.minhash import JaccardRule
@@ -76,6 +77,36 @@ def test_dropping_leaves_one_row_of_each_class_as_it_was(spark):
     assert sorted(kept.collect()) == sorted(docs.where("doc_id IN (2, 7, 8)").collect())
 
 
+def test_dropping_loses_no_link_at_the_edge_of_a_crowd(spark):
+    counted = [f"w{n}" for n in range(400)]
+
+    def stretch(start):
+        return " ".join(counted[start : start + 200])
+
+    crowds = [edited(stretch(start), start + n, 1) for start in (0, 30) for n in range(30)]
+    bridge, chain = stretch(15), [stretch(start) for start in (45, 63, 81)]
+    hangers_on = [edited(text, 100 + n, 4) for n, text in enumerate(crowds[::4])]
+    near_misses = [edited(stretch(0), 200 + n, 7) for n in range(10)]
+    texts = [*crowds, bridge, *chain, *hangers_on, *near_misses, *crowds[:5], *ODD_TEXTS * 2]
+    rows = [((37 * n) % 223, text) for n, text in enumerate(texts)]
+    kept = drop_near_duplicates(documents(spark, rows), block_texts=7, block_bytes=20_000)
+    expected = sorted(doc_id for doc_id, _, _, leads in plain_text_classes(rows) if leads)
+    assert sorted(row.doc_id for row in kept.collect()) == expected
+
+
+def test_dropping_sends_each_text_of_a_crowd_to_two_tiles_only(spark, monkeypatch):
+    map_tiles, texts_sent = tiles.map_tiles, []
+
+    def counting(seated, compare, schema):
+        texts_sent.append(seated.count() if "text" in seated.columns else 0)
+        return map_tiles(seated, compare, schema)
+
+    monkeypatch.setattr(tiles, "map_tiles", counting)
+    docs = documents(spark, [(n, edited(prose(1, 200), n, 1)) for n in range(600)])
+    assert [row.doc_id for row in drop_near_duplicates(docs, block_texts=20).collect()] == [0]
+    assert sum(texts_sent) == 2 * 600
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     similarity = (np.arange(100_000) + 0.5) / 100_000
     density = similarity**20 * (1 - similarity) ** 12
@@ -126,6 +157,7 @@ def test_larger_tables_get_more_passes():
 
 def test_empty_tables(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
+    assert drop_near_duplicates(documents(spark, [])).count() == 0
     assert not vector_classes(spark, [])
 
 
