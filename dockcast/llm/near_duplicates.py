@@ -64,7 +64,9 @@ def drop_near_duplicates(
     rows, nodes = _sketched(docs.select("doc_id", "text", whole_row(docs.drop("text"))), rule, block_texts, block_bytes)
     memberships = stored(_memberships(nodes, block_bytes), "memberships")
     crowded = stored(memberships.where("parts > 1").join(nodes.select("node", "load"), "node"), "crowded")
-    crowds = components(_verified(rows, nodes, _dealt_twice(crowded, block_bytes), rule))
+    dealt = _dealt_twice(crowded, block_bytes)
+    dealt_rows = rows.join(dealt.select(F.col("node").alias("row_id")), "row_id", "semi")
+    crowds = components(_verified(dealt_rows, nodes.join(dealt, "node", "semi"), dealt, rule))
     unsettled = memberships.where("parts = 1").unionByName(_around_crowds(crowded, crowds, block_bytes))
     verified = _links(rows, nodes, unsettled, rule)
     roots = components(verified.drop("links").unionByName(crowds.withColumnRenamed("root", "other")))
