@@ -20,7 +20,7 @@ from dockcast.scratch import scratch_folder, scratch_scope
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a grader fitted on the ``labels`` takes for junk or toxic."""
-    return queries.quality_model(spark, sf_dir).select(docs, min_grade=queries.CLEAN)
+    return queries.quality_model(spark, sf_dir).select(docs, queries.CLEAN, queries.MIN_CLEAN_PROBABILITY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,22 +16,24 @@ from dockcast.llm.sharding import shuffle_into_shards
 from dockcast.llm.tables import load_table
 from dockcast.operators.planning import use_all_cores
 
-JUNK, TOXIC, CLEAN = 0, 1, 2
+TOXIC, JUNK, CLEAN = 0, 1, 2
+# Keeping a bad document is taken to cost twice as much as losing a clean one.
+MIN_CLEAN_PROBABILITY = 2 / 3
 SHARDS = 40
 _RECORD_HEADER_BYTES = 16
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """A grader fitted on the ``labels``, read as three grades: junk, well written but toxic, and clean."""
-    if_well_written = F.when(F.col("toxic") == 1, TOXIC).otherwise(CLEAN)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, if_well_written)
+    """A grader fitted on the ``labels``, read as three grades: toxic however well written, junk, and clean."""
+    quality = F.col("quality")
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(quality == 0, JUNK).when(quality == 1, CLEAN)
     ratings = load_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
     return QualityModel.fit(load_table(spark, data_dir, "documents"), ratings)
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, its probability of being clean, and whether that is enough to keep it."""
-    graded = quality_model(spark, data_dir).grade(_texts(spark, data_dir), min_grade=CLEAN)
+    graded = quality_model(spark, data_dir).grade(_texts(spark, data_dir), CLEAN, MIN_CLEAN_PROBABILITY)
     return graded.select("doc_id", "expected_grade", "tail_probability", "keep")
 
 

@@ -1,9 +1,11 @@
 """The named queries and the pipeline on whole tables: the given ones, odd ones and empty ones."""
 
 import hashlib
+import os
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -55,9 +57,21 @@ def test_the_grader_keeps_clean_documents_of_another_corpus(spark, small_dir, me
     graded = queries.quality_model(spark, medium_dir).grade(load_table(spark, small_dir, "documents"), queries.CLEAN)
     rows = graded.toPandas().merge(table(small_dir, "labels"))
     unseen = rows[~rows.text.isin(table(medium_dir).merge(table(medium_dir, "labels")).text)]
-    assert unseen.query(
-        "quality == 1 and toxic == 0"
-    ).keep.mean() > 0.95 and unseen.query("quality == 0").keep.mean() < 0.1
+    assert unseen.query("quality == 1 and toxic == 0").keep.mean() > 0.95
+    assert unseen.query("quality == 0").keep.mean() < 0.1
+
+
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, tmp_path):
+    data_dir = Path(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labelled = table(data_dir).merge(table(data_dir, "labels")).drop_duplicates("text")
+    learned, held_out = labelled[::2], labelled[1::2]
+    labelled[["doc_id", "text"]].to_parquet(tmp_path / "documents.parquet", index=False)
+    learned[["doc_id", "quality", "toxic"]].to_parquet(tmp_path / "labels.parquet", index=False)
+
+    rows = queries.quality_grades(spark, str(tmp_path)).toPandas().merge(held_out)
+    assert rows.query("toxic == 1").keep.mean() < 0.01
+    assert rows.query("quality == 0").keep.mean() < 0.1
+    assert rows.query("quality == 1 and toxic == 0").keep.mean() > 0.99
 
 
 def test_held_out_languages_are_recognised(spark, medium_dir):
