@@ -70,9 +70,10 @@ def archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     name = F.substring_index("file_name", "/", -1)
     listing = read_files(spark, [folder], max_inline_bytes=0).select(
-        name.alias("file_name"), publisher_of(name).alias("publisher"), "published_at", F.col(
-            "file_name"
-        ).alias("source")
+        name.alias("file_name"),
+        publisher_of(name).alias("publisher"),
+        "published_at",
+        F.col("file_name").alias("source"),
     )
     return listing.where(F.col("publisher").isNotNull())
 
