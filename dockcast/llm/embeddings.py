@@ -1,9 +1,9 @@
 """Near-duplicate vectors by sorted projection passes (Charikar, 2002).
 
 Each pass orders all vectors by the signs of their projections on random hyperplanes, which brings close vectors
-together, and compares each with a bounded window of its neighbours. Verified links of all passes are united
-into components. A window cannot show a vector all of its partners in a group larger than itself, so links are
-then counted exactly within each component.
+together, and compares each with a bounded window of its neighbours. Where more vectors share the leading signs
+than a window holds, that whole run is compared. Verified links of all passes are united into components, and
+links are then counted exactly within each component.
 """
 
 import math
@@ -38,9 +38,9 @@ def near_duplicate_vectors(
     - ``kept``: true for exactly one row of each component, the one with that id
 
     No link is false. There are as many passes as it takes to miss an isolated pair at the threshold with a
-    probability of about ``miss_rate``; closer pairs are missed far less often. Tasks compare about
-    ``block_rows`` vectors with as many at a time. Equal vectors are compared once, and counting within a
-    component of n different vectors takes work in the order of n squared, spread over tasks.
+    probability of at most ``miss_rate``, however the other vectors lie; closer pairs are missed far less often.
+    Tasks compare about ``block_rows`` vectors with as many at a time. Equal vectors are compared once. A dense
+    cluster or a component of n different vectors takes work in the order of n squared, spread over tasks.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and nor do
     vectors of different lengths. Rows with null or repeated ids are rows of their own: null ids rank last, and
@@ -54,16 +54,23 @@ def near_duplicate_vectors(
     nodes = stored(distinct.agg(F.min("row_id").alias("node"), F.count("*").alias("copies"), vector), "nodes")
     members = nodes.drop("digest")
 
-    passes = passes_needed(nodes.count(), min_cosine, window, miss_rate)
-    windows = _sorted_passes(members, passes, window, block_rows, seed).join(members, "node")
+    bits = (max(nodes.count() - 1, 0) // window).bit_length()
+    sign_keys = partial(_sign_keys, passes=passes_needed(window << bits, min_cosine, window, miss_rate), seed=seed)
+    keys = stored(members.mapInArrow(sign_keys, "pass INT, length INT, key BIGINT, node BIGINT"), "keys")
+    windows = _sorted_passes(keys, window, block_rows).join(members, "node")
     neighbours = partial(_compare, min_cosine=min_cosine, meet=partial(_within_window, window=window))
-    roots = components(tiles.map_tiles(windows, neighbours, tiles.LINK_SUMMARY))
+    nearby = components(tiles.map_tiles(windows, neighbours, tiles.LINK_SUMMARY))
+
+    all_pairs = partial(_compare, min_cosine=min_cosine, meet=_across_sides)
+    crowds = _crowded_runs(keys, nearby, bits, window, block_rows).join(members, "node")
+    further = tiles.map_tiles(crowds, all_pairs, tiles.LINK_SUMMARY).select("node", "other")
+    roots = components(further.unionByName(nearby.withColumnRenamed("root", "other")))
 
     linked = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     parts = linked.groupBy("root").agg(F.ceil(F.count("*") / block_rows).alias("parts"))
     in_components = lookup(linked, parts, ["root"]).join(members, "node")
     seated = tiles.in_all_tiles(in_components, "root", tiles.part_of_node(F.col("parts")))
-    counted = tiles.map_tiles(seated, partial(_compare, min_cosine=min_cosine, meet=_across_sides), tiles.LINK_SUMMARY)
+    counted = tiles.map_tiles(seated, all_pairs, tiles.LINK_SUMMARY)
     classes = with_classes(rows, nodes, roots, stored(counted, "counted"), "vec_id")
     return unpacked(classes.withColumnRenamed("class_id", "component_id"), "n_links", "component_id", "kept")
 
@@ -83,17 +90,40 @@ def _digest(vector: Column) -> Column:
     return F.when(finite & has_direction, F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
 
 
-def _sorted_passes(nodes: DataFrame, passes: int, window: int, block_rows: int, seed: int) -> DataFrame:
+def _sorted_passes(keys: DataFrame, window: int, block_rows: int) -> DataFrame:
     """Each node's ``rank`` in each pass, in the ``tile`` of its block and, at its edge, also of the block before."""
-    keys = nodes.mapInArrow(
-        partial(_sign_keys, passes=passes, seed=seed), "pass INT, length INT, key BIGINT, node BIGINT"
-    )
-    ranks = ranked(stored(keys, "keys"), "pass", "length", "key", "node")
+    ranks = ranked(keys, "pass", "length", "key", "node")
     at_edge = (F.col("rank") % block_rows < window).cast("int")
     copies = ranks.withColumn("side", F.explode(F.sequence(F.lit(0), at_edge)))
     return copies.select("node", "rank", "side", (F.floor(F.col("rank") / block_rows) - F.col("side")).alias("tile"))
 
 
+def _crowded_runs(keys: DataFrame, roots: DataFrame, bits: int, window: int, block_rows: int) -> DataFrame:
+    """Seat in tiles the nodes of each run that shares the leading ``bits`` in a pass and outgrows the window.
+
+    The nodes of a run's largest component under ``roots`` are connected already, so they meet only the others.
+    """
+    run = F.xxhash64("pass", "length", F.shiftrightunsigned("key", _KEY_BITS - bits))
+    rooted = keys.join(roots, "node", "left").select("node", run.alias("run"), F.coalesce("root", "node").alias("root"))
+    size, inside = F.sum("count"), F.max("count")
+    runs = (
+        rooted.groupBy("run", "root")
+        .count()
+        .groupBy("run")
+        .agg(
+            size.alias("size"),
+            F.max(F.struct("count", "root"))["root"].alias("largest"),
+            F.ceil(inside / block_rows).alias("inner_parts"),
+            F.ceil((size - inside) / block_rows).alias("outer_parts"),
+        )
+    )
+    inner, outer, is_inner = F.col("inner_parts"), F.col("outer_parts"), F.col("root") == F.col("largest")
+    crowded = lookup(rooted, runs.where((F.col("size") > window + 1) & (outer > 0)), ["run"], "inner")
+    own_part = F.when(is_inner, outer + tiles.part_of_node(inner)).otherwise(tiles.part_of_node(outer))
+    meeting = crowded.withColumn("parts", F.when(is_inner, outer).otherwise(outer + inner))
+    return tiles.in_all_tiles(meeting, "run", own_part).select("node", "tile", "side")
+
+
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers and the matrix of the vectors of each length.
 

@@ -151,6 +151,29 @@ def test_vector_classes_equal_those_of_all_pairs(spark):
     assert vector_classes(spark, rows, window=16, block_rows=50) == plain_vector_classes(rows)
 
 
+def test_pairs_are_found_in_a_cluster_with_a_third_of_the_vectors(spark):
+    draw = np.random.default_rng(0)
+
+    def unit(vectors):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def at_cosine(vectors, cosine):
+        aside = draw.standard_normal(vectors.shape)
+        aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+        return cosine * vectors + math.sqrt(1 - cosine**2) * unit(aside)
+
+    spread = unit(draw.standard_normal((4000, 64)))
+    cluster = at_cosine(np.tile(spread[0], (1400, 1)), math.sqrt(0.88))
+    near_copies = at_cosine(np.tile(cluster[0], (100, 1)), 0.999)
+    vectors = np.vstack([spread, cluster, at_cosine(cluster[:500], 0.951), near_copies])
+    partners = [np.flatnonzero(vectors @ vector >= 0.95) for vector in vectors]
+    roots = list(range(len(vectors)))
+    while roots != (lower := [min(roots[other] for other in others) for others in partners]):
+        roots = lower
+    expected = Counter((n, root, len(partners[n]) - 1, n == root) for n, root in enumerate(roots))
+    assert vector_classes(spark, list(enumerate(vectors.tolist())), window=4, block_rows=64) == expected
+
+
 def test_larger_tables_get_more_passes():
     assert [passes_needed(count, 0.95, 64, 1e-4) for count in (0, 64, 10**4, 10**9)] == [1, 1, 15, 113]
 
