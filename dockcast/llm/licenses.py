@@ -1,7 +1,8 @@
 """Recognising licences by the Dice coefficient of word bigrams, with column expressions only and no shuffle."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +15,20 @@ from dockcast.llm.license_templates import TEMPLATES, Template
 MAX_TEMPLATE_BYTES = 8 << 20
 
 _SENTENCE_BREAK = r"\R|[.!?;]\s"
-# A line without letters or digits, such as an empty line of a comment.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _ROUNDING_ROOM = 1e-9
+_PREPARED = "ARRAY<STRUCT<license: STRING, bigrams: ARRAY<STRING>, fewest: INT, most: INT>>"
+_MATCH = "STRUCT<distance: DOUBLE, license: STRING, dice: DOUBLE, shared: ARRAY<STRING>, first: INT, last: INT>"
 
 
-def find_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8, max_paragraphs: int = 5
-) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
     """Add the licences that each row's ``text`` declares, replacing columns of the same names.
 
-    Every sentence, every line, every run of up to ``max_paragraphs`` paragraphs and the whole text are passages.
-    A passage declares the licence of its most similar template if their Dice coefficient reaches ``min_dice``.
+    A sentence also ends with its line, and every run of consecutive sentences is a passage, however many they are.
+    A passage declares the licence of its most similar template if their Dice coefficient reaches ``min_dice``,
+    unless a passage inside it matches that licence as well, or an overlapping one better. Nor does a piece of one
+    licence declare another, as two of three BSD clauses would: it yields to an overlapping passage that matches in
+    all the same bigrams and more.
+
     ``licenses`` lists each declared ``license`` with its best ``dice``, best first and ties by name. The first
     is repeated as ``license`` and ``dice``, which are null if there is none, as for null and empty texts.
 
@@ -36,12 +39,13 @@ def find_licenses(
     if sum(len(template.text.encode()) for template in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"The templates may have {MAX_TEMPLATE_BYTES} bytes in all.")
     prepared = _prepare(docs.sparkSession, templates, min_dice)
-    cues = sorted({word for template in prepared for word in _cue_words(template)})
 
     text = F.col("text")
-    declared = F.transform(_passages(text, max_paragraphs), lambda passage: _closest(passage, prepared, min_dice))
-    has_cue = F.exists(normalized_words(text), lambda word: word.isin(cues))
-    in_order = F.when(has_cue, F.sort_array(F.array_distinct(F.flatten(declared)))).otherwise(F.array())
+    by_start = let(_sentences(text), lambda sentences: _matching_runs(sentences, prepared, min_dice))
+    standing = F.flatten(reduce(_without, (_is_padding, _is_weaker, _is_piece), by_start))
+    declared = F.transform(standing, lambda match: match.dropFields("shared", "first", "last"))
+    could_match = let(normalized_words(text), lambda words: _could_match(words, prepared))
+    in_order = F.when(could_match, F.array_distinct(F.sort_array(declared))).otherwise(F.array())
     return with_fields(docs, let(in_order, _report))
 
 
@@ -54,11 +58,11 @@ def normalized_words(text: Column) -> Column:
 
 def word_bigrams(text: Column) -> Column:
     """The distinct pairs of neighbouring normalised words."""
+    return F.array_distinct(let(normalized_words(text), _pairs))
 
-    def pairs(words: Column) -> Column:
-        return F.transform(F.slice(words, 2, F.size(words)), lambda word, before: F.concat_ws(" ", words[before], word))
 
-    return F.array_distinct(let(normalized_words(text), pairs))
+def _pairs(words: Column) -> Column:
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, before: F.concat_ws(" ", words[before], word))
 
 
 def _prepare(spark: SparkSession, templates: Sequence[Template], min_dice: float) -> list[dict]:
@@ -90,39 +94,139 @@ def _cue_words(template: dict) -> list[str]:
     return cues
 
 
-def _passages(text: Column, max_paragraphs: int) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting(_: Column, at: Column) -> Column:
-            following = [F.get(paragraphs, at + step) for step in range(max_paragraphs)]
-            return F.array(*(F.concat_ws("\n", *following[: count + 1]) for count in range(max_paragraphs)))
+def _known(prepared: list[dict]) -> list[str]:
+    return sorted({bigram for template in prepared for bigram in template["bigrams"]})
+
+
+def _could_match(words: Column, prepared: list[dict]) -> Column:
+    """Whether a whole text has the ``fewest`` bigrams of some template. If not, none of its passages has."""
+    cues = sorted({word for template in prepared for word in _cue_words(template)})
+
+    def has_enough(present: Column) -> Column:
+        def of_template(template: Column) -> Column:
+            shared = F.size(F.array_intersect(present, template["bigrams"]))
+            return (F.size(present) >= template["fewest"]) & (shared >= template["fewest"])
+
+        return F.exists(constant(prepared, _PREPARED), of_template)
+
+    present = F.array_distinct(F.filter(_pairs(words), lambda bigram: bigram.isin(_known(prepared))))
+    return F.exists(words, lambda word: word.isin(cues)) & let(present, has_enough)
+
+
+def _sentences(text: Column) -> Column:
+    """For each sentence with words, its ``own`` bigrams and the ``bridge`` that leads into it from the one before."""
+
+    def described(sentences: Column) -> Column:
+        def one(words: Column, at: Column) -> Column:
+            bridge = F.concat_ws(" ", F.element_at(F.get(sentences, at - 1), -1), words[0])
+            return F.struct(_pairs(words).alias("own"), bridge.alias("bridge"))
+
+        return F.transform(sentences, one)
+
+    split = F.transform(F.split(text, _SENTENCE_BREAK), normalized_words)
+    return let(F.filter(split, lambda words: F.size(words) > 0), described)
+
+
+def _matching_runs(sentences: Column, prepared: list[dict], min_dice: float) -> Column:
+    """For each sentence, the matches of the runs that it is the ``first`` of.
+
+    A run grows until it has more bigrams, or more that are foreign to all templates, than any match can have. It
+    also ends once its opening bigrams have all come again, because a later start then has the same bigrams.
+    """
+    known = _known(prepared)
+    most = max((template["most"] for template in prepared), default=0)
+    most_foreign = max((template["most"] - len(template["bigrams"]) for template in prepared), default=0)
+    nothing = F.array().cast("ARRAY<STRING>")
+
+    def state(bigrams: Column, foreign: Column, opening: Column, growing: Column, matches: Column) -> Column:
+        fields = {"bigrams": bigrams, "foreign": foreign, "opening": opening, "growing": growing, "matches": matches}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def starting(_: Column, first: Column) -> Column:
+        def add_sentence(run: Column, last: Column) -> Column:
+            own, opens = sentences[last]["own"], last <= first + 1
+            added = F.when(last == first, own).otherwise(F.concat(F.array(sentences[last]["bridge"]), own))
+
+            def grown(new: Column) -> Column:
+                bigrams, size = F.concat(run["bigrams"], new), F.size(run["bigrams"]) + F.size(new)
+                foreign = run["foreign"] + F.size(F.filter(new, lambda bigram: ~bigram.isin(known)))
+                opening = F.when(opens, bigrams).otherwise(F.array_except(run["opening"], added))
+                growing = (size <= most) & (foreign <= most_foreign) & (opens | (F.size(opening) > 0))
+                # No template does better than one made of exactly those bigrams that any template has.
+                promising = (size - foreign) * (2 - min_dice) >= size * min_dice - _ROUNDING_ROOM
+                found = F.transform(
+                    let(bigrams, lambda passage: _closest(passage, prepared, min_dice)),
+                    lambda match: match.withField("first", first).withField("last", last),
+                )
+                matches = F.when((F.size(new) > 0) & promising, F.concat(run["matches"], found))
+                return state(bigrams, foreign, opening, growing, matches.otherwise(run["matches"]))
+
+            return F.when(run["growing"], let(F.array_except(added, run["bigrams"]), grown)).otherwise(run)
+
+        # A fold cannot stop early, so sentences come in strides that double, and a finished run skips them whole.
+        def add_stride(run: Column, power: Column) -> Column:
+            stride = F.pow(2, power).cast("int")
+            begin, end = first + stride - 1, F.least(first + 2 * stride - 1, F.size(sentences))
+            longer = F.aggregate(F.sequence(begin, end - 1), run, add_sentence)
+            return F.when(run["growing"] & (begin < end), longer).otherwise(run)
+
+        powers = F.sequence(F.lit(0), F.ceil(F.log2(F.size(sentences))).cast("int"))
+        empty = state(nothing, F.lit(0), nothing, F.lit(True), F.array().cast(f"ARRAY<{_MATCH}>"))
+        return F.aggregate(powers, empty, add_stride)["matches"]
+
+    return F.transform(sentences, starting)
+
+
+def _closest(bigrams: Column, prepared: list[dict], min_dice: float) -> Column:
+    """An array with the closest template if close enough: ``distance`` (1 - Dice), name and ``shared`` bigrams."""
+    templates, size = constant(prepared, _PREPARED), F.size(bigrams)
+
+    def score(template: Column) -> Column:
+        def match(shared: Column) -> Column:
+            dice = 2 * F.size(shared) / (size + F.size(template["bigrams"]))
+            name = template["license"].alias("license")
+            return F.struct((1 - dice).alias("distance"), name, dice.alias("dice"), shared.alias("shared"))
+
+        return let(F.array_intersect(bigrams, template["bigrams"]), match)
+
+    candidates = F.filter(templates, lambda template: size.between(template["fewest"], template["most"]))
+    matches = F.filter(F.transform(candidates, score), lambda match: match["dice"] >= min_dice)
+    return F.slice(F.sort_array(matches), 1, 1)
+
+
+def _without(by_start: Column, yields_to: Callable[[Column, Column], Column]) -> Column:
+    """Drop from the matches of each sentence those that yield to one that overlaps them."""
+
+    def remaining(starts: Column, longest: Column) -> Column:
+        def stands(match: Column) -> Column:
+            def prevails(other: Column) -> Column:
+                return (other["last"] >= match["first"]) & yields_to(match, other)
+
+            nearby = F.sequence(F.greatest(match["first"] - longest, F.lit(0)), match["last"])
+            return ~F.exists(nearby, lambda at: F.exists(starts[at], prevails))
+
+        return F.transform(starts, lambda matches: F.filter(matches, stands))
 
-        return F.flatten(F.transform(paragraphs, starting))
+    def among(starts: Column) -> Column:
+        lengths = F.transform(F.flatten(starts), lambda match: match["last"] - match["first"])
+        return let(F.array_max(lengths), lambda longest: remaining(starts, longest))
 
-    paragraph_runs = let(F.split(text, _PARAGRAPH_BREAK), runs)
-    sentences, lines = F.split(text, _SENTENCE_BREAK), F.split(text, r"\R")
-    return F.array_distinct(F.concat(sentences, lines, paragraph_runs, F.array(text)))
+    return let(by_start, among)
 
 
-def _closest(passage: Column, prepared: list[dict], min_dice: float) -> Column:
-    """An array with the passage's closest template if that is close enough, as ``distance`` (1 - Dice) and name."""
-    templates = constant(prepared, "ARRAY<STRUCT<license: STRING, bigrams: ARRAY<STRING>, fewest: INT, most: INT>>")
-    known = sorted({bigram for template in prepared for bigram in template["bigrams"]})
+def _is_padding(match: Column, other: Column) -> Column:
+    before, after = other["first"] - match["first"], match["last"] - other["last"]
+    surrounds = (before >= 0) & (after >= 0) & (before + after > 0)
+    return surrounds & (other["license"] == match["license"]) & (other["dice"] >= match["dice"])
 
-    def compare(bigrams: Column) -> Column:
-        size = F.size(bigrams)
 
-        def score(template: Column) -> Column:
-            dice = 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / (size + F.size(template["bigrams"]))
-            return F.struct((1 - dice).alias("distance"), template["license"].alias("license"), dice.alias("dice"))
+def _is_weaker(match: Column, other: Column) -> Column:
+    return (other["license"] == match["license"]) & (other["dice"] > match["dice"])
 
-        candidates = F.filter(templates, lambda template: size.between(template["fewest"], template["most"]))
-        matches = F.filter(F.transform(candidates, score), lambda match: match["dice"] >= min_dice)
-        # No template does better than one made of exactly those bigrams that any template has.
-        shared = F.size(F.filter(bigrams, lambda bigram: bigram.isin(known)))
-        promising = shared * (2 - min_dice) >= size * min_dice - _ROUNDING_ROOM
-        return F.when((size > 0) & promising, F.slice(F.sort_array(matches), 1, 1)).otherwise(F.array())
 
-    return let(word_bigrams(passage), compare)
+def _is_piece(match: Column, other: Column) -> Column:
+    smaller = (other["license"] != match["license"]) & (F.size(match["shared"]) < F.size(other["shared"]))
+    return smaller & (F.size(F.array_except(match["shared"], other["shared"])) == 0)
 
 
 def _report(matches: Column) -> Column:

@@ -2,12 +2,15 @@
 
 import random
 import re
-from collections import Counter
+import textwrap
+from collections import Counter, namedtuple
 
 from dockcast.llm.license_templates import TEMPLATES, Template
 from dockcast.llm.licenses import find_licenses
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
+Match = namedtuple("Match", "name dice shared sentences")
+
 
 def bigrams(text):
     words = re.findall(
@@ -17,13 +20,23 @@ def bigrams(text):
 
 
 def plain_licenses(text):
-    paragraphs = re.split(r"\n(?:[^\w\n]|_)*+\n", text)
-    runs = ("\n".join(paragraphs[at : at + count]) for at in range(len(paragraphs)) for count in range(1, 6))
-    templates, best = [(bigrams(template.text), template.license) for template in TEMPLATES], {}
-    for own in map(bigrams, {text, *text.splitlines(), *re.split(r"\n|[.!?;]\s", text), *runs}):
-        loss, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for other, name in templates)
-        if -loss >= 0.8:
-            best[name] = max(-loss, best.get(name, 0))
+    sentences = re.split(r"\n|[.!?;]\s", text)
+    templates, matches, best = [(bigrams(template.text), template.license) for template in TEMPLATES], [], {}
+    for first in range(len(sentences)):
+        for end in range(first + 1, len(sentences) + 1):
+            own = bigrams(" ".join(sentences[first:end]))
+            scores = ((-2 * len(own & other) / (len(own) + len(other)), name, own & other) for other, name in templates)
+            loss, name, shared = min(scores)
+            if -loss >= 0.8:
+                matches.append(Match(name, -loss, shared, set(range(first, end))))
+    for yields_to in (
+        lambda a, b: b.name == a.name and b.dice >= a.dice and b.sentences < a.sentences,
+        lambda a, b: b.name == a.name and b.dice > a.dice,
+        lambda a, b: b.name != a.name and b.shared > a.shared,
+    ):
+        matches = [a for a in matches if not any(a.sentences & b.sentences and yields_to(a, b) for b in matches)]
+    for match in matches:
+        best[match.name] = max(match.dice, best.get(match.name, 0))
     return sorted(best.items(), key=lambda entry: (-entry[1], entry[0]))
 
 
@@ -62,6 +75,29 @@ def test_notices_in_their_usual_surroundings(spark):
     assert {row.text: [entry.license for entry in row.licenses] for row in scanned(spark, cases)} == cases
 
 
+def full_text(name):
+    return max((template.text for template in TEMPLATES if template.license == name), key=len)
+
+
+def test_wrapped_licences_in_a_long_text_without_blank_lines(spark):
+    before, after = (textwrap.wrap(prose(seed, 1000), 70) for seed in (0, 1))
+    alone = [[name] for name in ("MIT", "GPL-3.0", "LGPL-3.0", "BSD-2-Clause", "BSD-3-Clause")]
+    cases = {
+        "\n".join([*before, *(textwrap.fill(full_text(name), width) for name in names), *after]): names
+        for names in [*alone, ["GPL-3.0", "MIT"], ["BSD-2-Clause", "BSD-3-Clause"]]
+        for width in (30, 72)
+    }
+    for row in scanned(spark, cases):
+        assert list(map(tuple, row.licenses)) == [(name, 1.0) for name in cases[row.text]]
+
+
+def test_no_number_of_paragraphs_or_repeated_lines_ends_a_passage(spark):
+    lines = textwrap.wrap(full_text("MIT"), 72)
+    bodies = ["\n\n".join(lines), "\n".join([*lines[:7], *["page break"] * 5000, *lines[7:]])]
+    rows = scanned(spark, [f"{prose(0, 500)}\n{body}\n{prose(1, 500)}" for body in bodies])
+    assert [(row.license, row.dice > 0.97) for row in rows] == [("MIT", True)] * 2
+
+
 def test_sizes_at_the_bounds_and_tied_templates(spark):
     templates = [Template("second", "a b c d e f g"), Template("first", "a b c d e f g"), Template("no bigram", "a")]
     cases = {"a b c d": None, "a b c d e": "first", "a b c d e f g h i j": "first", "a b c d e f g h i j k": None}
