@@ -2,9 +2,10 @@
 
 import math
 import operator
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from string import ascii_letters, digits, hexdigits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,27 @@ class CharacterClass:
     min_bits: float
 
 
+def entropy_floor(symbols: int, window: int, miss_rate: float = 0.01) -> float:
+    """The entropy that all but at most ``miss_rate`` of the random windows over so many ``symbols`` reach."""
+
+    def partitions(total: int, largest: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+        for count in range(1, min(total, largest) + 1):
+            yield from ((count, *rest) for rest in partitions(total - count, count))
+
+    def entropy(counts: tuple[int, ...]) -> float:
+        return math.log2(window) - sum(count * math.log2(count) for count in counts) / window
+
+    share = 0.0
+    for counts in sorted(partitions(window, window), key=entropy):
+        alike = math.prod(map(math.factorial, [*counts, *Counter(counts).values()]))
+        share += math.perm(symbols, len(counts)) * math.factorial(window) / (alike * symbols**window)
+        if share > miss_rate:
+            break
+    return round(entropy(counts), 9)
+
+
 PATTERNS = (
     Pattern(
         "assign",
@@ -50,6 +72,27 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", hexdigits, window=20, min_bits=3.0),
 )
 
+# Keys that are too short, or have too few symbols, for those classes. Narrower alphabets come first.
+KEY_CLASSES = tuple(
+    CharacterClass(kind, alphabet, window=16, min_bits=entropy_floor(len(alphabet), window=16))
+    for kind, alphabet in (
+        ("entropy_base32", ascii_uppercase + "234567"),
+        ("entropy_base32", ascii_lowercase + "234567"),
+        ("entropy_base36", ascii_uppercase + digits),
+        ("entropy_base36", ascii_lowercase + digits),
+        ("entropy_base62", ascii_letters + digits),
+        ("entropy_base64", ascii_letters + digits + "+/_-"),
+    )
+)
+
+# Over so short a window, names have the entropy of keys, and only their shape tells them apart: capitalised
+# words with numbers, and words in one case with separators.
+NAME_SHAPES = (
+    r"^(?=.*[A-Z][a-z]{2})[+/_-]*+(?:(?:[A-Z][a-z]++|[A-Z]{2,}(?=[A-Z][a-z]{3}|[^A-Za-z]|$)|(?<![A-Za-z0-9])[a-z]++)"
+    r"[0-9+/_-]*+)++$",
+    r"^(?=.*[+/_-])(?:[^A-Z]*|[^a-z]*)$",
+)
+
 # Strings that look random but are harmless: words, names and paths made of words, plain numbers, UUIDs,
 # integrity digests, and placeholders.
 ALLOW_LIST = (
@@ -60,19 +103,23 @@ ALLOW_LIST = (
     r"(?i)example|placeholder|abcdefgh|0123456789",
 )
 
+_MATCHES = "ARRAY<STRUCT<start: INT, end: INT, value: STRING>>"
+
 
 def find_secrets(
     docs: DataFrame,
     patterns: Sequence[Pattern] = PATTERNS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    key_classes: Sequence[CharacterClass] = KEY_CLASSES,
 ) -> DataFrame:
     """Add ``secrets``, the ``secret_spans`` of each row's ``text``, replacing a column of that name.
 
     Every row is scanned whole and by itself, so null ids, repeated rows and empty tables need no special care.
     A null or empty text has no secrets.
     """
-    return with_fields(docs, F.struct(secret_spans(F.col("text"), patterns, classes, allow_list).alias("secrets")))
+    secrets = secret_spans(F.col("text"), patterns, classes, allow_list, key_classes)
+    return with_fields(docs, F.struct(secrets.alias("secrets")))
 
 
 def secret_spans(
@@ -80,6 +127,7 @@ def secret_spans(
     patterns: Sequence[Pattern] = PATTERNS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    key_classes: Sequence[CharacterClass] = KEY_CLASSES,
 ) -> Column:
     """The secrets in ``text`` as ``start`` and exclusive ``end`` in code points, ``kind`` and ``value_start``.
 
@@ -87,6 +135,10 @@ def secret_spans(
     character class gives its maximal runs that look random and contain no match of the ``allow_list``, which
     never suppresses a pattern. Spans of different kinds may overlap. They are ordered by start, and then by kind
     in the order given.
+
+    The ``key_classes`` add what those runs leave uncovered. In a token that is not on the ``allow_list``, each run
+    of letters and digits is judged by the first key class that can spell it. If none of them looks random, the
+    token is judged as a whole. What has one of the ``NAME_SHAPES`` is no key.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -94,22 +146,50 @@ def secret_spans(
         found = _matches(text, pattern.regex, pattern.group)
         return F.filter(found, lambda match: F.length(match["value"]) >= pattern.min_length)
 
-    def by_entropy(members: CharacterClass) -> Column:
+    def by_entropy(within: Column, members: CharacterClass) -> Column:
         def is_secret(run: Column) -> Column:
-            allowed = run["value"].rlike("|".join(f"(?:{entry})" for entry in allow_list) or "(?!)")
+            allowed = _has_any(run["value"], allow_list)
             return F.when(allowed, False).otherwise(peak_entropy(run["value"], members) >= members.min_bits)
 
-        return F.filter(_matches(text, rf"[\Q{members.alphabet}\E]{{{members.window},}}", 0), is_secret)
+        return F.filter(_matches(within, _run_of(members.alphabet, members.window), 0), is_secret)
 
-    def sortable(number: int, kind: str, matches: Column) -> Column:
+    def keys_in(token: Column, covered: Column) -> Column:
+        def judged(run: Column) -> Column:
+            known = F.exists(covered, lambda other: (other["start"] <= run["start"]) & (run["end"] <= other["end"]))
+            harmless = _has_any(run["value"], [*allow_list, *NAME_SHAPES])
+            kind = F.when(~known & ~harmless, _key_kind(run["value"], key_classes))
+            placed = span(token["start"] + run["start"], token["start"] + run["end"])
+            return placed.withField("value", run["value"]).withField("kind", kind)
+
+        def narrowest(keys: Column) -> Column:
+            inner = F.filter(keys, lambda key: key["value"].rlike("^[A-Za-z0-9]+$"))
+            return F.when(F.size(inner) + F.size(covered) > 0, inner).otherwise(keys)
+
+        whole = span(F.lit(0), F.length(token["value"])).withField("value", token["value"])
+        parts = _matches(token["value"], _run_of(ascii_letters + digits, shortest), 0)
+        runs = F.concat(F.filter(parts, lambda part: part["value"] != token["value"]), F.array(whole))
+        return let(F.filter(F.transform(runs, judged), lambda key: key["kind"].isNotNull()), narrowest)
+
+    def by_token(token: Column) -> Column:
+        covered = F.concat(F.array().cast(_MATCHES), *(by_entropy(token["value"], members) for members in classes))
+        return let(covered, lambda spans: keys_in(token, spans))
+
+    def sortable(number: int, kind: str | None, matches: Column) -> Column:
         def entry(match: Column) -> Column:
-            value_start = match["end"] - F.length(match["value"])
-            secret = match.withField("kind", F.lit(kind)).withField("value_start", value_start).dropFields("value")
+            named = match if kind is None else match.withField("kind", F.lit(kind))
+            secret = named.withField("value_start", match["end"] - F.length(match["value"])).dropFields("value")
             return F.struct(match["start"].alias("at"), F.lit(number).alias("rule"), secret.alias("secret"))
 
         return F.transform(matches, entry)
 
-    found = [(rule.kind, by_pattern(rule)) for rule in patterns] + [(rule.kind, by_entropy(rule)) for rule in classes]
+    found = [(rule.kind, by_pattern(rule)) for rule in patterns]
+    found += [(rule.kind, by_entropy(text, rule)) for rule in classes]
+    if key_classes:
+        shortest = min(members.window for members in key_classes)
+        alphabet = "".join(sorted({symbol for members in key_classes for symbol in members.alphabet}))
+        tokens = _matches(text, _run_of(alphabet, shortest), 0)
+        suspects = F.filter(tokens, lambda token: ~_has_any(token["value"], allow_list))
+        found.append((None, F.flatten(F.transform(suspects, by_token))))
     return F.sort_array(F.concat(*(sortable(number, *matches) for number, matches in enumerate(found))))["secret"]
 
 
@@ -159,6 +239,23 @@ def redacted(text: Column, secrets: Column, marker: str = "[REDACTED]") -> Colum
     return let(F.sort_array(F.transform(secrets, lambda secret: span(secret["value_start"], secret["end"]))), replace)
 
 
+def _key_kind(run: Column, key_classes: Sequence[CharacterClass]) -> Column:
+    """The kind of the first class that can spell ``run``, if the run looks random to it; otherwise null."""
+    kind = F.lit(None).cast("string")
+    for members in reversed(key_classes):
+        verdict = F.when(peak_entropy(run, members) >= members.min_bits, members.kind)
+        kind = F.when(run.rlike(f"^{_run_of(members.alphabet, members.window)}$"), verdict).otherwise(kind)
+    return kind
+
+
+def _run_of(alphabet: str, shortest: int) -> str:
+    return rf"[\Q{alphabet}\E]{{{shortest},}}"
+
+
+def _has_any(value: Column, regexes: Sequence[str]) -> Column:
+    return value.rlike("|".join(f"(?:{regex})" for regex in regexes) or "(?!)")
+
+
 def _matches(text: Column, regex: str, group: int) -> Column:
     """The ``start`` and ``end`` of each match, and the ``value`` of its given group.
 

@@ -3,14 +3,17 @@
 Every credential here is made up for the test.
 """
 
+import itertools
 import math
 import random
 import re
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
 
+from dockcast.llm import secret_scan
 from dockcast.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, find_secrets, peak_entropy, redacted
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -38,9 +41,25 @@ def plain_spans(text):
                 re.search(x, run[0]) for x in ALLOW_LIST
             ):
                 spans.append((*run.span(), members.kind, run.start()))
+    spans += plain_keys(text or "", [span[:2] for span in spans if span[2].startswith("entropy")])
     return sorted(spans, key=lambda span: span[0])
 
 
+def plain_keys(text, covered):
+    def judged(run):
+        members = next(each for each in secret_scan.KEY_CLASSES if set(run[0]) <= set(each.alphabet))
+        known = any(start <= run.start() and run.end() <= end for start, end in covered)
+        if known or any(re.search(x, run[0]) for x in ALLOW_LIST + secret_scan.NAME_SHAPES):
+            return []
+        return [(*run.span(), members.kind, run.start())] if plain_entropy(run[0], 16) >= members.min_bits else []
+
+    for token in re.finditer("[A-Za-z0-9+/_-]{16,}", text):
+        if not any(re.search(x, token[0]) for x in ALLOW_LIST):
+            keys = [key for run in re.compile("[A-Za-z0-9]{16,}").finditer(text, *token.span()) for key in judged(run)]
+            has_span = any(token.start() <= start < token.end() for start, _ in covered)
+            yield from keys if keys or has_span else judged(token)
+
+
 def scanned(spark, texts):
     found = find_secrets(with_clashing_columns(documents(spark, [(None, text) for text in texts])))
     return found.withColumn("safe", redacted(F.col("text"), F.col("secrets"))).collect()
@@ -53,7 +72,7 @@ def test_jumbled_fragments_match_a_plain_scan(spark):
     texts = ["".join(draw.choices(fragments, k=draw.randint(1, 40))) for _ in range(300)] + ODD_TEXTS * 2
     rows = scanned(spark, texts)
     assert Counter(row.text for row in rows) == Counter(texts)
-    assert len({secret.kind for row in rows for secret in row.secrets}) == 5
+    assert len({secret.kind for row in rows for secret in row.secrets}) == 7
     for row in rows:
         assert list(map(tuple, row.secrets)) == plain_spans(row.text)
         covered = {at for _, end, _, start in row.secrets for at in range(start, end)}
@@ -76,6 +95,36 @@ def test_boundaries_and_the_allow_list(spark):
     assert {row.text: list(map(tuple, row.secrets)) for row in scanned(spark, cases)} == cases
 
 
+def test_short_keys_and_keys_of_small_alphabets_are_redacted(spark):
+    draw = random.Random(2)
+    base62 = ascii_letters + digits
+    groups = [
+        ([f"use {''.join(draw.choices(alphabet, k=length))} here" for _ in range(200)], least)
+        for alphabet in (ascii_lowercase + digits, ascii_uppercase + "234567", base62, base62 + "+/")
+        for length, least in ((16, 0.9), (20, 0.95), (24, 0.97), (32, 0.99))
+    ]
+    safe = {row.text: row.safe for row in scanned(spark, [text for texts, _ in groups for text in texts])}
+    for texts, least in groups:
+        assert sum("[REDACTED]" in safe[text] for text in texts) >= least * len(texts)
+
+
+def test_short_keys_are_told_from_names(spark):
+    cases = {
+        "id_k3v9x1qz7m2w8r5t.": [(3, 19, "entropy_base36", 3)],
+        "😀 MZXW6YTBOI2DK7QP": [(2, 18, "entropy_base32", 2)],
+        "q7ZxLm2Vb9Rt4kw8": [(0, 16, "entropy_base62", 0)],
+        "getElementsByTagName convertUtf8ToUtf16 XMLHttpRequestUpload x86_64-linux-gnu 2025-07-01T12-30-00": [],
+        "internationalization Content-Security-Policy TLS_AES_128_GCM_SHA256": [],
+    }
+    assert {row.text: list(map(tuple, row.secrets)) for row in scanned(spark, cases)} == cases
+
+
+def test_the_entropy_floor_is_a_quantile_of_all_windows():
+    entropies = sorted(plain_entropy(window, 6) for window in itertools.product("abcd", repeat=6))
+    for miss_rate in (0.01, 0.2):
+        assert secret_scan.entropy_floor(4, 6, miss_rate) == entropies[int(miss_rate * len(entropies))]
+
+
 def test_sliding_entropy_equals_that_of_each_window(spark):
     members, draw = CHARACTER_CLASSES[0], random.Random(1)
     runs = ["".join(draw.choices(members.alphabet[: 1 + n], k=24 + n)) for n in range(60)]
