@@ -119,7 +119,7 @@ _WEATHER = _optional("table of weather readings")
 _LOAD_NAME = _needed("name of this delivery; one that was loaded before is ignored")
 _FOREST = {
     name: _optional("default: %(default)s", type=int, default=getattr(ForestSettings, name))
-    for name in ("trees", "max_depth", "min_leaf_rows", "seed", "batch_trees")
+    for name in ("trees", "max_depth", "min_leaf_rows", "min_split_rows", "seed", "batch_trees")
 }
 
 
