@@ -80,3 +80,9 @@ def test_trees_that_draw_no_row_still_answer_within_the_labels(spark):
     row = spark.range(1).select(F.array(F.lit(1.0)).alias("point"), F.lit(0.1).alias("label"))
     forest = Forest.fit(row, ForestSettings(trees=12))
     assert rows_of(forest.predict(row), "prediction") == [(0.1,)] and forest.table.count() == 12
+
+
+def test_a_saved_forest_stays_in_storage_when_it_is_loaded(spark, forest, tmp_path):
+    assert jobs_of(spark, lambda: forest.save(spark, str(tmp_path))) == 1
+    assert jobs_of(spark, lambda: Forest.load(spark, str(tmp_path))) == 0
+    assert sorted(Forest.load(spark, str(tmp_path)).table.collect()) == sorted(forest.table.collect())
