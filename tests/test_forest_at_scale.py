@@ -86,3 +86,10 @@ def test_a_saved_forest_stays_in_storage_when_it_is_loaded(spark, forest, tmp_pa
     assert jobs_of(spark, lambda: forest.save(spark, str(tmp_path))) == 1
     assert jobs_of(spark, lambda: Forest.load(spark, str(tmp_path))) == 0
     assert sorted(Forest.load(spark, str(tmp_path)).table.collect()) == sorted(forest.table.collect())
+
+
+def test_answers_depend_neither_on_the_batch_nor_on_where_trees_are_stored(spark, forest):
+    rows, scattered = counts(spark, 60, seed=50), replace(forest, table=forest.table.repartition(3))
+    batches = [rows.where(condition) for condition in ("id < 0", "id = 0", "id > 0")]
+    answers = [row for batch in batches for row in rows_of(scattered.predict(batch), "id", "prediction")]
+    assert answers == rows_of(forest.predict(rows), "id", "prediction") and len(answers) == 60
