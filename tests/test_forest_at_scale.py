@@ -93,3 +93,7 @@ def test_answers_depend_neither_on_the_batch_nor_on_where_trees_are_stored(spark
     batches = [rows.where(condition) for condition in ("id < 0", "id = 0", "id > 0")]
     answers = [row for batch in batches for row in rows_of(scattered.predict(batch), "id", "prediction")]
     assert answers == rows_of(forest.predict(rows), "id", "prediction") and len(answers) == 60
+
+
+def test_the_default_forest_takes_fewer_jobs_than_it_has_levels(spark):
+    assert jobs_of(spark, lambda: Forest.fit(counts(spark), ForestSettings())) < ForestSettings.max_depth
