@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockcast.ml import growing, trees
 from dockcast.ml.forest import Forest, ForestSettings
+from dockcast.session import temporarily
 from tests.comparing import rows_of
 from tests.test_forest import planted
 
@@ -97,3 +98,13 @@ def test_answers_depend_neither_on_the_batch_nor_on_where_trees_are_stored(spark
 
 def test_the_default_forest_takes_fewer_jobs_than_it_has_levels(spark):
     assert jobs_of(spark, lambda: Forest.fit(counts(spark), ForestSettings())) < ForestSettings.max_depth
+
+
+def test_rows_in_many_blocks_each_get_the_mean_of_all_trees(spark, forest, monkeypatch):
+    monkeypatch.setattr("dockcast.ml.forest.SCORING_BLOCK_CELLS", 20)
+    rows, fetched = counts(spark, 100, seed=50), [tree for batch in forest.batches for tree in batch.trees]
+    with temporarily(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        answers = forest.predict(rows.union(rows)).collect()
+    assert sorted(row.id for row in answers) == sorted([*range(100)] * 2)
+    for row in answers:
+        assert row.prediction == pytest.approx(np.mean([tree.predict(row.point) for tree in fetched]))
