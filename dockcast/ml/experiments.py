@@ -17,7 +17,7 @@ from dockcast.ml import metrics
 from dockcast.ml.forest import ForestSettings
 from dockcast.ml.model import LABEL, DemandModel
 from dockcast.ml.sampling import TRAIN, time_split
-from dockcast.ml.training import cross_validate, fit_and_score, mean_and_deviation
+from dockcast.ml.training import cross_validate_depths, fit_and_score, mean_and_deviation
 from dockcast.session import concurrently, small_table
 
 
@@ -63,7 +63,7 @@ def tune_depth(
 ) -> tuple[DemandModel, DataFrame]:
     """Cross-validate each depth on the same folds. Return the best refitted on all rows, and every fold's error."""
     candidates = {depth: replace(settings, max_depth=depth) for depth in sorted(depths)}
-    folds = {depth: cross_validate(rows, inputs, candidate) for depth, candidate in candidates.items()}
+    folds = cross_validate_depths(rows, inputs, settings, list(candidates))
     summaries = {depth: mean_and_deviation([fold.rmse for fold in folds[depth]]) for depth in folds}
     chosen = min(summaries, key=lambda depth: math.inf if summaries[depth][0] is None else summaries[depth][0])
 
