@@ -108,3 +108,8 @@ def test_rows_in_many_blocks_each_get_the_mean_of_all_trees(spark, forest, monke
     assert sorted(row.id for row in answers) == sorted([*range(100)] * 2)
     for row in answers:
         assert row.prediction == pytest.approx(np.mean([tree.predict(row.point) for tree in fetched]))
+
+
+def test_importances_are_found_without_reading_any_node(forest):
+    strong, weak, idle = replace(forest, table=forest.table.drop("nodes")).importances()
+    assert (strong, weak, idle) == pytest.approx((0.78, 0.21, 0), abs=0.03) and strong + weak + idle == pytest.approx(1)
