@@ -1,6 +1,6 @@
 """The stored log of station-status documents, kept by calendar month."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ class StatusLog:
         """Log each row as many more times as ``fetched`` has it than the log, however late it comes.
 
         Days are first compared by their fetch times alone, so documents are read only for the days that differ.
-        Months that retention has dropped do not come back.
+        They are shuffled only if the log has some of that day. Months that retention has dropped do not come back.
         """
         expired_until = self.snapshots.version().loads.get(_EXPIRED_UNTIL, 0)
         fetched = fetched.select("ts", "json_doc").where(F.year("ts") * 12 + F.month("ts") > expired_until)
@@ -48,10 +48,12 @@ class StatusLog:
         signed = fetched.withColumn("copies", F.lit(1)).unionByName(logged.withColumn("copies", F.lit(-1)))
 
         day, fingerprint = F.to_date("ts"), F.sum(F.xxhash64("ts").cast("decimal(20)") * F.col("copies"))
-        days = [row[0] for row in signed.groupBy(day).agg(fingerprint.alias("gap")).where("gap != 0").collect()]
+        compared = signed.groupBy(day.alias("day")).agg(fingerprint.alias("gap"), F.min("copies").alias("sign"))
+        days = compared.where("gap != 0").collect()
         if days:
-            recent = signed.where((F.col("ts") >= F.lit(min(days)).cast("timestamp")) & day.isin(days))
-            self.append(repeat_rows(recent.groupBy("ts", "json_doc").agg(F.sum("copies").alias("copies")), "copies"))
+            begun = _on_days(signed, [row.day for row in days if row.sign < 0])
+            missing = repeat_rows(begun.groupBy("ts", "json_doc").agg(F.sum("copies").alias("copies")), "copies")
+            self.append(_on_days(fetched, [row.day for row in days if row.sign > 0]).unionByName(missing))
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The snapshots from ``start`` up to ``end``. Other months are not even listed."""
@@ -121,6 +123,13 @@ def write_entries(snapshots: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def _on_days(rows: DataFrame, days: list[date]) -> DataFrame:
+    """The rows fetched on these days. The lower bound reaches the source."""
+    if not days:
+        return rows.limit(0)
+    return rows.where((F.col("ts") >= F.lit(min(days)).cast("timestamp")) & F.to_date("ts").isin(days))
+
+
 def _month_number(month: str) -> int:
     year, _, month_of_year = month.rpartition("-")
     return int(year) * 12 + int(month_of_year)
