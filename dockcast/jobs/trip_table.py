@@ -38,7 +38,8 @@ class TripTable:
         """
         if self.trips.version().includes(load):
             return
-        checked = materialize(constraints.with_violations(batch, self._repeated_ids(batch)), "checked-rides")
+        repeated = self._repeated_ids(batch, self._stored_near(batch))
+        checked = materialize(constraints.with_violations(batch, repeated), "checked-rides")
         if strict and (example := constraints.refused(checked).first()):
             raise ConstraintError(f"Ride {example.ride_id} breaks {example.violations}; nothing was loaded.")
         self.quarantine.append(constraints.refused(checked), load)
@@ -48,7 +49,8 @@ class TripTable:
         """Append the first valid version of each ride that is not stored yet, and refuse all other rows."""
         if self.trips.version().includes(load):
             return
-        new, contested = self._split_valid(batch)
+        near = self._stored_near(batch.where(constraints.is_valid_trip()))
+        new, contested = self._split_valid(batch, near)
         versions = contested.where(~F.col("is_stored")).drop("is_stored")
         firsts = constraints.first_versions(versions)
         copies = constraints.all_but_one_copy(versions, firsts).withColumn("violations", F.lit("duplicate_in_batch"))
@@ -56,13 +58,17 @@ class TripTable:
         self.quarantine.append(constraints.invalid_rows(batch).unionByName(copies).unionByName(known), load)
         self.trips.append(new.unionByName(firsts), load)
 
-    def upsert(self, batch: DataFrame, load: Load) -> None:
-        """Let each ride's latest valid version replace the stored one. Only months that change are rewritten."""
+    def upsert(self, batch: DataFrame, load: Load) -> DataFrame:
+        """Let each ride's latest valid version replace the stored one. Only months that change are rewritten.
+
+        Returns the corrections that this call made: the delivered rows that took the place of a stored one.
+        """
         if self.trips.version().includes(load):
-            return
+            return self.trips.read(partitions=())
         self.quarantine.append(constraints.invalid_rows(batch), load)
-        new, contested = self._split_valid(batch)
-        compared = with_outcome(constraints.latest_versions(contested), self.trips.read(), ["ride_id"], TRIP_VALUES)
+        near = self._stored_near(batch.where(constraints.is_valid_trip()))
+        new, contested = self._split_valid(batch, near)
+        compared = with_outcome(constraints.latest_versions(contested), near, ["ride_id"], TRIP_VALUES)
         changes = materialize(compared.where(F.col("outcome") != UNCHANGED), "trip-changes")
 
         outdated = changes.where(F.col("previous").isNotNull()).select("ride_id", "previous.started_at")
@@ -70,16 +76,19 @@ class TripTable:
         kept = self.trips.read(months).join(outdated, "ride_id", "left_anti")
         written = kept.unionByName(new).unionByName(changes.select(*DELIVERY_COLUMNS))
         self.trips.replace_partitions(written, months, load)
+        return changes.select(*DELIVERY_COLUMNS).join(near.select("ride_id"), "ride_id")
 
-    def _split_valid(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _stored_near(self, batch: DataFrame) -> DataFrame:
+        """The stored trips in the batch's range of ids. Where ids rise over time, a reader skips most files."""
+        lowest, highest = batch.agg(F.min("ride_id"), F.max("ride_id")).first()
+        return self.trips.read().where(F.col("ride_id").between(F.lit(lowest), F.lit(highest)))
+
+    def _split_valid(self, batch: DataFrame, near: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The valid rows whose id is new and single, and the others, marked with ``is_stored``."""
         valid = batch.where(constraints.is_valid_trip()).select(*DELIVERY_COLUMNS)
-        repeated = self._repeated_ids(valid).drop("deliveries")
+        repeated = self._repeated_ids(valid, near).drop("deliveries")
         contested = materialize(valid.join(repeated, "ride_id"), "contested-rides")
         return valid.join(repeated, "ride_id", "left_anti"), contested
 
-    def _repeated_ids(self, batch: DataFrame) -> DataFrame:
-        # Where ids rise over time, the batch's range of ids lets the reader skip most stored files.
-        lowest, highest = batch.agg(F.min("ride_id"), F.max("ride_id")).first()
-        near = self.trips.read().where(F.col("ride_id").between(F.lit(lowest), F.lit(highest)))
+    def _repeated_ids(self, batch: DataFrame, near: DataFrame) -> DataFrame:
         return materialize(constraints.repeated_ids(batch, near), "repeated-ids")

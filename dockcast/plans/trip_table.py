@@ -42,11 +42,10 @@ def ride_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the trip table after corrections have replaced earlier versions, with each ride's outcome."""
     table = seeded_trip_table(spark, data_dir)
-    ids_before = table.trips.read().select("ride_id")
-    table.upsert(_feed(spark, data_dir), WHOLE_FEED)
+    corrections = table.upsert(_feed(spark, data_dir), WHOLE_FEED)
 
     merged, from_feed = table.trips.read(), F.col("received_at").isNotNull()
-    corrected = merged.where(from_feed).select("ride_id", F.lit(UPDATED).alias("outcome")).join(ids_before, "ride_id")
+    corrected = corrections.where(from_feed).select("ride_id", F.lit(UPDATED).alias("outcome"))
     outcome = F.when(from_feed, F.coalesce("outcome", F.lit(INSERTED))).otherwise(UNCHANGED)
     marked = merged.join(materialize(corrected, "corrected-ids"), "ride_id", "left")
     return marked.select(*TRIP_COLUMNS, outcome.alias("outcome"))
