@@ -1,6 +1,6 @@
 """The stored trip table. Parquet enforces no constraints, so every way in checks them first."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.errors import ConstraintError
@@ -8,7 +8,7 @@ from dockcast.functions import times
 from dockcast.operators import constraints
 from dockcast.operators.changes import UNCHANGED, with_outcome
 from dockcast.operators.constraints import DELIVERY_COLUMNS, TRIP_COLUMNS, TRIP_VALUES
-from dockcast.scratch import materialize
+from dockcast.scratch import cached, materialize
 from dockcast.sources.tables import SCHEMAS
 from dockcast.sources.versioned import Load, VersionedTable
 
@@ -38,8 +38,8 @@ class TripTable:
         """
         if self.trips.version().includes(load):
             return
-        repeated = self._repeated_ids(batch, self._stored_near(batch))
-        checked = materialize(constraints.with_violations(batch, repeated), "checked-rides")
+        near = self._stored_between(*batch.agg(F.min("ride_id"), F.max("ride_id")).first())
+        checked = materialize(constraints.with_violations(batch, self._repeated_ids(batch, near)), "checked-rides")
         if strict and (example := constraints.refused(checked).first()):
             raise ConstraintError(f"Ride {example.ride_id} breaks {example.violations}; nothing was loaded.")
         self.quarantine.append(constraints.refused(checked), load)
@@ -49,14 +49,16 @@ class TripTable:
         """Append the first valid version of each ride that is not stored yet, and refuse all other rows."""
         if self.trips.version().includes(load):
             return
-        near = self._stored_near(batch.where(constraints.is_valid_trip()))
+        # Invalid rows go ahead under a name of their own. A quarantine that has ``load`` has all its refusals.
+        ahead = load if self.quarantine.version().includes(load) else Load(f"{load.source}/invalid", load.number)
+        near = self._stored_between(*self._refuse_invalid(batch, ahead))
         new, contested = self._split_valid(batch, near)
         versions = contested.where(~F.col("is_stored")).drop("is_stored")
-        firsts = constraints.first_versions(versions)
-        copies = constraints.all_but_one_copy(versions, firsts).withColumn("violations", F.lit("duplicate_in_batch"))
         known = contested.where("is_stored").drop("is_stored").withColumn("violations", F.lit("already_stored"))
-        self.quarantine.append(constraints.invalid_rows(batch).unionByName(copies).unionByName(known), load)
-        self.trips.append(new.unionByName(firsts), load)
+        with cached(constraints.first_versions(versions)) as firsts:
+            later = constraints.all_but_one_copy(versions, firsts).withColumn("violations", F.lit("duplicate_in_batch"))
+            self.quarantine.append(later.unionByName(known), load)
+            self.trips.append(new.unionByName(firsts), load)
 
     def upsert(self, batch: DataFrame, load: Load) -> DataFrame:
         """Let each ride's latest valid version replace the stored one. Only months that change are rewritten.
@@ -65,8 +67,7 @@ class TripTable:
         """
         if self.trips.version().includes(load):
             return self.trips.read(partitions=())
-        self.quarantine.append(constraints.invalid_rows(batch), load)
-        near = self._stored_near(batch.where(constraints.is_valid_trip()))
+        near = self._stored_between(*self._refuse_invalid(batch, load))
         new, contested = self._split_valid(batch, near)
         compared = with_outcome(constraints.latest_versions(contested), near, ["ride_id"], TRIP_VALUES)
         changes = materialize(compared.where(F.col("outcome") != UNCHANGED), "trip-changes")
@@ -78,9 +79,19 @@ class TripTable:
         self.trips.replace_partitions(written, months, load)
         return changes.select(*DELIVERY_COLUMNS).join(near.select("ride_id"), "ride_id")
 
-    def _stored_near(self, batch: DataFrame) -> DataFrame:
-        """The stored trips in the batch's range of ids. Where ids rise over time, a reader skips most files."""
-        lowest, highest = batch.agg(F.min("ride_id"), F.max("ride_id")).first()
+    def _refuse_invalid(self, batch: DataFrame, load: Load) -> tuple[int | None, int | None]:
+        """Quarantine the invalid rows, and find the lowest and highest valid id in the same pass over the batch."""
+        marked = batch.withColumn("valid_id", F.when(constraints.is_valid_trip(), F.col("ride_id")))
+        bounds = F.min("valid_id").alias("lowest"), F.max("valid_id").alias("highest")
+        if self.quarantine.version().includes(load):
+            # After a restart there is no write left to observe.
+            return tuple(marked.agg(*bounds).first())
+        seen = Observation()
+        self.quarantine.append(constraints.invalid_rows(marked.observe(seen, *bounds)), load)
+        return seen.get["lowest"], seen.get["highest"]
+
+    def _stored_between(self, lowest: int | None, highest: int | None) -> DataFrame:
+        """The stored trips in a range of ids. Where ids rise over time, a reader skips most files."""
         return self.trips.read().where(F.col("ride_id").between(F.lit(lowest), F.lit(highest)))
 
     def _split_valid(self, batch: DataFrame, near: DataFrame) -> tuple[DataFrame, DataFrame]:
