rides_in_progress: sweep only where an hour's peak can lie

Symptom: The hourly fleet report shuffled 54 MB for 22 MB of trips.
Evidence: Nearly every start and end is its own instant, so 2.4 million rows went through the shuffle by instant (24 MB) and again through the one by minute (29 MB).
Fix: Totals per ten-second slot give rides and minutes and bound each hour's peak; only the instants in that stretch are shuffled and sorted. The table of hours is broadcast up to 100,000 rows and hash-joined beyond that.
Effect: at 1 GB of input CPU 199 -> 184 s, shuffle 0.65 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.31 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 269 -> 84 MB; at 6 GB of input CPU 677 -> 327 s, shuffle 3.85 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.87 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 195 -> 185 s, shuffle 0.65 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.31 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 269 -> 84 MB.

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from dockcast.functions import times
 from dockcast.operators.planning import broadcast_if_small, lookup
 from dockcast.operators.quantiles import values_at_positions
+from dockcast.scratch import materialize
 
 MEMBER_TYPES = ("member", "casual", "day_pass", "staff")
 ROUTE = ("start_station_id", "end_station_id")
 
+# Short beside a ride, so that only a small share of the bikes come or go in one slot. No result depends on it.
+_SLOT_MICROS = 10 * times.SECOND
+
 
 def weekly_profile(trips: DataFrame) -> DataFrame:
     """Each station's typical week. Means are over every such weekday in the period, idle ones included."""
@@ -116,53 +120,85 @@ def top_routes(trips: DataFrame, count: int = 5) -> DataFrame:
 def fleet_use(trips: DataFrame) -> DataFrame:
     """Per hour: the rides under way, the most at one instant, when that first was, and the minutes ridden.
 
-    A ride is cut at every full hour, so hours are independent of each other. Within an hour, starts and ends
-    are swept minute by minute, and only the sixty summaries of those minutes meet in one place.
+    A ride is cut at every full hour, so hours are independent of each other. Starts and ends are first totalled
+    in short slots, which shows where in its hour the peak can lie. Only that stretch is then swept, minute by
+    minute, and only the summaries of those minutes meet in one place.
     """
     start, end, hour = F.col("start"), F.col("end"), F.col("hour")
     rides = trips.select(F.unix_micros("started_at").alias("start"), F.unix_micros("ended_at").alias("end"))
     hours = F.sequence(F.floor(start / times.HOUR), F.floor((end - 1) / times.HOUR))
     opens = F.struct(F.greatest(start - hour * times.HOUR, F.lit(0)).alias("offset"), F.lit(1).alias("step"))
     closes = F.struct(F.least(end - hour * times.HOUR, F.lit(times.HOUR)).alias("offset"), F.lit(-1).alias("step"))
+    pieces = rides.where(end > start).withColumn("hour", F.explode(hours))
+    steps = pieces.select("hour", F.inline(F.array(opens, closes)))
+
+    # Where there are too many hours to broadcast, a hash join at least spares the steps a sort.
+    hour_totals = broadcast_if_small(materialize(_hour_totals(steps), "fleet-hours").hint("shuffle_hash"))
     instants = (
-        rides.where(end > start)
-        .withColumn("hour", F.explode(hours))
-        .select("hour", F.inline(F.array(opens, closes)))
+        steps.join(hour_totals, "hour")
+        .where(_slot().between(F.col("first_slot"), F.col("last_slot")))
         .groupBy("hour", "offset")
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("rides"))
+        .agg(F.sum("step").alias("change"))
         .withColumn("minute", F.floor(F.col("offset") / times.MINUTE))
     )
 
     def first_peak(rows: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
         at_peak = F.col("level") == F.max("level").over(Window.partitionBy(*keys))
         marked = rows.withColumn("peak_offset", F.when(at_peak, F.col("offset")))
-        return marked.groupBy(*keys).agg(
-            F.max("level").alias("level"),
-            F.min("peak_offset").alias("offset"),
-            F.sum("rides").alias("rides"),
-            *totals,
-        )
+        return marked.groupBy(*keys).agg(F.max("level").alias("level"), F.min("peak_offset").alias("offset"), *totals)
 
     minute_so_far = Window.partitionBy("hour", "minute").orderBy("offset")
     minutes = first_peak(
         instants.withColumn("level", F.sum("change").over(minute_so_far)),
         ["hour", "minute"],
         F.sum("change").alias("change"),
-        F.sum(-F.col("change") * F.col("offset").cast("double")).alias("micros"),
-    )
-    out_before = F.sum("change").over(Window.partitionBy("hour").orderBy("minute")) - F.col("change")
-    whole_hours = first_peak(
-        minutes.withColumn("level", F.col("level") + out_before), ["hour"], F.sum("micros").alias("micros")
     )
-    return whole_hours.select(
+    peaks = first_peak(minutes.withColumn("level", F.col("level") + _change_before("minute")), ["hour"])
+    return peaks.join(hour_totals, "hour").select(
         F.timestamp_micros(hour * times.HOUR).alias("hour_ts"),
         "rides",
-        F.col("level").alias("peak_concurrent"),
+        (F.col("out_before") + F.col("level")).alias("peak_concurrent"),
         F.timestamp_micros(hour * times.HOUR + F.col("offset")).alias("peak_at"),
         (F.col("micros") / times.MINUTE).alias("ridden_minutes"),
     )
 
 
+def _hour_totals(steps: DataFrame) -> DataFrame:
+    """Each hour's ``rides`` and ``micros``, the slots that enclose its peak, and the bikes ``out_before`` them.
+
+    A slot can hold the peak only if the bikes out before it, plus all that start in it, reach the highest
+    number with which any slot of the hour ends.
+    """
+    slots = steps.groupBy("hour", _slot().alias("slot")).agg(
+        F.sum("step").alias("change"),
+        F.count_if(F.col("step") > 0).alias("rides"),
+        F.sum(-F.col("step") * F.col("offset").cast("double")).alias("micros"),
+    )
+    out_before, rides = F.col("out_before"), F.col("rides")
+    reached = F.max(out_before + F.col("change")).over(Window.partitionBy("hour"))
+    return (
+        slots.withColumn("out_before", _change_before("slot"))
+        .withColumn("candidate", F.when((rides > 0) & (out_before + rides >= reached), F.col("slot")))
+        .groupBy("hour")
+        .agg(
+            F.sum("rides").alias("rides"),
+            F.sum("micros").alias("micros"),
+            F.min("candidate").alias("first_slot"),
+            F.max("candidate").alias("last_slot"),
+            F.min_by("out_before", "candidate").alias("out_before"),
+        )
+    )
+
+
+def _slot() -> Column:
+    return F.floor(F.col("offset") / _SLOT_MICROS)
+
+
+def _change_before(part: str) -> Column:
+    """The net change in bikes out over the earlier slots or minutes of the same hour."""
+    return F.sum("change").over(Window.partitionBy("hour").orderBy(part)) - F.col("change")
+
+
 def _rides_per_hour(trips: DataFrame) -> DataFrame:
     day, hour = F.to_date("started_at").alias("ride_date"), times.hour_of_day("started_at").alias("hour")
     return trips.groupBy("start_station_id", day, hour).agg(F.count("*").alias("rides"))
